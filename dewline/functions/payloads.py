@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
+from dewline.functions.projections import with_fields_once
+
 _CORRUPT = "corrupt_text"
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _CORRUPT}
 _NON_FINITE_WORDS = ("NaN", "Infinity", "INF")
@@ -43,8 +45,8 @@ def with_json_fields(rows: DataFrame, text: Column, schema: StructType) -> DataF
         .withColumn("_parsed", F.when(~F.col("_regular"), _parse_tagged(F.col("_text"), _as_tagged(schema))))
         .withColumn("_tagged", _sole_object(F.col("_parsed")))
     )
-    # Filters cannot move below a generator. Under a projection each would parse the message anew.
-    return parsed.select(*rows.columns, F.inline(F.array(F.when(F.col("_regular"), quick).otherwise(careful))))
+    decoded = with_fields_once(parsed, F.when(F.col("_regular"), quick).otherwise(careful))
+    return decoded.select(*rows.columns, *schema.names, "broken")
 
 
 def with_json_keys(rows: DataFrame, text: Column) -> DataFrame:

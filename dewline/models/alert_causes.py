@@ -82,14 +82,15 @@ def diagnose(alerts: DataFrame, model_path: str) -> DataFrame:
 
 
 def _hindsight_cause() -> Column:
-    has_later_rules, later_gap = F.col("band_after").isNotNull(), F.abs("gap_after")
+    has_later_rules = F.col("band_after").isNotNull()
     taken_back = F.col("new_limit") & has_later_rules & ~_leaves(F.col("band_after"))
     still_wanted = ~has_later_rules | _leaves(F.col("band_after"))
+    differs_now, differs_later = F.abs("gap") > 1, F.abs("gap_after") > 1
     return (
         F.when(F.col("impossible"), "faulty_probe")
         .when(taken_back | (F.col("band_width") < 0), "bad_rule")
-        .when((later_gap > 1) | (F.col("swing") >= _MAX_TOLERANCES), "faulty_probe")
-        .when(still_wanted & (later_gap <= 1), "climate")
+        .when((differs_now & differs_later) | (F.col("swing") >= _MAX_TOLERANCES), "faulty_probe")
+        .when(still_wanted & ~differs_now & ~differs_later, "climate")
     )
 
 

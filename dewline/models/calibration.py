@@ -5,25 +5,31 @@ from pyspark.sql import functions as F
 
 from dewline.functions.times import DAY
 from dewline.operators.readings import minute_means
+from dewline.scaling.groups import SMALL_GROUP_ROWS, by_group_size
 from dewline.schemas import SENSOR
 
 _SITE_MINUTE = ("site", "minute_start")
 
 
-def sensor_biases(readings: DataFrame, iterations: int = 10) -> DataFrame:
+def sensor_biases(readings: DataFrame, iterations: int = 10, small_rows: int = SMALL_GROUP_ROWS) -> DataFrame:
     """Each sensor's constant ``bias``, fitted in turn with a level for each of its site's minutes.
 
-    Fitting both is what keeps a sensor that is only on at hot times from looking biased. The groups are a
-    site's sensors in one minute and one sensor's minutes, so neither grows with how fast a sensor reports.
+    Fitting both is what keeps a sensor that is only on at hot times from looking biased. A small site is
+    shuffled once for all iterations. A large one is regrouped by minute and by sensor in each, and neither
+    of those groups grows with how fast a sensor reports.
     """
     if iterations < 1:
         raise ValueError("at least one iteration is needed")
     level = F.avg(F.col("t_avg") - F.col("bias")).over(Window.partitionBy(*_SITE_MINUTE))
     bias = F.avg(F.col("t_avg") - F.col("level"))
-    fitted = _shared_minutes(readings).withColumn("bias", F.lit(0.0)).withColumn("level", level)
-    for _ in range(iterations - 1):
-        fitted = fitted.withColumn("bias", bias.over(Window.partitionBy(*SENSOR))).withColumn("level", level)
-    return fitted.groupBy(*SENSOR).agg(F.count("*").alias("minutes"), bias.alias("bias"))
+
+    def fit(means: DataFrame) -> DataFrame:
+        fitted = _shared_minutes(means).withColumn("bias", F.lit(0.0)).withColumn("level", level)
+        for _ in range(iterations - 1):
+            fitted = fitted.withColumn("bias", bias.over(Window.partitionBy(*SENSOR))).withColumn("level", level)
+        return fitted.groupBy(*SENSOR).agg(F.count("*").alias("minutes"), bias.alias("bias"))
+
+    return by_group_size(minute_means(readings), ["site"], fit, fit, small_rows)
 
 
 def sensor_drift(readings: DataFrame, min_minutes: int = 10, min_span_s: int = DAY) -> DataFrame:
@@ -32,7 +38,7 @@ def sensor_drift(readings: DataFrame, min_minutes: int = 10, min_span_s: int = D
     others = F.try_divide(F.sum("t_avg").over(site_minute) - F.col("t_avg"), F.col("sensors") - 1)
     slope = F.regr_slope("gap", "second")
     return (
-        _shared_minutes(readings)
+        _shared_minutes(minute_means(readings))
         .withColumns({"gap": F.col("t_avg") - others, "second": F.unix_seconds("minute_start")})
         .groupBy(*SENSOR)
         .agg(
@@ -46,7 +52,7 @@ def sensor_drift(readings: DataFrame, min_minutes: int = 10, min_span_s: int = D
     )
 
 
-def _shared_minutes(readings: DataFrame) -> DataFrame:
+def _shared_minutes(means: DataFrame) -> DataFrame:
     """The minute means that have at least one other of the same site and minute to be compared with."""
     sensors = F.count("*").over(Window.partitionBy(*_SITE_MINUTE))
-    return minute_means(readings).withColumn("sensors", sensors).where(F.col("sensors") >= 2)
+    return means.withColumn("sensors", sensors).where(F.col("sensors") >= 2)

@@ -34,7 +34,8 @@ def warning_examples(readings: DataFrame, limit: float = TEMPERATURE_LIMIT) -> D
         )
     )
     in_time = Window.partitionBy(*SENSOR).orderBy(F.unix_seconds("minute_start"))
-    ahead, recent = in_time.rangeBetween(1, HORIZON_MINUTES * MINUTE), in_time.rangeBetween(-_RECENT_MINUTES * MINUTE, 0)
+    ahead = in_time.rangeBetween(1, HORIZON_MINUTES * MINUTE)
+    recent = in_time.rangeBetween(-_RECENT_MINUTES * MINUTE, 0)
     headroom = limit - F.col("peak")
     return minutes.withColumns(
         {

@@ -66,6 +66,7 @@ def train_forecast(examples: DataFrame, model_path: str) -> None:
 
 def forecast(examples: DataFrame, model_path: str) -> DataFrame:
     """The saved model's ``predicted`` mean for each example."""
-    changes = LinearRegressionModel.load(model_path).transform(examples.withColumn("features", feature_vector(FEATURES)))
+    model = LinearRegressionModel.load(model_path)
+    changes = model.transform(examples.withColumn("features", feature_vector(FEATURES)))
     predicted = (F.col("t_previous") + F.col("prediction")).alias("predicted")
     return changes.select("site", "minute_start", "t_avg", "t_previous", predicted)

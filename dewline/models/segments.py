@@ -20,16 +20,14 @@ def level_segments(readings: DataFrame, penalty: float = 10.0) -> DataFrame:
     def cut(days: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([_cheapest_segments(means, penalty) for means in days], columns=["starts", "lengths"])
 
+    segments = F.zip_with("cuts.starts", "cuts.lengths", lambda start, length: F.slice("means", start + 1, length))
     segment = F.col("segment")
     return (
         minute_means(readings)
         .groupBy(*SENSOR, period_number("minute_start", DAY).alias("day"))
         .agg(F.sort_array(F.collect_list(F.struct("minute_start", "t_avg"))).alias("means"))
         .withColumn("cuts", cut("means.t_avg"))
-        .select(
-            *SENSOR,
-            F.explode(F.zip_with("cuts.starts", "cuts.lengths", lambda at, n: F.slice("means", at + 1, n))).alias("segment"),
-        )
+        .withColumn("segment", F.explode(segments))
         .select(
             *SENSOR,
             F.element_at(segment, 1)["minute_start"].alias("first_minute"),

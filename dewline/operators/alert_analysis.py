@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from dewline.functions.numbers import finite
 from dewline.functions.times import HOUR, micros_between, utc_date
 from dewline.operators.readings import is_attributable
+from dewline.scaling.joins import join_lookup
 from dewline.scaling.ranks import top_per_group
 from dewline.scaling.runs import merge_intervals
 from dewline.schemas import SENSOR
@@ -74,8 +75,9 @@ def window_support(window_alerts: DataFrame, reading_alerts: DataFrame) -> DataF
     )
     in_window = (F.col("event_time") >= F.col("window_start")) & (F.col("event_time") < F.col("window_end"))
     return (
-        windows.withColumn("covered", F.explode(covered))
-        .join(alerts, (F.col("covered") == F.col("cell")) & in_window, "left")
+        join_lookup(alerts, windows.withColumn("cell", F.explode(covered)), ["cell"])
+        .where(in_window)
+        .unionByName(windows, allowMissingColumns=True)
         .groupBy(window)
         .agg(
             F.count("event_time").alias("reading_alerts"),

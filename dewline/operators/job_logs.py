@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dewline.functions.payloads import with_json_fields
+from dewline.functions.projections import with_columns_once
 from dewline.functions.topics import topic_name
 from dewline.scaling.runs import SLICE, collapse_runs
 from dewline.schemas import WINDOW_ALERT_MESSAGE
@@ -79,10 +80,9 @@ def _with_entry_fields(lines: DataFrame) -> DataFrame:
     """Add ``logged_at``, null unless the line starts an entry, and that entry's ``severity`` and ``message``."""
     start = F.col("_start")
     time_text = F.concat(F.replace(F.substring(start, 1, _TIME_LENGTH), F.lit(","), F.lit(".")), F.lit("Z"))
-    return lines.withColumn("_start", F.regexp_extract("line_text", _ENTRY_START, 0)).withColumns(
-        {
-            "logged_at": F.when(start != "", time_text.try_cast("timestamp")),
-            "severity": F.regexp_extract(start, "[A-Z]+", 0),
-            "message": F.substr("line_text", F.length(start) + 1),
-        }
-    )
+    fields = {
+        "logged_at": F.when(start != "", time_text.try_cast("timestamp")),
+        "severity": F.regexp_extract(start, "[A-Z]+", 0),
+        "message": F.substr("line_text", F.length(start) + 1),
+    }
+    return with_columns_once(lines.withColumn("_start", F.regexp_extract("line_text", _ENTRY_START, 0)), fields)

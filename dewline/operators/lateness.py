@@ -16,6 +16,7 @@ from dewline.operators.readings import is_attributable
 from dewline.operators.windows import SLIDING_MINUTES, Windows
 from dewline.scaling.ranks import percentile_rank, values_at_ranks
 from dewline.schemas import SENSOR
+from dewline.sources.workspace import materialize
 
 # How long live window alerts wait for late readings, and how often they look for new ones, in seconds.
 WATERMARK_DELAY_S = 10
@@ -83,12 +84,10 @@ def _is_closed(window_end: Column, delay_s: Column) -> Column:
 def _arrival_cells(readings: DataFrame, pane_s: int, trigger_s: int) -> DataFrame:
     """Sums per site, batch and pane of event time, whose readings all share one fate.
 
-    A site's number of cells depends on the time that it covers, not on its readings, so the running
-    maximum that gives ``newest_before`` stays small for the busiest site.
+    ``newest_before`` is a running maximum over one row per batch, however many readings a site has.
     """
     batch, pane = period_number("arrived_at", trigger_s), period_start("event_time", pane_s)
-    earlier_batches = Window.partitionBy("site").orderBy("batch").rangeBetween(Window.unboundedPreceding, -1)
-    return (
+    cells = materialize(
         readings.where(F.col("event_time").isNotNull())
         .groupBy("site", batch.alias("batch"), pane.alias("pane_start"))
         .agg(
@@ -97,5 +96,8 @@ def _arrival_cells(readings: DataFrame, pane_s: int, trigger_s: int) -> DataFram
             F.sum(finite("temperature")).alias("t_sum"),
             F.max("event_time").alias("newest"),
         )
-        .withColumn("newest_before", F.max("newest").over(earlier_batches))
     )
+    earlier = Window.partitionBy("site").orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    batches = cells.groupBy("site", "batch").agg(F.max("newest").alias("newest"))
+    marks = batches.select("site", "batch", F.max("newest").over(earlier).alias("newest_before"))
+    return cells.join(marks, ["site", "batch"])

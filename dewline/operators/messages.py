@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dewline.functions.payloads import json_payload, payload_text, with_json_fields
+from dewline.functions.projections import with_columns_once
 from dewline.functions.times import parse_instant
 from dewline.functions.topics import topic_name
 from dewline.schemas import METRICS, READING_ALERT_MESSAGE, READING_MESSAGE, WINDOW_ALERT_MESSAGE
@@ -21,20 +22,25 @@ EMIT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 _EXPLICIT_NULLS = {"ignoreNullFields": "false"}
 
 
-def decode_readings(records: DataFrame, schema: StructType = READING_MESSAGE) -> DataFrame:
+def with_message_fields(records: DataFrame, schema: StructType) -> DataFrame:
+    """Add a message's fields without parsing its times, for work that does not need them."""
+    return with_json_fields(records, payload_text(F.col("payload")), schema)
+
+
+def decode_readings(records: DataFrame) -> DataFrame:
     """Add a reading's fields and ``event_time``, which comes from ``ts`` and never from the broker."""
-    return _decode(records, schema).withColumn("event_time", parse_instant(F.col("ts")))
+    return _with_event_time(with_message_fields(records, READING_MESSAGE))
 
 
 def decode_reading_alerts(records: DataFrame) -> DataFrame:
     """Add a reading alert's fields and the ``event_time`` of the reading behind it."""
-    return _decode(records, READING_ALERT_MESSAGE).withColumn("event_time", parse_instant(F.col("ts")))
+    return _with_event_time(with_message_fields(records, READING_ALERT_MESSAGE))
 
 
 def decode_window_alerts(records: DataFrame) -> DataFrame:
     """Add a window alert's fields, and its bounds as the instants ``window_start`` and ``window_end``."""
     bounds = {f"window_{side}": parse_instant(F.col("window")[side]) for side in ("start", "end")}
-    return _decode(records, WINDOW_ALERT_MESSAGE).withColumns(bounds)
+    return with_columns_once(with_message_fields(records, WINDOW_ALERT_MESSAGE), bounds)
 
 
 def encode_readings(readings: DataFrame) -> DataFrame:
@@ -67,5 +73,5 @@ def encode_window_alerts(alerts: DataFrame, emitted_at: Column | None = None) ->
     return alerts.select(topic_name("site", "window").alias("topic"), payload.alias("payload"))
 
 
-def _decode(records: DataFrame, schema: StructType) -> DataFrame:
-    return with_json_fields(records, payload_text(F.col("payload")), schema)
+def _with_event_time(messages: DataFrame) -> DataFrame:
+    return with_columns_once(messages, {"event_time": parse_instant(F.col("ts"))})

@@ -1,13 +1,24 @@
 """What an operator watches: message counts, the latest records, and a readable list of alerts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dewline.functions.labels import short_time, two_decimals, window_label
-from dewline.functions.payloads import payload_text
-from dewline.operators.messages import decode_reading_alerts, decode_readings, decode_window_alerts
+from dewline.functions.numbers import sum_if
+from dewline.functions.payloads import payload_text, with_json_fields
+from dewline.operators.messages import with_message_fields
+from dewline.operators.reading_alerts import with_limit_flags
 from dewline.scaling.ranks import top_per_group
-from dewline.schemas import ARRIVAL_ORDER, RECORD, SENSOR
+from dewline.schemas import (
+    ARRIVAL_ORDER,
+    METRICS,
+    READING_ALERT_MESSAGE,
+    READING_MESSAGE,
+    RECORD,
+    SENSOR,
+    WINDOW_ALERT_MESSAGE,
+)
 
 # The counter that each kind of record adds to.
 COUNTERS = {"raw": "raw", "temperature": "temp_alerts", "humidity": "hum_alerts", "window": "spark_alerts"}
@@ -20,45 +31,64 @@ def audit_rows(records: DataFrame) -> DataFrame:
     return records.select("kind", "site", *RECORD, "arrived_at", payload_text(F.col("payload")).alias("payload_text"))
 
 
-def reporting_sensors(records: DataFrame) -> DataFrame:
-    """The distinct sensors named in raw records, whatever else those hold."""
-    readings = decode_readings(records.where(F.col("kind") == "raw"))
-    return readings.where(F.col("sensor_id").isNotNull()).select(*SENSOR).distinct()
+def record_tallies(records: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """The number of ``records`` per site, kind and sensor, on top of ``earlier`` tallies.
 
-
-def feed_counters(records: DataFrame, sensors: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """Per site, its records of each kind, on top of any ``earlier`` counters, and its number of ``sensors``."""
-    counts = (F.count_if(F.col("kind") == kind).alias(counter) for kind, counter in COUNTERS.items())
-    parts = records.groupBy("site").agg(*counts)
+    Only raw records are decoded, so ids that appear in nothing but alerts are no sensors.
+    """
+    is_raw = F.col("kind") == "raw"
+    readings = with_message_fields(records.where(is_raw), READING_MESSAGE).select(*SENSOR, "kind")
+    rows = readings.unionByName(records.where(~is_raw).select("site", "kind"), allowMissingColumns=True)
+    tallies = rows.withColumn("records", F.lit(1))
     if earlier is not None:
-        parts = parts.unionByName(earlier.drop("sensors"))
-    parts = parts.unionByName(sensors.select("site", F.lit(1).alias("sensors")), allowMissingColumns=True)
-    totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in (*COUNTERS.values(), "sensors"))
-    return parts.groupBy("site").agg(*totals)
+        tallies = tallies.unionByName(earlier)
+    return tallies.groupBy(*SENSOR, "kind").agg(F.sum("records").alias("records"))
+
+
+def feed_counters(tallies: DataFrame) -> DataFrame:
+    """Per site, its records of each kind and its exact number of distinct ``sensors``."""
+    counts = (sum_if(F.col("kind") == kind, "records").alias(counter) for kind, counter in COUNTERS.items())
+    return tallies.groupBy("site").agg(*counts, F.count("sensor_id").alias("sensors"))
 
 
 def latest_records(records: DataFrame, limit: int = LATEST_RECORDS, earlier: DataFrame | None = None) -> DataFrame:
     """Each topic's most recently arrived records, among the records and any ``earlier`` result."""
-    candidates = audit_rows(records).drop("site")
+    candidates = audit_rows(records)
     if earlier is not None:
         candidates = candidates.unionByName(earlier.drop("place"))
     latest = top_per_group(candidates, ["kind", "topic"], [F.desc(name) for name in ARRIVAL_ORDER], limit)
-    return latest.select("kind", "topic", "place", "partition_no", "offset_no", "arrived_at", "payload_text")
+    return latest.select("kind", "site", "topic", "place", "partition_no", "offset_no", "arrived_at", "payload_text")
 
 
 def alert_report(reading_alert_records: DataFrame, window_alert_records: DataFrame) -> DataFrame:
     """One readable row per alert record of either feed; the other feed's columns are null."""
-    readings = decode_reading_alerts(reading_alert_records).select(
-        "kind", *RECORD, "sensor_id", short_time(F.col("ts")).alias("ts"), "value", "threshold", "message"
+    readings = with_message_fields(reading_alert_records, READING_ALERT_MESSAGE)
+    windows = with_message_fields(window_alert_records, WINDOW_ALERT_MESSAGE)
+    report = readings.select("kind", *RECORD, *_reading_alert_labels()).unionByName(
+        windows.select("kind", *RECORD, *_window_alert_labels()), allowMissingColumns=True
     )
-    windows = decode_window_alerts(window_alert_records).select(
-        "kind",
-        *RECORD,
-        window_label(F.col("window")).alias("window_label"),
-        two_decimals(F.col("t_avg")).alias("t_avg"),
-        two_decimals(F.col("h_avg")).alias("h_avg"),
-        "code",
-        "message",
-    )
-    report = readings.unionByName(windows, allowMissingColumns=True)
     return report.select(*(name for name in report.columns if name != "message"), "message")
+
+
+def monitor_panels(latest: DataFrame) -> dict[str, DataFrame]:
+    """The result of :func:`latest_records` as one readable table per kind, newest first within each site."""
+
+    def decoded(kind: str, schema: StructType) -> DataFrame:
+        records = latest.where(F.col("kind") == kind)
+        return with_json_fields(records, F.col("payload_text"), schema).orderBy("site", "place")
+
+    ts = short_time(F.col("ts")).alias("ts")
+    panels = {"raw": with_limit_flags(decoded("raw", READING_MESSAGE).select(*SENSOR, ts, *METRICS))}
+    for kind in METRICS:
+        panels[kind] = decoded(kind, READING_ALERT_MESSAGE).select("site", *_reading_alert_labels())
+    panels["window"] = decoded("window", WINDOW_ALERT_MESSAGE).select("site", *_window_alert_labels())
+    return panels
+
+
+def _reading_alert_labels() -> list[Column | str]:
+    return ["sensor_id", short_time(F.col("ts")).alias("ts"), "value", "threshold", "message"]
+
+
+def _window_alert_labels() -> list[Column | str]:
+    means = (two_decimals(F.col(mean)).alias(mean) for mean in ("t_avg", "h_avg"))
+    return [window_label(F.col("window")).alias("window_label"), *means, "code", "message"]

@@ -1,6 +1,6 @@
 """Analyses of saved rule versions. A version is all of a site's rows with one ``saved_at``."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dewline.functions.numbers import is_measured
@@ -10,7 +10,7 @@ from dewline.operators.rules import bands, is_full_band, normalize_rules
 from dewline.operators.windows import breaks_rule, window_means
 from dewline.scaling.joins import join_lookup
 from dewline.scaling.ranks import running_counts, top_per_group
-from dewline.scaling.runs import merge_intervals
+from dewline.scaling.runs import merge_intervals, with_following
 from dewline.schemas import BOUNDS
 
 # What has to stay the same for a rule to count as unchanged.
@@ -52,7 +52,7 @@ def validity_intervals(versions: DataFrame, known: DataFrame | None = None) -> D
     ``known`` holds the intervals of older versions. Those still open are continued or closed.
     """
     saves = versions.select("site", "saved_at").distinct()
-    periods = saves.withColumn("valid_to", F.lead("saved_at").over(Window.partitionBy("site").orderBy("saved_at")))
+    periods = with_following(saves, ["site"], "saved_at", "valid_to")
     intervals = (
         versions.where(F.col("cond_id").isNotNull())
         .groupBy("site", "saved_at", "cond_id")
@@ -83,7 +83,8 @@ def backtest_newest_edit(readings: DataFrame, rule_history: DataFrame) -> DataFr
         extreme = F.max if bound.endswith("_min") else F.min
         return extreme(F.when(F.col("place") == place, F.col(bound)))
 
-    limits = (tightest(bound, place).alias(age + bound) for place, age in ((1, "new_"), (2, "old_")) for bound in BOUNDS)
+    places = {"new_": 1, "old_": 2}
+    limits = (tightest(bound, place).alias(age + bound) for age, place in places.items() for bound in BOUNDS)
     last_two = normalize_rules(newest_versions(rule_history, 2))
     edited = last_two.where(F.col("place") == 2).select("site")
     codes = last_two.groupBy("site", "code").agg(*limits).join(edited, "site", "semi")

@@ -17,7 +17,7 @@ from dewline.sources.workspace import new_work_folder
 def decode_reading_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The temperature and humidity alert messages as a typed table."""
     fields = ("sensor_id", "ts", "metric", "value", "threshold", "message")
-    return inputs.reading_alerts(spark, data_dir).select(*RECORD, "kind", *fields)
+    return inputs.reading_alert_fields(spark, data_dir).select(*RECORD, "kind", *fields)
 
 
 DECODED_READING_ALERTS_SQL = f"""
@@ -28,7 +28,7 @@ DECODED_READING_ALERTS_SQL = f"""
 def decode_window_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The window alert messages as a typed table, with their times as written."""
     bounds = (F.col("window")[side].alias(f"window_{side}") for side in ("start", "end"))
-    return inputs.window_alerts(spark, data_dir).select(
+    return inputs.window_alert_fields(spark, data_dir).select(
         *RECORD, *bounds, "t_avg", "h_avg", "code", "message", F.col("timestamp").alias("emitted_at")
     )
 
@@ -97,7 +97,7 @@ NOISIEST_SENSORS_SQL = f"""
 
 def replayed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the alert feeds without the copies sent after restarts, and return each alert's first record."""
-    alerts = inputs.reading_alerts(spark, data_dir), inputs.window_alerts(spark, data_dir)
+    alerts = inputs.reading_alert_fields(spark, data_dir), inputs.window_alert_fields(spark, data_dir)
     return write_clean_alerts(*alerts, new_work_folder(spark, "clean-alerts")).drop("payload")
 
 
@@ -112,7 +112,8 @@ FIRST_COPIES_SQL = f"""
 
 def alert_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact percentiles of how long alerts take to reach the broker, per site and kind."""
-    return alert_delivery.delivery_latency(inputs.reading_alerts(spark, data_dir), inputs.window_alerts(spark, data_dir))
+    alerts = inputs.reading_alerts(spark, data_dir), inputs.window_alerts(spark, data_dir)
+    return alert_delivery.delivery_latency(*alerts)
 
 
 LATENCY_SQL = f"""
@@ -126,7 +127,7 @@ LATENCY_SQL = f"""
 
 def reading_alert_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the reading alerts that are incomplete, misrouted or unjustified, and return why."""
-    invalid = alert_delivery.invalid_reading_alerts(inputs.reading_alerts(spark, data_dir))
+    invalid = alert_delivery.invalid_reading_alerts(inputs.reading_alert_fields(spark, data_dir))
     return replace_table(invalid, new_work_folder(spark, "invalid-alerts")).select(*RECORD, "reason")
 
 
@@ -175,7 +176,8 @@ CODE_PAIRS_SQL = f"""
 
 def alert_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert volumes by day, site, kind and code, with subtotals and a grand total."""
-    return alert_analysis.alert_totals(inputs.reading_alerts(spark, data_dir), inputs.window_alerts(spark, data_dir))
+    alerts = inputs.reading_alert_fields(spark, data_dir), inputs.window_alert_fields(spark, data_dir)
+    return alert_analysis.alert_totals(*alerts)
 
 
 ALERT_TOTALS_SQL = f"""

@@ -21,7 +21,7 @@ from dewline.sources.workspace import new_work_folder
 
 def latest_per_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 most recently arrived messages of every topic."""
-    return latest_records(read_all_records(spark, data_dir))
+    return latest_records(read_all_records(spark, data_dir)).drop("site")
 
 
 LATEST_RECORDS_SQL = f"""

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dewline.functions.topics import READING_ALERTS, WINDOW_ALERTS, Channel
-from dewline.operators.messages import decode_reading_alerts, decode_window_alerts
+from dewline.operators.messages import decode_reading_alerts, decode_window_alerts, with_message_fields
 from dewline.operators.rules import typed_rules
+from dewline.schemas import READING_ALERT_MESSAGE, WINDOW_ALERT_MESSAGE
 from dewline.sources.feeds import FolderFeed
 from dewline.sources.rule_files import write_rule_file
 from dewline.sources.tables import read_records, read_table, table_path
@@ -43,6 +44,16 @@ def window_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_window_alerts(read_records(spark, data_dir, WINDOW_ALERTS))
 
 
+def reading_alert_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored temperature and humidity alerts with their time left as text."""
+    return with_message_fields(read_records(spark, data_dir, READING_ALERTS), READING_ALERT_MESSAGE)
+
+
+def window_alert_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored window alerts with their times left as text."""
+    return with_message_fields(read_records(spark, data_dir, WINDOW_ALERTS), WINDOW_ALERT_MESSAGE)
+
+
 def stored_feed(spark: SparkSession, data_dir: str, channel: Channel) -> FolderFeed:
     """A channel's stored records as a feed to stream from."""
     return FolderFeed(spark, channel, table_path(data_dir, channel.name))

@@ -53,7 +53,8 @@ def finished_means(rows: str) -> str:
 def per_metric(rows: str) -> str:
     """Each row twice, with ``metric`` and ``value``."""
     return f"""(
-        SELECT *, unnest(['temperature', 'humidity']) AS metric, unnest([temperature, humidity]) AS value FROM {rows})"""
+        SELECT *, unnest(['temperature', 'humidity']) AS metric, unnest([temperature, humidity]) AS value
+        FROM {rows})"""
 
 
 def bands(rules: str) -> str:

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DataType, StringType, StructType
 
-from dewline.functions.times import MINUTE, period_number
+from dewline.functions.times import period_number
+from dewline.scaling.runs import SLICE, SLICE_SECONDS
 from dewline.sources.workspace import materialize
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 ROWS_PER_TASK = 2_000_000
-VERSION_SLICE_SECONDS = 10 * MINUTE
 
 # Any key beyond this many of the heaviest holds less than a ten-thousandth of the rows.
 _SALTED_KEYS = 10_000
@@ -47,23 +47,32 @@ def join_as_of(
     apply and events occur, so an event meets only the versions of its own slice, and a busy key is spread
     over its slices. Rows that fail ``keep`` are not joined, but their version still ends the one before.
     """
-    event_slice = period_number(event_time, VERSION_SLICE_SECONDS).alias("_slice")
-    version_slice = period_number(valid_from, VERSION_SLICE_SECONDS).alias("_slice")
-    slice_openings = events.where(F.col(event_time).isNotNull()).select(key, event_slice)
-    marks = versions.select(key, version_slice, valid_from).unionByName(slice_openings, allowMissingColumns=True)
-
-    in_order = Window.partitionBy(key).orderBy("_slice", F.col(valid_from).asc_nulls_first())
-    spans = marks.distinct().select(
-        key,
-        "_slice",
-        F.max(valid_from).over(in_order).alias(valid_from),
-        F.lead(valid_from).over(in_order).alias("_until"),
-    )
+    sliced = events.where(F.col(event_time).isNotNull()).withColumn(SLICE, period_number(event_time, SLICE_SECONDS))
+    spans = _spans_per_slice(sliced.select(key, SLICE), versions.select(key, valid_from), key, valid_from)
     listed = spans.join(versions if keep is None else versions.where(keep), [key, valid_from])
-    candidates = join_lookup(events.select("*", event_slice), listed, [key, "_slice"])
     time, until = F.col(event_time), F.col("_until")
     in_force = (time >= F.col(valid_from)) & (until.isNull() | (time < until))
-    return candidates.where(in_force).drop("_slice", "_until")
+    return join_lookup(sliced, listed, [key, SLICE]).where(in_force).drop(SLICE, "_until")
+
+
+def _spans_per_slice(used_slices: DataFrame, saves: DataFrame, key: str, valid_from: str) -> DataFrame:
+    """For each used slice, the version in force when it opens and those saved in it, each ``_until`` the next."""
+    saved = saves.withColumn(SLICE, period_number(valid_from, SLICE_SECONDS))
+    earlier = Window.partitionBy(key).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    openings = (
+        saved.unionByName(used_slices, allowMissingColumns=True)
+        .groupBy(key, SLICE)
+        .agg(F.max(valid_from).alias("_newest"), F.bool_or(F.col(valid_from).isNull()).alias("_used"))
+        .select(key, SLICE, F.max("_newest").over(earlier).alias(valid_from), "_used")
+        .where("_used")
+    )
+    in_slice = Window.partitionBy(key, SLICE).orderBy(F.col(valid_from).asc_nulls_first())
+    return (
+        openings.unionByName(saved.distinct(), allowMissingColumns=True)
+        .withColumns({"_until": F.lead(valid_from).over(in_slice), "_used": F.first("_used").over(in_slice)})
+        .where("_used")
+        .drop("_used")
+    )
 
 
 def _size_in_bytes(rows: DataFrame) -> int:

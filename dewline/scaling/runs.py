@@ -41,6 +41,17 @@ def with_neighbours(points: DataFrame, keys: Sequence[str], time: str, value: st
     )
 
 
+def with_following(rows: DataFrame, keys: Sequence[str], time: str, name: str) -> DataFrame:
+    """Add, as ``name``, the key's next time however far away it is. Times must be distinct within a key."""
+    in_slice, in_lane = (Window.partitionBy(*keys, part).orderBy(time) for part in (SLICE, "_lane"))
+    is_inner = F.lag(time).over(in_slice).isNotNull() & F.lead(time).over(in_slice).isNotNull()
+    return (
+        rows.withColumn(SLICE, period_number(time, SLICE_SECONDS))
+        .withColumns({name: F.lead(time).over(in_slice), "_lane": F.when(is_inner, F.col(SLICE))})
+        .select(*rows.columns, F.coalesce(name, F.lead(time).over(in_lane)).alias(name))
+    )
+
+
 def collapse_runs(
     rows: DataFrame,
     keys: Sequence[str],

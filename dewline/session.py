@@ -11,6 +11,19 @@ _SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Four streams side by side generate more classes than the default keeps, and would recompile every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Outputs are laid out by a few days or kinds, so a task can keep a file open for each instead of sorting.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
+
+_LOCAL_SETTINGS = {
+    # Opening a local file costs next to nothing, so even small inputs may be split over the cores.
+    "spark.sql.files.openCostInBytes": str(256 * 1024),
+    # The default manager starts a helper process for each rename on a local disk.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
@@ -22,5 +35,6 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     """
     builder = SparkSession.builder.appName("dewline").config(map=_SETTINGS)
     if local_cores is not None:
-        builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
+        local_settings = {**_LOCAL_SETTINGS, "spark.sql.shuffle.partitions": local_cores}
+        builder = builder.master(f"local[{local_cores}]").config(map=local_settings)
     return builder.config(map=dict(settings or {})).getOrCreate()

@@ -1,5 +1,6 @@
 """Feeds: where a channel's messages are read from and published to. Jobs do not know the transport."""
 
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
@@ -73,8 +74,8 @@ class FolderFeed(Feed):
         self._max_files_per_batch = max_files_per_batch
 
     def publish(self, messages: DataFrame, load: Load) -> None:
-        """Stamp and store messages. Offsets are unique and rise from load to load, but are not dense."""
-        first_offset = len(self._root.names()) << _ROW_NUMBER_BITS
+        """Stamp and store messages. Each task is a partition, whose offsets count on from the time in nanoseconds."""
+        first_offset = time.time_ns()
         row_number = F.monotonically_increasing_id() % (1 << _ROW_NUMBER_BITS)
         records = messages.select(
             "topic",

@@ -13,6 +13,8 @@ from dewline.functions.topics import TOPIC_SUFFIXES, Channel
 from dewline.sources.feeds import Feed
 from dewline.sources.outputs import Load
 
+CONNECTOR = "kafka"
+
 # Kafka's login module for each SASL mechanism that takes a user name and a password.
 _LOGIN_MODULES = {
     "PLAIN": "org.apache.kafka.common.security.plain.PlainLoginModule",
@@ -76,16 +78,16 @@ class KafkaFeed(Feed):
     def publish(self, messages: DataFrame, load: Load) -> None:
         """Send each message to the topic that its row names."""
         rows = messages.select("topic", F.col("payload").alias("value"))
-        rows.write.save(format="kafka", mode="append", **self._broker.options())
+        rows.write.save(format=CONNECTOR, mode="append", **self._broker.options())
 
     def _read(self, sites: Sequence[str] | None) -> DataFrame:
-        return _as_records(self.spark.read.load(format="kafka", **self._source_options(sites)))
+        return _as_records(self.spark.read.load(format=CONNECTOR, **self._source_options(sites)))
 
     def _stream(self, sites: Sequence[str] | None, start: str, checkpoint: str | None) -> DataFrame:
         options = {**self._source_options(sites), "startingOffsets": start}
         if self._max_records_per_batch is not None:
             options["maxOffsetsPerTrigger"] = str(self._max_records_per_batch)
-        return _as_records(self.spark.readStream.load(format="kafka", **options))
+        return _as_records(self.spark.readStream.load(format=CONNECTOR, **options))
 
     def _source_options(self, sites: Sequence[str] | None) -> dict[str, str]:
         # Asking for more tasks than there are topic partitions splits a busy partition by offset range.

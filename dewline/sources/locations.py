@@ -75,8 +75,20 @@ class Location:
         return {name: status for name, status in named if not name.startswith(("_", "."))}
 
 
+class OwnFile(Location):
+    """A small file that this object creates, and therefore may delete."""
+
+    def __init__(self, parent: Location, name: str, text: str) -> None:
+        super().__init__(parent.spark, f"{parent.path}/{name}")
+        self.create_text(text)
+
+    def discard(self) -> None:
+        """Delete the file."""
+        self._files.delete(self._path, False)
+
+
 class OwnFolder(Location):
-    """A folder under a name made up in this run. Only such folders are ever deleted from."""
+    """A folder under a name made up in this run, so that nothing in it can come from anywhere else."""
 
     def __init__(self, parent: Location, prefix: str) -> None:
         self.name = f"{prefix}{uuid.uuid4().hex}"

@@ -5,8 +5,10 @@ this needs a file system with atomic renames. A table has one writer at a time.
 """
 
 import json
+from collections import deque
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from dewline.scaling.caching import cached
 from dewline.schemas import as_struct
-from dewline.sources.locations import Location, OwnFolder
+from dewline.sources.locations import Location, OwnFile, OwnFolder
 from dewline.sources.tables import no_rows
 
 # The values of a table's partition columns as text, such as ("sensor_feed", "2026-03-08").
@@ -81,7 +83,8 @@ class VersionedTable:
         self._schema = as_struct(schema)
         self._partition_by = list(partition_by)
         self._own: dict[str, OwnFolder] = {}
-        self._replaced: list[tuple[int, str, Partition]] = []
+        self._own_listing: OwnFile | None = None
+        self._replaced: deque[tuple[int, Callable[[], None]]] = deque()
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The current rows, of all partitions or of some."""
@@ -121,9 +124,15 @@ class VersionedTable:
         version.parts += [(folder.name, partition) for partition in self._partitions_in(folder.name)]
         if load is not None:
             version.loads[load.writer] = load.number
-        (self._versions / f"{version.number:012d}.json").create_text(json.dumps(asdict(version)))
-        self._own[folder.name] = folder
-        self._replaced += [(version.number, name, part) for name, part in dropped if name in self._own]
+        listing = OwnFile(self._versions, f"{version.number:012d}.json", json.dumps(asdict(version)))
+
+        discards = [partial(self._own[name].discard, self._relative(at)) for name, at in dropped if name in self._own]
+        if self._own_listing is not None:
+            discards.append(self._own_listing.discard)
+        self._replaced.extend((version.number, discard) for discard in discards)
+        self._own_listing = listing
+        own = {**self._own, folder.name: folder}
+        self._own = {name: own[name] for name, _ in version.parts if name in own}
         self.free_replaced(GRACE_VERSIONS)
 
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
@@ -145,11 +154,10 @@ class VersionedTable:
             self.replace(combine(self.read(touched), changes), touched, load)
 
     def free_replaced(self, grace_versions: int = 0) -> None:
-        """Delete the folders that this object wrote and replaced at least ``grace_versions`` ago."""
-        newest = self._current().number
-        while self._replaced and self._replaced[0][0] <= newest - grace_versions:
-            _, name, partition = self._replaced.pop(0)
-            self._own[name].discard(self._relative(partition))
+        """Delete what this object wrote and replaced at least ``grace_versions`` ago."""
+        while self._replaced and self._replaced[0][0] <= self._replaced[-1][0] - grace_versions:
+            _, discard = self._replaced.popleft()
+            discard()
 
     def unused_folders(self) -> list[str]:
         """Folders that the current version does not use: replaced ones, and those of failed writes."""

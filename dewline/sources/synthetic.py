@@ -13,22 +13,24 @@ SENSOR_ID_RANGE = (1000, 9999)
 TEMPERATURE_RANGE = (25, 45)
 HUMIDITY_RANGE = (15, 85)
 
+READING_INTERVAL_S = 2.0
+
 _TICKS_PER_CHUNK = 10_000
 
 
-def synthetic_sensors(spark: SparkSession, sites: list[str], per_site: int, seed: int = 0) -> DataFrame:
-    """``per_site`` different sensors at each site, with consecutive ids from a random first one."""
+def synthetic_sensors(
+    spark: SparkSession, sites: list[str], per_site: int, first_id: int | None = None, seed: int = 0
+) -> DataFrame:
+    """``per_site`` sensors at each site, with consecutive ids from ``first_id`` or from a random one."""
     lowest, highest = SENSOR_ID_RANGE
-    available = highest - lowest + 1
-    if not 0 < per_site <= available:
-        raise ValueError(f"a site can have 1 to {available} made-up sensors")
-    first = F.pmod(F.xxhash64("site", F.lit(seed)), available)
+    choices = max(highest - lowest + 2 - per_site, 1)
+    first = lowest + F.pmod(F.xxhash64("site", F.lit(seed)), choices) if first_id is None else F.lit(first_id)
     slots = spark.range(per_site).withColumn("site", F.explode(F.lit(sites)))
-    return slots.select("site", (lowest + (first + F.col("id")) % available).alias("sensor_id"))
+    return slots.select("site", (first + F.col("id")).alias("sensor_id"))
 
 
 def synthetic_readings(
-    sensors: DataFrame, start: datetime, count: int, interval_s: float = 2.0, seed: int = 0
+    sensors: DataFrame, start: datetime, count: int, interval_s: float = READING_INTERVAL_S, seed: int = 0
 ) -> DataFrame:
     """``count`` readings per sensor, uniform with two decimals.
 

@@ -17,8 +17,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table as a batch, with its fixed schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    """A table as a batch, with exactly the columns of its fixed schema."""
+    schema = as_struct(TABLES[name])
+    return spark.read.schema(schema).parquet(table_path(data_dir, name)).select(schema.names)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Starting, watching and stopping streaming queries."""
 
 import logging
-import threading
 import traceback
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
@@ -101,9 +100,9 @@ class Jobs:
     def __exit__(self, *_: object) -> None:
         self.stop()
 
-    def wait(self, stop_request: threading.Event | None = None) -> None:
-        """Return when every query has finished or a stop is requested; raise as soon as one fails."""
-        while not (stop_request and stop_request.is_set()):
+    def wait(self, until: Callable[[], bool] = lambda: False) -> None:
+        """Return when every query has finished or ``until`` holds; raise as soon as one fails."""
+        while not until():
             active = [query for query in self.queries.values() if query.isActive]
             self._check()
             if not active:
@@ -112,6 +111,11 @@ class Jobs:
                 active[0].awaitTermination(_POLL_S)
         self._check()
 
+    def are_idle(self) -> bool:
+        """Whether every query's last trigger found no new input."""
+        progresses = [query.lastProgress for query in self.queries.values()]
+        return all(progress is not None and progress.numInputRows == 0 for progress in progresses)
+
     def drain(self) -> None:
         """Wait until every query has caught up with its input, taking them in the order they were added."""
         for query in self.queries.values():
@@ -132,9 +136,12 @@ class Jobs:
                 raise JobFailedError(f"job {name} failed") from error
 
     def _report_late_data(self, name: str, query: StreamingQuery) -> None:
-        for progress in query.recentProgress:
+        latest, reported = query.lastProgress, self._reported_batch.get(name, -1)
+        if latest is None:
+            return
+        for progress in query.recentProgress if latest.batchId > reported + 1 else [latest]:
             # An idle query reports progress under the number of the batch that has yet to run.
-            if progress.batchId <= self._reported_batch.get(name, -1) or "addBatch" not in progress.durationMs:
+            if progress.batchId <= reported or "addBatch" not in progress.durationMs:
                 continue
             self._reported_batch[name] = progress.batchId
             if dropped := sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):

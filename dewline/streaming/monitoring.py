@@ -12,30 +12,31 @@ from dewline.operators.monitoring import (
     audit_rows,
     feed_counters,
     latest_records,
-    reporting_sensors,
+    record_tallies,
 )
-from dewline.schemas import RECORD, SENSOR
+from dewline.schemas import RECORD
 from dewline.sources.feeds import Feed
-from dewline.sources.outputs import AppendTable, Load, VersionedTable
+from dewline.sources.outputs import Load, VersionedTable
 from dewline.streaming.lifecycle import LIVE, Trigger, start_batches, start_table
 
 _RECORD_TEXT = "partition_no INT, offset_no BIGINT, arrived_at TIMESTAMP, payload_text STRING"
 _COUNTERS = "site STRING, " + ", ".join(f"{name} BIGINT" for name in (*COUNTERS.values(), "sensors"))
-_LATEST = f"kind STRING, topic STRING, place INT, {_RECORD_TEXT}"
+_TALLIES = "site STRING, sensor_id INT, kind STRING, records BIGINT"
+_LATEST = f"kind STRING, site STRING, topic STRING, place INT, {_RECORD_TEXT}"
 
 
 class MonitorTables:
-    """What the monitor keeps in one folder: ``counters`` per site, ``latest`` records, and known ``sensors``."""
+    """What the monitor keeps in one folder: ``counters`` per site, ``latest`` records, and ``tallies`` per sensor."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.counters = VersionedTable(spark, f"{folder}/counters", _COUNTERS)
         self.latest = VersionedTable(spark, f"{folder}/latest", _LATEST)
-        self.sensors = AppendTable(spark, f"{folder}/sensors", "site STRING, sensor_id INT")
+        self.tallies = VersionedTable(spark, f"{folder}/tallies", _TALLIES)
 
     def update(self, records: DataFrame, load: Load, latest: int = LATEST_RECORDS) -> None:
         """Fold in a batch of records. Each table skips a load that it has, so a retry counts nothing twice."""
-        self.sensors.append(reporting_sensors(records).join(self.sensors.read(), list(SENSOR), "anti"), load)
-        self.counters.replace(feed_counters(records, self.sensors.read(), self.counters.read()), load=load)
+        self.tallies.replace(record_tallies(records, self.tallies.read()), load=load)
+        self.counters.replace(feed_counters(self.tallies.read()), load=load)
         self.latest.replace(latest_records(records, latest, self.latest.read()), load=load)
 
 
