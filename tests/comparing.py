@@ -37,8 +37,9 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
-    """Fail unless the result has the statement's columns, types and rows."""
+    """Fail unless the result has the statement's columns, types and rows, of which there must be some."""
     actual, expected = result.toArrow(), run_sql(statement, data_dir)
+    assert expected.num_rows > 0
     assert _columns(actual) == _columns(expected)
     assert_same_rows(rows_of(actual), rows_of(expected))
 
