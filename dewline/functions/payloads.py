@@ -7,6 +7,7 @@ in front of every JSON string, which tells ``"7"`` from ``7`` even when all valu
 """
 
 from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,20 +34,13 @@ def with_json_fields(rows: DataFrame, text: Column, schema: StructType) -> DataF
     """Add the fields of the JSON object in ``text``, and ``broken`` for a text that is no complete object.
 
     Missing and mistyped numbers are null and leave the other fields alone. The last of a repeated key
-    counts, and a string field that holds another type keeps its JSON text.
+    counts, and a string field that holds another type keeps its JSON text. The schema may nest one level.
     """
-    typed, tagged = F.col("_typed"), F.col("_tagged")
-    quick = typed.dropFields(_CORRUPT).withField("broken", F.lit(False))
-    careful = _untag_object(tagged, schema).withField("broken", tagged.isNull())
-    parsed = (
-        rows.withColumn("_text", text)
-        .withColumn("_typed", F.from_json("_text", _with_corrupt_text(schema), _OPTIONS))
-        .withColumn("_regular", _is_regular(F.col("_text"), typed, schema))
-        .withColumn("_parsed", F.when(~F.col("_regular"), _parse_tagged(F.col("_text"), _as_tagged(schema))))
-        .withColumn("_tagged", _sole_object(F.col("_parsed")))
-    )
-    decoded = with_fields_once(parsed, F.when(F.col("_regular"), quick).otherwise(careful))
-    return decoded.select(*rows.columns, *schema.names, "broken")
+    steps, fields = _decoding(schema)
+    parsed = rows.withColumn("_text", text)
+    for name, step in steps.items():
+        parsed = parsed.withColumn(name, step)
+    return with_fields_once(parsed, fields).drop("_text", *steps)
 
 
 def with_json_keys(rows: DataFrame, text: Column) -> DataFrame:
@@ -82,6 +76,26 @@ def json_payload(message: Column, doubles: Sequence[str], options: Mapping[str,
     return F.when(needs_repair, F.regexp_replace(text, quoted_number, "$1$2")).otherwise(text).cast("binary")
 
 
+@cache
+def _decoding(schema: StructType) -> tuple[dict[str, Column], Column]:
+    """The columns that lead from ``_text`` to a struct of its fields. Streams ask for them in every batch."""
+    text, typed, regular, tagged = map(F.col, ("_text", "_typed", "_regular", "_tagged"))
+    steps = {
+        "_typed": F.from_json(text, _with_corrupt_text(schema), _OPTIONS),
+        "_regular": _is_regular(text, typed, schema),
+        "_parsed": F.when(~regular, _parse_tagged(text, _as_tagged(schema))),
+        "_tagged": _sole_object(F.col("_parsed")),
+    }
+    for field in schema:
+        if isinstance(field.dataType, StructType):
+            member = tagged[_TAG + field.name]
+            inner = F.from_json(member, _as_tagged(field.dataType), _OPTIONS)
+            steps[f"_tagged_{field.name}"] = F.when(member.startswith("{"), inner)
+    quick = typed.dropFields(_CORRUPT).withField("broken", F.lit(False))
+    careful = _untag_object(tagged, schema).withField("broken", tagged.isNull())
+    return steps, F.when(regular, quick).otherwise(careful)
+
+
 def _with_corrupt_text(schema: StructType) -> StructType:
     return StructType([*schema.fields, StructField(_CORRUPT, StringType())])
 
@@ -120,16 +134,17 @@ def _drop_tag(text: Column) -> Column:
 
 
 def _untag_object(tagged: Column, schema: StructType) -> Column:
-    return F.struct(*(_untag(tagged[_TAG + field.name], field.dataType).alias(field.name) for field in schema))
+    return F.struct(*(_untag(tagged, field).alias(field.name) for field in schema))
 
 
-def _untag(value: Column, data_type: DataType) -> Column:
-    if isinstance(data_type, StructType):
-        members = F.from_json(value, _as_tagged(data_type), _OPTIONS)
-        return F.when(value.startswith("{"), _untag_object(members, data_type))
+def _untag(tagged: Column, field: StructField) -> Column:
+    if isinstance(field.dataType, StructType):
+        inner = F.col(f"_tagged_{field.name}")
+        return F.when(inner.isNotNull(), _untag_object(inner, field.dataType))
+    value = tagged[_TAG + field.name]
     # Spark hands over a bare NaN or Infinity in quotes.
     bare = F.btrim(value, F.lit('"'))
-    if isinstance(data_type, StringType):
+    if isinstance(field.dataType, StringType):
         json_text = F.regexp_replace(bare, f'"{_TAG}?{_REST_OF_STRING}', '"$1')
         return F.when(value.startswith(_TAG), _drop_tag(value)).otherwise(json_text)
-    return bare.try_cast(data_type.simpleString())
+    return bare.try_cast(field.dataType.simpleString())

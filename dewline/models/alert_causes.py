@@ -5,6 +5,8 @@ with its neighbours, and a real problem shows on the neighbours too. A classifie
 what was known when the alert was raised, and then also names a cause where hindsight is silent or yet to come.
 """
 
+from collections.abc import Mapping
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +19,7 @@ from dewline.operators.readings import POSSIBLE_RANGES, finite_values, is_attrib
 from dewline.operators.rules import bands, is_full_band
 from dewline.scaling.joins import join_as_of
 from dewline.scaling.ranks import with_median
+from dewline.scaling.runs import with_adjacent
 from dewline.schemas import SENSOR
 from dewline.sources.workspace import materialize
 
@@ -115,13 +118,9 @@ def _sensor_minutes(readings: DataFrame) -> DataFrame:
 def _version_limits(rule_history: DataFrame) -> DataFrame:
     """Per version and metric, the ``band`` that passes all its rules, and those of the versions around it."""
     tightest = _band(F.max(F.when(is_full_band(), F.col("low"))), F.min(F.when(is_full_band(), F.col("high"))))
-    in_order = Window.partitionBy("site", "metric").orderBy("saved_at")
-    return (
-        bands(rule_history)
-        .groupBy("site", "saved_at", "metric")
-        .agg(tightest.alias("band"))
-        .withColumns({"band_before": F.lag("band").over(in_order), "band_after": F.lead("band").over(in_order)})
-    )
+    limits = bands(rule_history).groupBy("site", "saved_at", "metric").agg(tightest.alias("band"))
+    adjacent = with_adjacent(limits, ["site", "metric"], "saved_at", "band")
+    return adjacent.withColumnsRenamed({"previous_value": "band_before", "next_value": "band_after"})
 
 
 def _band(low: Column, high: Column) -> Column:
@@ -132,5 +131,5 @@ def _leaves(band: Column) -> Column:
     return F.coalesce((F.col("lowest") < band["low"]) | (F.col("highest") > band["high"]), F.lit(False))
 
 
-def _per_metric(values: dict) -> Column:
+def _per_metric(values: Mapping[str, Column | float]) -> Column:
     return F.when(F.col("metric") == "temperature", values["temperature"]).otherwise(values["humidity"])

@@ -18,7 +18,11 @@ def level_segments(readings: DataFrame, penalty: float = 10.0) -> DataFrame:
 
     @F.pandas_udf("starts array<int>, lengths array<int>")
     def cut(days: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_cheapest_segments(means, penalty) for means in days], columns=["starts", "lengths"])
+        edges = {}
+        for _, alike in days.groupby(days.map(len)):
+            edges.update(zip(alike.index, map(_trace_back, _last_starts(np.stack(alike), penalty))))
+        rows = [(edges[index][:-1], np.diff(edges[index]).tolist()) for index in days.index]
+        return pd.DataFrame(rows, columns=["starts", "lengths"])
 
     segments = F.zip_with("cuts.starts", "cuts.lengths", lambda start, length: F.slice("means", start + 1, length))
     segment = F.col("segment")
@@ -38,20 +42,22 @@ def level_segments(readings: DataFrame, penalty: float = 10.0) -> DataFrame:
     )
 
 
-def _cheapest_segments(means: np.ndarray, penalty: float) -> tuple[list[int], list[int]]:
-    """The start and length of each segment of the cheapest cutting."""
-    centred = means - means.mean()
-    sums, squares = (np.concatenate(([0.0], np.cumsum(centred**power))) for power in (1, 2))
-    cheapest = np.zeros(len(means) + 1)
-    last_start = np.zeros(len(means) + 1, dtype=int)
-    for end in range(1, len(means) + 1):
-        errors = squares[end] - squares[:end] - (sums[end] - sums[:end]) ** 2 / np.arange(end, 0, -1)
-        costs = cheapest[:end] + errors
-        last_start[end] = costs.argmin()
-        cheapest[end] = costs[last_start[end]] + penalty
+def _last_starts(days: np.ndarray, penalty: float) -> np.ndarray:
+    """For each day of equally many means and each prefix of it, where its cheapest cutting's last segment starts."""
+    centred = np.pad(days - days.mean(axis=1, keepdims=True), ((0, 0), (1, 0)))
+    sums = centred.cumsum(axis=1)
+    cheapest, last_starts = np.zeros(sums.shape), np.zeros(sums.shape, dtype=int)
+    for end in range(1, sums.shape[1]):
+        # The sum of squared means is the same for every cutting, so only what a level explains is compared.
+        costs = cheapest[:, :end] - (sums[:, [end]] - sums[:, :end]) ** 2 / np.arange(end, 0, -1)
+        last_starts[:, end] = costs.argmin(axis=1)
+        cheapest[:, end] = costs.min(axis=1) + penalty
+    return last_starts
 
-    edges = [len(means)]
+
+def _trace_back(last_starts: np.ndarray) -> list[int]:
+    """The start of each segment of a whole day, followed by the day's length."""
+    edges = [len(last_starts) - 1]
     while edges[-1] > 0:
-        edges.append(int(last_start[edges[-1]]))
-    edges.reverse()
-    return edges[:-1], np.diff(edges).tolist()
+        edges.append(int(last_starts[edges[-1]]))
+    return edges[::-1]

@@ -1,10 +1,19 @@
 """What the published alerts say when taken together. Inputs are decoded alert records."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dewline.functions.numbers import finite
-from dewline.functions.times import HOUR, micros_between, utc_date
+from dewline.functions.times import (
+    DAY,
+    HOUR,
+    MINUTE,
+    add_seconds,
+    micros_between,
+    period_start,
+    seconds_between,
+    utc_date,
+)
 from dewline.operators.readings import is_attributable
 from dewline.scaling.joins import join_lookup
 from dewline.scaling.ranks import top_per_group
@@ -50,6 +59,27 @@ def noisiest_sensors(reading_alerts: DataFrame, top: int = 5) -> DataFrame:
     return leaders.join(totals, "site_day").select("site_day.*", "place", "sensor_id", "alerts", share)
 
 
+def alarm_floods(reading_alerts: DataFrame, max_alarms: int = 10, period_s: int = 10 * MINUTE) -> DataFrame:
+    """Spells of periods in which a site raises more new alarms than one operator can take in.
+
+    An alarm is new in a minute in which a sensor raises a code that it did not raise in the minute before.
+    More than ten in ten minutes is the usual definition of a flood in alarm management.
+    """
+    in_order = Window.partitionBy(*SENSOR, "code").orderBy("minute_start")
+    periods = (
+        reading_alerts.where(is_attributable())
+        .select(*SENSOR, "code", period_start("event_time", MINUTE).alias("minute_start"))
+        .distinct()
+        .withColumn("since_s", seconds_between(F.lag("minute_start").over(in_order), "minute_start"))
+        .where(~F.col("since_s").eqNullSafe(MINUTE))
+        .groupBy("site", period_start("minute_start", period_s).alias("started_at"))
+        .agg(F.count("*").alias("alarms"))
+        .where(F.col("alarms") > max_alarms)
+        .withColumns({"ended_at": add_seconds("started_at", period_s), "peak_alarms": F.col("alarms")})
+    )
+    return merge_intervals(periods, ["site"], "started_at", "ended_at", {"alarms": F.sum, "peak_alarms": F.max}, DAY)
+
+
 def window_support(window_alerts: DataFrame, reading_alerts: DataFrame) -> DataFrame:
     """For each window alert, the reading alerts of the same site and code that fall into its window.
 

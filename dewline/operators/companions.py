@@ -106,8 +106,9 @@ def _correlations(left: np.ndarray, right: np.ndarray, min_minutes: int) -> tupl
 
 def _careful_correlations(series: np.ndarray, peers: np.ndarray) -> np.ndarray:
     """One series against several, each pair centred on its own common minutes."""
-    common = np.isfinite(series) & np.isfinite(peers)
-    sides = np.where(common, series, np.nan), np.where(common, peers, np.nan)
+    own_minutes = np.isfinite(series)
+    peers = peers[:, own_minutes]
+    sides = np.where(np.isfinite(peers), series[own_minutes], np.nan), peers
     spans = [np.nanmax(values, axis=1) - np.nanmin(values, axis=1) for values in sides]
     x, y = map(_centred, sides)
     scale = np.sqrt((x**2).sum(axis=1) * (y**2).sum(axis=1))

@@ -1,10 +1,12 @@
-"""Checks on stored broker records: missing offsets, drifting payloads and unusable messages."""
+"""Checks on stored broker records: missing offsets, bursts, drifting payloads and unusable messages."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from dewline.functions.payloads import payload_text, with_json_keys
+from dewline.functions.times import period_start
+from dewline.operators.lateness import TRIGGER_INTERVAL_S
 from dewline.schemas import READING_MESSAGE
 
 # Offsets are unique within a partition, so a block holds at most 2 ** BLOCK_BITS of them.
@@ -38,6 +40,21 @@ def offset_gaps(records: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
     )
 
 
+def peak_rates(records: DataFrame, trigger_s: int = TRIGGER_INTERVAL_S) -> DataFrame:
+    """Per topic, its busiest trigger interval, the earliest on a tie, and the share of it on one partition."""
+    topic = ["feed", "topic"]
+    intervals = (
+        records.groupBy(*topic, period_start("arrived_at", trigger_s).alias("peak_at"), "partition_no")
+        .count()
+        .groupBy(*topic, "peak_at")
+        .agg(F.sum("count").alias("peak_records"), (F.max("count") / F.sum("count")).alias("top_partition_share"))
+    )
+    busiest = F.struct("peak_records", -F.unix_seconds("peak_at"))
+    peak = F.max_by(F.struct("peak_at", "peak_records", "top_partition_share"), busiest).alias("peak")
+    topics = intervals.groupBy(topic).agg(F.sum("peak_records").alias("records"), peak)
+    return topics.select(*topic, "records", "peak.*")
+
+
 def payload_field_profile(sensor_records: DataFrame) -> DataFrame:
     """Which top-level keys each site sends with which JSON type, how often, since when, and if ``expected``."""
     expected = [

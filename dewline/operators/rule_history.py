@@ -10,7 +10,7 @@ from dewline.operators.rules import bands, is_full_band, normalize_rules
 from dewline.operators.windows import breaks_rule, window_means
 from dewline.scaling.joins import join_lookup
 from dewline.scaling.ranks import running_counts, top_per_group
-from dewline.scaling.runs import merge_intervals, with_following
+from dewline.scaling.runs import merge_intervals, with_adjacent
 from dewline.schemas import BOUNDS
 
 # What has to stay the same for a rule to count as unchanged.
@@ -52,7 +52,7 @@ def validity_intervals(versions: DataFrame, known: DataFrame | None = None) -> D
     ``known`` holds the intervals of older versions. Those still open are continued or closed.
     """
     saves = versions.select("site", "saved_at").distinct()
-    periods = with_following(saves, ["site"], "saved_at", "valid_to")
+    periods = with_adjacent(saves, ["site"], "saved_at", "saved_at").withColumnRenamed("next_value", "valid_to")
     intervals = (
         versions.where(F.col("cond_id").isNotNull())
         .groupBy("site", "saved_at", "cond_id")
@@ -115,9 +115,10 @@ def band_hit_rates(readings: DataFrame, rule_history: DataFrame) -> DataFrame:
         .withColumn("inverted", F.col("low") > F.col("high"))
         .select(*group, "saved_at", "rule_no", "inverted", F.posexplode(F.array("low", "high")).alias("side", "value"))
     )
-    values = metric_values(readings, ["site"]).where(is_measured("value")).withColumn("count", F.lit(1))
+    values = metric_values(readings, ["site"]).withColumn("count", F.lit(1))
     bounds = checks.select(*group, "value", F.lit(0).alias("count"))
-    counts = values.unionByName(bounds).groupBy(*group, "value").agg(F.sum("count").alias("count"))
+    ranked = values.unionByName(bounds).where(is_measured("value"))
+    counts = ranked.groupBy(*group, "value").agg(F.sum("count").alias("count"))
     greater = F.col("total") - F.col("smaller") - F.col("count")
     hits = F.when(F.col("inverted"), F.col("checked")).otherwise(F.col("below") + F.col("above"))
     return (

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dewline.functions.times import DAY, HOUR, period_start, utc_date
@@ -28,13 +28,18 @@ def hourly_sensor_sketches(readings: DataFrame) -> DataFrame:
 
 def active_sensors(hourly_sketches: DataFrame) -> DataFrame:
     """Estimated distinct sensors per hour, per day and overall, from the hourly sketches alone."""
-    starts = {"hour": F.col("hour_start"), "day": period_start("hour_start", DAY), "all": F.lit(None)}
-    periods = (F.struct(F.lit(grain).alias("grain"), start.alias("period_start")) for grain, start in starts.items())
-    return (
-        hourly_sketches.select("readings", "sketch", F.inline(F.array(*periods)))
-        .groupBy("grain", "period_start")
-        .agg(F.sum("readings").alias("readings"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("sensors"))
-    )
+
+    def per(grain: str, *period: Column) -> DataFrame:
+        return hourly_sketches.groupBy(*period).agg(
+            F.lit(grain).alias("grain"),
+            F.coalesce(F.sum("readings"), F.lit(0)).alias("readings"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("sensors"),
+        )
+
+    hours = per("hour", F.col("hour_start").alias("period_start"))
+    days = per("day", period_start("hour_start", DAY).alias("period_start"))
+    periods = hours.unionByName(days).unionByName(per("all"), allowMissingColumns=True)
+    return periods.select("grain", "period_start", "readings", "sensors")
 
 
 def daily_quantiles(readings: DataFrame, rank_error: float = 0.001) -> DataFrame:

@@ -95,6 +95,25 @@ NOISIEST_SENSORS_SQL = f"""
     WINDOW site_day AS (PARTITION BY site, alert_day) QUALIFY place <= 5"""
 
 
+def alarm_floods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each site raised more than ten new alarms in ten minutes, and so buried the ones that mattered."""
+    return alert_analysis.alarm_floods(inputs.reading_alerts(spark, data_dir))
+
+
+ALARM_FLOODS_SQL = f"""
+    WITH raised AS (
+        SELECT DISTINCT site, sensor_id, [code] AS code, {sql.floor_time("event_time", 60)} AS minute_start
+        FROM {sql.READING_ALERTS} WHERE {sql.IS_ATTRIBUTABLE}),
+    continued AS (SELECT * REPLACE (minute_start + INTERVAL 1 MINUTE AS minute_start) FROM raised),
+    periods AS (
+        SELECT site, {sql.floor_time("minute_start", 600)} AS since, count(*) AS n
+        FROM (FROM raised EXCEPT FROM continued) GROUP BY ALL HAVING n > 10)
+    SELECT site, min(since) AS started_at, max(since) + INTERVAL 10 MINUTE AS ended_at, sum(n)::BIGINT AS alarms,
+           max(n) AS peak_alarms
+    FROM (SELECT *, epoch(since) - 600 * row_number() OVER (PARTITION BY site ORDER BY since) AS spell FROM periods)
+    GROUP BY site, spell"""
+
+
 def replayed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the alert feeds without the copies sent after restarts, and return each alert's first record."""
     alerts = inputs.reading_alert_fields(spark, data_dir), inputs.window_alert_fields(spark, data_dir)

@@ -44,6 +44,19 @@ OFFSET_GAPS_SQL = f"""
     FROM {sql.ALL_RECORDS} QUALIFY missing > 0"""
 
 
+def feed_peak_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each topic's busiest 30 seconds, from which to choose a rate limit and a number of partitions."""
+    return feed_health.peak_rates(read_all_records(spark, data_dir))
+
+
+PEAK_RATES_SQL = f"""
+    SELECT feed, topic, (sum(count(*)) OVER per_topic)::BIGINT AS records, peak_at, count(*) AS peak_records,
+           list_max(map_values(histogram(partition_no))) / count(*) AS top_partition_share
+    FROM (SELECT *, {sql.floor_time("arrived_at", 30)} AS peak_at FROM {sql.ALL_RECORDS})
+    GROUP BY feed, topic, peak_at WINDOW per_topic AS (PARTITION BY feed, topic)
+    QUALIFY row_number() OVER (per_topic ORDER BY count(*) DESC, peak_at) = 1"""
+
+
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which keys and JSON types each site's sensors really send, and since when."""
     return feed_health.payload_field_profile(read_records(spark, data_dir, SENSORS))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dewline.jobs.rollups import Rollups
-from dewline.operators import companions, lateness, quality, series
+from dewline.operators import companions, exposure, lateness, quality, series
 from dewline.operators.reading_alerts import with_limit_flags
 from dewline.plans import inputs
 from dewline.plans import sql_parts as sql
@@ -188,6 +188,38 @@ COMPANIONS_SQL = f"""
     QUALIFY place <= 3"""
 
 
+def mean_kinetic_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's daily mean kinetic temperature, by which stored goods are released or written off."""
+    return exposure.mean_kinetic_temperature(inputs.readings(spark, data_dir))
+
+
+KINETIC_TEMPERATURE_SQL = f"""
+    SELECT site, sensor_id, minute_start::DATE AS event_day, count(*) AS minutes, avg(t_avg) AS t_mean,
+           -10000 / ln(avg(exp(-10000 / (t_avg + 273.15)))) - 273.15 AS t_kinetic
+    FROM {sql.MINUTE_MEANS} GROUP BY ALL"""
+
+
+def condensation_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells in which a sensor's spot was within three degrees of its site's dew point, which no band shows."""
+    return exposure.condensation_spells(inputs.readings(spark, data_dir))
+
+
+CONDENSATION_SQL = f"""
+    WITH minutes AS (
+        SELECT site, sensor_id, {sql.floor_time("event_time", 60)} AS since, avg(temperature) AS t_avg,
+               avg(243.12 * gamma / (17.62 - gamma)) AS dew_point
+        FROM (SELECT *, ln(if(humidity > 0 AND humidity <= 100, humidity / 100, NULL))
+                        + 17.62 * temperature / (243.12 + temperature) AS gamma FROM {sql.READINGS})
+        WHERE {sql.IS_ATTRIBUTABLE} AND temperature BETWEEN -50 AND 100 GROUP BY ALL),
+    damp AS (
+        SELECT *, t_avg - avg(dew_point) OVER (PARTITION BY site, since) AS margin FROM minutes QUALIFY margin < 3)
+    SELECT site, sensor_id, min(since) AS started_at, max(since) + INTERVAL 1 MINUTE AS ended_at,
+           min(margin) AS least_margin
+    FROM (SELECT *, epoch(since) - 60 * row_number() OVER (PARTITION BY site, sensor_id ORDER BY since) AS spell
+          FROM damp)
+    GROUP BY site, sensor_id, spell"""
+
+
 def compress_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every temperature series thinned for long-term storage, still reconstructible to within one degree."""
     return series.compress(inputs.readings(spark, data_dir))

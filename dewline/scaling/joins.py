@@ -18,24 +18,28 @@ _SALTED_KEYS = 10_000
 _FIELD_BYTES = 16
 
 
-def join_lookup(
-    facts: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    *,
-    broadcast_bytes: int = BROADCAST_BYTES,
-    rows_per_task: int = ROWS_PER_TASK,
-) -> DataFrame:
-    """Inner or left join of many facts to a table with few rows per key and no array or map column.
+class Lookup:
+    """A table with few rows per key and no array or map column, computed and measured now to be joined later.
 
-    The lookup is computed and measured first. If it is small it is broadcast and the facts do not move.
-    Otherwise each heavy key's facts are spread over as many tasks as their number calls for.
+    If it is small it is broadcast and the facts do not move. Otherwise each heavy key's facts are spread
+    over as many tasks as their number calls for.
     """
-    stored = materialize(lookup)
-    if _size_in_bytes(stored) <= broadcast_bytes:
-        return facts.join(F.broadcast(stored), list(keys), how)
-    return _salted_join(facts, stored, list(keys), how, rows_per_task)
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES) -> None:
+        self.rows = materialize(rows)
+        self._keys = list(keys)
+        self._is_small = _size_in_bytes(self.rows) <= broadcast_bytes
+
+    def join(self, facts: DataFrame, how: str = "inner", rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+        """The inner or left join of the facts to this table."""
+        if self._is_small:
+            return facts.join(F.broadcast(self.rows), self._keys, how)
+        return _salted_join(facts, self.rows, self._keys, how, rows_per_task)
+
+
+def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join many facts to a :class:`Lookup` that is needed only once."""
+    return Lookup(lookup, keys).join(facts, how)
 
 
 def join_as_of(

@@ -11,6 +11,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dewline.sources.workspace import materialize
+
 # Gives a position in ascending order, counted from 1, for a group of the given size.
 Rank = Callable[[Column], Column]
 
@@ -22,7 +24,7 @@ def percentile_rank(percent: int) -> Rank:
 
 def running_counts(counts: DataFrame, keys: Sequence[str], bin_width: float) -> DataFrame:
     """To distinct ``(keys, value, count)`` rows, add the group's ``total`` and the count of ``smaller`` values."""
-    binned = _with_bin(counts, bin_width)
+    binned = _with_bin(materialize(counts), bin_width)
     return _count_inside_bins(binned, _bin_totals(binned, keys), keys)
 
 

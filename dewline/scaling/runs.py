@@ -1,7 +1,8 @@
 """Neighbours, runs and overlapping intervals in long ordered series, one slice at a time.
 
 Rows are sorted only within a slice of a key. What crosses slices is settled on at most two rows per slice,
-whose number depends on the time that a key covers and not on how much it sends.
+whose number depends on the time that a key covers and not on how much it sends. To do that without a second
+branch in the plan, rows get a *lane*: settled rows keep their slice as lane, and the others share a null one.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -29,26 +30,34 @@ def with_neighbours(points: DataFrame, keys: Sequence[str], time: str, value: st
     slice_s = max(SLICE_SECONDS, reach_s)
     first, last = (period_number(add_seconds(time, shift), slice_s) for shift in (-reach_s, reach_s))
     in_slice = Window.partitionBy(*keys, SLICE).orderBy(time)
-    neighbours = {}
+    neighbours, within_reach = {}, {}
     for side, step in (("previous", F.lag), ("next", F.lead)):
-        near = F.abs(seconds_between(time, step(time).over(in_slice))) <= reach_s
-        neighbours[f"{side}_time"] = F.when(near, step(time).over(in_slice))
-        neighbours[f"{side}_value"] = F.when(near, step(value).over(in_slice))
+        is_near = F.abs(seconds_between(time, f"{side}_time")) <= reach_s
+        for name, column in ((f"{side}_time", time), (f"{side}_value", value)):
+            neighbours[name] = step(column).over(in_slice)
+            within_reach[name] = F.when(is_near, F.col(name))
     return (
         points.withColumn(SLICE, F.explode(F.sequence(first, last)))
         .withColumns(neighbours)
         .where(F.col(SLICE) == period_number(time, slice_s))
+        .withColumns(within_reach)
     )
 
 
-def with_following(rows: DataFrame, keys: Sequence[str], time: str, name: str) -> DataFrame:
-    """Add, as ``name``, the key's next time however far away it is. Times must be distinct within a key."""
+def with_adjacent(rows: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
+    """Add ``previous_value`` and ``next_value`` from the key's neighbouring rows, however far away they are.
+
+    Times must be distinct within a key, and values not null.
+    """
     in_slice, in_lane = (Window.partitionBy(*keys, part).orderBy(time) for part in (SLICE, "_lane"))
-    is_inner = F.lag(time).over(in_slice).isNotNull() & F.lead(time).over(in_slice).isNotNull()
+    steps = {"previous_value": F.lag(value), "next_value": F.lead(value)}
+    is_settled = F.col("previous_value").isNotNull() & F.col("next_value").isNotNull()
     return (
         rows.withColumn(SLICE, period_number(time, SLICE_SECONDS))
-        .withColumns({name: F.lead(time).over(in_slice), "_lane": F.when(is_inner, F.col(SLICE))})
-        .select(*rows.columns, F.coalesce(name, F.lead(time).over(in_lane)).alias(name))
+        .withColumns({name: step.over(in_slice) for name, step in steps.items()})
+        .withColumn("_lane", F.when(is_settled, F.col(SLICE)))
+        .withColumns({name: F.coalesce(name, step.over(in_lane)) for name, step in steps.items()})
+        .drop(SLICE, "_lane")
     )
 
 

@@ -8,25 +8,30 @@ Where one stretch ends depends on all before it, yet the cut is made exactly and
 3. Each slice cuts itself from that point on.
 """
 
+import math
 from collections import deque
 from collections.abc import Iterator, Sequence
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import LongType, StructType
 
 from dewline.functions.times import period_number
 from dewline.scaling.runs import SLICE, SLICE_SECONDS
 
-_CASE_FIELDS = {
-    "cut": "array<bigint>",
-    "low_to_cut": "array<double>",
-    "high_to_cut": "array<double>",
-    "open_since": "array<bigint>",
-    "open_low": "array<double>",
-    "open_high": "array<double>",
-}
+# A place to cut, the slice's extremes up to it, and the stretch that is then open at the slice's end.
+_CASE = pa.struct(
+    {
+        "cut": pa.int32(),
+        "low": pa.float64(),
+        "high": pa.float64(),
+        "open_since": pa.int64(),
+        "open_low": pa.float64(),
+        "open_high": pa.float64(),
+    }
+)
 _NO_CUT = -1
 
 
@@ -55,44 +60,44 @@ def greedy_stretches(
 def _first_cuts(slices: DataFrame, span: float) -> DataFrame:
     """Per slice, where its first own stretch starts and since when the incoming one has been open."""
 
-    @F.pandas_udf(", ".join(f"{name} {data_type}" for name, data_type in _CASE_FIELDS.items()))
-    def cases(times: pd.Series, values: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_cases(*arrays, span) for arrays in zip(times, values)], columns=list(_CASE_FIELDS))
+    @F.arrow_udf(from_arrow_type(pa.list_(_CASE)))
+    def cases(times: pa.Array, values: pa.Array) -> pa.Array:
+        return pa.array([_cases(*points, span) for points in zip(_lists(times), _lists(values))], pa.list_(_CASE))
 
-    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        since, low, high = 0, -np.inf, np.inf
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        since, low, high = 0, -math.inf, math.inf
         for batch in batches:
             cuts, incoming = [], []
-            for row in batch.itertuples():
+            for opens_series, options in zip(batch["opens_series"].to_pylist(), batch["cases"].to_pylist()):
                 incoming.append(since)
-                lows, highs = np.minimum(row.low_to_cut, low), np.maximum(row.high_to_cut, high)
-                breaks = (highs - lows > span) | row.opens_series
-                if breaks.any():
-                    case = breaks.argmax()
-                    cuts.append(row.cut[case])
-                    since, low, high = row.open_since[case], row.open_low[case], row.open_high[case]
+                for case in options:
+                    low, high = min(low, case["low"]), max(high, case["high"])
+                    if opens_series or high - low > span:
+                        cuts.append(case["cut"])
+                        since, low, high = case["open_since"], case["open_low"], case["open_high"]
+                        break
                 else:
                     cuts.append(_NO_CUT)
-                    low, high = lows[-1], highs[-1]
-            yield batch[["series_json", SLICE]].assign(_first_cut=cuts, _incoming_since=incoming)
+            yield pa.record_batch([batch["_series"], batch[SLICE], cuts, incoming], names=chosen.names)
 
+    chosen = StructType([slices.schema["_series"], slices.schema[SLICE]])
+    chosen.add("_first_cut", LongType()).add("_incoming_since", LongType())
     opens_series = F.row_number().over(Window.partitionBy("_series").orderBy(SLICE)) == 1
     return (
-        slices.select("_series", SLICE, cases("_points.time", "_points.value").alias("_cases"))
+        slices.select("_series", SLICE, cases("_points.time", "_points.value").alias("cases"))
         .withColumn("opens_series", opens_series)
         .sortWithinPartitions("_series", SLICE)
-        .select(F.to_json("_series").alias("series_json"), SLICE, "opens_series", "_cases.*")
-        .mapInPandas(choose, f"series_json string, {SLICE} bigint, _first_cut int, _incoming_since bigint")
-        .withColumn("_series", F.from_json("series_json", slices.schema["_series"].dataType))
+        .mapInArrow(choose, chosen)
     )
 
 
 def _cut_slices(slices: DataFrame, span: float) -> DataFrame:
     """One row per part of a stretch that lies in one slice."""
 
-    @F.pandas_udf("array<int>")
-    def edges(values: pd.Series, first_cuts: pd.Series) -> pd.Series:
-        return pd.Series([_edges(each.tolist(), cut, span) for each, cut in zip(values, first_cuts)])
+    @F.arrow_udf("array<int>")
+    def edges(values: pa.Array, first_cuts: pa.Array) -> pa.Array:
+        found = [_edges(each, cut, span) for each, cut in zip(_lists(values), first_cuts.to_pylist())]
+        return pa.array(found, pa.list_(pa.int32()))
 
     points, all_edges = F.col("_points"), F.col("_edges")
 
@@ -110,21 +115,29 @@ def _cut_slices(slices: DataFrame, span: float) -> DataFrame:
     return slices.withColumn("_edges", edges("_points.value", "_first_cut")).select("_series", F.inline(pieces))
 
 
-def _cases(times: np.ndarray, values: np.ndarray, span: float) -> tuple[np.ndarray, ...]:
-    """An incoming stretch can end only at a new extreme of the slice, and no later than a fresh one would."""
-    ends = _stretch_ends(values.tolist(), span)
-    head = values[: ends[0] + 1]
-    lows, highs = np.minimum.accumulate(head), np.maximum.accumulate(head)
-    is_extreme = np.concatenate(([True], (head[1:] < lows[:-1]) | (head[1:] > highs[:-1])))
-    cuts = np.flatnonzero(is_extreme)
+def _lists(column: pa.Array) -> Iterator[list]:
+    return (numbers.tolist() for numbers in column.to_numpy(zero_copy_only=False))
+
 
-    last_start = list(range(len(values)))
+def _cases(times: list[int], values: list[float], span: float) -> list[tuple]:
+    """An incoming stretch can end only at a new extreme of the slice, and no later than a fresh one would."""
+    ends = _stretch_ends(values, span)
+    left_open: list[tuple] = [()] * len(values)
+    low, high = math.inf, -math.inf
     for start in reversed(range(len(values))):
         if ends[start] < len(values):
-            last_start[start] = last_start[ends[start]]
-    opens = [last_start[cut] for cut in cuts]
-    tail_lows, tail_highs = (extreme.accumulate(values[::-1])[::-1] for extreme in (np.minimum, np.maximum))
-    return cuts, lows[cuts], highs[cuts], times[opens], tail_lows[opens], tail_highs[opens]
+            left_open[start] = left_open[ends[start]]
+        else:
+            low, high = min(low, values[start]), max(high, values[start])
+            left_open[start] = times[start], low, high
+
+    cases = []
+    low, high = math.inf, -math.inf
+    for cut, value in enumerate(values[: ends[0] + 1]):
+        if not low <= value <= high:
+            low, high = min(low, value), max(high, value)
+            cases.append((cut, low, high, *left_open[cut]))
+    return cases
 
 
 def _stretch_ends(values: list[float], span: float) -> list[int]:

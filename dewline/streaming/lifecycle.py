@@ -1,9 +1,10 @@
 """Starting, watching and stopping streaming queries."""
 
 import logging
+import time
 import traceback
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, suppress
+from contextlib import contextmanager, nullcontext, suppress
 from typing import Self
 
 from pyspark.errors import StreamingQueryException
@@ -25,7 +26,11 @@ BACKLOG: Trigger = {"availableNow": True}
 
 BatchHandler = Callable[[DataFrame, Load], None]
 
+STOP_GRACE_S = 10.0
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _POLL_S = 0.5
+_STOP_POLL_S = 0.02
 _ERROR_CHARACTERS = 500
 
 
@@ -48,14 +53,16 @@ def start_batches(
             logger.warning("batch %d of query %s was not completed", number, query_id, exc_info=True)
             raise RuntimeError("".join(traceback.format_exception_only(error))[:_ERROR_CHARACTERS]) from None
 
-    return _writer(rows, checkpoint, trigger).outputMode(mode).foreachBatch(handle_batch).start()
+    with _writer(rows, checkpoint, trigger) as writer:
+        return writer.outputMode(mode).foreachBatch(handle_batch).start()
 
 
 def start_table(
     rows: DataFrame, path: str, checkpoint: str, trigger: Trigger, partition_by: Sequence[str] = ()
 ) -> StreamingQuery:
     """Append a stream to a Parquet table, exactly once, through Spark's own file sink."""
-    return _writer(rows, checkpoint, trigger).partitionBy(list(partition_by)).start(path, format="parquet")
+    with _writer(rows, checkpoint, trigger) as writer:
+        return writer.partitionBy(list(partition_by)).start(path, format="parquet")
 
 
 def unless_empty(handle: BatchHandler) -> BatchHandler:
@@ -75,12 +82,15 @@ def unless_empty(handle: BatchHandler) -> BatchHandler:
 @contextmanager
 def stream_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Give the queries started in the block a setting, which they copy, and leave the session as it was."""
-    previous = spark.conf.get(name)
+    previous = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, previous)
+        if previous is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, previous)
 
 
 class Jobs:
@@ -123,10 +133,14 @@ class Jobs:
                 query.processAllAvailable()
             self._check()
 
-    def stop(self) -> None:
-        """Stop every query. A batch that is cut short runs again at the next start."""
-        for query in self.queries.values():
-            query.stop()
+    def stop(self, grace_s: float = STOP_GRACE_S) -> None:
+        """Stop every query between two batches. A batch that outlasts ``grace_s`` runs again at the next start."""
+        deadline = time.monotonic() + grace_s
+        while active := [query for query in self.queries.values() if query.isActive]:
+            for query in active:
+                if not query.status["isTriggerActive"] or time.monotonic() >= deadline:
+                    query.stop()
+            time.sleep(_STOP_POLL_S)
 
     def _check(self) -> None:
         """Log late data, and raise the error of any failed query under that query's name."""
@@ -156,5 +170,10 @@ def finish(**queries: StreamingQuery) -> Jobs:
     return jobs
 
 
-def _writer(rows: DataFrame, checkpoint: str, trigger: Trigger) -> DataStreamWriter:
-    return rows.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
+@contextmanager
+def _writer(rows: DataFrame, checkpoint: str, trigger: Trigger) -> Iterator[DataStreamWriter]:
+    """On one machine, unless told otherwise, a query keeps a state store per core instead of Spark's 200."""
+    spark, context = rows.sparkSession, rows.sparkSession.sparkContext
+    is_untuned = context.master.startswith("local") and spark.conf.get(_PARTITIONS, None) is None
+    with stream_setting(spark, _PARTITIONS, str(context.defaultParallelism)) if is_untuned else nullcontext():
+        yield rows.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)

@@ -7,12 +7,14 @@ from itertools import count
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from dewline.functions.topics import Channel
 from dewline.schemas import FEED, RULE_CELLS, TABLES
 from dewline.sources.feeds import FolderFeed
 from dewline.sources.outputs import Load
+from dewline.sources.tables import table_path
 
 START = datetime(2026, 3, 8)
 NAN, INF = float("nan"), float("inf")
@@ -61,6 +63,13 @@ def readings(spark: SparkSession, rows: Iterable[tuple], site: str = "mill") ->
     return frame(spark, full, TABLES["readings"])
 
 
+def data_folder(folder: Path, **tables: DataFrame) -> str:
+    """Store tables under their names, and return the folder for a plan to read."""
+    for name, rows in tables.items():
+        pq.write_table(rows.toArrow(), table_path(str(folder), name))
+    return str(folder)
+
+
 def rule_cells(spark: SparkSession, *lines: str) -> DataFrame:
     """Rule cells from comma-separated lines without quotes; an empty cell is null."""
     return frame(spark, ([cell or None for cell in line.split(",")] for line in lines), TABLES["alert_conditions"])

@@ -3,14 +3,12 @@
 import math
 from collections.abc import Iterable
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from dewline.schemas import TABLES
-from dewline.sources.tables import table_path
-
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result's rows, with instants as UTC times without a zone."""
@@ -31,8 +29,8 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over a data folder's tables."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{table_path(data_dir, name)}')")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{table}')")
         return connection.sql(statement).to_arrow_table()
 
 

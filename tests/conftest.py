@@ -14,10 +14,9 @@ def spark() -> SparkSession:
     """A session far from UTC, with a clock change in the test data's week, so that any reliance on it shows."""
     settings = {
         "spark.sql.session.timeZone": "America/St_Johns",
-        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.shuffle.partitions": "8",
         "spark.log.level": "OFF",
-        # Tiny inputs never repay the JVM's optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         "spark.driver.memory": "4g",
     }
     return build_session(os.cpu_count(), settings)

@@ -4,12 +4,13 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from dewline.operators import sketches
 from dewline.plans import estimates, inputs, sensors
 from dewline.plans import sql_parts as sql
-from tests.builders import INF, NAN, readings
+from tests.builders import INF, NAN, data_folder, readings
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
 
@@ -31,17 +32,25 @@ def test_many_active_sensors_are_counted_within_five_percent(spark):
         assert abs(row.sensors / (200_000 if row.grain == "hour" else 300_000) - 1) < 0.05
 
 
-def test_quantiles_are_values_of_the_group_near_their_rank(spark):
+def test_quantiles_are_values_of_the_group_near_their_rank(spark, tmp_path):
     chance = random.Random(4)
     values = [chance.expovariate(0.1) for _ in range(20_000)]
     odd = [(None, 0, NAN, None), (1, 0, INF, None), (1, None, -5.0, None)]
     archive = readings(spark, [(None, 0, value, None) for value in values] + odd)
-    [(_, _, metric, n, *quantiles)] = rows_of(sketches.daily_quantiles(archive))
+    estimated = estimates.approx_reading_quantiles(spark, data_folder(tmp_path, readings=archive))
+    [(_, _, metric, n, *quantiles)] = rows_of(estimated)
     assert (metric, n) == ("temperature", len(values))
     for share, quantile in zip((0.01, 0.5, 0.99), quantiles):
         assert abs(sorted(values).index(quantile) / n - share) <= 0.002
 
 
+def test_few_heavy_alerters_are_counted_exactly(spark, awkward_dir):
+    exact = f"""
+        SELECT site, sensor_id, count(*), (sum(count(*)) OVER ())::BIGINT
+        FROM {sql.READING_ALERTS} WHERE sensor_id IS NOT NULL GROUP BY site, sensor_id"""
+    assert_same_rows(estimates.approx_heavy_alerters(spark, awkward_dir), rows_of(run_sql(exact, awkward_dir)))
+
+
 def test_heavy_alerters_stand_out_of_more_sensors_than_the_sketch_holds(spark):
     sensor = F.expr("CASE WHEN id % 10 = 1 THEN NULL WHEN id % 5 = 0 THEN floor(sqrt(id / 25)) ELSE id + 1000 END")
     alerts = spark.range(200_000, numPartitions=3).select(F.lit('a "site"').alias("site"), sensor.alias("sensor_id"))
@@ -54,21 +63,23 @@ def test_heavy_alerters_stand_out_of_more_sensors_than_the_sketch_holds(spark):
         assert abs(row.alerts - exact[sensor_id]) <= 0.001 * total <= exact[sensor_id]
 
 
-def test_a_sample_is_even_repeatable_and_drawn_from_distinct_readings(spark, sample_dir):
+@pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
+def test_a_sample_is_even_repeatable_and_drawn_from_distinct_readings(spark, request, tables):
+    folder = request.getfixturevalue(tables)
     members = f"""
         SELECT DISTINCT site, sensor_id, event_time, temperature, humidity FROM {sql.READINGS}
         WHERE {sql.IS_ATTRIBUTABLE} ORDER BY event_time"""
     populations = defaultdict(list)
-    for site, sensor_id, *member in rows_of(run_sql(members, sample_dir)):
+    for site, sensor_id, *member in rows_of(run_sql(members, folder)):
         populations[site, sensor_id].append(repr(member))
-    sample = rows_of(estimates.sample_readings_per_sensor(spark, sample_dir))
+    sample = rows_of(estimates.sample_readings_per_sensor(spark, folder))
     places = defaultdict(list)
     for site, sensor_id, _, population, *member in sorted(sample):
         assert population == len(populations[site, sensor_id])
         places[site, sensor_id].append(populations[site, sensor_id].index(repr(member)) / population)
     assert all(len(set(places[sensor])) == min(20, len(rows)) for sensor, rows in populations.items())
     assert abs(np.mean([place < 0.5 for each in places.values() for place in each]) - 0.5) < 2 / len(sample) ** 0.5
-    assert_same_rows(sketches.sample_per_sensor(inputs.readings(spark, sample_dir).repartition(5)), sample)
+    assert_same_rows(sketches.sample_per_sensor(inputs.readings(spark, folder).repartition(5)), sample)
 
 
 def test_a_compressed_series_stays_within_a_degree_with_two_points_per_stretch(spark, awkward_dir):

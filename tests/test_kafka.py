@@ -9,13 +9,20 @@ import uuid
 from pathlib import Path
 
 import pytest
-from pyspark.sql.datasource import DataSource, DataSourceWriter, SimpleDataSourceStreamReader, WriterCommitMessage
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceWriter,
+    SimpleDataSourceStreamReader,
+    WriterCommitMessage,
+)
 
 from dewline.functions.topics import READING_ALERTS, SENSORS, WINDOW_ALERTS
+from dewline.plans import alerting
 from dewline.sources.kafka import Broker, KafkaFeed
-from dewline.streaming.lifecycle import EVERY_SECOND, Jobs
-from dewline.streaming.window_alerts import start_window_alerts
-from tests.builders import instant, reading_message, rule_file
+from dewline.streaming.lifecycle import EVERY_SECOND, Jobs, start_table
+from tests.builders import data_folder, instant, reading_message, rule_cells
+from tests.comparing import assert_matches_sql, rows_of
 
 
 def stand_in_connector(folder, payloads):
@@ -28,6 +35,11 @@ def stand_in_connector(folder, payloads):
         def read(self, start):
             return iter(rows[start["offset"] :]), {"offset": len(rows)}
 
+    class SentReader(DataSourceReader):
+        def read(self, partition):
+            for offset, path in enumerate(Path(folder).glob("sent *")):
+                yield None, path.read_bytes(), path.name.split()[1], 0, offset, now
+
     class Writer(DataSourceWriter):
         def write(self, messages):
             for message in messages:
@@ -46,36 +58,53 @@ def stand_in_connector(folder, payloads):
             Path(folder, "source.json").write_text(json.dumps(dict(self.options)))
             return Reader()
 
+        def reader(self, schema):
+            return SentReader()
+
         def writer(self, schema, overwrite):
             Path(folder, "sink.json").write_text(json.dumps(dict(self.options)))
             return Writer()
 
-    rows = [(None, payload, "mill_building_sensors", 0, n, instant(0)) for n, payload in enumerate(payloads)]
+    now = instant(0)
+    rows = [(None, payload, "mill_building_sensors", 0, n, now) for n, payload in enumerate(payloads)]
     return Connector
 
 
-def test_window_alerts_run_between_topics(spark, tmp_path, monkeypatch):
+@pytest.fixture
+def broker(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("dewline.sources.kafka.CONNECTOR", "stand_in")
     spark.dataSource.register(stand_in_connector(tmp_path, [reading_message(1, 5, 50), reading_message(1, 40, 20)]))
-    broker = Broker("broker.invalid:9093", "someone", "made-up")
-    query = start_window_alerts(
-        KafkaFeed(spark, SENSORS, broker, max_records_per_batch=500),
-        KafkaFeed(spark, WINDOW_ALERTS, broker),
-        sites=["mill", "depot"],
-        start="latest",
-        rule_file=rule_file(tmp_path, "1,,,,40,hot,"),
-        audit_table=f"{tmp_path}/audit",
-        checkpoint=f"{tmp_path}/checkpoint",
-        trigger=EVERY_SECOND,
-    )
-    with Jobs(windows=query) as jobs:
-        jobs.wait(until=jobs.are_idle)
+    return Broker("broker.invalid:9093", "someone", "made-up")
+
 
+@pytest.fixture
+def fast_clock(monkeypatch):
+    assert alerting.LIVE == {"processingTime": "30 seconds"}
+    monkeypatch.setattr(alerting, "LIVE", EVERY_SECOND)
+
+
+def test_window_alerts_run_between_topics(spark, tmp_path, broker, fast_clock):
+    folder = data_folder(tmp_path, alert_conditions=rule_cells(spark, "1,,,,40,hot,"))
+    alerts = alerting.live_broker_alerting(spark, folder, broker, rate_limit=500)
+    assert rows_of(alerts.select("topic", "t_avg", "code")) == [("mill_alerts", 50, "hot")]
     source, sink = (json.loads((tmp_path / name).read_text()) for name in ("source.json", "sink.json"))
-    assert source["subscribe"] == "mill_building_sensors,depot_building_sensors"
-    assert (source["startingoffsets"], source["maxoffsetspertrigger"]) == ("latest", "500")
+    assert (source["startingoffsets"], source["maxoffsetspertrigger"]) == ("earliest", "500")
     assert source.items() >= broker.options().items() <= sink.items()
-    assert [json.loads(path.read_text())["t_avg"] for path in tmp_path.glob("sent mill_alerts *")] == [50]
+
+
+def test_without_a_broker_the_stored_feed_stands_in(spark, awkward_dir, fast_clock):
+    alerts = alerting.live_broker_alerting(spark, awkward_dir)
+    assert_matches_sql(alerts, alerting.PUBLISHED_WINDOW_ALERTS_SQL, awkward_dir)
+
+
+def test_sites_and_the_start_position_reach_the_connector(spark, tmp_path, broker):
+    checkpoint = f"{tmp_path}/checkpoint"
+    records = KafkaFeed(spark, SENSORS, broker).stream(["mill", "depot"], "latest", checkpoint)
+    with Jobs(copy=start_table(records, f"{tmp_path}/table", checkpoint, EVERY_SECOND)) as jobs:
+        jobs.drain()
+    source = json.loads((tmp_path / "source.json").read_text())
+    assert source["subscribe"] == "mill_building_sensors,depot_building_sensors"
+    assert source["startingoffsets"] == "latest"
 
 
 def test_a_login_is_escaped_sent_over_tls_and_never_printed():

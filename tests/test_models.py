@@ -8,16 +8,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dewline.models import alert_causes, clustering, early_warning, forecast
+from dewline.models import clustering, early_warning, forecast
 from dewline.models.baselines import clipped_bands, proposed_rule_cells
-from dewline.models.regressions import daily_cycles
-from dewline.models.segments import level_segments
 from dewline.operators.rules import typed_rules
 from dewline.plans import inputs, models
 from dewline.plans import sql_parts as sql
 from dewline.schemas import BOUNDS, SENSOR, TABLES
 from dewline.sources.rule_files import read_rule_cells, write_rule_file
-from tests.builders import NAN, at, frame, instant, readings
+from tests.builders import INF, NAN, at, data_folder, frame, instant, readings
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
 POSSIBLE_READINGS = f"""(
@@ -25,20 +23,38 @@ POSSIBLE_READINGS = f"""(
     WHERE event_time IS NOT NULL AND temperature BETWEEN -50 AND 100)"""
 
 
-def test_the_forecast_beats_the_previous_minute_on_held_out_days(spark, sample_dir):
-    rows = rows_of(models.forecast_window_temperature(spark, sample_dir))
+@pytest.fixture(scope="module")
+def swinging_dir(spark, tmp_path_factory):
+    """Sensors that swing slowly through the limit for two hours on either side of the end of training."""
+    chance = random.Random(8)
+    rows = [
+        (sensor, seconds - 86_400, chance.gauss(36 + 6 * np.sin(seconds / 500 + sensor / 3), 0.3))
+        for sensor, seconds in product(range(3), range(-7200, 7200, 15))
+        if not 3000 <= seconds < 3120
+    ]
+    odd = [(1, None, 41.0), (None, -86_000, 41.0), (1, -86_000, 185.0), (1, -86_000, NAN), (1, -86_000, None)]
+    return data_folder(tmp_path_factory.mktemp("swinging"), readings=readings(spark, rows + rows[::50] + odd))
+
+
+@pytest.fixture(params=["swinging_dir", "sample_dir"])
+def history_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_the_forecast_beats_the_previous_minute_on_held_out_days(spark, history_dir):
+    rows = rows_of(models.forecast_window_temperature(spark, history_dir))
     examples = f"""
         SELECT *, lag(t_avg) OVER past
         FROM (SELECT site, minute_start, avg(temperature) AS t_avg FROM {POSSIBLE_READINGS} GROUP BY ALL)
         WINDOW past AS (PARTITION BY site ORDER BY minute_start)
         QUALIFY lag(minute_start, 3) OVER past = minute_start - INTERVAL 3 MINUTE AND minute_start >= '2026-03-07'"""
-    assert_same_rows([row[:4] for row in rows], rows_of(run_sql(examples, sample_dir)))
+    assert_same_rows([row[:4] for row in rows], rows_of(run_sql(examples, history_dir)))
     actual, previous, predicted = np.array([row[2:] for row in rows]).T
     assert np.mean((predicted - actual) ** 2) < 0.8 * np.mean((previous - actual) ** 2)
 
 
-def test_early_warnings_rank_breaches_first_on_held_out_days(spark, sample_dir):
-    rows = rows_of(models.breach_early_warning(spark, sample_dir))
+def test_early_warnings_rank_breaches_first_on_held_out_days(spark, history_dir):
+    rows = rows_of(models.breach_early_warning(spark, history_dir))
     examples = f"""
         WITH peaks AS (
             SELECT site, sensor_id, minute_start, max(temperature) AS t FROM {POSSIBLE_READINGS} GROUP BY ALL)
@@ -47,7 +63,7 @@ def test_early_warnings_rank_breaches_first_on_held_out_days(spark, sample_dir):
         WHERE epoch(later.minute_start - now.minute_start) BETWEEN 60 AND 300
               AND now.t <= 40 AND now.minute_start >= '2026-03-07'
         GROUP BY ALL"""
-    assert_same_rows([row[:4] for row in rows], rows_of(run_sql(examples, sample_dir)))
+    assert_same_rows([row[:4] for row in rows], rows_of(run_sql(examples, history_dir)))
     breaches, others = (np.array([row[4] for row in rows if row[3] == outcome]) for outcome in (True, False))
     assert np.mean(breaches[:, None] > others) > 0.8
 
@@ -93,10 +109,9 @@ def test_planted_causes_are_found_on_a_held_out_day(spark, tmp_path):
             if day and cause:
                 truth.append((sensor, at(day + 60 * minute), cause))
 
-    alerts = alert_causes.alert_minutes(readings(spark, rows), frame(spark, history, TABLES["rule_history"]))
-    held_out = F.col("minute_start") >= instant(86_400)
-    alert_causes.train_diagnosis(alerts.where(~held_out), f"{tmp_path}/model")
-    found = alert_causes.diagnose(alerts.where(held_out), f"{tmp_path}/model")
+    odd = [(None, 86_400, 99.0), (1, None, 99.0), (9, 86_400, None, None)]
+    tables = {"readings": readings(spark, rows + odd), "rule_history": frame(spark, history, TABLES["rule_history"])}
+    found = models.diagnose_alert_causes(spark, data_folder(tmp_path, **tables), instant(86_400)).where("held_out")
     assert_same_rows(found.select("sensor_id", "minute_start", "cause"), truth)
 
 
@@ -116,6 +131,16 @@ def test_clusters_are_stable_repeatable_and_built_on_exact_medians(spark, sample
     assert_same_rows(clustering.climate_classes(classes.drop("cluster_id").repartition(3, *SENSOR)), rows)
 
 
+def test_planted_climates_become_the_classes(spark, tmp_path):
+    climates = [(10, 20), (10, 80), (40, 20), (40, 80)]
+    rows = [(10 * n + k, 0, t + k / 10, h) for n, (t, h) in enumerate(climates) for k in (0, 1, 2) for _ in range(3)]
+    odd = [(0, None, -999.0, NAN), (1, 0, INF, None), (None, 0, 5.0, 5.0), (99, 0, 20.0, None)]
+    folder = data_folder(tmp_path, readings=readings(spark, rows + odd))
+    classes = rows_of(models.cluster_sensor_profiles(spark, folder))
+    assert_same_rows([row[1:4] for row in classes], {(sensor, t, h) for sensor, _, t, h in rows})
+    assert len({(row[1] // 10, row[4]) for row in classes}) == len({row[4] for row in classes}) == 4
+
+
 @pytest.mark.parametrize("temperatures", [[], [20, 20], [20, 20, 20.001, 90]])
 def test_fewer_distinct_profiles_than_classes_get_a_class_each(spark, temperatures):
     profiles = frame(spark, [(value, 50) for value in temperatures], "t_median DOUBLE, h_median DOUBLE")
@@ -123,7 +148,7 @@ def test_fewer_distinct_profiles_than_classes_get_a_class_each(spark, temperatur
     assert sorted(row[2] for row in rows) == list(range(len(set(temperatures))))
 
 
-def test_segments_cost_as_little_as_the_best_of_all_cuttings(spark):
+def test_segments_cost_as_little_as_the_best_of_all_cuttings(spark, tmp_path):
     def cost(means, cuts):
         return sum(10 + (end - start) * np.var(means[start:end]) for start, end in pairwise([0, *cuts]))
 
@@ -132,7 +157,8 @@ def test_segments_cost_as_little_as_the_best_of_all_cuttings(spark):
     rows = [(sensor, 600 * n, mean) for sensor, means in enumerate(series) for n, mean in enumerate(means)]
     odd = [(None, 0, 20.0), (1, None, 20.0), (1, 60, -999.0), (1, 120, NAN)]
     cuts = defaultdict(list)
-    for _, sensor, first, last, minutes, level in sorted(rows_of(level_segments(readings(spark, rows + odd)))):
+    segments = models.level_shift_segments(spark, data_folder(tmp_path, readings=readings(spark, rows + odd)))
+    for _, sensor, first, last, minutes, level in sorted(rows_of(segments)):
         start = cuts[sensor][-1] if cuts[sensor] else 0
         assert (first, last) == (at(600 * start), at(600 * (start + minutes - 1)))
         assert level == pytest.approx(np.mean(series[sensor][start : start + minutes]))
@@ -143,7 +169,7 @@ def test_segments_cost_as_little_as_the_best_of_all_cuttings(spark):
         assert cost(means, cuts[sensor]) == pytest.approx(min(cost(means, [*each, len(means)]) for each in inner))
 
 
-def test_the_daily_cycle_is_the_least_squares_fit(spark):
+def test_the_daily_cycle_is_the_least_squares_fit(spark, tmp_path):
     chance = np.random.default_rng(7)
     seconds = chance.integers(0, 5 * 3600, 300) + 86_400 * chance.integers(-3, 3, 300) + 0.5
     angles = 2 * np.pi * seconds / 86_400
@@ -153,7 +179,8 @@ def test_the_daily_cycle_is_the_least_squares_fit(spark):
     archive = readings(spark, [(None, *point) for point in zip(seconds.tolist(), temperatures.tolist())] + odd)
     three_hours = readings(spark, [(1, 3600 * hour, 20.0) for hour in (0, 1, 2, 24)], site="depot")
     weights, [squares], *_ = np.linalg.lstsq(terms, temperatures)
-    assert_same_rows(daily_cycles(archive.union(three_hours)), [("mill", 300, *weights, (squares / 300) ** 0.5)])
+    fitted = models.daily_cycle_model(spark, data_folder(tmp_path, readings=archive.union(three_hours)))
+    assert_same_rows(fitted, [("mill", 300, *weights, (squares / 300) ** 0.5)])
 
 
 def test_proposed_bands_load_as_a_rule_file(spark, tmp_path):

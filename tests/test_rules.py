@@ -12,11 +12,12 @@ from dewline.jobs.rule_tables import load_lenient_rules, load_typed_rules
 from dewline.operators.reading_alerts import ReadingRules
 from dewline.operators.rules import RuleSet, Thresholds, lenient_rules, typed_rules, with_fallback
 from dewline.operators.windows import INSIDE, Windows, window_alerts, window_means
+from dewline.plans.rules import load_rules_lenient, load_rules_typed
 from dewline.schemas import BOUNDS, RULE_CELLS, TABLES
 from dewline.sources.rule_files import read_rule_cells
 from dewline.sources.tables import read_table
 from dewline.streaming.reading_alerts import load_reading_rules
-from tests.builders import NAN, at, frame, readings, rule_cells, rule_file
+from tests.builders import NAN, at, data_folder, frame, readings, rule_cells, rule_file
 from tests.comparing import assert_same_rows, rows_of
 
 COMFORT = ["1,0,40,-999,-999,dry,", "2,60,100,-999,-999,wet,", "3,-999,-999,-300,30,cold,", "4,-999,-999,40,300,hot,"]
@@ -144,3 +145,11 @@ def test_lenient_loading_agrees_with_pythons_csv_reader(spark, uploads, tmp_path
     files = frame(spark, uploads, TABLES["rule_files"])
     assert_same_rows(load_lenient_rules(files, f"{tmp_path}/rules", f"{tmp_path}/report"), expected)
     assert_same_rows(spark.read.parquet(f"{tmp_path}/report").select("file_path", "rule_no"), dropped)
+
+
+def test_a_file_that_lacks_columns_loads_only_leniently(spark, tmp_path):
+    files = [("full", f"{','.join(RULE_CELLS)}\n1,x,,,,a,"), ("short", "id,code\n2,b"), ("missing", None)]
+    folder = data_folder(tmp_path, rule_files=frame(spark, files, TABLES["rule_files"]))
+    assert rows_of(load_rules_typed(spark, folder)) == [("full", 1, 1, None, None, None, None, "a", None)]
+    lenient = load_rules_lenient(spark, folder).select("file_path", "rule_no", "code")
+    assert_same_rows(lenient, [("full", 0, "manual"), ("short", 1, "b"), ("missing", 0, "manual")])

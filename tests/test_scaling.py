@@ -13,7 +13,7 @@ from dewline.operators.feed_health import offset_gaps
 from dewline.operators.job_logs import log_entries
 from dewline.plans import alerts, feeds, inputs, sensors
 from dewline.scaling.components import component_roots
-from dewline.scaling.joins import join_lookup
+from dewline.scaling.joins import Lookup
 from dewline.scaling.stretches import greedy_stretches
 from dewline.sources.tables import read_all_records, read_table
 from tests.builders import at, frame, readings
@@ -24,7 +24,7 @@ from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, how):
     facts = frame(spark, [("hot", n % 7) for n in range(60)] + [("a", 1), ("b", 2), (None, 3)], "key STRING, n INT")
     lookup = frame(spark, [("hot", 1), ("hot", 2), ("a", 3), ("c", 4), (None, 5)], "key STRING, m INT")
-    salted = join_lookup(facts, lookup, ["key"], how, broadcast_bytes=0, rows_per_task=10)
+    salted = Lookup(lookup, ["key"], broadcast_bytes=0).join(facts, how, rows_per_task=10)
     assert_same_rows(salted, rows_of(facts.join(lookup, "key", how)))
 
 
