@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from dewline.functions.times import utc_date
 from dewline.operators.messages import decode_readings
 from dewline.operators.readings import is_attributable
-from dewline.scaling.caching import cached
 from dewline.schemas import METRICS, SENSOR, TABLES
 from dewline.sources.outputs import AppendTable, Load, VersionedTable
+from dewline.sources.workspace import cached
 
 
 class ReadingArchive:

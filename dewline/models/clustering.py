@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from dewline.models.training import feature_vector
 from dewline.operators.readings import finite_values
-from dewline.scaling.caching import cached
 from dewline.scaling.ranks import medians
 from dewline.schemas import METRICS, SENSOR
-from dewline.sources.workspace import materialize
+from dewline.sources.workspace import cached, materialize
 
 PROFILE = ("t_median", "h_median")
 

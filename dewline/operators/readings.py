@@ -29,7 +29,10 @@ def is_attributable() -> Column:
 
 def metric_values(readings: DataFrame, keep: Sequence[Column | str]) -> DataFrame:
     """Two rows per reading: the kept columns, ``metric`` and ``value``."""
-    return readings.unpivot(list(keep), list(METRICS), "metric", "value")
+    # With ``unpivot`` instead, Spark would not see that both sides of a later self-join can share one scan.
+    pairs = (column for metric in METRICS for column in (F.lit(metric), F.col(metric)))
+    stacked = F.stack(F.lit(len(METRICS)), *pairs).alias("metric", "value")
+    return readings.select(*keep, *METRICS).select("*", stacked).drop(*METRICS)
 
 
 def finite_values(readings: DataFrame, keep: Sequence[Column | str]) -> DataFrame:

@@ -8,6 +8,7 @@ from dewline.operators.messages import decode_reading_alerts, decode_window_aler
 from dewline.operators.rules import typed_rules
 from dewline.schemas import READING_ALERT_MESSAGE, WINDOW_ALERT_MESSAGE
 from dewline.sources.feeds import FolderFeed
+from dewline.sources.locations import Location
 from dewline.sources.rule_files import write_rule_file
 from dewline.sources.tables import read_records, read_table, table_path
 
@@ -54,9 +55,14 @@ def window_alert_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_message_fields(read_records(spark, data_dir, WINDOW_ALERTS), WINDOW_ALERT_MESSAGE)
 
 
-def stored_feed(spark: SparkSession, data_dir: str, channel: Channel) -> FolderFeed:
-    """A channel's stored records as a feed to stream from."""
-    return FolderFeed(spark, channel, table_path(data_dir, channel.name))
+def stored_feed(
+    spark: SparkSession, data_dir: str, channel: Channel, max_files_per_batch: int | None = None
+) -> FolderFeed:
+    """A channel's stored records as a feed to stream from. Unlike a live feed, it has to exist already."""
+    path = table_path(data_dir, channel.name)
+    if not Location(spark, path).exists():
+        raise FileNotFoundError(f"table {path} is missing")
+    return FolderFeed(spark, channel, path, max_files_per_batch)
 
 
 def earlier_and_later(rows: DataFrame, time: str) -> tuple[DataFrame, DataFrame]:

@@ -26,15 +26,15 @@ class Lookup:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES) -> None:
-        self.rows = materialize(rows)
+        self._rows = materialize(rows)
         self._keys = list(keys)
-        self._is_small = _size_in_bytes(self.rows) <= broadcast_bytes
+        self._is_small = _size_in_bytes(self._rows) <= broadcast_bytes
 
     def join(self, facts: DataFrame, how: str = "inner", rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
         """The inner or left join of the facts to this table."""
         if self._is_small:
-            return facts.join(F.broadcast(self.rows), self._keys, how)
-        return _salted_join(facts, self.rows, self._keys, how, rows_per_task)
+            return facts.join(F.broadcast(self._rows), self._keys, how)
+        return _salted_join(facts, self._rows, self._keys, how, rows_per_task)
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -94,7 +94,7 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str,
     needed = facts.groupBy(keys).agg(F.ceil(F.count("*") / rows_per_task).alias("_salts"))
     heavy = F.broadcast(materialize(needed.where("_salts > 1").orderBy(F.desc("_salts")).limit(_SALTED_KEYS)))
     salts = F.coalesce("_salts", F.lit(1))
-    # The input split separates even identical rows, and unlike a random salt it is the same in a retry.
+    # The task's number spreads even identical rows, and unlike a random salt it is the same in a retry.
     spread = F.xxhash64(F.spark_partition_id(), *facts.columns)
     salted = facts.withColumn("_salt", spread).join(heavy, keys, "left").withColumn("_salt", F.pmod("_salt", salts))
     copies = lookup.join(heavy, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

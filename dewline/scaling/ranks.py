@@ -24,8 +24,8 @@ def percentile_rank(percent: int) -> Rank:
 
 def running_counts(counts: DataFrame, keys: Sequence[str], bin_width: float) -> DataFrame:
     """To distinct ``(keys, value, count)`` rows, add the group's ``total`` and the count of ``smaller`` values."""
-    binned = _with_bin(materialize(counts), bin_width)
-    return _count_inside_bins(binned, _bin_totals(binned, keys), keys)
+    binned = _binned(materialize(counts), keys, bin_width)
+    return _count_inside_bins(binned, _bin_totals(binned))
 
 
 def values_at_ranks(
@@ -33,15 +33,15 @@ def values_at_ranks(
 ) -> DataFrame:
     """Per group of ``(keys, value)`` rows, its ``total`` and the value at each named rank.
 
-    Only the bins that hold a wanted rank are sorted. Keys and values must not be null.
+    Only the bins that hold a wanted rank are sorted. Values must not be null.
     """
 
     def holds(rank: Rank, before: str, count: str) -> Column:
         return rank(F.col("total")).between(F.col(before) + 1, F.col(before) + F.col(count))
 
-    binned = _with_bin(values.groupBy(*keys, "value").count(), bin_width)
+    binned = _binned(values.groupBy(*keys, "value").count(), keys, bin_width)
     is_wanted = reduce(or_, (holds(rank, "_before_bin", "_in_bin") for rank in ranks.values()))
-    counted = _count_inside_bins(binned, _bin_totals(binned, keys).where(is_wanted), keys)
+    counted = _count_inside_bins(binned, _bin_totals(binned).where(is_wanted))
     picks = (
         F.max(F.when(holds(rank, "smaller", "count"), F.col("value"))).alias(name) for name, rank in ranks.items()
     )
@@ -76,24 +76,22 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return rows.withColumn("place", place).where(F.col("place") <= limit)
 
 
-def _with_bin(counts: DataFrame, bin_width: float) -> DataFrame:
-    # A bin that cannot be null adds no filter to one side of the join, so both sides share one scan.
-    return counts.withColumn("_bin", F.coalesce(F.floor(F.col("value") / bin_width), F.lit(0)))
+def _binned(counts: DataFrame, keys: Sequence[str], bin_width: float) -> DataFrame:
+    # Join keys that cannot be null add no filter to either side of the join, so both sides share one scan.
+    number = F.coalesce(F.floor(F.col("value") / bin_width), F.lit(0))
+    return counts.select(F.struct(*keys).alias("_group"), number.alias("_bin"), "value", "count")
 
 
-def _bin_totals(binned: DataFrame, keys: Sequence[str]) -> DataFrame:
-    ascending = Window.partitionBy(*keys).orderBy("_bin")
+def _bin_totals(binned: DataFrame) -> DataFrame:
+    ascending = Window.partitionBy("_group").orderBy("_bin")
     group = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    totals = binned.groupBy(*keys, "_bin").agg(F.sum("count").alias("_in_bin"))
+    totals = binned.groupBy("_group", "_bin").agg(F.sum("count").alias("_in_bin"))
     return totals.withColumns(
-        {
-            "_before_bin": F.sum("_in_bin").over(ascending) - F.col("_in_bin"),
-            "total": F.sum("_in_bin").over(group),
-        }
+        {"_before_bin": F.sum("_in_bin").over(ascending) - F.col("_in_bin"), "total": F.sum("_in_bin").over(group)}
     )
 
 
-def _count_inside_bins(binned: DataFrame, bin_totals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    up_to_here = F.sum("count").over(Window.partitionBy(*keys, "_bin").orderBy("value"))
-    smaller = F.col("_before_bin") + up_to_here - F.col("count")
-    return binned.join(bin_totals, [*keys, "_bin"]).select(*keys, "value", "count", "total", smaller.alias("smaller"))
+def _count_inside_bins(binned: DataFrame, bin_totals: DataFrame) -> DataFrame:
+    up_to_here = F.sum("count").over(Window.partitionBy("_group", "_bin").orderBy("value"))
+    smaller = (F.col("_before_bin") + up_to_here - F.col("count")).alias("smaller")
+    return binned.join(bin_totals, ["_group", "_bin"]).select("_group.*", "value", "count", "total", smaller)

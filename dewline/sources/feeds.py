@@ -112,12 +112,10 @@ class FolderFeed(Feed):
     def _backlog_end(self, start: str, checkpoint: str) -> int | None:
         """When the newest file to skip was written. It is decided once and kept with the checkpoint."""
         marker = Location(self.spark, checkpoint) / f"{self.channel.name}.start"
-        if not marker.exists():
-            newest = self._newest_file_time() if start == LATEST else None
-            marker.create_text(EARLIEST if newest is None else str(newest))
-        position = marker.read_text()
+        position = marker.remembered(self._newest_file_time if start == LATEST else lambda: EARLIEST)
         return None if position == EARLIEST else int(position)
 
-    def _newest_file_time(self) -> int | None:
+    def _newest_file_time(self) -> str:
         files = self.spark.read.load(self._root.path, format="binaryFile", recursiveFileLookup=True)
-        return files.agg(F.max(F.unix_micros("modificationTime"))).first()[0]
+        newest = files.agg(F.max(F.unix_micros("modificationTime"))).first()[0]
+        return EARLIEST if newest is None else str(newest)

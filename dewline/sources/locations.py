@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -58,6 +59,12 @@ class Location:
             stream.close()
         draft.rename_to(self)
 
+    def remembered(self, decide: Callable[[], str]) -> str:
+        """The file's text. The first call ever stores what ``decide`` returns."""
+        if not self.exists():
+            self.create_text(decide())
+        return self.read_text()
+
     def draft(self) -> Location:
         """A new hidden path beside this one, for content that is not ready to be seen."""
         return Location(self.spark, f"{self._path.getParent().toString()}/_draft-{uuid.uuid4().hex}")

@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dewline.scaling.caching import cached
 from dewline.schemas import as_struct
 from dewline.sources.locations import Location, OwnFile, OwnFolder
 from dewline.sources.tables import no_rows
+from dewline.sources.workspace import cached
 
 # The values of a table's partition columns as text, such as ("sensor_feed", "2026-03-08").
 Partition = tuple[str, ...]

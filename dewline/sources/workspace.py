@@ -1,9 +1,11 @@
-"""The shared working folder, named by ``spark.checkpoint.dir``. What lies there outlives any executor."""
+"""Keeping intermediate results: in the shared folder that ``spark.checkpoint.dir`` names, or in the cache."""
 
 import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +32,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows for the length of the block. Their lineage stays, so a lost executor loses nothing."""
+    if rows.is_cached:
+        yield rows
+        return
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def _local_folder(master: str) -> str:
     if not master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")

@@ -10,11 +10,11 @@ from dewline.functions.times import HOUR, utc_date
 from dewline.operators.feed_health import reading_status
 from dewline.operators.messages import decode_readings
 from dewline.operators.readings import is_attributable
-from dewline.scaling.caching import cached
 from dewline.scaling.copies import drop_stream_copies
 from dewline.schemas import ARRIVAL_ORDER, METRICS, RECORD, SENSOR
 from dewline.sources.feeds import Feed
 from dewline.sources.outputs import AppendTable, Load, VersionedTable
+from dewline.sources.workspace import cached
 from dewline.streaming.lifecycle import LIVE, Trigger, start_batches, start_table
 
 RESEND_HORIZON_S = HOUR

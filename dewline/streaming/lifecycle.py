@@ -3,6 +3,7 @@
 import logging
 import time
 import traceback
+import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, nullcontext, suppress
 from typing import Self
@@ -12,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from dewline.operators.lateness import TRIGGER_INTERVAL_S
-from dewline.scaling.caching import cached
+from dewline.sources.locations import Location
 from dewline.sources.outputs import Load
+from dewline.sources.workspace import cached
 
 logger = logging.getLogger(__name__)
 
@@ -42,15 +44,16 @@ def start_batches(
     rows: DataFrame, handle: BatchHandler, checkpoint: str, trigger: Trigger, mode: str = "append"
 ) -> StreamingQuery:
     """Hand each micro-batch to ``handle`` with a load name that stays the same if the batch is run again."""
+    # Batch numbers restart with every new checkpoint, so each checkpoint writes under a name of its own.
+    name = (Location(rows.sparkSession, checkpoint) / "writer").remembered(lambda: uuid.uuid4().hex)
 
     def handle_batch(batch: DataFrame, number: int) -> None:
-        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         try:
-            handle(batch, Load(query_id, number))
+            handle(batch, Load(name, number))
         except Exception as error:
             # Spark scans a handler's error with a recursive pattern. A whole Java trace overflows its stack,
             # and the query then ends as if nothing had happened. So the trace goes to the log instead.
-            logger.warning("batch %d of query %s was not completed", number, query_id, exc_info=True)
+            logger.warning("batch %d of %s was not completed", number, checkpoint, exc_info=True)
             raise RuntimeError("".join(traceback.format_exception_only(error))[:_ERROR_CHARACTERS]) from None
 
     with _writer(rows, checkpoint, trigger) as writer:

@@ -17,10 +17,10 @@ from dewline.operators import sensor_states as steps
 from dewline.operators.lateness import WATERMARK_DELAY_S
 from dewline.operators.messages import decode_reading_alerts
 from dewline.operators.readings import TEMPERATURE_LIMIT
-from dewline.scaling.caching import cached
 from dewline.schemas import SENSOR
 from dewline.sources.feeds import Feed
 from dewline.sources.outputs import AppendTable, Load, VersionedTable
+from dewline.sources.workspace import cached
 from dewline.streaming.lifecycle import LIVE, Trigger, start_batches
 
 _SENSOR = "site STRING, sensor_id BIGINT"

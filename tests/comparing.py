@@ -53,7 +53,8 @@ def _order(row: tuple) -> tuple:
         value.isoformat() if isinstance(value, datetime) else "" if isinstance(value, int | float) else repr(value)
         for value in row
     ]
-    return others, [(1, 0) if math.isnan(value) else (0, round(value + 1e-7 / 3, 6)) for value in numbers]
+    coarse = [(1, 0) if math.isnan(value) else (0, round(value + 1e-7 / 3, 6)) for value in numbers]
+    return others, coarse, [value for value in numbers if isinstance(value, int)]
 
 
 def _same(one: object, other: object) -> bool:

@@ -62,6 +62,14 @@ def test_open_windows_survive_a_restart_and_meet_the_new_rules(spark, feeds, tmp
     assert_same_rows(audit, rows_of(feeds.window_alerts.read().select("topic", F.col("payload").cast("string"))))
 
 
+def test_under_a_rate_limit_a_late_reading_counts_only_in_its_open_window(spark, feeds, tmp_path):
+    for points in ([(5, 10), (35, 20)], [(75, 30)], [(80, 40)], [(20, 1000), (40, 50), (600, 0)]):
+        send(feeds, *points)
+    file_by_file = FolderFeed(spark, feeds.sensors.channel, f"{tmp_path}/sensor_feed", max_files_per_batch=1)
+    finish(windows=start_windows(feeds._replace(sensors=file_by_file), tmp_path))
+    assert_same_rows(published_windows(feeds).drop("code"), [(at(-30), 10), (at(0), 15), (at(30), 35), (at(60), 35)])
+
+
 def test_a_running_job_keeps_its_rules_and_reads_only_its_sites(feeds, tmp_path):
     with Jobs(windows=start_windows(feeds, tmp_path, "old", sites=["mill"], trigger=EVERY_SECOND)) as jobs:
         rule_file(tmp_path, ANY_TEMPERATURE.format(code="new"))

@@ -30,6 +30,13 @@ def test_a_listed_query_can_be_written_out(spark, awkward_dir, tmp_path, capsys)
     assert spark.read.parquet(f"{tmp_path}/means").count() > 0
 
 
+def test_a_missing_table_is_an_error_and_is_not_created(tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["query", "alert_audit_job", "--data", str(tmp_path)])
+    assert "reading_alert_feed.parquet is missing" in capsys.readouterr().err
+    assert not list(tmp_path.iterdir())
+
+
 def test_without_feeds_or_a_broker_the_command_says_so(monkeypatch, capsys):
     monkeypatch.delenv("DEWLINE_KAFKA_SERVERS", raising=False)
     with pytest.raises(SystemExit):

@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from dewline.plans import alerts, feeds, rules, sensors, windows
+from dewline.models.clustering import sensor_profiles
+from dewline.plans import alerts, estimates, feeds, inputs, rules, sensors, windows
 
 
 def executed_plan(result):
@@ -29,7 +30,7 @@ def test_core_queries_stay_in_the_jvm_and_join_nothing(spark, awkward_dir, query
 def test_window_alerts_filter_and_prune_at_the_scan_and_sum_before_the_shuffle(spark, awkward_dir):
     plan = executed_plan(windows.window_alerts(spark, awkward_dir))
     assert "PushedFilters: [IsNotNull(event_time)]" in plan and "partial_avg" in plan
-    assert "sensor_id" not in plan and "arrived_at" not in plan
+    assert "sensor_id" not in plan and "arrived_at" not in plan and "from_json" not in plan
 
 
 def test_the_latest_records_are_limited_before_the_shuffle(spark, awkward_dir):
@@ -42,6 +43,8 @@ def test_the_latest_records_are_limited_before_the_shuffle(spark, awkward_dir):
         (alerts.noisiest_sensors, "payload", 1, 2),
         (alerts.alert_latency, "payload", 2, 5),
         (sensors.sensor_clock_skew, "arrived_at", 1, 0),
+        (estimates.sample_readings_per_sensor, "humidity", 1, 0),
+        (feeds.feed_offset_gaps, "offset_no", 3, 0),
         (sensors.compress_series, "temperature", 1, 0),
     ],
 )
@@ -52,5 +55,9 @@ def test_a_table_that_is_used_twice_is_read_and_parsed_once(spark, awkward_dir,
     assert plan.count("from_json(") == parses
 
 
+def test_exact_medians_read_the_archive_once(spark, awkward_dir):
+    assert count_nodes(executed_plan(sensor_profiles(inputs.readings(spark, awkward_dir))), "FileScan") == 1
+
+
 def test_hit_rates_work_on_stored_counts_and_never_go_back_to_the_readings(spark, awkward_dir):
     assert not re.search(r"\bhumidity#", executed_plan(rules.rule_hit_rates(spark, awkward_dir)))

@@ -53,6 +53,28 @@ def test_means_and_readings_meet_rules_differently(spark, lines, temperature, hu
     assert reading_codes(spark, lines, temperature, humidity) == as_reading.split()
 
 
+def test_the_windows_of_a_recorded_run_raise_its_45_alerts(spark):
+    # The mean temperature and humidity of each window, and the one comfort rule that it met, if any.
+    recorded = [
+        (35.89448275862069, 54.67068965517242, None),
+        (38.60827586206897, 53.27896551724138, None),
+        (36.79333333333333, 48.44, None),
+        (34.45333333333333, 51.14777777777778, None),
+        (33.057500000000005, 62.51625, "wet"),
+        (34.38111111111111, 60.36, "wet"),
+        (44.97, 43.11, "hot"),
+        (37.14, 50.706666666666656, None),
+        (37.52285714285714, 50.36619047619048, None),
+        (36.29208333333333, 48.75333333333334, None),
+        (34.82183333333333, 47.36216666666667, None),
+        (34.763773584905664, 48.72971698113208, None),
+    ]
+    means = frame(spark, recorded, "t_avg DOUBLE, h_avg DOUBLE, met STRING")
+    expected = [(t_avg, code) for t_avg, _, met in recorded for code in ("dry", "wet", "cold", "hot") if code != met]
+    assert len(expected) == 45
+    assert_same_rows(window_alerts(means, typed_rules(rule_cells(spark, *COMFORT))).select("t_avg", "code"), expected)
+
+
 def test_bands_can_describe_the_bad_range(spark):
     assert window_codes(spark, COMFORT, 56.6, 58.1, match=INSIDE) == ["hot"]
     with pytest.raises(ValueError, match="outside, inside"):
