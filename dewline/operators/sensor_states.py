@@ -4,8 +4,7 @@ Each step takes a batch and the state after the earlier batches, one row per key
 ``emit`` for the output and ``carry`` for the next state. A batch is worked on in slices of time and not row
 by row per key, so a backlog from one very busy sensor still uses the whole cluster.
 
-Order within a batch does not matter. An event no newer than the last one that its key has seen in an
-earlier batch is late and changes nothing.
+Order within a batch does not matter, but the steps expect no event that :func:`with_late_flag` calls late.
 """
 
 from collections.abc import Iterator, Sequence
@@ -28,6 +27,14 @@ HALF_LIFE_S = 60.0
 SILENCE_S = 120
 
 
+def with_late_flag(events: DataFrame, state: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``late`` for events no newer than their key's ``last_seen``. A null in a key equals a null."""
+    key = F.struct(*keys).alias("_key")
+    joined = join_lookup(events.select("*", key), state.select(key, "last_seen"), ["_key"], "left")
+    late = F.coalesce(F.col("event_time") <= F.col("last_seen"), F.lit(False))
+    return joined.select(*events.columns, late.alias("late"))
+
+
 def step_alarms(
     readings: DataFrame,
     state: DataFrame,
@@ -51,7 +58,7 @@ def step_alarms(
     decision = F.when(F.col("temperature") > raise_above, True).when(F.col("temperature") < clear_below, False)
     is_change = decision.isNotNull() & ~decision.eqNullSafe(F.col("before"))
     return (
-        _not_late(temperature_points(readings), state, SENSOR)
+        temperature_points(readings)
         .withColumns({"raised": decision, SLICE: period_number("event_time", SLICE_SECONDS)})
         .withColumns({"before": raised_before(SLICE), "ends_slice": is_last(SLICE)})
         .where(is_change | F.col("ends_slice"))
@@ -78,7 +85,7 @@ def step_cooldowns(reading_alerts: DataFrame, state: DataFrame, cooldown_s: int
     """
     keys = [*SENSOR, "code"]
     alerts = reading_alerts.where(is_attributable()).select(*keys, "event_time").distinct()
-    times = _not_late(alerts, state, keys).unionByName(state.select(*keys, F.col("notified_at").alias("event_time")))
+    times = alerts.unionByName(state.select(*keys, F.col("notified_at").alias("event_time")))
     stretches = greedy_stretches(times, keys, "event_time", F.unix_millis("event_time"), 1000 * cooldown_s - 1)
     in_order = Window.partitionBy(keys).orderBy("notified_at")
     return (
@@ -118,8 +125,7 @@ def step_silences(
     is_silent = seconds_between("last_seen", F.coalesce("resumed_at", now)) > silence_s
     is_last = F.col("resumed_at").isNull()
     return (
-        _not_late(signs, state, SENSOR)
-        .groupBy(*SENSOR, period_number("event_time", silence_s).alias("period"))
+        signs.groupBy(*SENSOR, period_number("event_time", silence_s).alias("period"))
         .agg(F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen"))
         .unionByName(state, allowMissingColumns=True)
         .withColumn("resumed_at", F.lead("first_seen").over(Window.partitionBy(*SENSOR).orderBy("last_seen")))
@@ -142,7 +148,7 @@ def step_smoothing(readings: DataFrame, state: DataFrame, half_life_s: float = H
     last_seen = F.max("event_time").over(in_minute.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     weight = (1 - decay(F.lag("event_time").over(in_minute), "event_time")) * decay("event_time", last_seen)
     minutes = (
-        _not_late(temperature_points(readings), state, SENSOR)
+        temperature_points(readings)
         .withColumn("minute_start", period_start("event_time", MINUTE))
         .withColumn("share", weight * F.col("temperature"))
         .groupBy(*SENSOR, "minute_start")
@@ -182,13 +188,3 @@ def _chain_minutes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             value = kept * value + added
             values.append(value)
         yield batch.assign(smoothed=values)
-
-
-def _not_late(events: DataFrame, state: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The events that are newer than their key's ``last_seen``. A null in a key equals a null."""
-    if state.isEmpty():
-        return events
-    key = F.struct(*keys).alias("_key")
-    joined = join_lookup(events.select("*", key), state.select(key, "last_seen"), ["_key"], "left")
-    is_new = F.col("last_seen").isNull() | (F.col("event_time") > F.col("last_seen"))
-    return joined.where(is_new).select(events.columns)

@@ -1,6 +1,7 @@
 """Further streaming jobs, each run over a stored table as one backlog."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -14,20 +15,24 @@ from dewline.streaming import escalation, ingest, sensor_states, window_alerts
 from dewline.streaming.lifecycle import BACKLOG, finish
 
 
-class _Run:
-    """The table and the checkpoint of one job that has worked off its backlog."""
+class _Paths(NamedTuple):
+    table: str
+    checkpoint: str
 
-    def __init__(self, spark: SparkSession, start: Callable[..., StreamingQuery], *sources: object, **options: object):
-        name = start.__name__.removeprefix("start_")
-        folder = new_work_folder(spark, name)
-        self.table, self.checkpoint = f"{folder}/table", f"{folder}/checkpoint"
-        finish(**{name: start(*sources, table=self.table, checkpoint=self.checkpoint, trigger=BACKLOG, **options)})
+
+def _work_off(spark: SparkSession, start: Callable[..., StreamingQuery], *sources: object, **options: object) -> _Paths:
+    """Run a job over its backlog in a new working folder."""
+    name = start.__name__.removeprefix("start_")
+    folder = new_work_folder(spark, name)
+    paths = _Paths(f"{folder}/table", f"{folder}/checkpoint")
+    finish(**{name: start(*sources, table=paths.table, checkpoint=paths.checkpoint, trigger=BACKLOG, **options)})
+    return paths
 
 
 def ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the raw stream into a readings table and a quarantine, and return the rows of both."""
     quarantine = new_work_folder(spark, "quarantine")
-    run = _Run(spark, ingest.start_ingest, inputs.stored_feed(spark, data_dir, SENSORS), quarantine=quarantine)
+    run = _work_off(spark, ingest.start_ingest, inputs.stored_feed(spark, data_dir, SENSORS), quarantine=quarantine)
     usable = ingest.ingested_table(spark, run.table).read().drop("arrived_at", "event_day")
     return usable.unionByName(ingest.quarantine_table(spark, quarantine).read().select(usable.columns))
 
@@ -41,7 +46,8 @@ INGESTED_READINGS_SQL = f"""
 
 def stream_dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw stream without its resent readings, which would count twice in means and alerts."""
-    run = _Run(spark, ingest.start_reading_dedup, inputs.stored_feed(spark, data_dir, SENSORS), forget_after_s=None)
+    source = inputs.stored_feed(spark, data_dir, SENSORS)
+    run = _work_off(spark, ingest.start_reading_dedup, source, forget_after_s=None)
     return ingest.read_distinct_readings(spark, run.table)
 
 
@@ -52,7 +58,7 @@ DISTINCT_READINGS_SQL = f"""
 
 def stream_silent_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each time a sensor stopped reporting for over two minutes, which no threshold rule can notice."""
-    run = _Run(spark, sensor_states.start_silence_watch, stream_table(spark, data_dir, "readings"))
+    run = _work_off(spark, sensor_states.start_silence_watch, stream_table(spark, data_dir, "readings"))
     return sensor_states.read_silences(spark, run.table)
 
 
@@ -65,7 +71,7 @@ SILENCES_SQL = f"""
 
 def stream_alert_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One ticket per site, code and finished burst of reading alerts."""
-    run = _Run(spark, escalation.start_alert_tickets, inputs.stored_feed(spark, data_dir, READING_ALERTS))
+    run = _work_off(spark, escalation.start_alert_tickets, inputs.stored_feed(spark, data_dir, READING_ALERTS))
     return escalation.read_alert_tickets(spark, run.table)
 
 
@@ -83,7 +89,7 @@ ALERT_TICKETS_SQL = f"""
 
 def stream_alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """At most one notification a minute per sensor and code, however many alerts it raises."""
-    run = _Run(spark, sensor_states.start_alert_cooldown, inputs.stored_feed(spark, data_dir, READING_ALERTS))
+    run = _work_off(spark, sensor_states.start_alert_cooldown, inputs.stored_feed(spark, data_dir, READING_ALERTS))
     return sensor_states.COOLDOWNS.output(spark, run.table).read()
 
 
@@ -102,7 +108,7 @@ NOTIFICATIONS_SQL = f"""
 
 def stream_alarm_hysteresis(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each sensor's heat alarm was raised and cleared, with a dead band that keeps it from flapping."""
-    run = _Run(spark, sensor_states.start_heat_alarms, stream_table(spark, data_dir, "readings"))
+    run = _work_off(spark, sensor_states.start_heat_alarms, stream_table(spark, data_dir, "readings"))
     return sensor_states.ALARMS.output(spark, run.table).read()
 
 
@@ -115,7 +121,7 @@ ALARM_CHANGES_SQL = f"""
 def stream_double_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings that broke a rule on both metrics, found by joining the two alert streams."""
     source = inputs.stored_feed(spark, data_dir, READING_ALERTS)
-    run = _Run(spark, escalation.start_double_breaches, source, forget_after_s=None)
+    run = _work_off(spark, escalation.start_double_breaches, source, forget_after_s=None)
     return escalation.read_double_breaches(spark, run.table)
 
 
@@ -130,7 +136,7 @@ DOUBLE_BREACHES_SQL = f"""
 def stream_window_alerts_live_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each finished window checked against the rules that its site had in force at the window's end."""
     source = inputs.stored_feed(spark, data_dir, SENSORS)
-    run = _Run(spark, window_alerts.start_live_rule_alerts, source, lambda: inputs.rule_history(spark, data_dir))
+    run = _work_off(spark, window_alerts.start_live_rule_alerts, source, lambda: inputs.rule_history(spark, data_dir))
     return window_alerts.versioned_alerts_table(spark, run.table).read()
 
 
@@ -143,7 +149,7 @@ LIVE_RULE_ALERTS_SQL = f"""
 
 def stream_smoothed_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's exponentially smoothed temperature per minute, a steadier signal to alert on."""
-    run = _Run(spark, sensor_states.start_smoothing, stream_table(spark, data_dir, "readings"))
+    run = _work_off(spark, sensor_states.start_smoothing, stream_table(spark, data_dir, "readings"))
     return sensor_states.read_smoothed(spark, run.table, run.checkpoint)
 
 

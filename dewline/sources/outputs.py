@@ -28,14 +28,14 @@ GRACE_VERSIONS = 20
 
 
 class Load(NamedTuple):
-    """Names one write: a stream's id and batch number, or a name that the caller gives a delivery."""
+    """Names one write: a stream's writer name and batch number, or a name that the caller gives a delivery."""
 
     writer: str
     number: int = 0
 
 
 class AppendTable:
-    """A table that only grows, by whole loads. Any Parquet reader or file stream can read it."""
+    """A table that only grows, by whole loads. Spark can also read or stream it as plain Parquet."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()) -> None:
         self._root = Location(spark, path)

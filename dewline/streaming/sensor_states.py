@@ -5,6 +5,7 @@ very busy sensor would overwhelm. These jobs keep one state row per key in a tab
 folder and advance it with the sliced steps of :mod:`dewline.operators.sensor_states`.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -23,6 +24,8 @@ from dewline.sources.outputs import AppendTable, Load, VersionedTable
 from dewline.sources.workspace import cached
 from dewline.streaming.lifecycle import LIVE, Trigger, start_batches
 
+logger = logging.getLogger(__name__)
+
 _SENSOR = "site STRING, sensor_id BIGINT"
 _SENSOR_CODE = "site STRING, sensor_id INT, code STRING"
 
@@ -35,6 +38,7 @@ class StateMachine:
 
     output_schema: str
     state_schema: str
+    keys: Sequence[str] = SENSOR
 
     def output(self, spark: SparkSession, table: str) -> AppendTable:
         """What the job has emitted."""
@@ -55,12 +59,21 @@ class StateMachine:
         def advance(batch: DataFrame, load: Load) -> None:
             if state.has(load):
                 return
-            with cached(step(batch, state.read()).where(F.col("emit") | F.col("carry"))) as rows:
+            known = state.read()
+            on_time = batch if known.isEmpty() else self._without_late(batch, known, checkpoint)
+            with cached(step(on_time, known).where(F.col("emit") | F.col("carry"))) as rows:
                 output.append(rows.where("emit"), load)
                 state.replace(rows.where("carry"), load=load)
 
         return start_batches(events, advance, checkpoint, trigger)
 
+    def _without_late(self, batch: DataFrame, known: DataFrame, checkpoint: str) -> DataFrame:
+        """A state cannot go back in time, so events that an earlier batch has passed are counted and skipped."""
+        flagged = steps.with_late_flag(batch, known, self.keys)
+        if late := flagged.where("late").count():
+            logger.warning("job at %s skipped %d late or resent events", checkpoint, late)
+        return flagged.where(~F.col("late")).drop("late")
+
 
 ALARMS = StateMachine(
     f"{_SENSOR}, event_time TIMESTAMP, transition STRING, temperature DOUBLE",
@@ -69,6 +82,7 @@ ALARMS = StateMachine(
 COOLDOWNS = StateMachine(
     f"{_SENSOR_CODE}, notified_at TIMESTAMP, suppressed_before BIGINT",
     f"{_SENSOR_CODE}, notified_at TIMESTAMP, last_seen TIMESTAMP, suppressed BIGINT",
+    keys=(*SENSOR, "code"),
 )
 SILENCES = StateMachine(
     f"{_SENSOR}, last_seen TIMESTAMP, resumed_at TIMESTAMP",

@@ -48,7 +48,7 @@ def halves(rows, seconds):
     return rows.where(is_first), rows.where(~is_first)
 
 
-def test_alarms_resume_and_ignore_late_points(spark, job):
+def test_alarms_resume_and_report_the_late_points_that_they_skip(spark, job, caplog):
     first = readings(spark, [(1, 0, 41.0), (1, 700, 39.0), (2, 0, 39.0), (3, 0, 41.0)])
     second = readings(spark, [(1, 650, 10.0), (1, 1300, 42.0), (1, 2000, 38.0), (1, 2600, 37.9), (2, 5, 30.0)])
     job.run_on_readings(sensor_states.start_heat_alarms, first, second, readings(spark, [(3, 9, 1.0)]))
@@ -56,6 +56,7 @@ def test_alarms_resume_and_ignore_late_points(spark, job):
         sensor_states.ALARMS.output(spark, job.table).read().select("sensor_id", "event_time", "transition"),
         [(1, at(0), "raised"), (1, at(2600), "cleared"), (3, at(0), "raised"), (3, at(9), "cleared")],
     )
+    assert caplog.text.count("skipped 1 late") == 1
 
 
 def test_smoothing_resumes_in_the_middle_of_a_minute(spark, job, awkward_dir):
