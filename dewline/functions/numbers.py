@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 # so that a result does not change with the partitioning.
 TOLERANCE = 1e-9
 
+_LARGEST_SQUARABLE = 1e140
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _DECIMAL = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]+)? *\z"
 
@@ -38,6 +39,11 @@ def clamp(value: Column, low: float, high: float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
+def squarable(value: Column) -> Column:
+    """The value, limited so that sums of its squares cannot overflow. Only garbage from a probe is that large."""
+    return clamp(value, -_LARGEST_SQUARABLE, _LARGEST_SQUARABLE)
+
+
 def sum_if(condition: Column, name: str) -> Column:
     """The sum of a column over the rows that meet the condition; 0 if none does."""
     return F.sum(F.when(condition, F.col(name)).otherwise(0))

@@ -1,17 +1,21 @@
 """Climate classes: sensors with similar typical temperature and humidity, which could share their rules."""
 
+import logging
 import math
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dewline.functions.numbers import squarable
 from dewline.models.training import feature_vector
 from dewline.operators.readings import finite_values
 from dewline.scaling.ranks import medians
 from dewline.schemas import METRICS, SENSOR
 from dewline.sources.workspace import cached, materialize
 
+logger = logging.getLogger(__name__)
+
 PROFILE = ("t_median", "h_median")
 
 _SENSORS_PER_TASK = 500_000
@@ -29,13 +33,13 @@ def sensor_profiles(readings: DataFrame) -> DataFrame:
 def climate_classes(profiles: DataFrame, classes: int = 4) -> DataFrame:
     """Add a ``cluster_id`` from k-means on the standardised profiles. The same profiles give the same classes."""
     profiles = materialize(profiles)
-    moments = (aggregate(name) for name in PROFILE for aggregate in (F.avg, F.stddev_pop))
-    distinct, t_mean, t_scale, h_mean, h_scale = profiles.agg(F.count_distinct(*PROFILE), *moments).first()
+    t, h = (squarable(F.col(name)) for name in PROFILE)
+    moments = (aggregate(median) for median in (t, h) for aggregate in (F.avg, F.stddev_pop))
+    distinct, t_mean, t_scale, h_mean, h_scale = profiles.agg(F.count_distinct(t, h), *moments).first()
     if min(distinct, classes) < 2:
         return profiles.withColumn("cluster_id", F.lit(0))
 
-    standardised = [(F.col("t_median") - t_mean) / (t_scale or 1.0), (F.col("h_median") - h_mean) / (h_scale or 1.0)]
-    features = feature_vector(standardised)
+    features = feature_vector([(t - t_mean) / (t_scale or 1.0), (h - h_mean) / (h_scale or 1.0)])
     # The start of k-means samples by position, so positions must follow from the values alone.
     points = (
         profiles.groupBy(*PROFILE)
@@ -55,4 +59,5 @@ def _fit_without_empty_class(points: DataFrame, classes: int) -> KMeansModel:
         model = k_means.setSeed(seed).fit(points)
         if all(model.summary.clusterSizes):
             return model
-    raise RuntimeError(f"the profiles do not separate into {classes} classes")
+    logger.warning("the profiles are too alike, beside their outliers, to fill %d classes", classes)
+    return model

@@ -148,6 +148,19 @@ def test_fewer_distinct_profiles_than_classes_get_a_class_each(spark, temperatur
     assert sorted(row[2] for row in rows) == list(range(len(set(temperatures))))
 
 
+def test_a_probe_at_the_limit_of_a_double_gets_a_class_of_its_own(spark):
+    profiles = frame(spark, [(1.7e308, 50), (20, 10), (20, 50), (20, 90)], "t_median DOUBLE, h_median DOUBLE")
+    assert sorted(row[2] for row in rows_of(clustering.climate_classes(profiles))) == [0, 1, 2, 3]
+
+
+@pytest.mark.parametrize("small_rows", [0, 100])
+def test_values_at_the_limit_of_a_double_are_clipped_like_any_outlier(spark, small_rows):
+    temperatures = [19.0, 21.0] * 40 + [1.7e308, -1.7e308] * 2
+    archive = readings(spark, [(1, 0, temperature, None) for temperature in temperatures])
+    bands = clipped_bands(archive, max_passes=1, small_rows=small_rows)
+    assert_same_rows(bands, [("mill", "temperature", 80, 4, 17, 23)])
+
+
 def test_segments_cost_as_little_as_the_best_of_all_cuttings(spark, tmp_path):
     def cost(means, cuts):
         return sum(10 + (end - start) * np.var(means[start:end]) for start, end in pairwise([0, *cuts]))
