@@ -145,18 +145,17 @@ class Cutter:
         self._windowing, self._crowded = windowing, crowded
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sent: set[bytes] = set()
+        # Kept apart, or a crowded stretch of a single window would pass for a repeat of itself.
+        seen_stretches, seen_windows = set(), set()
         for batch in batches:
             for rows, texts in text_blocks(batch["text"]):
-                if len(sent) > _REMEMBERED_PIECES:
-                    sent.clear()
                 ids, units = batch["doc_id"][rows].to_numpy(), self._windowing.units(texts)
                 found = self._windowing.stretches(units)
                 found = found.take(np.isin(found.anchors, batch["anchors"][rows].flatten().to_numpy()))
-                pieces, is_new = _read_pieces(units, found, sent)
+                pieces, is_new = _read_pieces(units, found, seen_stretches)
                 crowded = np.isin(found.anchors, self._crowded.value)
                 windows = self._single_windows(found.take(is_new & crowded))
-                singles, is_new_single = _read_pieces(units, windows, sent)
+                singles, is_new_single = _read_pieces(units, windows, seen_windows)
                 yield pa.concat_batches([
                     _piece_rows(ids, units, found, pieces, anchored=True).filter(is_new & ~crowded),
                     _piece_rows(ids, units, windows, singles, anchored=False).filter(is_new_single),
@@ -216,14 +215,16 @@ def _weighed_anchors(batch: pa.RecordBatch, windowing: Windowing) -> pa.RecordBa
     return pa.record_batch({"anchor": anchors[distinct], "doc_id": ids[distinct], "weight": weights[distinct]})
 
 
-def _read_pieces(units: Units, stretches: Stretches, sent: set[bytes]) -> tuple[pa.Array, np.ndarray]:
-    """Each stretch's content, and whether ``sent`` lacked it until now."""
+def _read_pieces(units: Units, stretches: Stretches, seen: set[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """Each stretch's content, and whether ``seen`` lacked it until now. Forgetting only costs shuffle."""
+    if len(seen) > _REMEMBERED_PIECES:
+        seen.clear()
     bounds = zip(units.edges[stretches.starts].tolist(), units.edges[stretches.ends].tolist())
     pieces = [units.data[start:end] for start, end in bounds]
     is_new = []
     for piece in pieces:
-        is_new.append(piece not in sent)
-        sent.add(piece)
+        is_new.append(piece not in seen)
+        seen.add(piece)
     return pa.array(pieces, pa.binary()), np.array(is_new, bool)
 
 
