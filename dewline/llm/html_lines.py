@@ -13,10 +13,10 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
-_FURNITURE = frozenset("aside dialog footer form header menu nav".split())
+_FURNITURE = frozenset("aside dialog footer header menu nav".split())
 _BLOCKS = HEADINGS | CONTAINERS | _FURNITURE | frozenset(
-    "address blockquote br caption dd details dl dt fieldset figcaption figure hgroup hr legend li ol p pre summary "
-    "table tbody tfoot th thead tr ul".split()
+    "address blockquote br caption dd details dl dt fieldset figcaption figure form hgroup hr legend li ol p pre "
+    "summary table tbody tfoot th thead tr ul".split()
 )
 # The open elements that a start tag ends, and those that it does not look beyond.
 _IMPLIED_ENDS = {tag: group for group in (["li"], ["dd", "dt"], ["tr"], ["td", "th"]) for tag in group}
@@ -33,6 +33,8 @@ _FOREIGN_WORDS = frozenset(
     "aside comment comments complementary dialog discussion modal newsletter popup promo recommended related replies "
     "reply share sharing signup social sponsor sponsored subscribe teaser".split()
 )
+# A name such as "has-sidebar" describes the page, not the element.
+_PAGE_STATE = re.compile(r"\b(?:has|with|without|no)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -48,13 +50,20 @@ class Element:
     first_line: int
     end_line: int | None = None
     unseen: bool = False
-    furniture: bool = False
+    in_layout: bool = False
     foreign: bool = False
     titles_article: bool = False
     in_link: bool = False
     block: "Element | None" = None
     container: "Element | None" = None
     article: "Element | None" = None
+    form: "Element | None" = None
+    has_title: bool = False
+
+    @property
+    def furniture(self) -> bool:
+        """Whether text here is no part of an article. A form that holds a page's title wraps the whole page."""
+        return self.foreign or self.in_layout or (self.form is not None and not self.form.has_title)
 
 
 @dataclass(slots=True)
@@ -144,7 +153,8 @@ class _LineReader(HTMLParser):
     def _child(self, tag: str, attrs: dict[str, str | None]) -> Element:
         parent = self._current
         child = Element(tag, attrs.get("class") or "", parent, len(self.lines))
-        names = {word.lower() for key in ("class", "id", "role") for word in _NAME_WORD.findall(attrs.get(key) or "")}
+        labels = _PAGE_STATE.sub("", " ".join(attrs.get(key) or "" for key in ("class", "id", "role")))
+        names = {word.lower() for word in _NAME_WORD.findall(labels)}
         is_article = tag in ("article", "main") or attrs.get("role") in ("article", "main")
         if is_article:
             names &= {"comment", "reply", "teaser"}
@@ -155,8 +165,10 @@ class _LineReader(HTMLParser):
         child.foreign = parent.foreign or tag in ("aside", "dialog", "footer") or bool(names & _FOREIGN_WORDS)
         child.titles_article = parent.titles_article or (is_header and bool(parent.article) and not parent.furniture)
         is_exempt = is_article or (tag in HEADINGS and parent.titles_article)
-        in_layout = parent.furniture or tag in _FURNITURE or bool(names & _LAYOUT_WORDS)
-        child.furniture = child.foreign or (in_layout and not is_exempt)
+        child.in_layout = (parent.in_layout or tag in _FURNITURE or bool(names & _LAYOUT_WORDS)) and not is_exempt
+        child.form = child if tag == "form" else None if is_article else parent.form
+        if tag == "h1" and parent.form is not None:
+            parent.form.has_title = True
         child.in_link = (parent.in_link and not is_article) or (tag == "a" and "href" in attrs)
         child.block = child if tag in _BLOCKS else parent.block
         child.container = child if tag in CONTAINERS else parent.container
