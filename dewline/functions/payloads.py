@@ -2,11 +2,13 @@
 
 ``from_json`` ignores text after the object, reads the string ``"NaN"`` as a number, keeps an earlier value
 when a repeated key's last one is mistyped, and reports a mistyped field just like a cut-off message.
+It also accepts ``+INF``, and respells a number that it finds in a string field.
 A message that cannot be affected by any of this is parsed once. The others are parsed again with a tag put
-in front of every JSON string, which tells ``"7"`` from ``7`` even when all values are read as text.
+in front of every JSON string, and every number quoted under another tag. That tells ``"7"`` from ``7``, and
+keeps ``1.50`` as it was written, even when all values are read as text.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +26,16 @@ _REST_OF_STRING = r'((?:[^"\\]++|\\.)*+"?)'
 # Every key of a tagged message starts with the tag, so no message can imitate this one.
 _END_KEY = "end"
 
+JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_NUMBER_TAG = "#"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# Each match goes on from the last one, so none starts inside a string. A number used as a key stays an error.
+_NEXT_NUMBER = rf'\G((?:[^"0-9NI-]++|{_STRING})*+)({JSON_NUMBER}|NaN|-?Infinity)(?!\s*+:)'
+_NEXT_TAGGED_NUMBER = rf'\G((?:[^"]++|(?="{_TAG}){_STRING})*+)"{_NUMBER_TAG}([^"]*+)"'
+_HAS_UNTAGGED_NUMBER = rf'\A(?:[^"I+]++|{_STRING})*+[I+]'
+# How the typed parse writes a value that it may have respelled.
+_RESPELLED = r"\A(?:[\[{]|0\z|-?[0-9]++\.[0-9]++(?:E-?[0-9]++)?\z|\"-?Infinity)"
+
 
 def payload_text(payload: Column) -> Column:
     """Bytes as text; null if they are not valid UTF-8."""
@@ -43,6 +55,22 @@ def with_json_fields(rows: DataFrame, text: Column, schema: StructType) -> DataF
     return with_fields_once(parsed, fields).drop("_text", *steps)
 
 
+def with_json_members(rows: DataFrame, text: Column) -> DataFrame:
+    """Add the top-level ``members`` of each complete JSON object, in order and with repeated keys.
+
+    A member has its ``key``, and its ``string`` or the spelling of its ``number`` if it holds one of those.
+    """
+
+    def member(entry: Column) -> Column:
+        value, tags = entry["value"], {"string": _TAG, "number": _NUMBER_TAG}
+        held = (F.when(value.startswith(tag), _drop_tag(value)).alias(name) for name, tag in tags.items())
+        return F.struct(_drop_tag(entry["key"]).alias("key"), *held)
+
+    parsed = rows.withColumn("_parsed", _parse_tagged(text, MapType(StringType(), StringType())))
+    entries = F.map_entries(_sole_object(F.col("_parsed")))
+    return parsed.withColumn("members", F.transform(entries, member)).drop("_parsed")
+
+
 def with_json_keys(rows: DataFrame, text: Column) -> DataFrame:
     """One row per top-level key of each complete JSON object, as ``field`` and ``json_type``."""
     members = F.col("_members")
@@ -109,9 +137,19 @@ def _is_regular(text: Column, typed: Column, schema: StructType) -> Column:
         regular &= typed[name].isNotNull()
     for word in _NON_FINITE_WORDS:
         regular &= ~text.contains(word)
+    for value in _string_fields(typed, schema):
+        regular &= value.isNull() | ~value.rlike(_RESPELLED)
     return regular
 
 
+def _string_fields(typed: Column, schema: StructType) -> Iterator[Column]:
+    for field in schema:
+        if isinstance(field.dataType, StructType):
+            yield from _string_fields(typed[field.name], field.dataType)
+        elif isinstance(field.dataType, StringType):
+            yield typed[field.name]
+
+
 def _as_tagged(schema: StructType) -> StructType:
     names = [*(_TAG + name for name in schema.names), _END_KEY]
     return StructType([StructField(name, StringType()) for name in names])
@@ -120,6 +158,9 @@ def _as_tagged(schema: StructType) -> StructType:
 def _parse_tagged(text: Column, item_type: DataType) -> Column:
     """Parse the tagged text as the first of two list items; the second shows where the text ended."""
     tagged = F.regexp_replace(text, f'"{_REST_OF_STRING}', f'"{_TAG}$1')
+    tagged = F.regexp_replace(tagged, _NEXT_NUMBER, f'$1"{_NUMBER_TAG}$2"')
+    # What is left, such as +INF, is not JSON although the parser would take it, so it is made unreadable.
+    tagged = F.regexp_replace(tagged, _HAS_UNTAGGED_NUMBER, "?")
     wrapped = F.concat(F.lit('{"items":['), tagged, F.lit(f',{{"{_END_KEY}":""}}]}}'))
     return F.from_json(wrapped, _with_corrupt_text(StructType().add("items", ArrayType(item_type))), _OPTIONS)
 
@@ -142,9 +183,9 @@ def _untag(tagged: Column, field: StructField) -> Column:
         inner = F.col(f"_tagged_{field.name}")
         return F.when(inner.isNotNull(), _untag_object(inner, field.dataType))
     value = tagged[_TAG + field.name]
-    # Spark hands over a bare NaN or Infinity in quotes.
-    bare = F.btrim(value, F.lit('"'))
-    if isinstance(field.dataType, StringType):
-        json_text = F.regexp_replace(bare, f'"{_TAG}?{_REST_OF_STRING}', '"$1')
-        return F.when(value.startswith(_TAG), _drop_tag(value)).otherwise(json_text)
-    return bare.try_cast(field.dataType.simpleString())
+    is_number = value.startswith(_NUMBER_TAG)
+    if not isinstance(field.dataType, StringType):
+        return F.when(is_number, _drop_tag(value).try_cast(field.dataType.simpleString()))
+    with_bare_numbers = F.regexp_replace(value, _NEXT_TAGGED_NUMBER, "$1$2")
+    json_text = F.regexp_replace(with_bare_numbers, f'"{_TAG}{_REST_OF_STRING}', '"$1')
+    return F.when(value.startswith(_TAG) | is_number, _drop_tag(value)).otherwise(json_text)

@@ -2,6 +2,7 @@
 
 import json
 import random
+from typing import NamedTuple
 
 import pytest
 from hypothesis import given, settings
@@ -20,7 +21,7 @@ from dewline.operators.messages import (
     with_message_fields,
 )
 from dewline.schemas import READING_MESSAGE, WINDOW_ALERT_MESSAGE
-from tests.builders import NAN, at, frame, instant, readings, records
+from tests.builders import INF, NAN, at, frame, instant, readings, records
 from tests.comparing import assert_same_rows, rows_of
 
 TRICKY = [
@@ -34,6 +35,8 @@ TRICKY = [
     b'{"ts": {"a": ["_b", 1]}, "corrupt_text": "x", "_ts": "no"}',
     b'{"ts": 17, "temperature": {"a": tru}, "humidity": 1}',
     b'{"ts": NaN}',
+    *(b'{"ts":%s}' % value for value in (b"1772000000.123", b"1.50", b"-0", b"1e999", b'[1.10,"#2",NaN]', b'"#1"')),
+    *(b'{"humidity":%s}' % value for value in (b"+INF", b"-INF", b"+Infinity", b"+1", b"1.", b"1e+2", b"1,2:3")),
     b'{"sensor_id": 1} trailing',
     b'{"sensor_id": 1}{"sensor_id": 2}',
     b'{"sensor_id": 1},{"end":""}]}',
@@ -50,6 +53,20 @@ TRICKY = [
 ]
 
 
+class Spelling(NamedTuple):
+    """A JSON number as it was written."""
+
+    text: str
+
+
+def json_text(value):
+    if isinstance(value, Spelling):
+        return value.text
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{json.dumps(key)}:{json_text(each)}" for key, each in value.items()) + "}"
+    return f"[{','.join(map(json_text, value))}]" if isinstance(value, list) else json.dumps(value)
+
+
 def decoded_by_python(payload):
     try:
         message = json.loads(payload.decode())
@@ -57,11 +74,11 @@ def decoded_by_python(payload):
         message = None
     if not isinstance(message, dict):
         return None, None, None, None, True
-    sensor_id, ts = message.get("sensor_id"), message.get("ts")
-    numbers = (message.get("temperature"), message.get("humidity"))
+    sensor_id, numbers = message.get("sensor_id"), (message.get("temperature"), message.get("humidity"))
+    ts = json.loads(payload.decode(), parse_float=Spelling, parse_int=Spelling).get("ts")
     return (
         sensor_id if type(sensor_id) is int and -(2**31) <= sensor_id < 2**31 else None,
-        ts if ts is None or isinstance(ts, str) else json.dumps(ts, separators=(",", ":")),
+        ts if ts is None or isinstance(ts, str) else json_text(ts),
         *(float(number) if type(number) in (int, float) else None for number in numbers),
         False,
     )
@@ -174,6 +191,7 @@ def test_labels(spark):
         (-40.0, 48.0, "-40.0-48.0", "-40.00"),
         (2.675, 1e7, "2.675-10000000.0", "2.68"),
         (-0.0001, 0.1 + 0.2, "-0.0001-0.30000000000000004", "0.00"),
+        (10.0, INF, "10.0-inf", "10.00"),
         (1e12, 0.0, "1000000000000.0-0.0", None),
     ]
     low, high = F.col("low"), F.col("high")
