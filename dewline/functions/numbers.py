@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 # so that a result does not change with the partitioning.
 TOLERANCE = 1e-9
 
-_LARGEST_SQUARABLE = 1e140
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _DECIMAL = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]+)? *\z"
 
@@ -39,9 +38,9 @@ def clamp(value: Column, low: float, high: float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
-def squarable(value: Column) -> Column:
-    """The value, limited so that sums of its squares cannot overflow. Only garbage from a probe is that large."""
-    return clamp(value, -_LARGEST_SQUARABLE, _LARGEST_SQUARABLE)
+def binary_exponent(value: Column | str) -> Column:
+    """The power of two that brings a finite value near 1, so that its square cannot overflow. Zero has the least."""
+    return F.least(F.coalesce(F.floor(F.log2(F.abs(value))), F.lit(-1074)), F.lit(1023))
 
 
 def sum_if(condition: Column, name: str) -> Column:

@@ -1,8 +1,9 @@
 """Tell alerts on a real climate problem from those due to a faulty probe or a bad rule edit.
 
 Nobody labels alerts, but hindsight often does: a bad edit is taken back, a faulty probe goes on disagreeing
-with its neighbours, and a real problem shows on the neighbours too. A classifier learns these verdicts from
-what was known when the alert was raised, and then also names a cause where hindsight is silent or yet to come.
+with its neighbours, and a real problem shows on the neighbours too. These verdicts rest on later readings and later
+rules alone. A classifier learns them from what was known when the alert was raised, and then also names a cause
+where hindsight is silent or yet to come.
 """
 
 from collections.abc import Mapping
@@ -32,6 +33,8 @@ PEER_TOLERANCES = {"temperature": 5.0, "humidity": 15.0}
 _MIN_SENSORS = 3
 _EVIDENCE_S = 15 * MINUTE
 _MAX_TOLERANCES = 4.0
+# Between this many tolerances and one, a sensor neither agrees nor disagrees with its site.
+_AGREEMENT = 0.5
 
 
 def alert_minutes(readings: DataFrame, rule_history: DataFrame) -> DataFrame:
@@ -72,7 +75,7 @@ def train_diagnosis(alerts: DataFrame, model_path: str) -> None:
 
 
 def diagnose(alerts: DataFrame, model_path: str) -> DataFrame:
-    """The saved model's most likely ``cause`` of each alert, and its ``confidence`` in it."""
+    """The saved model's most likely ``cause`` of each alert and its ``confidence``, beside an untrained guess."""
     model = LogisticRegressionModel.load(model_path)
     return model.transform(alerts.withColumn("features", feature_vector(FEATURES))).select(
         *SENSOR,
@@ -80,23 +83,30 @@ def diagnose(alerts: DataFrame, model_path: str) -> DataFrame:
         "minute_start",
         F.lit(list(CAUSES))[F.col("prediction").cast("int")].alias("cause"),
         F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+        _rule_of_thumb().alias("rule_of_thumb"),
         "hindsight_cause",
     )
 
 
 def _hindsight_cause() -> Column:
-    has_later_rules = F.col("band_after").isNotNull()
-    taken_back = F.col("new_limit") & has_later_rules & ~_leaves(F.col("band_after"))
-    still_wanted = ~has_later_rules | _leaves(F.col("band_after"))
-    differs_now, differs_later = F.abs("gap") > 1, F.abs("gap_after") > 1
+    """What the next rule version, and the readings of the next minutes, say about an alert's values."""
+    distance = F.greatest(F.col("highest") - F.col("next_mean"), F.col("next_mean") - F.col("lowest"))
+    is_gone_at_once = distance >= _MAX_TOLERANCES * _per_metric(PEER_TOLERANCES)
+    is_accepted_later = F.col("band_after").isNotNull() & ~_leaves(F.col("band_after"))
     return (
-        F.when(F.col("impossible"), "faulty_probe")
-        .when(taken_back | (F.col("band_width") < 0), "bad_rule")
-        .when((differs_now & differs_later) | (F.col("swing") >= _MAX_TOLERANCES), "faulty_probe")
-        .when(still_wanted & ~differs_now & ~differs_later, "climate")
+        F.when(is_gone_at_once | (F.abs("gap_after") > 1), "faulty_probe")
+        .when(is_accepted_later, "bad_rule")
+        .when(F.abs("gap_after") <= _AGREEMENT, "climate")
     )
 
 
+def _rule_of_thumb() -> Column:
+    """What an operator would guess from the same features. A model is only of use if it beats this."""
+    looks_faulty = F.col("impossible") | (F.col("peer_gap") > 1) | (F.col("swing") >= _MAX_TOLERANCES)
+    looks_edited = F.col("new_limit") | (F.col("band_width") < 0)
+    return F.when(looks_faulty, "faulty_probe").when(looks_edited, "bad_rule").otherwise("climate")
+
+
 def _sensor_minutes(readings: DataFrame) -> DataFrame:
     """Extremes per sensor, metric and minute, and the gap to the site's median then, before and afterwards."""
     minute = period_start("event_time", MINUTE).alias("minute_start")
@@ -107,11 +117,13 @@ def _sensor_minutes(readings: DataFrame) -> DataFrame:
     )
     gap = clamp((F.col("mean") - F.col("median")) / _per_metric(PEER_TOLERANCES), -_MAX_TOLERANCES, _MAX_TOLERANCES)
     in_time = Window.partitionBy(*SENSOR, "metric").orderBy(F.unix_seconds("minute_start"))
+    afterwards = in_time.rangeBetween(1, _EVIDENCE_S)
     return (
         with_median(minutes, ["site", "metric", "minute_start"], "mean", "median", "sensors")
         .withColumn("gap", F.when(F.col("sensors") >= _MIN_SENSORS, gap))
         .withColumn("gap_before", F.avg("gap").over(in_time.rangeBetween(-_EVIDENCE_S, 0)))
-        .withColumn("gap_after", F.avg("gap").over(in_time.rangeBetween(1, _EVIDENCE_S)))
+        .withColumn("gap_after", F.avg("gap").over(afterwards))
+        .withColumn("next_mean", F.first("mean").over(afterwards))
     )
 
 

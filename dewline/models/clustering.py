@@ -1,21 +1,17 @@
 """Climate classes: sensors with similar typical temperature and humidity, which could share their rules."""
 
-import logging
 import math
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dewline.functions.numbers import squarable
 from dewline.models.training import feature_vector
 from dewline.operators.readings import finite_values
 from dewline.scaling.ranks import medians
 from dewline.schemas import METRICS, SENSOR
 from dewline.sources.workspace import cached, materialize
 
-logger = logging.getLogger(__name__)
-
 PROFILE = ("t_median", "h_median")
 
 _SENSORS_PER_TASK = 500_000
@@ -33,13 +29,18 @@ def sensor_profiles(readings: DataFrame) -> DataFrame:
 def climate_classes(profiles: DataFrame, classes: int = 4) -> DataFrame:
     """Add a ``cluster_id`` from k-means on the standardised profiles. The same profiles give the same classes."""
     profiles = materialize(profiles)
-    t, h = (squarable(F.col(name)) for name in PROFILE)
-    moments = (aggregate(median) for median in (t, h) for aggregate in (F.avg, F.stddev_pop))
-    distinct, t_mean, t_scale, h_mean, h_scale = profiles.agg(F.count_distinct(t, h), *moments).first()
-    if min(distinct, classes) < 2:
+    magnitudes = (F.max(F.abs(name)) for name in PROFILE)
+    distinct, *largest = profiles.agg(F.count_distinct(*PROFILE), *magnitudes).first()
+    classes = min(distinct, classes)
+    if classes < 2:
         return profiles.withColumn("cluster_id", F.lit(0))
 
-    features = feature_vector([(t - t_mean) / (t_scale or 1.0), (h - h_mean) / (h_scale or 1.0)])
+    # Standard scores do not depend on the unit, and in this one no square can overflow.
+    t, h = (F.col(name) / (magnitude or 1.0) for name, magnitude in zip(PROFILE, largest))
+    moments = (aggregate(median) for median in (t, h) for aggregate in (F.avg, F.stddev_pop))
+    t_mean, t_scale, h_mean, h_scale = profiles.agg(*moments).first()
+    scores = [(t - t_mean) / (t_scale or 1.0), (h - h_mean) / (h_scale or 1.0)]
+    features = feature_vector(scores)
     # The start of k-means samples by position, so positions must follow from the values alone.
     points = (
         profiles.groupBy(*PROFILE)
@@ -49,15 +50,31 @@ def climate_classes(profiles: DataFrame, classes: int = 4) -> DataFrame:
         .withColumn("features", features)
     )
     with cached(points):
-        model = _fit_without_empty_class(points, min(distinct, classes))
-    return model.transform(profiles.withColumn("features", features)).drop("features")
+        model = _fit(points, classes)
+        empty = [number for number, size in enumerate(model.summary.clusterSizes) if not size]
+    assigned = model.transform(profiles.withColumn("features", features)).drop("features")
+    for number in empty:
+        assigned = _with_farthest_moved(assigned, scores, model, number)
+    return assigned
 
 
-def _fit_without_empty_class(points: DataFrame, classes: int) -> KMeansModel:
+def _fit(points: DataFrame, classes: int) -> KMeansModel:
+    """The first start that fills all its classes. It has fewer if an outlier makes the other scores coincide."""
     k_means = KMeans(k=classes, initSteps=classes, maxIter=100, weightCol="sensors", predictionCol="cluster_id")
     for seed in _SEEDS:
         model = k_means.setSeed(seed).fit(points)
-        if all(model.summary.clusterSizes):
-            return model
-    logger.warning("the profiles are too alike, beside their outliers, to fill %d classes", classes)
+        if all(model.summary.clusterSizes[: len(model.clusterCenters())]):
+            break
     return model
+
+
+def _with_farthest_moved(assigned: DataFrame, scores: list[Column], model: KMeansModel, number: int) -> DataFrame:
+    """Fill an empty class with the profile farthest from its centre, among classes that have another one."""
+    centre = F.get(F.lit([centre.tolist() for centre in model.clusterCenters()]), "cluster_id")
+    distance = sum((score - centre[axis]) ** 2 for axis, score in enumerate(scores))
+    farthest = assigned.groupBy("cluster_id").agg(
+        F.count_distinct(*PROFILE).alias("profiles"), F.max(F.struct(distance, *PROFILE)).alias("point")
+    )
+    _, t, h = farthest.where("profiles > 1").agg(F.max("point")).first()[0]
+    is_moved = (F.col("t_median") == t) & (F.col("h_median") == h)
+    return assigned.withColumn("cluster_id", F.when(is_moved, number).otherwise(F.col("cluster_id")))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dewline.models import clustering, early_warning, forecast
+from dewline.models.alert_causes import alert_minutes
 from dewline.models.baselines import clipped_bands, proposed_rule_cells
 from dewline.operators.rules import typed_rules
 from dewline.plans import inputs, models
@@ -115,6 +116,12 @@ def test_planted_causes_are_found_on_a_held_out_day(spark, tmp_path):
     assert_same_rows(found.select("sensor_id", "minute_start", "cause"), truth)
 
 
+def test_hindsight_says_nothing_until_there_is_later_evidence(spark):
+    history = frame(spark, [("mill", at(0), 1, 1, None, None, 50.0, 10.0, "inverted", "")], TABLES["rule_history"])
+    archive = readings(spark, [(0, 0, 185.0, None), (0, 1, 20.0, None), (1, 0, 20.0, None), (2, 0, 20.0, None)])
+    assert rows_of(alert_minutes(archive, history).select("hindsight_cause")) == [(None,)] * 3
+
+
 def test_clusters_are_stable_repeatable_and_built_on_exact_medians(spark, sample_dir):
     classes = models.cluster_sensor_profiles(spark, sample_dir)
     rows = rows_of(classes)
@@ -153,11 +160,22 @@ def test_a_probe_at_the_limit_of_a_double_gets_a_class_of_its_own(spark):
     assert sorted(row[2] for row in rows_of(clustering.climate_classes(profiles))) == [0, 1, 2, 3]
 
 
-@pytest.mark.parametrize("small_rows", [0, 100])
-def test_values_at_the_limit_of_a_double_are_clipped_like_any_outlier(spark, small_rows):
+@pytest.mark.parametrize("temperatures", [[20, 21, 1e150, 3e150], [20, 21, 22, 23, 1e300]])
+def test_huge_profiles_stay_distinct_and_leave_no_class_empty(spark, temperatures):
+    profiles = frame(spark, [(value, 50) for value in temperatures * 2], "t_median DOUBLE, h_median DOUBLE")
+    rows = set(rows_of(clustering.climate_classes(profiles)))
+    assert len(rows) == len(temperatures) and {row[2] for row in rows} == {0, 1, 2, 3}
+
+
+def test_a_band_of_huge_values_is_not_capped(spark):
+    bands = clipped_bands(readings(spark, [(1, 0, 1e150, 0.0), (1, 0, 3e150, 0.0)])).drop("site")
+    assert_same_rows(bands, [("temperature", 2, 0, -1e150, 5e150), ("humidity", 2, 0, 0, 0)])
+
+
+def test_values_at_the_limit_of_a_double_are_clipped_like_any_outlier(spark):
     temperatures = [19.0, 21.0] * 40 + [1.7e308, -1.7e308] * 2
     archive = readings(spark, [(1, 0, temperature, None) for temperature in temperatures])
-    bands = clipped_bands(archive, max_passes=1, small_rows=small_rows)
+    bands = clipped_bands(archive, max_passes=1)
     assert_same_rows(bands, [("mill", "temperature", 80, 4, 17, 23)])
 
 
