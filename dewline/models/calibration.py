@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from dewline.functions.times import DAY
 from dewline.operators.readings import minute_means
 from dewline.scaling.groups import SMALL_GROUP_ROWS, by_group_size
+from dewline.scaling.joins import join_lookup
 from dewline.schemas import SENSOR
+from dewline.sources.workspace import cached, materialize
 
 _SITE_MINUTE = ("site", "minute_start")
 
@@ -15,21 +17,31 @@ def sensor_biases(readings: DataFrame, iterations: int = 10, small_rows: int = S
     """Each sensor's constant ``bias``, fitted in turn with a level for each of its site's minutes.
 
     Fitting both is what keeps a sensor that is only on at hot times from looking biased. A small site is
-    shuffled once for all iterations. A large one is regrouped by minute and by sensor in each, and neither
-    of those groups grows with how fast a sensor reports.
+    shuffled once for all iterations. A large one is shuffled once by minute, and each iteration joins its small
+    table of biases to the minutes where they lie.
     """
     if iterations < 1:
         raise ValueError("at least one iteration is needed")
     level = F.avg(F.col("t_avg") - F.col("bias")).over(Window.partitionBy(*_SITE_MINUTE))
     bias = F.avg(F.col("t_avg") - F.col("level"))
 
-    def fit(means: DataFrame) -> DataFrame:
+    def biases(levelled: DataFrame) -> DataFrame:
+        return levelled.groupBy(*SENSOR).agg(F.count("*").alias("minutes"), bias.alias("bias"))
+
+    def fit_in_place(means: DataFrame) -> DataFrame:
         fitted = _shared_minutes(means).withColumn("bias", F.lit(0.0)).withColumn("level", level)
         for _ in range(iterations - 1):
             fitted = fitted.withColumn("bias", bias.over(Window.partitionBy(*SENSOR))).withColumn("level", level)
-        return fitted.groupBy(*SENSOR).agg(F.count("*").alias("minutes"), bias.alias("bias"))
+        return biases(fitted)
+
+    def fit_by_minute(means: DataFrame) -> DataFrame:
+        with cached(_shared_minutes(means)) as shared:
+            known = shared.withColumn("bias", F.lit(0.0))
+            for _ in range(iterations - 1):
+                known = join_lookup(shared, biases(known.withColumn("level", level)), SENSOR)
+            return materialize(biases(known.withColumn("level", level)))
 
-    return by_group_size(minute_means(readings), ["site"], fit, fit, small_rows)
+    return by_group_size(minute_means(readings), ["site"], fit_in_place, fit_by_minute, small_rows)
 
 
 def sensor_drift(readings: DataFrame, min_minutes: int = 10, min_span_s: int = DAY) -> DataFrame:

@@ -4,81 +4,101 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dewline.functions.times import MINUTE, period_start
+from dewline.functions.times import DAY, MINUTE, period_number, period_start
 from dewline.operators.readings import is_attributable, minute_means
 from dewline.scaling.components import component_roots
 from dewline.scaling.joins import join_lookup
+from dewline.scaling.moments import correlations, merge_moments, pair_moments
 from dewline.scaling.ranks import top_per_group
-from dewline.scaling.tiles import BLOCK_SENSORS, Block, compare_sensors
+from dewline.scaling.tiles import BLOCK_SENSORS, SLAB_DAYS, Summary, compare_sensors
 from dewline.schemas import SENSOR
 from dewline.sources.workspace import materialize
 
-# Means that span no more than this are constant, and correlate with nothing.
-_FLAT_SPAN = 1e-6
 # Correlations that agree to this many decimals are a tie.
 _RANK_DECIMALS = 9
-# A variance below this share of its raw sum of squares has lost digits to cancellation.
-_WELL_CONDITIONED = 1e-3
 
 
 def closest_companions(
-    readings: DataFrame, top: int = 3, min_minutes: int = 10, block_sensors: int = BLOCK_SENSORS
+    readings: DataFrame,
+    top: int = 3,
+    min_minutes: int = 10,
+    block_sensors: int = BLOCK_SENSORS,
+    slab_days: int = SLAB_DAYS,
 ) -> DataFrame:
     """Each sensor's best-correlated peers in its site, over the minutes in which both have a mean."""
     candidates = compare_sensors(
         minute_means(readings).withColumnRenamed("t_avg", "value"),
+        pair_moments,
+        merge_moments,
         partial(_best_peers, top=top, min_minutes=min_minutes),
         "sensor_id BIGINT, peer_id BIGINT, minutes BIGINT, correlation DOUBLE, rounded DOUBLE",
         block_sensors,
+        slab_days,
     )
     best = top_per_group(candidates, SENSOR, [F.desc("rounded"), F.asc("peer_id")], top)
     return best.select(*SENSOR, "place", "peer_id", "minutes", "correlation")
 
 
 def co_alerting_groups(
-    reading_alerts: DataFrame, min_shared: int = 2, one_in: int = 10, block_sensors: int = BLOCK_SENSORS
+    reading_alerts: DataFrame,
+    min_shared: int = 2,
+    one_in: int = 10,
+    block_sensors: int = BLOCK_SENSORS,
+    slab_days: int = SLAB_DAYS,
 ) -> DataFrame:
     """Each alerting sensor's group, named after its least sensor id, and the group's size.
 
     Two sensors are linked if they share ``min_shared`` alert minutes, and at least one in ``one_in`` of the
-    minutes in which either alerts. A group is connected by chains of links.
+    minutes in which either alerts. A group is connected by chains of links. Of sensors with the very same
+    minutes only one is compared, and none with too few minutes to be linked.
     """
     alerts = reading_alerts.where(is_attributable())
-    minutes = alerts.select(*SENSOR, period_start("event_time", MINUTE).alias("minute_start")).distinct()
+    minutes = materialize(alerts.select(*SENSOR, period_start("event_time", MINUTE).alias("minute_start")).distinct())
+    sensors = materialize(_minute_sets(minutes))
+    linkable = sensors.where(F.col("minutes") >= min_shared)
+    leaders = linkable.groupBy("site", "digest").agg(F.min("sensor_id").alias("parent"))
+    twins = join_lookup(linkable, leaders, ["site", "digest"])
+
+    sizes = twins.where("sensor_id = parent").select(*SENSOR, F.col("minutes").cast("double").alias("value"))
     forest = partial(_spanning_links, min_shared=min_shared, one_in=one_in)
-    found = compare_sensors(minutes.withColumn("value", F.lit(1.0)), forest, "node INT, parent INT", block_sensors)
-    links = materialize(found.distinct())
-    roots = component_roots(links.where(F.col("parent") < F.col("node")), "site")
-    members = (
-        links.unionByName(roots)
-        .groupBy("site", F.col("node").alias("sensor_id"))
-        .agg(F.min("parent").alias("group_id"))
+    compared = join_lookup(minutes, sizes, SENSOR)
+    found = compare_sensors(
+        compared, _overlaps, _merge_overlaps, forest, "node INT, parent INT", block_sensors, slab_days
     )
-    sizes = roots.groupBy("site", F.col("parent").alias("group_id")).agg((F.count("*") + 1).alias("group_size"))
-    groups = join_lookup(members, sizes, ["site", "group_id"], "left").fillna({"group_size": 1})
+    links = found.unionByName(twins.select("site", F.col("sensor_id").alias("node"), "parent"))
+    roots = component_roots(materialize(links.where("parent < node").distinct()), "site")
+
+    members = sensors.join(roots.withColumnRenamed("node", "sensor_id"), list(SENSOR), "left")
+    members = members.select(*SENSOR, F.coalesce("parent", "sensor_id").alias("group_id"))
+    totals = roots.groupBy("site", F.col("parent").alias("group_id")).agg((F.count("*") + 1).alias("group_size"))
+    groups = join_lookup(members, totals, ["site", "group_id"], "left").fillna({"group_size": 1})
     return groups.select(*SENSOR, "group_id", "group_size")
 
 
-def _best_peers(left: Block, right: Block, top: int, min_minutes: int) -> pd.DataFrame:
+def _best_peers(summary: Summary, top: int, min_minutes: int) -> pd.DataFrame:
     """For every sensor of either block, its ``top`` peers in the other."""
-    minutes, correlation = _correlations(left.values, right.values, min_minutes)
-    if left is right:
+    left, right, layers = summary
+    minutes, correlation = correlations(layers)
+    correlation[minutes < min_minutes] = np.nan
+    if np.array_equal(left, right):
         np.fill_diagonal(correlation, np.nan)
         return _leading(left, right, minutes, (correlation + correlation.T) / 2, top)
     sides = ((left, right, minutes, correlation), (right, left, minutes.T, correlation.T))
     return pd.concat([_leading(*side, top) for side in sides])
 
 
-def _leading(sensors: Block, peers: Block, minutes: np.ndarray, correlation: np.ndarray, top: int) -> pd.DataFrame:
+def _leading(
+    ids: np.ndarray, peers: np.ndarray, minutes: np.ndarray, correlation: np.ndarray, top: int
+) -> pd.DataFrame:
     rounded = correlation.round(_RANK_DECIMALS)
     best = np.argsort(-rounded, axis=1, kind="stable")[:, :top]
-    rows, columns = np.repeat(np.arange(len(sensors.ids)), best.shape[1]), best.ravel()
+    rows, columns = np.repeat(np.arange(len(ids)), best.shape[1]), best.ravel()
     leading = {
-        "sensor_id": sensors.ids[rows],
-        "peer_id": peers.ids[columns],
+        "sensor_id": ids[rows],
+        "peer_id": peers[columns],
         "minutes": minutes[rows, columns].astype(np.int64),
         "correlation": correlation[rows, columns],
         "rounded": rounded[rows, columns],
@@ -86,49 +106,34 @@ def _leading(sensors: Block, peers: Block, minutes: np.ndarray, correlation: np.
     return pd.DataFrame(leading).dropna()
 
 
-def _correlations(left: np.ndarray, right: np.ndarray, min_minutes: int) -> tuple[np.ndarray, np.ndarray]:
-    """Common minutes and Pearson correlation of every row with every row; NaN where not comparable."""
-    has_x, has_y = np.isfinite(left).astype(float), np.isfinite(right).astype(float)
-    x, y = _centred(left), _centred(right)
-    minutes = has_x @ has_y.T
-    sum_x, sum_y, squares_x, squares_y = x @ has_y.T, has_x @ y.T, x**2 @ has_y.T, has_x @ (y**2).T
-    with np.errstate(divide="ignore", invalid="ignore"):
-        spread_x, spread_y = squares_x - sum_x**2 / minutes, squares_y - sum_y**2 / minutes
-        correlation = (x @ y.T - sum_x * sum_y / minutes) / np.sqrt(spread_x * spread_y)
+def _minute_sets(minutes: DataFrame) -> DataFrame:
+    """Each sensor's number of alert ``minutes`` and a ``digest`` of their set, built a day at a time."""
+
+    def digest(part: Column) -> Column:
+        return F.sha2(F.concat_ws(",", F.sort_array(F.collect_list(part.cast("string")))), 256).alias("digest")
 
-    flat = minutes * _FLAT_SPAN**2
-    is_sure = (spread_x > _WELL_CONDITIONED * squares_x + flat) & (spread_y > _WELL_CONDITIONED * squares_y + flat)
-    doubtful = (minutes >= min_minutes) & ~is_sure
-    for row in np.flatnonzero(doubtful.any(axis=1)):
-        correlation[row, doubtful[row]] = _careful_correlations(left[row], right[doubtful[row]])
-    return minutes, np.where(minutes >= min_minutes, correlation.clip(-1, 1), np.nan)
+    days = minutes.groupBy(*SENSOR, period_number("minute_start", DAY))
+    digests = days.agg(F.count("*").alias("minutes"), digest(F.unix_seconds("minute_start")))
+    return digests.groupBy(*SENSOR).agg(F.sum("minutes").alias("minutes"), digest(F.col("digest")))
 
 
-def _careful_correlations(series: np.ndarray, peers: np.ndarray) -> np.ndarray:
-    """One series against several, each pair centred on its own common minutes."""
-    own_minutes = np.isfinite(series)
-    peers = peers[:, own_minutes]
-    sides = np.where(np.isfinite(peers), series[own_minutes], np.nan), peers
-    spans = [np.nanmax(values, axis=1) - np.nanmin(values, axis=1) for values in sides]
-    x, y = map(_centred, sides)
-    scale = np.sqrt((x**2).sum(axis=1) * (y**2).sum(axis=1))
-    return (x * y).sum(axis=1) / np.where(np.minimum(*spans) > _FLAT_SPAN, scale, np.nan)
+def _overlaps(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Each pair's shared minutes, and the sum of both sensors' minutes, which are their values."""
+    shared = np.isfinite(left).astype(np.float32) @ np.isfinite(right).astype(np.float32).T
+    return np.array([shared, np.nanmax(left, axis=1)[:, None] + np.nanmax(right, axis=1)], np.int32)
 
 
-def _centred(values: np.ndarray) -> np.ndarray:
-    """Each row less its mean, with 0 for a missing value."""
-    return np.nan_to_num(values - np.nanmean(values, axis=1, keepdims=True))
+def _merge_overlaps(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return np.array([one[0] + other[0], np.maximum(one[1], other[1])])
 
 
-def _spanning_links(left: Block, right: Block, min_shared: int, one_in: int) -> pd.DataFrame:
+def _spanning_links(summary: Summary, min_shared: int, one_in: int) -> pd.DataFrame:
     """Every sensor of the two blocks with the least sensor that their links connect it to."""
-    alerts_left, alerts_right = (np.isfinite(block.values).astype(float) for block in (left, right))
-    shared = alerts_left @ alerts_right.T
-    either = alerts_left.sum(axis=1)[:, None] + alerts_right.sum(axis=1) - shared
-    ids = np.union1d(left.ids, right.ids)
+    left, right, (shared, both) = summary
+    ids = np.union1d(left, right)
     linked = np.zeros((len(ids), len(ids)), dtype=bool)
-    cells = np.ix_(np.searchsorted(ids, left.ids), np.searchsorted(ids, right.ids))
-    linked[cells] = (shared >= min_shared) & (one_in * shared >= either)
+    cells = np.ix_(np.searchsorted(ids, left), np.searchsorted(ids, right))
+    linked[cells] = (shared >= min_shared) & (one_in * shared >= both - shared)
     linked |= linked.T
 
     roots = np.full(len(ids), -1)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from dewline.functions.payloads import with_json_fields
 from dewline.functions.projections import with_columns_once
 from dewline.functions.topics import topic_name
+from dewline.scaling.joins import join_lookup
 from dewline.scaling.runs import SLICE, collapse_runs
 from dewline.schemas import WINDOW_ALERT_MESSAGE
 
@@ -24,10 +25,13 @@ _TIME_LENGTH = len("yyyy-MM-dd HH:mm:ss,SSS")
 def log_entries(lines: DataFrame, lines_per_slice: int = LINES_PER_SLICE) -> DataFrame:
     """One row per entry, with the lines that follow it, such as a stack trace, joined as ``detail``.
 
-    A file is worked on in slices of line numbers, so one huge log is spread like many small ones.
+    A file is worked on in slices of line numbers, so one huge log is spread like many small ones. Lines before
+    a file's first entry, which are all those of a file in another format, go before the shuffle.
     """
     starts = F.col("logged_at").isNotNull()
-    parsed = _with_entry_fields(lines).select(
+    fields = _with_entry_fields(lines)
+    firsts = fields.where(starts).groupBy("file_path").agg(F.min("line_no").alias("first_entry"))
+    parsed = join_lookup(fields, firsts, ["file_path"]).where(F.col("line_no") >= F.col("first_entry")).select(
         "file_path",
         "line_no",
         F.floor(F.col("line_no") / lines_per_slice).alias(SLICE),

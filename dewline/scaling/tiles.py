@@ -1,10 +1,13 @@
-"""Compare every sensor with every other of its site without ever making a row per pair.
+"""Compare the sensors of a site with each other without ever making a row per pair.
 
-A site's sensors are hashed into blocks of bounded size. Each task gets two blocks as matrices of sensors by
-minutes, compares them by matrix products and returns a few rows per sensor. A large site is just more tasks.
+A site's sensors are hashed into blocks of a fixed size, and time is cut into slabs. A *tile* is two blocks in a
+slab where both have values, and is summarised by matrix products. The summaries of two blocks are then merged over
+time. A longer history is just more tiles, so the shuffle grows in proportion to it and no task grows at all.
 """
 
-from collections.abc import Callable
+import io
+from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -18,59 +21,90 @@ from dewline.schemas import SENSOR
 from dewline.sources.workspace import materialize
 
 BLOCK_SENSORS = 512
+SLAB_DAYS = 5
 
-# A site with a long history gets smaller blocks, so that a block's matrix stays near this many cells.
-_BLOCK_CELLS = 4_000_000
 
+class Summary(NamedTuple):
+    """Two blocks' sensor ids in ascending order, and layers of a matrix over them. Zeros mean no common minute."""
 
-class Block(NamedTuple):
-    """Sensor ids in ascending order, and a matrix with a row for each; NaN marks a minute without a value."""
+    left_ids: np.ndarray
+    right_ids: np.ndarray
+    layers: np.ndarray
 
-    ids: np.ndarray
-    values: np.ndarray
+    def over(self, left_ids: np.ndarray, right_ids: np.ndarray) -> np.ndarray:
+        """The layers, widened to more sensors."""
+        layers = np.zeros((len(self.layers), len(left_ids), len(right_ids)), self.layers.dtype)
+        rows, columns = np.ix_(np.searchsorted(left_ids, self.left_ids), np.searchsorted(right_ids, self.right_ids))
+        layers[:, rows, columns] = self.layers
+        return layers
 
 
 def compare_sensors(
     minute_values: DataFrame,
-    compare: Callable[[Block, Block], pd.DataFrame],
+    summarise: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    merge: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    conclude: Callable[[Summary], pd.DataFrame],
     schema: str,
     block_sensors: int = BLOCK_SENSORS,
+    slab_days: int = SLAB_DAYS,
 ) -> DataFrame:
-    """Call ``compare`` on every two blocks of a site, and on each block with itself (the same object twice).
+    """``site`` and the rows of ``schema`` that ``conclude`` draws from each two blocks, and from each block alone.
 
-    The input has one row per ``site, sensor_id, minute_start`` with a finite ``value``.
-    The result has ``site`` and the columns of ``schema``.
+    The input has one row per ``site, sensor_id, minute_start`` with a finite ``value``. ``summarise`` gets a tile
+    as two matrices of sensors by common minutes, with NaN for a missing value, and ``merge`` two of its results.
     """
     sample = F.struct(period_number("minute_start", MINUTE).alias("minute"), "value")
-    days = materialize(
-        minute_values.groupBy(*SENSOR, period_number("minute_start", DAY).alias("day"))
+    slabs = materialize(
+        minute_values.groupBy(*SENSOR, period_number("minute_start", slab_days * DAY).alias("slab"))
         .agg(F.collect_list(sample).alias("samples"))
-        .select(*SENSOR, "day", "samples.minute", "samples.value")
+        .select(*SENSOR, "slab", "samples.minute", "samples.value")
     )
-    fitting = F.ceil(_BLOCK_CELLS / (F.count_distinct("day") * (DAY // MINUTE)))
-    blocks = F.ceil(F.count_distinct("sensor_id") / F.least(fitting, F.lit(block_sensors)))
-    tiled = join_lookup(days, days.groupBy("site").agg(blocks.alias("blocks")), ["site"]).select(
-        *SENSOR,
-        "minute",
-        "value",
-        F.pmod(F.xxhash64("sensor_id"), F.col("blocks")).alias("block"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),
+    sizes = slabs.groupBy("site").agg(F.ceil(F.count_distinct("sensor_id") / block_sensors).alias("blocks"))
+    blocked = join_lookup(slabs, sizes, ["site"]).withColumn("block", F.pmod(F.xxhash64("sensor_id"), F.col("blocks")))
+    active = blocked.select("site", "slab", F.col("block").alias("other")).distinct()
+    tiles = join_lookup(blocked, active, ["site", "slab"]).withColumns(
+        {"first": F.least("block", "other"), "second": F.greatest("block", "other")}
     )
 
-    def compare_tile(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        site, first, second = key
-        minutes = np.unique(np.concatenate(rows["minute"].to_list()))
-        left = _as_block(rows[rows["block"] == first], minutes)
-        right = left if first == second else _as_block(rows[rows["block"] == second], minutes)
-        return compare(left, right).assign(site=site)
+    def summarise_tile(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        sides = [rows[rows["block"] == block] for block in key[1:3]]
+        minutes = np.intersect1d(*(np.concatenate(side["minute"].to_list()) for side in sides))
+        (left_ids, left), (right_ids, right) = (_as_matrix(side, minutes) for side in sides)
+        found = [(*key[:3], _packed(Summary(left_ids, right_ids, summarise(left, right))))] if len(minutes) else []
+        return pd.DataFrame(found, columns=["site", "first", "second", "summary"])
+
+    def merged(one: Summary, other: Summary) -> Summary:
+        ids = np.union1d(one.left_ids, other.left_ids), np.union1d(one.right_ids, other.right_ids)
+        return Summary(*ids, merge(one.over(*ids), other.over(*ids)))
+
+    def conclude_blocks(key: tuple[object, ...], parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summaries = (_unpacked(summary) for part in parts for summary in part["summary"])
+        yield conclude(reduce(merged, summaries)).assign(site=key[0])
+
+    return (
+        tiles.groupBy("site", "first", "second", "slab")
+        .applyInPandas(summarise_tile, "site STRING, first BIGINT, second BIGINT, summary BINARY")
+        .groupBy("site", "first", "second")
+        .applyInPandas(conclude_blocks, f"site STRING, {schema}")
+    )
+
+
+def _as_matrix(rows: pd.DataFrame, minutes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sensors that have a value in any of the minutes, and those values."""
+    rows = rows.sort_values("sensor_id")
+    matrix = np.full((len(rows), len(minutes)), np.nan)
+    for line, own_minutes, values in zip(matrix, rows["minute"], rows["value"]):
+        wanted = np.isin(own_minutes, minutes)
+        line[np.searchsorted(minutes, own_minutes[wanted])] = values[wanted]
+    has_values = np.isfinite(matrix).any(axis=1)
+    return rows["sensor_id"].to_numpy()[has_values], matrix[has_values]
+
 
-    tiles = tiled.withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")})
-    return tiles.groupBy("site", "first", "second").applyInPandas(compare_tile, f"site STRING, {schema}")
+def _packed(summary: Summary) -> bytes:
+    buffer = io.BytesIO()
+    np.savez(buffer, **summary._asdict())
+    return buffer.getvalue()
 
 
-def _as_block(rows: pd.DataFrame, minutes: np.ndarray) -> Block:
-    ids, lines = np.unique(rows["sensor_id"].to_numpy(), return_inverse=True)
-    matrix = np.full((len(ids), len(minutes)), np.nan)
-    for line, own_minutes, values in zip(lines, rows["minute"], rows["value"]):
-        matrix[line, np.searchsorted(minutes, own_minutes)] = values
-    return Block(ids, matrix)
+def _unpacked(data: bytes) -> Summary:
+    return Summary(**np.load(io.BytesIO(data)))

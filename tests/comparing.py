@@ -42,6 +42,20 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 
+def shuffled_rows(result: DataFrame) -> list[int]:
+    """Compute the result, and say how many rows each shuffle of its plan moved."""
+    result.collect()
+    counts, nodes = [], [result._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes.extend(node.children().apply(place) for place in range(node.children().size()))
+    return counts
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 

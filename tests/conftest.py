@@ -24,7 +24,9 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    """The folder of realistic sample tables."""
+    """The folder of realistic sample tables. The tests that need it are skipped where there is none."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

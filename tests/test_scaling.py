@@ -1,11 +1,14 @@
 """The ways of splitting a large key must give the plain answer. Tiny limits force them on small inputs."""
 
 import random
-from itertools import pairwise
+import re
+from itertools import pairwise, permutations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from dewline.models import calibration
 from dewline.models.baselines import clipped_bands
 from dewline.models.calibration import sensor_biases
 from dewline.operators.companions import closest_companions, co_alerting_groups
@@ -15,9 +18,11 @@ from dewline.plans import alerts, feeds, inputs, sensors
 from dewline.scaling.components import component_roots
 from dewline.scaling.joins import Lookup
 from dewline.scaling.stretches import greedy_stretches
+from dewline.schemas import TABLES
 from dewline.sources.tables import read_all_records, read_table
+from dewline.sources.workspace import materialize
 from tests.builders import at, frame, readings
-from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, shuffled_rows
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -54,12 +59,12 @@ def test_a_shuffled_chain_is_one_component(spark):
 
 
 def test_companions_are_the_same_when_a_site_spans_many_tiles(spark, sample_dir):
-    found = closest_companions(inputs.readings(spark, sample_dir), block_sensors=3)
+    found = closest_companions(inputs.readings(spark, sample_dir), block_sensors=3, slab_days=1)
     assert_matches_sql(found, sensors.COMPANIONS_SQL, sample_dir)
 
 
 def test_groups_are_the_same_when_a_site_spans_many_tiles(spark, sample_dir):
-    found = co_alerting_groups(inputs.reading_alerts(spark, sample_dir), block_sensors=3)
+    found = co_alerting_groups(inputs.reading_alerts(spark, sample_dir), block_sensors=3, slab_days=1)
     assert_matches_sql(found, alerts.CO_ALERTING_GROUPS_SQL, sample_dir)
 
 
@@ -86,7 +91,62 @@ def test_large_and_small_sites_are_calibrated_alike(spark, awkward_dir):
     assert_same_rows(sensor_biases(archive, 3, small_rows=150), rows_of(sensor_biases(archive, 3)))
 
 
-def test_large_and_small_groups_are_clipped_alike(spark, awkward_dir):
-    wild = readings(spark, [(1, n, 1e30 if n == 0 else 20 + n / 7, 0.1) for n in range(80)], site="wild")
-    archive = inputs.readings(spark, awkward_dir).unionByName(wild)
-    assert_same_rows(clipped_bands(archive, max_passes=2, small_rows=45), rows_of(clipped_bands(archive, max_passes=2)))
+def clipped_by_numpy(values):
+    kept = np.array(values)
+    for _ in range(10):
+        kept = kept[np.abs(kept - kept.mean()) <= 3 * kept.std() + 1e-9]
+    return len(kept), len(values) - len(kept), kept.mean() - 3 * kept.std(), kept.mean() + 3 * kept.std()
+
+
+def test_a_wild_value_and_a_constant_are_clipped_exactly(spark):
+    temperatures = [1e30, *(20 + n / 7 for n in range(1, 80))]
+    bands = clipped_bands(readings(spark, [(1, 0, value, 0.1) for value in temperatures])).drop("site")
+    assert_same_rows(bands, [("temperature", *clipped_by_numpy(temperatures)), ("humidity", 80, 0, 0.1, 0.1)])
+
+
+def test_a_band_keeps_its_precision_when_most_distinct_values_are_junk(spark):
+    temperature = F.when(F.col("id") < 51_000, 4_294_000_000 + F.col("id")).otherwise(20 + F.col("id") % 500 / 100)
+    columns = {"site": F.lit("mill"), "temperature": temperature, "humidity": F.lit(None).cast("double")}
+    [band] = clipped_bands(spark.range(2_051_000).withColumns(columns)).collect()
+    assert (band.kept, band.dropped, round(band.low, 2), round(band.high, 2)) == (2_000_000, 51_000, 18.16, 26.83)
+
+
+def test_correlations_merge_over_time_even_where_each_day_is_flat(spark):
+    def series(sensor, day, minute):
+        return (20 + day, 30 - day**2, 25 + (minute * day) % 7, 40)[sensor]
+
+    points = [(day, minute) for day in range(4) for minute in range(5)]
+    rows = [(n, 86_400 * day + 60 * minute, series(n, day, minute)) for n in range(4) for day, minute in points]
+    expected = np.corrcoef([[series(sensor, *point) for point in points] for sensor in range(3)])
+    found = closest_companions(readings(spark, rows), block_sensors=2, slab_days=1)
+    assert_same_rows(
+        found.select("sensor_id", "peer_id", "minutes", "correlation"),
+        [(one, other, 20, expected[one, other]) for one, other in permutations(range(3), 2)],
+    )
+
+
+def test_twice_the_days_shuffle_twice_the_rows(spark):
+    def largest_shuffle(days):
+        times = F.timestamp_seconds(F.floor(F.col("id") / 12) * 86_400)
+        columns = {"site": F.lit("a"), "sensor_id": F.col("id") % 12, "event_time": times, "temperature": F.sin("id")}
+        return max(shuffled_rows(closest_companions(spark.range(12 * days).withColumns(columns))))
+
+    assert largest_shuffle(800) == 2 * largest_shuffle(400)
+
+
+def test_a_file_in_another_format_is_not_shuffled(spark):
+    lines = [("other.log", n, "mill", "no entry") for n in range(1, 500)]
+    lines += [("job.log", 1, "mill", "cut off"), ("job.log", 2, "mill", "2026-03-08 00:00:00,000 INFO up")]
+    assert max(shuffled_rows(log_entries(frame(spark, lines, TABLES["job_logs"])))) == 1
+
+
+def test_a_large_site_is_not_sorted_by_sensor_to_be_calibrated(spark, awkward_dir, monkeypatch):
+    plans = []
+
+    def recorded(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString().partition("InMemoryRelation")[0])
+        return materialize(rows)
+
+    monkeypatch.setattr(calibration, "materialize", recorded)
+    sensor_biases(inputs.readings(spark, awkward_dir), 2, small_rows=0)
+    assert re.findall(r"Exchange hashpartitioning.*\n.*?(\w+)\(", plans[0]) == ["HashAggregate"]
