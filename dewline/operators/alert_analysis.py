@@ -60,24 +60,37 @@ def noisiest_sensors(reading_alerts: DataFrame, top: int = 5) -> DataFrame:
 
 
 def alarm_floods(reading_alerts: DataFrame, max_alarms: int = 10, period_s: int = 10 * MINUTE) -> DataFrame:
-    """Spells of periods in which a site raises more new alarms than one operator can take in.
+    """Spells in which a site raises more new alarms than one operator can take in.
 
     An alarm is new in a minute in which a sensor raises a code that it did not raise in the minute before.
-    More than ten in ten minutes is the usual definition of a flood in alarm management.
+    More than ten in any ten consecutive minutes is the usual definition of a flood in alarm management. A spell
+    runs from the first to the last minute of such alarms, and ``peak_alarms`` is the most in one period.
     """
     in_order = Window.partitionBy(*SENSOR, "code").orderBy("minute_start")
-    periods = (
+    site_minutes = Window.partitionBy("site").orderBy(F.unix_seconds("minute_start"))
+    period = site_minutes.rangeBetween(MINUTE - period_s, 0)
+    floods = (
         reading_alerts.where(is_attributable())
         .select(*SENSOR, "code", period_start("event_time", MINUTE).alias("minute_start"))
         .distinct()
         .withColumn("since_s", seconds_between(F.lag("minute_start").over(in_order), "minute_start"))
         .where(~F.col("since_s").eqNullSafe(MINUTE))
-        .groupBy("site", period_start("minute_start", period_s).alias("started_at"))
-        .agg(F.count("*").alias("alarms"))
-        .where(F.col("alarms") > max_alarms)
-        .withColumns({"ended_at": add_seconds("started_at", period_s), "peak_alarms": F.col("alarms")})
+        .groupBy("site", "minute_start")
+        .count()
+        .select(
+            "site",
+            F.min("minute_start").over(period).alias("started_at"),
+            add_seconds("minute_start", MINUTE).alias("ended_at"),
+            F.sum("count").over(period).alias("peak_alarms"),
+            F.sum("count").over(site_minutes).alias("so_far"),
+        )
+        .where(F.col("peak_alarms") > max_alarms)
+        .withColumn("before", F.col("so_far") - F.col("peak_alarms"))
     )
-    return merge_intervals(periods, ["site"], "started_at", "ended_at", {"alarms": F.sum, "peak_alarms": F.max}, DAY)
+    measures = {"before": F.min, "so_far": F.max, "peak_alarms": F.max}
+    spells = merge_intervals(floods, ["site"], "started_at", "ended_at", measures, DAY)
+    alarms = (F.col("so_far") - F.col("before")).alias("alarms")
+    return spells.select("site", "started_at", "ended_at", alarms, "peak_alarms")
 
 
 def window_support(window_alerts: DataFrame, reading_alerts: DataFrame) -> DataFrame:

@@ -105,12 +105,19 @@ ALARM_FLOODS_SQL = f"""
         SELECT DISTINCT site, sensor_id, [code] AS code, {sql.floor_time("event_time", 60)} AS minute_start
         FROM {sql.READING_ALERTS} WHERE {sql.IS_ATTRIBUTABLE}),
     continued AS (SELECT * REPLACE (minute_start + INTERVAL 1 MINUTE AS minute_start) FROM raised),
-    periods AS (
-        SELECT site, {sql.floor_time("minute_start", 600)} AS since, count(*) AS n
-        FROM (FROM raised EXCEPT FROM continued) GROUP BY ALL HAVING n > 10)
-    SELECT site, min(since) AS started_at, max(since) + INTERVAL 10 MINUTE AS ended_at, sum(n)::BIGINT AS alarms,
-           max(n) AS peak_alarms
-    FROM (SELECT *, epoch(since) - 600 * row_number() OVER (PARTITION BY site ORDER BY since) AS spell FROM periods)
+    alarms AS (SELECT site, minute_start, count(*) AS n FROM (FROM raised EXCEPT FROM continued) GROUP BY ALL),
+    floods AS (
+        SELECT site, min(minute_start) AS since, max(minute_start) AS until, sum(n)::BIGINT AS peak
+        FROM (SELECT *, minute_start - to_minutes(unnest(range(10))) AS period FROM alarms)
+        GROUP BY site, period HAVING peak > 10),
+    flooded AS (
+        SELECT site, minute_start, max(peak) AS peak
+        FROM (SELECT *, unnest(generate_series(since, until, INTERVAL 1 MINUTE)) AS minute_start FROM floods)
+        GROUP BY ALL)
+    SELECT site, min(minute_start) AS started_at, max(minute_start) + INTERVAL 1 MINUTE AS ended_at,
+           sum(n)::BIGINT AS alarms, max(peak) AS peak_alarms
+    FROM (SELECT *, epoch(minute_start) - 60 * row_number() OVER (PARTITION BY site ORDER BY minute_start) AS spell
+          FROM flooded LEFT JOIN alarms USING (site, minute_start))
     GROUP BY site, spell"""
 
 
