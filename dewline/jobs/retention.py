@@ -1,5 +1,6 @@
 """A store of broker records that expires old ones and keeps its files large."""
 
+import logging
 import math
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from dewline.sources.locations import Location
 from dewline.sources.outputs import Load, VersionedTable
 from dewline.sources.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 RETENTION_HOURS = 168
 TARGET_FILE_BYTES = 64 * 1024 * 1024
 
@@ -31,10 +34,16 @@ class FeedStore:
         self.table.append(records.withColumn("arrival_day", utc_date("arrived_at")), load)
 
     def apply_retention(self, hours: int = RETENTION_HOURS) -> DataFrame:
-        """Expire and compact, then report per topic and partition what was lost and what the table still holds."""
+        """Expire and compact, then report per topic and partition what was lost and what the table still holds.
+
+        Files that an earlier run wrote leave the table but are never deleted by this one. Their folders are
+        logged, and ``table.unused_folders()`` lists them for the owner's clean-up.
+        """
         expired = self.expire(hours)
         self.compact()
         self.table.free_replaced()
+        for folder in self.table.unused_folders():
+            logger.warning("%s is no longer part of the table, and can be deleted", folder)
         kept = self.table.read().select(*_PARTITION, "offset_no", F.octet_length("payload").alias("bytes"))
         return (
             kept.unionByName(expired, allowMissingColumns=True)

@@ -31,24 +31,22 @@ def audit_rows(records: DataFrame) -> DataFrame:
     return records.select("kind", "site", *RECORD, "arrived_at", payload_text(F.col("payload")).alias("payload_text"))
 
 
-def record_tallies(records: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """The number of ``records`` per site, kind and sensor, on top of ``earlier`` tallies.
+def record_tallies(records: DataFrame) -> DataFrame:
+    """The number of ``records`` per site, kind and sensor.
 
     Only raw records are decoded, so ids that appear in nothing but alerts are no sensors.
     """
     is_raw = F.col("kind") == "raw"
     readings = with_message_fields(records.where(is_raw), READING_MESSAGE).select(*SENSOR, "kind")
     rows = readings.unionByName(records.where(~is_raw).select("site", "kind"), allowMissingColumns=True)
-    tallies = rows.withColumn("records", F.lit(1))
-    if earlier is not None:
-        tallies = tallies.unionByName(earlier)
-    return tallies.groupBy(*SENSOR, "kind").agg(F.sum("records").alias("records"))
+    return rows.groupBy(*SENSOR, "kind").agg(F.count("*").alias("records"))
 
 
-def feed_counters(tallies: DataFrame) -> DataFrame:
-    """Per site, its records of each kind and its exact number of distinct ``sensors``."""
+def feed_counters(tallies: DataFrame, known_sensors: DataFrame) -> DataFrame:
+    """Per site, its records of each kind and its exact number of ``sensors`` that were not known before."""
     counts = (sum_if(F.col("kind") == kind, "records").alias(counter) for kind, counter in COUNTERS.items())
-    return tallies.groupBy("site").agg(*counts, F.count("sensor_id").alias("sensors"))
+    marked = tallies.join(known_sensors.withColumn("known", F.lit(True)), list(SENSOR), "left")
+    return marked.groupBy("site").agg(*counts, (F.count("sensor_id") - F.count("known")).alias("sensors"))
 
 
 def latest_records(records: DataFrame, limit: int = LATEST_RECORDS, earlier: DataFrame | None = None) -> DataFrame:

@@ -5,14 +5,14 @@ keep a row with a bad cell and test each bound alone. Reading alerts skip such a
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from dewline.functions.numbers import is_finite, parse_decimal, parse_integer
+from dewline.functions.numbers import is_finite, is_measured, parse_decimal, parse_integer
 from dewline.schemas import BOUNDS, METRICS
-from dewline.sources.workspace import materialize
 
 # The bound that switches a limit off.
 UNUSED_BOUND = -999.0
@@ -24,8 +24,9 @@ FALLBACK_MESSAGE = "Manual threshold alert"
 
 RULE_COLUMNS = ("cond_id", *BOUNDS, "code", "message")
 
-INLINE_RULES = 1_000
-_INLINE_CHARACTERS = 1_000_000
+INLINE_RULES = 5_000
+# A common rule file this long is refused, since every reading would meet each of its rules.
+MAX_RULES = 250_000
 
 
 @dataclass(frozen=True)
@@ -49,26 +50,22 @@ DEFAULT_THRESHOLDS = Thresholds()
 class RuleSet:
     """Rules that apply to every row, frozen when the set is made so that a later edit cannot reach a job.
 
-    A set of checked, small size becomes a constant in the plan and needs no join. A larger one is stored
-    and joined lane by lane, so that it is never broadcast.
+    The rules of a rule file become constants in the plan, ``inline_rules`` at a time, so the rows are matched
+    where they lie and nothing is joined or shuffled. Each such chunk makes its own pass over the rows.
     """
 
     def __init__(self, rules: DataFrame, inline_rules: int = INLINE_RULES) -> None:
-        texts = [row[0] for row in rules.select(F.to_json(F.struct("*"))).take(inline_rules + 1)]
-        self._constant = self._stored = None
-        if len(texts) <= inline_rules and sum(map(len, texts)) <= _INLINE_CHARACTERS:
-            self._constant = F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(rules.schema))
-        else:
-            self._stored = materialize(rules)
+        texts = [row[0] for row in rules.select(F.to_json(F.struct("*"))).take(MAX_RULES + 1)]
+        if len(texts) > MAX_RULES:
+            raise ValueError(f"more than {MAX_RULES} rules apply to every row; save them per site instead")
+        chunks = (texts[first : first + inline_rules] for first in range(0, len(texts) or 1, inline_rules))
+        self._chunks = [F.from_json(F.lit(f"[{','.join(chunk)}]"), ArrayType(rules.schema)) for chunk in chunks]
 
     def match(self, rows: DataFrame, condition: Column) -> DataFrame:
         """One row for each row and rule that meet the condition, with the columns of both."""
-        if self._stored is None:
-            return rows.select("*", F.inline(self._constant)).where(condition)
-        lanes = rows.sparkSession.sparkContext.defaultParallelism
-        rules = self._stored.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-        spread = rows.withColumn("_lane", F.pmod(F.hash(*rows.columns), lanes))
-        return spread.join(rules.hint("merge"), "_lane").where(condition).drop("_lane")
+        # A stream takes a single pass, since each further one would keep a copy of the stream's state.
+        chunks = [F.concat(*self._chunks)] if rows.isStreaming else self._chunks
+        return reduce(DataFrame.union, (rows.select("*", F.inline(chunk)).where(condition) for chunk in chunks))
 
 
 def typed_rules(cells: DataFrame) -> DataFrame:
@@ -103,21 +100,25 @@ def lenient_rules_per_file(files: DataFrame, cells: DataFrame, thresholds: Thres
     return files.select("file_path").join(rules, "file_path", "left").withColumns(filled)
 
 
-def normalize_rules(rules: DataFrame) -> DataFrame:
-    """Null every bound that is not set, so that no comparison has to know about the sentinel."""
+def normalize_rules(rules: DataFrame, from_file: bool = False) -> DataFrame:
+    """Null every bound that is not set, so that no comparison has to know about the sentinel.
+
+    A saved bound must be finite. In a rule file, a number beyond the range of a double is still a bound.
+    """
+    is_number = is_measured if from_file else is_finite
     return rules.withColumns(
-        {bound: F.when(is_finite(bound) & (F.col(bound) != UNUSED_BOUND), F.col(bound)) for bound in BOUNDS}
+        {bound: F.when(is_number(bound) & (F.col(bound) != UNUSED_BOUND), F.col(bound)) for bound in BOUNDS}
     )
 
 
-def bands(rules: DataFrame) -> DataFrame:
+def bands(rules: DataFrame, from_file: bool = False) -> DataFrame:
     """Two rows per rule, with ``metric``, ``low`` and ``high`` in place of the four bounds."""
 
     def band(metric: str) -> Column:
         low, high = F.col(f"{metric}_min"), F.col(f"{metric}_max")
         return F.struct(F.lit(metric).alias("metric"), low.alias("low"), high.alias("high"))
 
-    return normalize_rules(rules).select("*", F.inline(F.array(*map(band, METRICS)))).drop(*BOUNDS)
+    return normalize_rules(rules, from_file).select("*", F.inline(F.array(*map(band, METRICS)))).drop(*BOUNDS)
 
 
 def is_full_band() -> Column:

@@ -4,7 +4,7 @@ Each step takes a batch and the state after the earlier batches, one row per key
 ``emit`` for the output and ``carry`` for the next state. A batch is worked on in slices of time and not row
 by row per key, so a backlog from one very busy sensor still uses the whole cluster.
 
-Order within a batch does not matter, but the steps expect no event that :func:`with_late_flag` calls late.
+Order within a batch does not matter, but the steps expect no event that :func:`with_timing` calls late.
 """
 
 from collections.abc import Iterator, Sequence
@@ -27,12 +27,18 @@ HALF_LIFE_S = 60.0
 SILENCE_S = 120
 
 
-def with_late_flag(events: DataFrame, state: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``late`` for events no newer than their key's ``last_seen``. A null in a key equals a null."""
+def with_timing(events: DataFrame, state: DataFrame, keys: Sequence[str], delay_s: int) -> DataFrame:
+    """Add ``late`` for events no newer than their key's ``last_seen``, and ``recent`` for those that may be overtaken.
+
+    An event is recent until its key has one that is ``delay_s`` newer. A null in a key equals a null.
+    """
     key = F.struct(*keys).alias("_key")
-    joined = join_lookup(events.select("*", key), state.select(key, "last_seen"), ["_key"], "left")
+    times = events.select(key, "event_time").unionByName(state.select(key, "last_seen"), allowMissingColumns=True)
+    marks = times.groupBy("_key").agg(F.max("last_seen").alias("last_seen"), F.max("event_time").alias("newest"))
     late = F.coalesce(F.col("event_time") <= F.col("last_seen"), F.lit(False))
-    return joined.select(*events.columns, late.alias("late"))
+    recent = seconds_between("event_time", "newest") < delay_s
+    joined = join_lookup(events.select("*", key), marks, ["_key"])
+    return joined.select(*events.columns, late.alias("late"), recent.alias("recent"))
 
 
 def step_alarms(

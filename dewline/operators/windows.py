@@ -77,15 +77,21 @@ def window_alerts(means: DataFrame, rules: DataFrame, match: str = OUTSIDE) -> D
 
     With ``match="outside"`` a band is the good range; with ``"inside"`` it is the range to alert on.
     """
+    is_broken = rule_test(match)
+    return window_rule_set(rules).match(means, is_broken).drop(*BOUNDS)
+
+
+def rule_test(match: str) -> Column:
+    """The condition under which a window's means alert: ``outside`` a rule's bands, or ``inside`` them."""
     conditions = {OUTSIDE: breaks_rule, INSIDE: lies_inside_rule}
     if match not in conditions:
         raise ValueError(f"match must be one of {', '.join(conditions)}, not {match!r}")
-    return window_rule_set(rules).match(means, conditions[match]()).drop(*BOUNDS)
+    return conditions[match]()
 
 
 def window_rule_set(rules: DataFrame) -> RuleSet:
     """Typed rules, frozen in the form that :func:`breaks_rule` tests."""
-    return RuleSet(normalize_rules(rules).select(*BOUNDS, "code", "message"))
+    return RuleSet(normalize_rules(rules, from_file=True).select(*BOUNDS, "code", "message"))
 
 
 def masked_sensor_breaches(readings: DataFrame, rules: DataFrame, windows: Windows = SLIDING_MINUTES) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def drop_stream_copies(rows: DataFrame, event_time: str, forget_after_s: int | None) -> DataFrame:
@@ -12,6 +13,8 @@ def drop_stream_copies(rows: DataFrame, event_time: str, forget_after_s: int | N
     On a stream ``dropDuplicates`` combines nothing before its shuffle, so a sensor stuck in a resend loop
     would send all its copies to one task. Each task therefore first removes the copies in its own batches.
     """
+    # Stream state compares bytes, and adding zero turns -0.0 into 0.0.
+    rows = rows.withColumns({name: F.col(name) + 0.0 for name, kind in rows.dtypes if kind == "double"})
     thinned = rows.mapInArrow(_distinct_per_batch, rows.schema)
     if forget_after_s is not None:
         thinned = thinned.withWatermark(event_time, f"{forget_after_s} seconds")

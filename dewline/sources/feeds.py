@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dewline.functions.topics import Channel
 from dewline.schemas import FEED
-from dewline.sources.locations import Location
+from dewline.sources.locations import Location, OwnFolder
 from dewline.sources.outputs import AppendTable, Load
 from dewline.sources.tables import no_rows, streamable_path
 
@@ -19,6 +19,8 @@ START_POSITIONS = (EARLIEST, LATEST)
 
 # Spark numbers the rows of one task in this many low bits of a monotonically increasing id.
 _ROW_NUMBER_BITS = 33
+# A skipped backlog of more files than this is joined against instead of being listed in the plan.
+_PRUNED_FILES = 10_000
 
 
 class Feed(ABC):
@@ -103,19 +105,25 @@ class FolderFeed(Feed):
         if self._max_files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", self._max_files_per_batch)
         records = reader.parquet(streamable_path(self.spark, self._root.path), recursiveFileLookup=True)
-        backlog_end = None if checkpoint is None else self._backlog_end(start, checkpoint)
-        if backlog_end is None:
+        backlog = None if checkpoint is None else self._skipped_files(start, checkpoint)
+        if backlog is None:
             return records
-        # A filter on file metadata prunes whole files, so the skipped backlog is never opened.
-        return records.where(F.col("_metadata.file_modification_time") > F.timestamp_micros(F.lit(backlog_end)))
-
-    def _backlog_end(self, start: str, checkpoint: str) -> int | None:
-        """When the newest file to skip was written. It is decided once and kept with the checkpoint."""
-        marker = Location(self.spark, checkpoint) / f"{self.channel.name}.start"
-        position = marker.remembered(self._newest_file_time if start == LATEST else lambda: EARLIEST)
-        return None if position == EARLIEST else int(position)
-
-    def _newest_file_time(self) -> str:
-        files = self.spark.read.load(self._root.path, format="binaryFile", recursiveFileLookup=True)
-        newest = files.agg(F.max(F.unix_micros("modificationTime"))).first()[0]
-        return EARLIEST if newest is None else str(newest)
+        paths = [row.file_path for row in backlog.take(_PRUNED_FILES + 1)]
+        if len(paths) <= _PRUNED_FILES:
+            # A filter on file metadata prunes whole files, so the skipped backlog is never opened.
+            return records.where(~F.col("_metadata.file_path").isin(paths))
+        return records.select("*", "_metadata.file_path").join(backlog, "file_path", "anti").drop("file_path")
+
+    def _skipped_files(self, start: str, checkpoint: str) -> DataFrame | None:
+        """The files that were there at a first start from the latest record. The checkpoint keeps their list."""
+        folder = Location(self.spark, checkpoint)
+
+        def list_backlog() -> str:
+            listing = OwnFolder(folder, "backlog-")
+            files = self.spark.read.load(self._root.path, format="binaryFile", recursiveFileLookup=True)
+            files.select("_metadata.file_path").write.parquet(listing.path)
+            return listing.name
+
+        name = (folder / f"{self.channel.name}.start").remembered(list_backlog if start == LATEST else lambda: EARLIEST)
+        listing = folder / name
+        return self.spark.read.schema("file_path STRING").parquet(listing.path) if listing.exists() else None

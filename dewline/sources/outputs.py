@@ -8,17 +8,18 @@ import json
 from collections import deque
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
+from datetime import date
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dewline.schemas import as_struct
 from dewline.sources.locations import Location, OwnFile, OwnFolder
 from dewline.sources.tables import no_rows
-from dewline.sources.workspace import cached
+from dewline.sources.workspace import cached, shuffle_width
 
 # The values of a table's partition columns as text, such as ("sensor_feed", "2026-03-08").
 Partition = tuple[str, ...]
@@ -33,6 +34,11 @@ class Load(NamedTuple):
     writer: str
     number: int = 0
 
+    @property
+    def folder_name(self) -> str:
+        """The folder that holds this load in a table that only grows."""
+        return f"load={self.writer}-{self.number:010d}"
+
 
 class AppendTable:
     """A table that only grows, by whole loads. Spark can also read or stream it as plain Parquet."""
@@ -43,12 +49,15 @@ class AppendTable:
         self._partition_by = list(partition_by)
 
     def append(self, rows: DataFrame, load: Load) -> None:
-        """Add the rows, unless this load is already there."""
-        target = self._root / f"load={load.writer}-{load.number:010d}"
-        if not target.exists():
-            draft = target.draft()
-            rows.select(self._schema.names).write.partitionBy(self._partition_by).parquet(draft.path)
+        """Add the rows, unless this load is already there. An empty load of a partitioned table leaves no folder."""
+        target = self._root / load.folder_name
+        if target.exists():
+            return
+        draft = self._drafted(rows)
+        if draft.names():
             draft.rename_to(target)
+        else:
+            draft.discard()
 
     def read(self) -> DataFrame:
         """The rows of the loads that are complete now."""
@@ -56,6 +65,39 @@ class AppendTable:
             return no_rows(self._root.spark, self._schema)
         return self._root.spark.read.schema(self._schema).parquet(self._root.path).select(self._schema.names)
 
+    def _drafted(self, rows: DataFrame) -> OwnFolder:
+        draft = OwnFolder(self._root, "_draft-")
+        rows.select(self._schema.names).write.partitionBy(self._partition_by).parquet(draft.path)
+        return draft
+
+
+class DailyTable(AppendTable):
+    """An :class:`AppendTable` with the day outermost, so that reading or expiring a day touches no other.
+
+    A load becomes visible day by day. Writing it again completes one that was cut short.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, day: str) -> None:
+        super().__init__(spark, path, f"{schema}, {day} DATE", [day])
+
+    def append(self, rows: DataFrame, load: Load) -> None:
+        """Add the rows to those of their days that lack this load."""
+        draft = self._drafted(rows)
+        for day in draft.names():
+            target = self._root / day / load.folder_name
+            if not target.exists():
+                (self._root / day).make_folder()
+                (draft / day).rename_to(target)
+        draft.discard()
+
+    def read_day(self, day: date) -> DataFrame:
+        """One day's rows. Only that day's folder is listed."""
+        folder = self._root / f"{self._partition_by[0]}={day}"
+        if not folder.exists():
+            return no_rows(folder.spark, self._schema)
+        reader = folder.spark.read.schema(self._schema).option("basePath", self._root.path)
+        return reader.parquet(folder.path).select(self._schema.names)
+
 
 @dataclass
 class _Version:
@@ -105,6 +147,10 @@ class VersionedTable:
             folders.setdefault(partition, []).append(self._folder(name, partition))
         return folders
 
+    def version(self) -> int:
+        """How many times the table has been changed."""
+        return self._current().number
+
     def has(self, load: Load | None) -> bool:
         """Whether this load, or a later one by the same writer, has been applied."""
         return load is not None and self._current().loads.get(load.writer, -1) >= load.number
@@ -190,6 +236,52 @@ class VersionedTable:
         return partitions
 
 
+class KeyedTable:
+    """A stream's rows per key, hashed into buckets, so that a batch rewrites only the buckets of its own keys.
+
+    Like Spark's state stores, it keeps the number of shuffle partitions that its first write met.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
+        self._table = VersionedTable(spark, path, f"{schema}, bucket INT", ["bucket"])
+        self._width = Location(spark, path) / "_buckets"
+        self._keys = list(keys)
+        self.has, self.version = self._table.has, self._table.version
+
+    def bucket(self) -> Column:
+        """The bucket of a row's key, whose columns must have the table's types."""
+        width = int(self._width.remembered(lambda: str(shuffle_width(self._width.spark))))
+        return F.pmod(F.hash(*self._keys), width)
+
+    def buckets_of(self, rows: DataFrame) -> set[int]:
+        """The buckets that the rows' keys fall into."""
+        return {row[0] for row in rows.select(self.bucket()).distinct().collect()}
+
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The current rows, of all buckets or of some."""
+        return self._table.read(_as_partitions(buckets)).drop("bucket")
+
+    def replace(self, rows: DataFrame, buckets: Collection[int] | None, load: Load) -> None:
+        """Put the rows in place of some buckets, or of all. A row may name a ``bucket`` other than its key's."""
+        placed = rows if "bucket" in rows.columns else rows.withColumn("bucket", self.bucket())
+        self._table.replace(placed.hint("rebalance", "bucket"), _as_partitions(buckets), load)
+
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], load: Load) -> None:
+        """Rewrite the buckets that ``changes`` touch, as ``combine(stored rows, changes)``. A known load is skipped."""
+        if self.has(load):
+            return
+        if not self.version():
+            self.replace(combine(self.read(), changes), None, load)
+            return
+        with cached(changes):
+            touched = self.buckets_of(changes)
+            self.replace(combine(self.read(touched), changes), touched, load)
+
+
+def _as_partitions(buckets: Collection[int] | None) -> set[Partition] | None:
+    return None if buckets is None else {(str(bucket),) for bucket in buckets}
+
+
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Make the rows the whole content of the versioned table at ``path``, and return them as stored."""
     table = VersionedTable(rows.sparkSession, path, rows.schema)

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,6 +27,13 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of shuffle partitions. One machine that has not set it takes one per core instead of Spark's 200."""
+    context = spark.sparkContext
+    is_untuned = context.master.startswith("local") and spark.conf.get(PARTITIONS_SETTING, None) is None
+    return context.defaultParallelism if is_untuned else int(spark.conf.get(PARTITIONS_SETTING))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now and cut their lineage with a reliable checkpoint."""
     shared_folder(rows.sparkSession)

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dewline.functions.numbers import finite
-from dewline.functions.times import HOUR, MINUTE
+from dewline.functions.times import HOUR, MINUTE, add_seconds
 from dewline.operators.lateness import WATERMARK_DELAY_S
 from dewline.operators.messages import decode_reading_alerts
 from dewline.operators.readings import is_attributable
 from dewline.scaling.copies import drop_stream_copies
 from dewline.schemas import SENSOR
 from dewline.sources.feeds import Feed
-from dewline.streaming.lifecycle import LIVE, Trigger, start_table, stream_setting
+from dewline.streaming.lifecycle import LIVE, Trigger, event_time_shift, start_table, stream_setting
 
 BURST_GAP_S = 5 * MINUTE
 PARTNER_HORIZON_S = HOUR
@@ -33,13 +33,15 @@ def start_alert_tickets(
     trigger: Trigger = LIVE,
 ) -> StreamingQuery:
     """Append one ticket per site, code and burst of alerts, once ``gap_s`` have passed without another."""
+    shift_s = event_time_shift(source.spark, checkpoint)
     tickets = (
         decode_reading_alerts(source.stream(sites))
+        .withColumn("event_time", add_seconds("event_time", shift_s))
         .withWatermark("event_time", f"{delay_s} seconds")
         .groupBy("site", "code", F.session_window("event_time", f"{gap_s} seconds"))
         .agg(
-            F.min("event_time").alias("first_at"),
-            F.max("event_time").alias("last_at"),
+            add_seconds(F.min("event_time"), -shift_s).alias("first_at"),
+            add_seconds(F.max("event_time"), -shift_s).alias("last_at"),
             F.count("*").alias("alerts"),
             F.min(finite("value")).alias("min_value"),
             F.max(finite("value")).alias("max_value"),

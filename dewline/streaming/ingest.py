@@ -13,7 +13,7 @@ from dewline.operators.readings import is_attributable
 from dewline.scaling.copies import drop_stream_copies
 from dewline.schemas import ARRIVAL_ORDER, METRICS, RECORD, SENSOR
 from dewline.sources.feeds import Feed
-from dewline.sources.outputs import AppendTable, Load, VersionedTable
+from dewline.sources.outputs import AppendTable, DailyTable, KeyedTable, Load
 from dewline.sources.workspace import cached
 from dewline.streaming.lifecycle import LIVE, Trigger, start_batches, start_table
 
@@ -26,9 +26,9 @@ _INGESTED = (
 )
 
 
-def ingested_table(spark: SparkSession, path: str) -> AppendTable:
+def ingested_table(spark: SparkSession, path: str) -> DailyTable:
     """The usable readings, laid out by UTC event day."""
-    return AppendTable(spark, path, f"{_INGESTED}, event_day DATE", partition_by=["event_day"])
+    return DailyTable(spark, path, _INGESTED, "event_day")
 
 
 def quarantine_table(spark: SparkSession, path: str) -> AppendTable:
@@ -36,10 +36,10 @@ def quarantine_table(spark: SparkSession, path: str) -> AppendTable:
     return AppendTable(spark, path, f"{_INGESTED}, payload BINARY")
 
 
-def sensor_state_table(spark: SparkSession, path: str) -> VersionedTable:
+def sensor_state_table(spark: SparkSession, path: str) -> KeyedTable:
     """Each sensor's current reading, with the broker's position of that record to settle ties."""
     extras = "first_event_time TIMESTAMP, records BIGINT, arrived_at TIMESTAMP, partition_no INT, offset_no BIGINT"
-    return VersionedTable(spark, path, f"{_READING}, {extras}")
+    return KeyedTable(spark, path, f"{_READING}, {extras}", SENSOR)
 
 
 def read_distinct_readings(spark: SparkSession, table: str) -> DataFrame:

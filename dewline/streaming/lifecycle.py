@@ -12,10 +12,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from dewline.functions.times import DAY
 from dewline.operators.lateness import TRIGGER_INTERVAL_S
 from dewline.sources.locations import Location
 from dewline.sources.outputs import Load
-from dewline.sources.workspace import cached
+from dewline.sources.workspace import PARTITIONS_SETTING, cached, shuffle_width
 
 logger = logging.getLogger(__name__)
 
@@ -30,7 +31,8 @@ BatchHandler = Callable[[DataFrame, Load], None]
 
 STOP_GRACE_S = 10.0
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
+# More than lies between the year 0, the earliest that a sensor can name, and 1970.
+_TIME_SHIFT_S = 2_000 * 366 * DAY
 _POLL_S = 0.5
 _STOP_POLL_S = 0.02
 _ERROR_CHARACTERS = 500
@@ -82,6 +84,17 @@ def unless_empty(handle: BatchHandler) -> BatchHandler:
     return handle_cached
 
 
+def event_time_shift(spark: SparkSession, checkpoint: str, multiple_of_s: int = 1) -> int:
+    """Seconds to add to event times before a watermark, and to take off the results again.
+
+    Spark's watermark starts at 1970, so the readings of a clock reset to then would be late even in a first batch.
+    The shift is kept with the checkpoint, and is none for one whose state was built without it.
+    """
+    folder = Location(spark, checkpoint)
+    shift_s = 0 if (folder / "offsets").names() else _TIME_SHIFT_S - _TIME_SHIFT_S % multiple_of_s
+    return int((folder / "time_shift").remembered(lambda: str(shift_s)))
+
+
 @contextmanager
 def stream_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Give the queries started in the block a setting, which they copy, and leave the session as it was."""
@@ -176,7 +189,7 @@ def finish(**queries: StreamingQuery) -> Jobs:
 @contextmanager
 def _writer(rows: DataFrame, checkpoint: str, trigger: Trigger) -> Iterator[DataStreamWriter]:
     """On one machine, unless told otherwise, a query keeps a state store per core instead of Spark's 200."""
-    spark, context = rows.sparkSession, rows.sparkSession.sparkContext
-    is_untuned = context.master.startswith("local") and spark.conf.get(_PARTITIONS, None) is None
-    with stream_setting(spark, _PARTITIONS, str(context.defaultParallelism)) if is_untuned else nullcontext():
+    spark, width = rows.sparkSession, str(shuffle_width(rows.sparkSession))
+    is_untuned = width != spark.conf.get(PARTITIONS_SETTING)
+    with stream_setting(spark, PARTITIONS_SETTING, width) if is_untuned else nullcontext():
         yield rows.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dewline.operators.monitoring import (
@@ -14,30 +15,36 @@ from dewline.operators.monitoring import (
     latest_records,
     record_tallies,
 )
-from dewline.schemas import RECORD
+from dewline.schemas import RECORD, SENSOR
 from dewline.sources.feeds import Feed
-from dewline.sources.outputs import Load, VersionedTable
+from dewline.sources.outputs import KeyedTable, Load
+from dewline.sources.workspace import cached
 from dewline.streaming.lifecycle import LIVE, Trigger, start_batches, start_table
 
 _RECORD_TEXT = "partition_no INT, offset_no BIGINT, arrived_at TIMESTAMP, payload_text STRING"
 _COUNTERS = "site STRING, " + ", ".join(f"{name} BIGINT" for name in (*COUNTERS.values(), "sensors"))
-_TALLIES = "site STRING, sensor_id INT, kind STRING, records BIGINT"
 _LATEST = f"kind STRING, site STRING, topic STRING, place INT, {_RECORD_TEXT}"
 
 
 class MonitorTables:
-    """What the monitor keeps in one folder: ``counters`` per site, ``latest`` records, and ``tallies`` per sensor."""
+    """What the monitor keeps in one folder: ``counters`` per site, ``latest`` records, and known ``sensors``."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.counters = VersionedTable(spark, f"{folder}/counters", _COUNTERS)
-        self.latest = VersionedTable(spark, f"{folder}/latest", _LATEST)
-        self.tallies = VersionedTable(spark, f"{folder}/tallies", _TALLIES)
+        self.counters = KeyedTable(spark, f"{folder}/counters", _COUNTERS, ["site"])
+        self.latest = KeyedTable(spark, f"{folder}/latest", _LATEST, ["site"])
+        self.sensors = KeyedTable(spark, f"{folder}/sensors", "site STRING, sensor_id INT", SENSOR)
 
     def update(self, records: DataFrame, load: Load, latest: int = LATEST_RECORDS) -> None:
-        """Fold in a batch of records. Each table skips a load that it has, so a retry counts nothing twice."""
-        self.tallies.replace(record_tallies(records, self.tallies.read()), load=load)
-        self.counters.replace(feed_counters(self.tallies.read()), load=load)
-        self.latest.replace(latest_records(records, latest, self.latest.read()), load=load)
+        """Fold in a batch of records, which is read once. Only the buckets of its sites and sensors are rewritten.
+
+        Each table skips a load that it has, and the sensors come last, so a retry counts nothing twice.
+        """
+        with cached(records), cached(record_tallies(records)) as tallies:
+            seen = tallies.where(F.col("sensor_id").isNotNull()).select(*SENSOR)
+            known = self.sensors.read(self.sensors.buckets_of(seen) if self.sensors.version() else None)
+            self.counters.merge(feed_counters(tallies, known), _summed_counters, load)
+            self.latest.merge(records, lambda earlier, batch: latest_records(batch, latest, earlier), load)
+            self.sensors.merge(seen.join(known, list(SENSOR), "anti"), DataFrame.unionByName, load)
 
 
 def start_feed_monitor(
@@ -72,5 +79,10 @@ def read_alert_audit(spark: SparkSession, table: str) -> DataFrame:
     return rows.select("kind", "site", *RECORD, "arrived_at", "payload_text")
 
 
+def _summed_counters(earlier: DataFrame, added: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in (*COUNTERS.values(), "sensors"))
+    return earlier.unionByName(added).groupBy("site").agg(*sums)
+
+
 def _merged(feeds: Sequence[Feed], sites: Sequence[str] | None) -> DataFrame:
     return reduce(DataFrame.unionByName, (feed.stream(sites) for feed in feeds))

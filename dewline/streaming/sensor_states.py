@@ -1,14 +1,10 @@
 """Streams that follow each sensor through time: alarms, cooldowns, silences and smoothing.
 
-Spark's per-key state functions hand all of a key's rows in a batch to one task, which a backlog from one
-very busy sensor would overwhelm. These jobs keep one state row per key in a table inside the checkpoint
-folder and advance it with the sliced steps of :mod:`dewline.operators.sensor_states`.
+Each holds its newest events for ``hold_s``, in case earlier ones are still on their way, and stores those that
+come later than that; see :class:`dewline.streaming.state_machine.StateMachine`. A single backlog needs no hold.
 """
 
-import logging
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,77 +16,38 @@ from dewline.operators.messages import decode_reading_alerts
 from dewline.operators.readings import TEMPERATURE_LIMIT
 from dewline.schemas import SENSOR
 from dewline.sources.feeds import Feed
-from dewline.sources.outputs import AppendTable, Load, VersionedTable
-from dewline.sources.workspace import cached
-from dewline.streaming.lifecycle import LIVE, Trigger, start_batches
-
-logger = logging.getLogger(__name__)
+from dewline.streaming.lifecycle import LIVE, Trigger
+from dewline.streaming.state_machine import StateMachine
 
 _SENSOR = "site STRING, sensor_id BIGINT"
 _SENSOR_CODE = "site STRING, sensor_id INT, code STRING"
-
-Step = Callable[[DataFrame, DataFrame], DataFrame]
-
-
-@dataclass(frozen=True)
-class StateMachine:
-    """The schemas of one job's output and of the state that it carries from batch to batch."""
-
-    output_schema: str
-    state_schema: str
-    keys: Sequence[str] = SENSOR
-
-    def output(self, spark: SparkSession, table: str) -> AppendTable:
-        """What the job has emitted."""
-        return AppendTable(spark, table, self.output_schema)
-
-    def state(self, spark: SparkSession, checkpoint: str) -> VersionedTable:
-        """The state after the last finished batch."""
-        return VersionedTable(spark, f"{checkpoint}/carried", self.state_schema)
-
-    def start(self, events: DataFrame, step: Step, table: str, checkpoint: str, trigger: Trigger) -> StreamingQuery:
-        """Run ``step`` on every batch.
-
-        The state is committed after the output, so a batch that failed in between starts again from the
-        same state and finds its output already there.
-        """
-        output, state = self.output(events.sparkSession, table), self.state(events.sparkSession, checkpoint)
-
-        def advance(batch: DataFrame, load: Load) -> None:
-            if state.has(load):
-                return
-            known = state.read()
-            on_time = batch if known.isEmpty() else self._without_late(batch, known, checkpoint)
-            with cached(step(on_time, known).where(F.col("emit") | F.col("carry"))) as rows:
-                output.append(rows.where("emit"), load)
-                state.replace(rows.where("carry"), load=load)
-
-        return start_batches(events, advance, checkpoint, trigger)
-
-    def _without_late(self, batch: DataFrame, known: DataFrame, checkpoint: str) -> DataFrame:
-        """A state cannot go back in time, so events that an earlier batch has passed are counted and skipped."""
-        flagged = steps.with_late_flag(batch, known, self.keys)
-        if late := flagged.where("late").count():
-            logger.warning("job at %s skipped %d late or resent events", checkpoint, late)
-        return flagged.where(~F.col("late")).drop("late")
-
+_POINT = f"{_SENSOR}, event_time TIMESTAMP, temperature DOUBLE"
 
 ALARMS = StateMachine(
-    f"{_SENSOR}, event_time TIMESTAMP, transition STRING, temperature DOUBLE",
-    f"{_SENSOR}, last_seen TIMESTAMP, raised BOOLEAN",
+    steps.step_alarms,
+    event_schema=_POINT,
+    output_schema=f"{_SENSOR}, event_time TIMESTAMP, transition STRING, temperature DOUBLE",
+    state_schema=f"{_SENSOR}, last_seen TIMESTAMP, raised BOOLEAN",
 )
 COOLDOWNS = StateMachine(
-    f"{_SENSOR_CODE}, notified_at TIMESTAMP, suppressed_before BIGINT",
-    f"{_SENSOR_CODE}, notified_at TIMESTAMP, last_seen TIMESTAMP, suppressed BIGINT",
+    steps.step_cooldowns,
+    event_schema=f"{_SENSOR_CODE}, event_time TIMESTAMP",
+    output_schema=f"{_SENSOR_CODE}, notified_at TIMESTAMP, suppressed_before BIGINT",
+    state_schema=f"{_SENSOR_CODE}, notified_at TIMESTAMP, last_seen TIMESTAMP, suppressed BIGINT",
     keys=(*SENSOR, "code"),
 )
 SILENCES = StateMachine(
-    f"{_SENSOR}, last_seen TIMESTAMP, resumed_at TIMESTAMP",
-    f"{_SENSOR}, last_seen TIMESTAMP, reported BOOLEAN",
+    steps.step_silences,
+    event_schema=f"{_SENSOR}, event_time TIMESTAMP",
+    output_schema=f"{_SENSOR}, last_seen TIMESTAMP, resumed_at TIMESTAMP",
+    state_schema=f"{_SENSOR}, last_seen TIMESTAMP, reported BOOLEAN",
+    acts_on_quiet_keys=True,
 )
 SMOOTHING = StateMachine(
-    f"{_SENSOR}, minute_start TIMESTAMP, smoothed DOUBLE",
-    f"{_SENSOR}, minute_start TIMESTAMP, smoothed DOUBLE, last_seen TIMESTAMP",
+    steps.step_smoothing,
+    event_schema=_POINT,
+    output_schema=f"{_SENSOR}, minute_start TIMESTAMP, smoothed DOUBLE",
+    state_schema=f"{_SENSOR}, minute_start TIMESTAMP, smoothed DOUBLE, last_seen TIMESTAMP",
 )
 
 
@@ -101,13 +58,13 @@ def start_heat_alarms(
     checkpoint: str,
     raise_above: float = TEMPERATURE_LIMIT,
     clear_below: float = steps.ALARM_CLEAR_BELOW,
+    hold_s: int = WATERMARK_DELAY_S,
     trigger: Trigger = LIVE,
 ) -> StreamingQuery:
     """Append a row whenever a sensor's heat alarm is raised or cleared; values in between change nothing."""
     if clear_below > raise_above:
         raise ValueError("an alarm cannot clear at a higher temperature than it is raised at")
-    step = partial(steps.step_alarms, raise_above=raise_above, clear_below=clear_below)
-    return ALARMS.start(_events(readings, "temperature"), step, table, checkpoint, trigger)
+    return ALARMS.start(readings, table, checkpoint, trigger, hold_s, raise_above=raise_above, clear_below=clear_below)
 
 
 def start_alert_cooldown(
@@ -117,11 +74,12 @@ def start_alert_cooldown(
     checkpoint: str,
     sites: Sequence[str] | None = None,
     cooldown_s: int = steps.COOLDOWN_S,
+    hold_s: int = WATERMARK_DELAY_S,
     trigger: Trigger = LIVE,
 ) -> StreamingQuery:
     """Append a notification for a sensor's code at most once per ``cooldown_s`` of event time."""
-    alerts = decode_reading_alerts(source.stream(sites)).select(*SENSOR, "code", "event_time")
-    return COOLDOWNS.start(alerts, partial(steps.step_cooldowns, cooldown_s=cooldown_s), table, checkpoint, trigger)
+    alerts = decode_reading_alerts(source.stream(sites))
+    return COOLDOWNS.start(alerts, table, checkpoint, trigger, hold_s, cooldown_s=cooldown_s)
 
 
 def start_silence_watch(
@@ -131,11 +89,11 @@ def start_silence_watch(
     checkpoint: str,
     silence_s: int = steps.SILENCE_S,
     delay_s: int = WATERMARK_DELAY_S,
+    hold_s: int = WATERMARK_DELAY_S,
     trigger: Trigger = LIVE,
 ) -> StreamingQuery:
     """Report sensors that send nothing for more than ``silence_s``, even if they never send again."""
-    step = partial(steps.step_silences, silence_s=silence_s, delay_s=delay_s)
-    return SILENCES.start(_events(readings), step, table, checkpoint, trigger)
+    return SILENCES.start(readings, table, checkpoint, trigger, hold_s, silence_s=silence_s, delay_s=delay_s)
 
 
 def read_silences(spark: SparkSession, table: str) -> DataFrame:
@@ -145,19 +103,20 @@ def read_silences(spark: SparkSession, table: str) -> DataFrame:
 
 
 def start_smoothing(
-    readings: DataFrame, *, table: str, checkpoint: str, half_life_s: float = steps.HALF_LIFE_S, trigger: Trigger = LIVE
+    readings: DataFrame,
+    *,
+    table: str,
+    checkpoint: str,
+    half_life_s: float = steps.HALF_LIFE_S,
+    hold_s: int = WATERMARK_DELAY_S,
+    trigger: Trigger = LIVE,
 ) -> StreamingQuery:
     """Append each sensor's exponentially smoothed temperature at the end of each minute with a reading."""
-    step = partial(steps.step_smoothing, half_life_s=half_life_s)
-    return SMOOTHING.start(_events(readings, "temperature"), step, table, checkpoint, trigger)
+    return SMOOTHING.start(readings, table, checkpoint, trigger, hold_s, half_life_s=half_life_s)
 
 
 def read_smoothed(spark: SparkSession, table: str, checkpoint: str) -> DataFrame:
     """The finished minutes, and each sensor's newest minute, which later readings may still change."""
     finished = SMOOTHING.output(spark, table).read()
-    return finished.unionByName(SMOOTHING.state(spark, checkpoint).read().select(finished.columns))
-
-
-def _events(readings: DataFrame, *values: str) -> DataFrame:
-    """Only the needed columns, since a batch handler cannot prune the stream's scan."""
-    return readings.select("site", F.col("sensor_id").cast("long"), "event_time", *values)
+    newest = SMOOTHING.state(spark, checkpoint).read().where(F.col("held").isNull())
+    return finished.unionByName(newest.select(finished.columns))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from dewline.functions.payloads import payload_text
-from dewline.functions.times import utc_date
+from dewline.functions.times import add_seconds, utc_date
 from dewline.operators.lateness import WATERMARK_DELAY_S
 from dewline.operators.messages import decode_readings, encode_window_alerts
 from dewline.operators.rules import normalize_rules, typed_rules
@@ -23,7 +23,7 @@ from dewline.scaling.joins import join_as_of
 from dewline.sources.feeds import EARLIEST, Feed
 from dewline.sources.outputs import AppendTable, Load, VersionedTable
 from dewline.sources.rule_files import read_rule_cells
-from dewline.streaming.lifecycle import LIVE, Trigger, start_batches, unless_empty
+from dewline.streaming.lifecycle import LIVE, BatchHandler, Trigger, event_time_shift, start_batches, unless_empty
 
 
 def emitted_alerts_table(spark: SparkSession, path: str) -> AppendTable:
@@ -66,15 +66,20 @@ def start_window_alerts(
     The rule file is read once, now. After a restart the open windows meet the rules of that start.
     """
     rules = typed_rules(read_rule_cells(source.spark, rule_file))
-    means = _finished_means(source.stream(sites, start, checkpoint), windows, delay_s)
-    audit = emitted_alerts_table(source.spark, audit_table)
+    means = _finished_means(source.stream(sites, start, checkpoint), windows, delay_s, checkpoint)
+    alerts = encode_window_alerts(window_alerts(means, rules, match))
+    return start_batches(alerts, audited_publisher(target, audit_table), checkpoint, trigger)
+
+
+def audited_publisher(target: Feed, audit_table: str) -> BatchHandler:
+    """Records each non-empty batch of messages in the audit trail, and then publishes it."""
+    audit = emitted_alerts_table(target.spark, audit_table)
 
     def deliver(messages: DataFrame, load: Load) -> None:
         audit.append(messages.withColumn("payload_text", payload_text(messages["payload"])), load)
         target.publish(messages, load)
 
-    alerts = encode_window_alerts(window_alerts(means, rules, match))
-    return start_batches(alerts, unless_empty(deliver), checkpoint, trigger)
+    return unless_empty(deliver)
 
 
 def start_live_rule_alerts(
@@ -98,7 +103,7 @@ def start_live_rule_alerts(
         rules = normalize_rules(read_rule_history())
         output.append(join_as_of(means, rules, "site", "window_end", "saved_at").where(breaks_rule()), load)
 
-    finished = _finished_means(source.stream(sites), windows, delay_s)
+    finished = _finished_means(source.stream(sites), windows, delay_s, checkpoint)
     return start_batches(finished, unless_empty(check), checkpoint, trigger)
 
 
@@ -133,5 +138,8 @@ def start_provisional_alerts(
     return start_batches(changed_means, unless_empty(update), checkpoint, trigger, mode="update")
 
 
-def _finished_means(records: DataFrame, windows: Windows, delay_s: int) -> DataFrame:
-    return window_means(decode_readings(records).withWatermark("event_time", f"{delay_s} seconds"), windows)
+def _finished_means(records: DataFrame, windows: Windows, delay_s: int, checkpoint: str) -> DataFrame:
+    shift_s = event_time_shift(records.sparkSession, checkpoint, windows.slide_s)
+    shifted = decode_readings(records).withColumn("event_time", add_seconds("event_time", shift_s))
+    means = window_means(shifted.withWatermark("event_time", f"{delay_s} seconds"), windows)
+    return means.withColumns({bound: add_seconds(bound, -shift_s) for bound in ("window_start", "window_end")})

@@ -16,7 +16,7 @@ from dewline.plans.rules import load_rules_lenient, load_rules_typed
 from dewline.schemas import BOUNDS, RULE_CELLS, TABLES
 from dewline.sources.rule_files import read_rule_cells
 from dewline.sources.tables import read_table
-from dewline.streaming.reading_alerts import load_reading_rules
+from dewline.streaming.reading_alerts import load_reading_rules, read_skipped_rules
 from tests.builders import NAN, at, data_folder, frame, readings, rule_cells, rule_file
 from tests.comparing import assert_same_rows, rows_of
 
@@ -45,6 +45,7 @@ def reading_codes(spark, lines, temperature, humidity):
         pytest.param(["1,0,10,0,10,both,"], 35, 50, "both", "both both", id="both metrics"),
         pytest.param(["1,,,50,10,odd,"], 35, 50, "odd", "odd", id="inverted"),
         pytest.param(["1,-999,-999,-999,-999,off,"], 35, 50, "", "", id="an unused rule is still a rule"),
+        pytest.param(["1,,,10,1e999,vast,"], 5, 50, "vast", "vast", id="a bound beyond the range of a double"),
         pytest.param(["x,,,0,10,bad,"], 35, 50, "bad", "manual", id="fallback"),
     ],
 )
@@ -88,11 +89,11 @@ def test_window_length_slide_and_grouping_are_parameters(spark):
 
 
 @pytest.mark.parametrize("inline_rules", [2, 3])
-def test_a_large_rule_set_is_joined_without_a_broadcast(spark, inline_rules):
+def test_a_large_rule_set_is_matched_without_a_join_or_a_shuffle(spark, inline_rules):
     rule_set = RuleSet(frame(spark, [(2,), (2,), (4,)], "limit BIGINT"), inline_rules)
     matches = rule_set.match(spark.range(5), F.col("id") >= F.col("limit") + 1)
     assert_same_rows(matches, [(3, 2), (3, 2), (4, 2), (4, 2)])
-    assert "Broadcast" not in matches._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("Exchange|Join", matches._jdf.queryExecution().executedPlan().toString())
 
 
 def test_skipped_rows_and_a_missing_file_are_reported(spark, tmp_path, caplog):
@@ -103,6 +104,12 @@ def test_skipped_rows_and_a_missing_file_are_reported(spark, tmp_path, caplog):
     assert "lone space" in caplog.text and "none.csv is missing" in caplog.text
 
 
+def test_every_skipped_row_is_stored(spark, tmp_path):
+    load_reading_rules(spark, rule_file(tmp_path, *(f"{n},x,,,,," for n in range(150))), checkpoint=str(tmp_path))
+    skipped = read_skipped_rules(spark, str(tmp_path)).select("id", "malformed_cells")
+    assert_same_rows(skipped, [(str(n), ["humidity_min"]) for n in range(150)])
+
+
 def test_only_reading_alerts_accept_a_file_that_lacks_columns(spark, tmp_path):
     path = tmp_path / "rules.csv"
     path.write_bytes(b'message,id\r\n"say ""hot"",\nnow",7\r\n')

@@ -31,6 +31,9 @@ class Restarts:
             rows.write.parquet(f"{self.folder}/input", mode="append")
             self.run(start, self.spark.readStream.schema(TABLES["readings"]).parquet(f"{self.folder}/input"))
 
+    def flush(self, machine):
+        machine.flush(self.spark, self.table, self.checkpoint)
+
     def run_on_messages(self, start, channel, *deliveries, **options):
         feed = FolderFeed(self.spark, channel, f"{self.folder}/input")
         for topic, payloads in deliveries:
@@ -48,25 +51,42 @@ def halves(rows, seconds):
     return rows.where(is_first), rows.where(~is_first)
 
 
-def test_alarms_resume_and_report_the_late_points_that_they_skip(spark, job, caplog):
-    first = readings(spark, [(1, 0, 41.0), (1, 700, 39.0), (2, 0, 39.0), (3, 0, 41.0)])
+def test_alarms_resume_and_store_the_points_that_come_too_late(spark, job, caplog):
+    first = readings(spark, [(1, 0, 41.0), (1, 700, 39.0), (1, 710, 39.0), (2, 0, 39.0), (3, 0, 41.0)])
     second = readings(spark, [(1, 650, 10.0), (1, 1300, 42.0), (1, 2000, 38.0), (1, 2600, 37.9), (2, 5, 30.0)])
     job.run_on_readings(sensor_states.start_heat_alarms, first, second, readings(spark, [(3, 9, 1.0)]))
+    job.flush(sensor_states.ALARMS)
     assert_same_rows(
         sensor_states.ALARMS.output(spark, job.table).read().select("sensor_id", "event_time", "transition"),
         [(1, at(0), "raised"), (1, at(2600), "cleared"), (3, at(0), "raised"), (3, at(9), "cleared")],
     )
-    assert caplog.text.count("skipped 1 late") == 1
+    assert caplog.text.count("stored 1 late") == 1
+    assert_same_rows(sensor_states.ALARMS.late(spark, job.checkpoint).read(), [("mill", 1, at(650), 10)])
+
+
+def test_a_point_that_was_overtaken_still_raises_its_alarm(spark, job):
+    batches = [(1, 0, 30.0), (1, 10, 39.0)], [(1, 9, 45.0), (1, 12, 39.0)], [(2, 22, 20.0)]
+    job.run_on_readings(sensor_states.start_heat_alarms, *(readings(spark, rows) for rows in batches))
+    assert_same_rows(sensor_states.ALARMS.output(spark, job.table).read(), [("mill", 1, at(9), "raised", 45)])
+
+
+def test_a_sign_of_life_that_was_overtaken_leaves_no_silence(spark, job):
+    batches = [(1, 0, None), (1, 121, None)], [(1, 119, None)]
+    job.run_on_readings(sensor_states.start_silence_watch, *(readings(spark, rows) for rows in batches))
+    job.flush(sensor_states.SILENCES)
+    assert sensor_states.read_silences(spark, job.table).isEmpty()
 
 
 def test_smoothing_resumes_in_the_middle_of_a_minute(spark, job, awkward_dir):
     job.run_on_readings(sensor_states.start_smoothing, *halves(inputs.readings(spark, awkward_dir), -86_400 - 200))
+    job.flush(sensor_states.SMOOTHING)
     assert_matches_sql(sensor_states.read_smoothed(spark, job.table, job.checkpoint), streams.SMOOTHED_SQL, awkward_dir)
 
 
 def test_a_silence_is_reported_once_while_it_lasts_and_once_when_it_ends(spark, job):
     batches = [(1, 0, None), (2, 0, None), (3, 131, None)], [(3, 140, None)], [(1, 150, None)]
     job.run_on_readings(sensor_states.start_silence_watch, *(readings(spark, rows) for rows in batches))
+    job.flush(sensor_states.SILENCES)
     reports = sensor_states.SILENCES.output(spark, job.table).read()
     assert_same_rows(reports.select("sensor_id", "resumed_at"), [(1, None), (2, None), (1, at(150))])
     silences = sensor_states.read_silences(spark, job.table)
@@ -78,6 +98,7 @@ def test_cooldowns_resume_with_their_suppressed_counts(spark, job, awkward_dir):
     for number, alerts in enumerate(halves(inputs.reading_alerts(spark, awkward_dir), -7 * 86_400 - 200)):
         feed.store(alerts, Load("test", number))
         job.run(sensor_states.start_alert_cooldown, feed)
+    job.flush(sensor_states.COOLDOWNS)
     assert_matches_sql(sensor_states.COOLDOWNS.output(spark, job.table).read(), streams.NOTIFICATIONS_SQL, awkward_dir)
 
 
@@ -88,6 +109,31 @@ def test_ingest_quarantines_raw_payloads_once(spark, job):
     assert_same_rows(usable.select("event_day", "temperature"), [(at(-1).date(), 20), (at(1).date(), 21)])
     unusable = ingest.quarantine_table(spark, f"{job.folder}/quarantine").read()
     assert_same_rows(unusable.select("status", "payload"), [("broken", b"ping")])
+    assert sorted(path.name for path in (job.folder / "table").iterdir()) == [f"event_day=2026-03-0{n}" for n in (7, 8)]
+    assert_same_rows(ingest.ingested_table(spark, job.table).read_day(at(1).date()).select("temperature"), [(21,)])
+
+
+def test_negative_zero_is_a_resend_of_zero(spark, job):
+    messages = [reading_message(1, 0, 0.0), reading_message(1, 0, -0.0)]
+    job.run_on_messages(ingest.start_reading_dedup, SENSORS, ("mill", messages))
+    assert ingest.read_distinct_readings(spark, job.table).count() == 1
+
+
+def test_a_batch_of_one_sensor_leaves_the_state_files_of_others_alone(spark, job):
+    def files_after(sensors, seconds):
+        messages = [reading_message(sensor, seconds, 20) for sensor in sensors]
+        job.run_on_messages(ingest.start_sensor_state, SENSORS, ("mill", messages))
+        return set(ingest.sensor_state_table(spark, job.table).read().inputFiles())
+
+    before, after = files_after(range(100), 0), files_after([7], 1)
+    assert len(before) == len(after) > 4 and len(after - before) == 1
+
+
+def test_a_burst_from_a_clock_reset_to_1970_gets_its_ticket(spark, job):
+    reset_s = -instant(0).timestamp() - 7_200
+    alerts = [alert_message(1, reset_s), alert_message(1, 0)]
+    job.run_on_messages(escalation.start_alert_tickets, READING_ALERTS, ("mill", alerts))
+    assert_same_rows(escalation.read_alert_tickets(spark, job.table).select("first_at"), [(at(reset_s),)])
 
 
 def test_resends_are_recognised_after_a_restart_until_they_are_too_old(spark, job):

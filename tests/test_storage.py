@@ -113,6 +113,14 @@ def test_retention_removes_expired_files_and_merges_small_ones(spark, tmp_path):
     assert len(data_files(tmp_path)) == 2
 
 
+def test_a_later_run_expires_records_and_names_the_folders_that_it_may_not_delete(spark, tmp_path, caplog):
+    rows = [("t", 0, offset, at(arrival), b"ab", "sensor_feed") for offset, arrival in enumerate([0, 9 * DAY])]
+    FeedStore(spark, str(tmp_path)).add(frame(spark, rows, f"{FEED}, feed STRING"), Load("broker"))
+    assert rows_of(FeedStore(spark, str(tmp_path)).apply_retention()) == [("sensor_feed", "t", 0, 1, 1, 1, 2)]
+    [expired] = tmp_path.glob("*/*/arrival_day=2026-03-08")
+    assert f"{expired} is no longer part of the table" in caplog.text
+
+
 def test_a_recovered_alert_is_not_published_twice(spark, tmp_path):
     lines = [("log", n, "mill", f'2026-03-08 00:00:00,000 INFO Spark alert: {{"code":"{n}"}}') for n in (1, 2)]
     log = frame(spark, lines, TABLES["job_logs"])
