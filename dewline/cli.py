@@ -17,7 +17,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dewline.functions.topics import CHANNELS
 from dewline.jobs.publishing import publish_readings
 from dewline.operators.lateness import TRIGGER_INTERVAL_S
 from dewline.operators.monitoring import LATEST_RECORDS, monitor_panels
@@ -25,11 +24,10 @@ from dewline.operators.rules import DEFAULT_THRESHOLDS, Thresholds
 from dewline.operators.windows import INSIDE, OUTSIDE
 from dewline.plans.catalogue import all_plans
 from dewline.session import build_session
-from dewline.sources.feeds import EARLIEST, START_POSITIONS, FolderFeed
-from dewline.sources.kafka import Broker, KafkaFeed
+from dewline.sources.feeds import EARLIEST, START_POSITIONS
+from dewline.sources.kafka import Broker
 from dewline.sources.synthetic import READING_INTERVAL_S, synthetic_readings, synthetic_sensors
-from dewline.sources.tables import table_path
-from dewline.streaming.application import MONITOR_TABLES, Feeds, start_alerting
+from dewline.streaming.application import MONITOR_TABLES, Feeds, open_feeds, start_alerting
 from dewline.streaming.lifecycle import JobFailedError
 from dewline.streaming.monitoring import MonitorTables
 
@@ -66,7 +64,9 @@ def _alert(options: argparse.Namespace) -> None:
         match=options.match,
         start=options.starting_offsets,
         latest=options.max_rows,
+        site_watermarks=options.watermark == "site",
         trigger={"processingTime": f"{options.trigger_seconds} seconds"},
+        reading_trigger={"processingTime": f"{options.reading_trigger_seconds} seconds"},
         **{job.replace("-", "_"): job in options.jobs for job in _JOBS},
     )
     with jobs:
@@ -88,7 +88,8 @@ def _status(options: argparse.Namespace) -> None:
     panels = {"counters": tables.counters.read().orderBy("site"), **monitor_panels(tables.latest.read())}
     for title, rows in panels.items():
         print(title)
-        rows.where(is_wanted).show(_SHOWN_ROWS, truncate=False)
+        wanted = rows.where(is_wanted)
+        wanted.show(options.rows or wanted.count(), truncate=False)
 
 
 def _publish(options: argparse.Namespace) -> None:
@@ -123,10 +124,7 @@ def _feeds(options: argparse.Namespace, rate_limit: int | None = None) -> Feeds:
     broker = None if options.feeds else Broker.from_environment(os.environ)
     if not (options.feeds or broker):
         raise ValueError("give --feeds, or set DEWLINE_KAFKA_SERVERS")
-    spark = _session(options)
-    if broker:
-        return Feeds(*(KafkaFeed(spark, channel, broker, rate_limit) for channel in CHANNELS))
-    return Feeds(*(FolderFeed(spark, each, table_path(options.feeds, each.name), rate_limit) for each in CHANNELS))
+    return open_feeds(_session(options), broker or options.feeds, rate_limit)
 
 
 def _made_up(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -161,8 +159,12 @@ def _parser() -> argparse.ArgumentParser:
     alert.add_argument("--max-rows", type=int, default=LATEST_RECORDS, help="latest messages kept per topic")
     alert.add_argument("--rate-limit", type=int, help="Kafka records, or files, per batch")
     alert.add_argument("--trigger-seconds", type=int, default=TRIGGER_INTERVAL_S, help="time between batches")
+    alert.add_argument("--reading-trigger-seconds", type=int, default=1, help="the same for reading alerts")
+    alert.add_argument("--watermark", choices=("fleet", "site"), default="fleet", help="whose clocks close a window")
     alert.add_argument("--until-idle", action="store_true", help="stop once every job has caught up")
 
+    status.add_argument("--rows", type=int, help="rows to show per panel; default: all")
+
     source = publish.add_mutually_exclusive_group(required=True)
     source.add_argument("--readings", help="Parquet table of readings")
     source.add_argument("--count", type=int, help="make up this many readings per sensor")

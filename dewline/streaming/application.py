@@ -1,17 +1,24 @@
 """The whole alerting application: four jobs that share nothing but their feeds."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from functools import partial
 from typing import NamedTuple
 
+from pyspark.sql import SparkSession
+
+from dewline.functions.topics import CHANNELS
 from dewline.operators.monitoring import LATEST_RECORDS
 from dewline.operators.rules import DEFAULT_THRESHOLDS, Thresholds
 from dewline.operators.windows import OUTSIDE
-from dewline.sources.feeds import EARLIEST, Feed
-from dewline.streaming.lifecycle import LIVE, Jobs, Trigger
+from dewline.sources.feeds import EARLIEST, Feed, FolderFeed
+from dewline.sources.kafka import Broker, KafkaFeed
+from dewline.sources.locations import Location
+from dewline.sources.tables import table_path
+from dewline.streaming.lifecycle import BACKLOG, EVERY_SECOND, LIVE, Jobs, Trigger
 from dewline.streaming.monitoring import start_alert_audit, start_feed_monitor
 from dewline.streaming.reading_alerts import start_reading_alerts
+from dewline.streaming.site_windows import start_site_window_alerts
 from dewline.streaming.window_alerts import start_window_alerts
 
 # Sub-folders of the application's folder.
@@ -29,6 +36,13 @@ class Feeds(NamedTuple):
     window_alerts: Feed
 
 
+def open_feeds(spark: SparkSession, place: Broker | str, rate_limit: int | None = None) -> Feeds:
+    """The topics on a broker, or the stored feeds in a folder. The limit counts records or files per batch."""
+    if isinstance(place, Broker):
+        return Feeds(*(KafkaFeed(spark, channel, place, rate_limit) for channel in CHANNELS))
+    return Feeds(*(FolderFeed(spark, channel, table_path(place, channel.name), rate_limit) for channel in CHANNELS))
+
+
 def start_alerting(
     feeds: Feeds,
     *,
@@ -43,19 +57,28 @@ def start_alerting(
     match: str = OUTSIDE,
     start: str = EARLIEST,
     latest: int = LATEST_RECORDS,
+    site_watermarks: bool = False,
     trigger: Trigger = LIVE,
+    reading_trigger: Trigger | None = None,
 ) -> Jobs:
     """Start the jobs that are switched on, each with its own checkpoint and tables under ``folder``.
 
-    If one cannot start, those before it are stopped again.
+    Reading alerts do not wait for the live trigger: by default they go out every second. With ``site_watermarks``
+    each site closes its own windows; that cannot be changed on a folder later. If one job cannot start, those
+    before it are stopped again.
     """
     starters = {}
+    triggers = {"reading_alerts": reading_trigger or (EVERY_SECOND if trigger == LIVE else trigger)}
     if reading_alerts:
         options = {"rule_file": rule_file, "start": start, "thresholds": thresholds}
         starters["reading_alerts"] = partial(start_reading_alerts, feeds.sensors, feeds.reading_alerts, **options)
     if window_alerts:
+        chosen = (Location(feeds.sensors.spark, folder) / "site_watermarks").remembered(lambda: str(site_watermarks))
+        if chosen != str(site_watermarks):
+            raise ValueError(f"{folder} was started with the other kind of watermark")
         options = {"rule_file": rule_file, "start": start, "match": match, "audit_table": f"{folder}/{EMITTED_TABLE}"}
-        starters["window_alerts"] = partial(start_window_alerts, feeds.sensors, feeds.window_alerts, **options)
+        start_windows = start_site_window_alerts if site_watermarks else start_window_alerts
+        starters["window_alerts"] = partial(start_windows, feeds.sensors, feeds.window_alerts, **options)
     if audit:
         alert_feeds = [feeds.reading_alerts, feeds.window_alerts]
         starters["audit"] = partial(start_alert_audit, alert_feeds, table=f"{folder}/{AUDIT_TABLE}")
@@ -65,6 +88,27 @@ def start_alerting(
     with ExitStack() as on_failure:
         jobs = on_failure.enter_context(Jobs())
         for name, starter in starters.items():
-            jobs.queries[name] = starter(checkpoint=f"{folder}/{CHECKPOINTS}/{name}", sites=sites, trigger=trigger)
+            checkpoint = f"{folder}/{CHECKPOINTS}/{name}"
+            jobs.queries[name] = starter(checkpoint=checkpoint, sites=sites, trigger=triggers.get(name, trigger))
         on_failure.pop_all()
     return jobs
+
+
+def serve_sites(
+    feeds: Feeds,
+    *,
+    rule_file: str,
+    folder: str,
+    sites: Sequence[str] | None = None,
+    start: str = EARLIEST,
+    until: Callable[[], bool] | None = None,
+) -> None:
+    """Raise reading and window alerts, with a watermark per site, resuming from what ``folder`` remembers.
+
+    With ``until`` this runs live, through any quiet spell, until that asks it to stop. Without, it works off
+    what the feeds hold now and returns.
+    """
+    options = {"rule_file": rule_file, "folder": folder, "sites": sites, "start": start}
+    trigger = BACKLOG if until is None else LIVE
+    with start_alerting(feeds, audit=False, monitor=False, site_watermarks=True, trigger=trigger, **options) as jobs:
+        jobs.wait(until or (lambda: False))

@@ -1,6 +1,7 @@
 """The alerting jobs across batches, restarts, rule edits and failures."""
 
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,11 +12,21 @@ from dewline.operators.rules import typed_rules
 from dewline.schemas import TABLES
 from dewline.sources.feeds import LATEST, FolderFeed
 from dewline.streaming import window_alerts
-from dewline.streaming.application import Feeds, start_alerting
+from dewline.streaming.application import Feeds, serve_sites, start_alerting
 from dewline.streaming.lifecycle import BACKLOG, EVERY_SECOND, JobFailedError, Jobs, finish
 from dewline.streaming.monitoring import MonitorTables, read_alert_audit, start_alert_audit, start_feed_monitor
 from dewline.streaming.reading_alerts import start_reading_alerts
-from tests.builders import at, deliver, forget_last_commit, frame, reading_message, readings, rule_cells, rule_file
+from tests.builders import (
+    at,
+    deliver,
+    forget_last_commit,
+    frame,
+    instant,
+    reading_message,
+    readings,
+    rule_cells,
+    rule_file,
+)
 from tests.comparing import assert_same_rows, rows_of
 
 ANY_TEMPERATURE = "1,,,-2,-1,{code},"
@@ -89,6 +100,54 @@ def test_latest_skips_the_backlog_only_at_the_first_start(feeds, tmp_path):
     assert_same_rows(published_windows(feeds), [(at(-30), 10, "a")])
 
 
+@pytest.mark.parametrize("pruned_files", [0, 10])
+def test_latest_reads_a_new_file_however_old_its_time(feeds, tmp_path, monkeypatch, pruned_files):
+    monkeypatch.setattr("dewline.sources.feeds._PRUNED_FILES", pruned_files)
+    for points in ([(5, 99)], [(5, 10), (40, 10)]):
+        send(feeds, *points)
+        for path in (tmp_path / "sensor_feed").rglob("*.parquet"):
+            os.utime(path, (1e9, 1e9))
+        finish(windows=start_windows(feeds, tmp_path, start=LATEST))
+    assert_same_rows(published_windows(feeds), [(at(-30), 10, "a")])
+
+
+def test_a_clock_reset_to_1970_still_alerts(feeds, tmp_path):
+    reset_s = -instant(0).timestamp() - 7_200
+    send(feeds, (reset_s + 5, 10), (0, 20))
+    finish(windows=start_windows(feeds, tmp_path))
+    assert_same_rows(published_windows(feeds), [(at(reset_s - 30), 10, "a"), (at(reset_s), 10, "a")])
+
+
+def test_no_sites_clock_closes_the_windows_of_another(feeds, tmp_path):
+    options = {"rule_file": rule_file(tmp_path, ANY_TEMPERATURE.format(code="a")), "folder": str(tmp_path)}
+    send(feeds, (5, 10), (40, 20))
+    send(feeds, (9000, 99), site="depot")
+    serve_sites(feeds, **options)
+    forget_last_commit(tmp_path / "checkpoints" / "window_alerts")
+    send(feeds, (10, 60), (70, 0))
+    for _ in range(2):
+        serve_sites(feeds, **options)
+    assert_same_rows(published_windows(feeds), [(at(-30), 10, "a"), (at(0), 30, "a")])
+    assert feeds.reading_alerts.read().count() == 5
+    with pytest.raises(ValueError, match="watermark"):
+        start_alerting(feeds, **options)
+
+
+def test_live_reading_alerts_do_not_wait_for_the_window_trigger(spark, feeds, tmp_path):
+    def alert_after_a_quiet_spell():
+        if not sent and all(query.lastProgress for query in spark.streams.active):
+            send(feeds, (0, 10))
+            sent.append(True)
+        return not feeds.reading_alerts.read().isEmpty()
+
+    sent, rules = [], rule_file(tmp_path, ANY_TEMPERATURE.format(code="a"))
+    with start_alerting(feeds, rule_file=rules, folder=f"{tmp_path}/all", audit=False, monitor=False) as jobs:
+        intervals = {name: query._jsq.streamingQuery().trigger().intervalMs() for name, query in jobs.queries.items()}
+    assert intervals == {"reading_alerts": 1_000, "window_alerts": 30_000}
+    serve_sites(feeds, rule_file=rules, folder=f"{tmp_path}/service", until=alert_after_a_quiet_spell)
+    assert sent and not spark.streams.active
+
+
 def test_a_failed_write_stops_the_job_and_is_published_once_after_a_restart(spark, feeds, tmp_path):
     def run(target, code, **options):
         rules, checkpoint = rule_file(tmp_path, ANY_TEMPERATURE.format(code=code)), f"{tmp_path}/checkpoint"

@@ -21,6 +21,8 @@ def test_made_up_readings_raise_alerts_that_the_status_shows(tmp_path, capsys):
     shown = capsys.readouterr().out.replace(" ", "")
     assert "|mill|40|40|0|0|1|" in shown
     assert shown.count("|mill|1234|") == 4 and shown.count("|0.0-10.0|Fartoowarm|") == 2
+    assert cli.main(["status", *state, "--rows", "1"]) == 0
+    assert capsys.readouterr().out.replace(" ", "").count("|mill|1234|") == 2
 
 
 def test_a_listed_query_can_be_written_out(spark, awkward_dir, tmp_path, capsys):

@@ -83,12 +83,29 @@ def fast_clock(monkeypatch):
     monkeypatch.setattr(alerting, "LIVE", EVERY_SECOND)
 
 
-def test_window_alerts_run_between_topics(spark, tmp_path, broker, fast_clock):
+def after_quiet_polls(spark, polls):
+    """A stop request that comes only once the running job has been seen idle several times."""
+    seen = []
+
+    def is_due():
+        [query] = spark.streams.active
+        seen.append(query.lastProgress is not None and query.lastProgress.numInputRows == 0)
+        return sum(seen) >= polls
+
+    return is_due
+
+
+def test_window_alerts_run_between_topics_and_resume_without_repeating(spark, tmp_path, broker, fast_clock):
     folder = data_folder(tmp_path, alert_conditions=rule_cells(spark, "1,,,,40,hot,"))
-    alerts = alerting.live_broker_alerting(spark, folder, broker, rate_limit=500)
-    assert rows_of(alerts.select("topic", "t_avg", "code")) == [("mill_alerts", 50, "hot")]
+    with pytest.raises(ValueError, match="checkpoint"):
+        alerting.live_broker_alerting(spark, folder, broker)
+    for _ in range(2):
+        options = {"checkpoint": f"{tmp_path}/lasting", "sites": ["mill"], "until": after_quiet_polls(spark, 4)}
+        alerts = alerting.live_broker_alerting(spark, folder, broker, rate_limit=500, **options)
+        assert rows_of(alerts.select("topic", "t_avg", "code")) == [("mill_alerts", 50, "hot")]
     source, sink = (json.loads((tmp_path / name).read_text()) for name in ("source.json", "sink.json"))
     assert (source["startingoffsets"], source["maxoffsetspertrigger"]) == ("earliest", "500")
+    assert source["subscribe"] == "mill_building_sensors"
     assert source.items() >= broker.options().items() <= sink.items()
 
 
