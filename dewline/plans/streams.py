@@ -6,13 +6,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from dewline.functions.topics import READING_ALERTS, SENSORS
+from dewline.functions.topics import READING_ALERTS, SENSORS, WINDOW_ALERTS
 from dewline.plans import inputs
 from dewline.plans import sql_parts as sql
-from dewline.sources.tables import stream_table
+from dewline.sources.feeds import FolderFeed
+from dewline.sources.tables import read_table, stream_table
 from dewline.sources.workspace import new_work_folder
 from dewline.streaming import escalation, ingest, sensor_states, window_alerts
 from dewline.streaming.lifecycle import BACKLOG, finish
+from dewline.streaming.maintenance import MaintenanceGate
 
 
 class _Paths(NamedTuple):
@@ -58,7 +60,7 @@ DISTINCT_READINGS_SQL = f"""
 
 def stream_silent_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each time a sensor stopped reporting for over two minutes, which no threshold rule can notice."""
-    run = _work_off(spark, sensor_states.start_silence_watch, stream_table(spark, data_dir, "readings"))
+    run = _work_off(spark, sensor_states.start_silence_watch, stream_table(spark, data_dir, "readings"), hold_s=0)
     return sensor_states.read_silences(spark, run.table)
 
 
@@ -89,7 +91,8 @@ ALERT_TICKETS_SQL = f"""
 
 def stream_alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """At most one notification a minute per sensor and code, however many alerts it raises."""
-    run = _work_off(spark, sensor_states.start_alert_cooldown, inputs.stored_feed(spark, data_dir, READING_ALERTS))
+    source = inputs.stored_feed(spark, data_dir, READING_ALERTS)
+    run = _work_off(spark, sensor_states.start_alert_cooldown, source, hold_s=0)
     return sensor_states.COOLDOWNS.output(spark, run.table).read()
 
 
@@ -108,7 +111,7 @@ NOTIFICATIONS_SQL = f"""
 
 def stream_alarm_hysteresis(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each sensor's heat alarm was raised and cleared, with a dead band that keeps it from flapping."""
-    run = _work_off(spark, sensor_states.start_heat_alarms, stream_table(spark, data_dir, "readings"))
+    run = _work_off(spark, sensor_states.start_heat_alarms, stream_table(spark, data_dir, "readings"), hold_s=0)
     return sensor_states.ALARMS.output(spark, run.table).read()
 
 
@@ -149,7 +152,7 @@ LIVE_RULE_ALERTS_SQL = f"""
 
 def stream_smoothed_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's exponentially smoothed temperature per minute, a steadier signal to alert on."""
-    run = _work_off(spark, sensor_states.start_smoothing, stream_table(spark, data_dir, "readings"))
+    run = _work_off(spark, sensor_states.start_smoothing, stream_table(spark, data_dir, "readings"), hold_s=0)
     return sensor_states.read_smoothed(spark, run.table, run.checkpoint)
 
 
@@ -163,3 +166,41 @@ SMOOTHED_SQL = f"""
     SELECT site, sensor_id, minute_start,
            sum(w * temperature * pow(0.5, (epoch_us(last_time) - epoch_us(event_time)) / 60e6)) AS smoothed
     FROM minutes JOIN shares USING (site, sensor_id) WHERE event_time <= last_time GROUP BY ALL"""
+
+
+def alerts_outside_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each alert is passed on, suppressed by planned maintenance, or released when that ends."""
+    folder, channels = new_work_folder(spark, "maintenance"), (READING_ALERTS, WINDOW_ALERTS)
+    gate = MaintenanceGate(
+        [inputs.stored_feed(spark, data_dir, channel) for channel in channels],
+        [FolderFeed(spark, channel, f"{folder}/{channel.name}") for channel in channels],
+        lambda: read_table(spark, data_dir, "maintenance_periods"),
+        table=f"{folder}/decisions",
+        checkpoint=f"{folder}/checkpoint",
+    )
+    finish(maintenance=gate.start(trigger=BACKLOG))
+    gate.release()
+    return gate.decisions.read()
+
+
+MAINTENANCE_DECISIONS_SQL = f"""
+    WITH periods AS (
+        SELECT site, {sql.utc("starts_at")} AS since, {sql.utc("ends_at")} AS until
+        FROM maintenance_periods WHERE starts_at < ends_at),
+    pause_ends AS (
+        FROM periods p WHERE NOT EXISTS (FROM periods WHERE site = p.site AND since <= p.until AND until > p.until)),
+    alerts AS (
+        SELECT *, coalesce(event_time, window_end) AS alert_at
+        FROM ({sql.READING_ALERTS} UNION ALL BY NAME {sql.WINDOW_ALERTS})),
+    paused AS (
+        SELECT *, CASE WHEN EXISTS (FROM periods WHERE site = a.site AND since <= alert_at AND alert_at < until)
+                       THEN (SELECT min(until) FROM pause_ends WHERE site = a.site AND until > alert_at)
+                  END AS pause_end
+        FROM alerts a)
+    SELECT kind, topic, partition_no, offset_no, site, alert_at, pause_end,
+           CASE WHEN pause_end IS NULL THEN 'passed'
+                WHEN row_number() OVER held = 1 AND alert_at >= pause_end - INTERVAL 60 SECOND THEN 'released'
+                ELSE 'suppressed' END AS status
+    FROM paused
+    WINDOW held AS (PARTITION BY site, pause_end, kind, code, sensor_id
+                    ORDER BY alert_at DESC, arrived_at, topic, partition_no, offset_no)"""

@@ -30,6 +30,7 @@ TABLES = {
     "alert_conditions": ", ".join(f"{cell} STRING" for cell in RULE_CELLS),
     "rule_history": f"site STRING, saved_at TIMESTAMP, rule_no BIGINT, cond_id BIGINT, {RULE_BODY}",
     "rule_files": "file_path STRING, csv_text STRING",
+    "maintenance_periods": "period_id BIGINT, site STRING, starts_at TIMESTAMP, ends_at TIMESTAMP, task STRING",
 }
 
 READING_MESSAGE = (

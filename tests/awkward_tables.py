@@ -51,6 +51,7 @@ def write_awkward_tables(folder: str, seed: int = 0) -> None:
         "alert_conditions": _RULE_CELLS,
         "rule_history": _rule_history(chance),
         "rule_files": [("missing.csv", None), ("empty.csv", ""), ("short.csv", "id,code\n1,a\nx,b")],
+        "maintenance_periods": _maintenance_periods(chance),
     }
     for name, rows in tables.items():
         shuffled = list(rows)
@@ -164,3 +165,10 @@ def _rule_history(chance: random.Random) -> Iterator[tuple]:
             saved = [(chance.choice((number,) * 6 + (None, 0)), rule) for number, rule in rules.items()]
             for rule_no, (cond_id, rule) in enumerate(saved, 1):
                 yield site, at(seconds), rule_no, cond_id, *rule
+
+
+def _maintenance_periods(chance: random.Random) -> Iterator[tuple]:
+    for period_id in range(40):
+        start_s = -7 * 86_400 + 60 * chance.randrange(-10, 25)
+        end_s = chance.choice((start_s + 60, start_s + 60, start_s + 180, start_s, start_s - 60, None))
+        yield period_id, chance.choice((*SITES, None, "no alerts")), at(start_s), at(end_s), "filters"
