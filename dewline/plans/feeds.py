@@ -7,6 +7,7 @@ from dewline.functions.payloads import payload_text
 from dewline.functions.topics import SENSORS, WINDOW_ALERTS
 from dewline.jobs import publishing
 from dewline.jobs.archive import ReadingArchive
+from dewline.jobs.repairs import write_salvaged_readings
 from dewline.jobs.retention import FeedStore
 from dewline.operators import feed_health
 from dewline.operators.job_logs import log_entries
@@ -147,3 +148,9 @@ LOST_ALERTS_SQL = f"""
           FROM {_LOG_LINES_SQL} WHERE logged_at IS NOT NULL AND starts_with(message, 'Spark alert: '))
     ANTI JOIN {sql.WINDOW_ALERT_RECORDS} USING (topic, payload_text)
     WHERE {sql.json_object("payload_text")} IS NOT NULL GROUP BY ALL"""
+
+
+def salvage_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover readings sent with old key names, quoted numbers or loose times, and set aside those beyond repair."""
+    folder, records = new_work_folder(spark, "salvage"), read_records(spark, data_dir, SENSORS)
+    return write_salvaged_readings(records, f"{folder}/readings", f"{folder}/quarantine").drop("site", "arrived_at")

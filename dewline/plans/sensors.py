@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dewline.jobs.repairs import write_retimed_archive
 from dewline.jobs.rollups import Rollups
 from dewline.operators import companions, exposure, lateness, quality, series
 from dewline.operators.reading_alerts import with_limit_flags
@@ -223,3 +224,22 @@ CONDENSATION_SQL = f"""
 def compress_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every temperature series thinned for long-term storage, still reconstructible to within one degree."""
     return series.compress(inputs.readings(spark, data_dir))
+
+
+def retime_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the archive with the readings of fast, slow, reset or missing clocks put back on the true timeline."""
+    return write_retimed_archive(inputs.readings(spark, data_dir), new_work_folder(spark, "retimed"))
+
+
+RETIMED_SQL = f"""
+    WITH skews AS (
+        SELECT *, epoch_us(event_time) - epoch_us(arrived_at) AS gap,
+               if(abs(gap) <= 365 * 86400e6, gap, NULL) AS skew
+        FROM {sql.READINGS}),
+    offsets AS (
+        SELECT site, sensor_id, list_sort(list(skew))[(count(*) + 1) // 2] AS shift
+        FROM skews WHERE skew IS NOT NULL GROUP BY site, sensor_id HAVING abs(shift) > 10e6)
+    SELECT site, sensor_id, event_time, temperature, humidity, arrived_at,
+           if(skew IS NULL, arrived_at, event_time - to_microseconds(coalesce(shift, 0))) AS corrected_time,
+           CASE WHEN skew IS NULL THEN 'arrival' WHEN shift IS NULL THEN 'none' ELSE 'shifted' END AS repair
+    FROM skews LEFT JOIN offsets USING (site, sensor_id)"""
