@@ -14,6 +14,7 @@ from dewline.functions.numbers import finite, sum_if
 from dewline.functions.times import add_seconds, period_number, period_start, seconds_between
 from dewline.operators.readings import is_attributable
 from dewline.operators.windows import SLIDING_MINUTES, Windows
+from dewline.scaling.joins import join_lookup
 from dewline.scaling.ranks import percentile_rank, values_at_ranks
 from dewline.schemas import SENSOR
 from dewline.sources.workspace import materialize
@@ -77,6 +78,55 @@ def watermark_delay_costs(
     )
 
 
+def watermark_setters(
+    readings: DataFrame, delay_s: int = WATERMARK_DELAY_S, trigger_s: int = TRIGGER_INTERVAL_S
+) -> DataFrame:
+    """The sensors whose fast clocks set a batch's mark, and how many readings of other sensors that cost.
+
+    The ``scope`` is a watermark per ``site``, or one for the ``fleet``. A reading is harmed if a window of it is
+    closed by the mark, but would be open if no event time ran ahead of its arrival.
+    """
+    batch, pane = period_number("arrived_at", trigger_s), period_start("event_time", SLIDING_MINUTES.slide_s)
+    newest_first = F.struct((-F.unix_micros("event_time")).alias("age"), "arrived_at", *SENSOR, "event_time")
+    cells = materialize(
+        readings.where(F.col("event_time").isNotNull())
+        .groupBy(*SENSOR, batch.alias("batch"), pane.alias("pane_start"))
+        .agg(
+            F.count("*").alias("readings"),
+            F.min(newest_first).alias("newest"),
+            F.max(F.least("event_time", "arrived_at")).alias("credible"),
+        )
+    )
+    scopes = F.stack(F.lit(2), F.lit("site"), F.col("site"), F.lit("fleet"), F.lit("")).alias("scope", "sharers")
+    scoped, scoped_batch = cells.select("*", scopes), ["scope", "sharers", "batch"]
+
+    earlier = Window.partitionBy("scope", "sharers").orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    lead_s = seconds_between("setter.arrived_at", "setter.event_time")
+    marks = (
+        scoped.groupBy(scoped_batch)
+        .agg(F.min("newest").alias("newest"), F.max("credible").alias("credible"))
+        .withColumns({"setter": F.min("newest").over(earlier), "fair": F.max("credible").over(earlier)})
+        .where(lead_s > delay_s)
+        .drop("newest", "credible")
+    )
+
+    def is_closed_unfairly(end_s: int) -> Column:
+        closes_at = add_seconds("pane_start", end_s + delay_s)
+        return (closes_at > F.col("fair")) & (closes_at <= F.col("setter.event_time"))
+
+    is_own = (F.col("site") == F.col("setter.site")) & F.col("sensor_id").eqNullSafe(F.col("setter.sensor_id"))
+    is_harmed = ~is_own & (is_closed_unfairly(SLIDING_MINUTES.slide_s) | is_closed_unfairly(SLIDING_MINUTES.length_s))
+    return (
+        join_lookup(scoped, marks, scoped_batch)
+        .groupBy("scope", "setter.site", "setter.sensor_id")
+        .agg(
+            F.count_distinct("batch").alias("batches"),
+            sum_if(is_harmed, "readings").alias("readings_cost"),
+            F.max(lead_s).alias("max_lead_s"),
+        )
+    )
+
+
 def _is_closed(window_end: Column, delay_s: Column) -> Column:
     return F.col("newest_before").isNotNull() & (seconds_between(window_end, "newest_before") >= delay_s)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dewline.jobs.rule_tables import RuleValidity, load_lenient_rules, load_typed_rules
-from dewline.operators import reading_alerts, rule_history
+from dewline.operators import reading_alerts, redundancy, rule_history
 from dewline.plans import inputs
 from dewline.plans import sql_parts as sql
 from dewline.sources.tables import read_table
@@ -102,3 +102,31 @@ HIT_RATES_SQL = f"""
     FROM {sql.bands(sql.SAVED_RULES)}
     LEFT JOIN (FROM {sql.per_metric("readings")} WHERE NOT isnan(value)) USING (site, metric)
     WHERE low IS NOT NULL AND high IS NOT NULL GROUP BY site, saved_at, rule_no, metric"""
+
+
+def redundant_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rules of each saved version that can never alert unless another of its rules does too."""
+    return redundancy.redundant_rules(inputs.rule_history(spark, data_dir))
+
+
+# Tries every rule on values at, between and beyond all bounds of its version.
+REDUNDANT_RULES_SQL = f"""
+    WITH acting AS (SELECT *, unnest(['window', 'reading']) AS job FROM {sql.bands(sql.SAVED_RULES)}),
+    edges AS (SELECT DISTINCT site, saved_at, unnest([low, high, -1e300, 1e300]) AS edge FROM acting),
+    trials AS (
+        SELECT DISTINCT site, saved_at, (a.edge + b.edge) / 2 AS value
+        FROM edges a JOIN edges b USING (site, saved_at)),
+    alerts AS (
+        SELECT site, saved_at, job, rule_no, metric, value,
+               count(*) OVER (PARTITION BY site, saved_at, job, metric, value) AS rules,
+               count(*) OVER (PARTITION BY site, saved_at, job, rule_no) AS cases
+        FROM acting JOIN trials USING (site, saved_at)
+        WHERE (job = 'window' OR low + high IS NOT NULL) AND (value < low OR value > high)),
+    covers AS (
+        SELECT site, saved_at, job, own.rule_no, other.rule_no AS other_no
+        FROM alerts own JOIN alerts other USING (site, saved_at, job, metric, value)
+        WHERE own.rule_no <> other.rule_no GROUP BY ALL HAVING count(*) = max(own.cases))
+    SELECT site, saved_at, rule_no, job, count(rules) = 0 AS never_alerts, min(other_no) AS covered_by
+    FROM (SELECT DISTINCT site, saved_at, job, rule_no FROM acting)
+    LEFT JOIN alerts USING (site, saved_at, job, rule_no) LEFT JOIN covers USING (site, saved_at, job, rule_no)
+    GROUP BY ALL HAVING coalesce(min(rules), 2) > 1"""

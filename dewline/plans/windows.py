@@ -145,3 +145,32 @@ DELAY_COSTS_SQL = f"""
     FROM (SELECT *, {sql.floor_time("event_time", 30)} AS pane, newest - to_seconds(delay_s) AS mark
           FROM (SELECT *, unnest([0, 10, 30, 60, 300, 3600]) AS delay_s FROM {_MARKED_READINGS_SQL}))
     GROUP BY ALL"""
+
+
+def watermark_setters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sensors whose fast clocks move a watermark, with the readings of other sensors that each one cost."""
+    return lateness.watermark_setters(inputs.readings(spark, data_dir))
+
+
+WATERMARK_SETTERS_SQL = f"""
+    WITH scoped AS (
+        SELECT *, unnest(['site', 'fleet']) AS scope, unnest([site, '']) AS sharers,
+               {sql.floor_time("arrived_at", 30)} AS batch, {sql.floor_time("event_time", 30)} AS pane
+        FROM {sql.READINGS} WHERE event_time IS NOT NULL),
+    newest AS (
+        SELECT *, max(least(event_time, arrived_at)) OVER own AS credible
+        FROM scoped WINDOW own AS (PARTITION BY scope, sharers, batch)
+        QUALIFY row_number() OVER (own ORDER BY event_time DESC, arrived_at, site, sensor_id NULLS FIRST) = 1),
+    setters AS (
+        SELECT scope, sharers, b.batch, e.site, e.sensor_id, e.event_time - INTERVAL 10 SECOND AS mark,
+               (epoch_us(e.event_time) - epoch_us(e.arrived_at)) / 1e6 AS lead_s,
+               max(e.credible) OVER own - INTERVAL 10 SECOND AS fair
+        FROM newest b JOIN newest e USING (scope, sharers) WHERE e.batch < b.batch
+        WINDOW own AS (PARTITION BY scope, sharers, b.batch)
+        QUALIFY row_number() OVER (own ORDER BY e.event_time DESC, e.arrived_at) = 1)
+    SELECT scope, s.site, s.sensor_id, count(DISTINCT batch) AS batches,
+           count(*) FILTER ((r.site <> s.site OR r.sensor_id IS DISTINCT FROM s.sensor_id) AND (
+               (pane + INTERVAL 30 SECOND > fair AND pane + INTERVAL 30 SECOND <= mark)
+               OR (pane + INTERVAL 60 SECOND > fair AND pane + INTERVAL 60 SECOND <= mark))) AS readings_cost,
+           max(lead_s) AS max_lead_s
+    FROM setters s JOIN scoped r USING (scope, sharers, batch) WHERE lead_s > 10 GROUP BY ALL"""
