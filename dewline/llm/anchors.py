@@ -190,9 +190,10 @@ def _recurring_anchors(texts: DataFrame, windowing: Windowing) -> DataFrame:
     """Each document's anchors that occur again anywhere.
 
     Per batch, one row speaks for an anchor and carries its weight. The batch's other rows with that anchor
-    are known to recur, weigh nothing, and are spread by their document.
+    are known to recur, weigh nothing, and are spread by their document. The texts are sorted first, so that a
+    retried task picks the same rows to speak.
     """
-    anchors = texts.mapInArrow(
+    anchors = texts.sortWithinPartitions("doc_id").mapInArrow(
         lambda batches: (_weighed_anchors(batch, windowing) for batch in batches if len(batch)),
         "anchor long, doc_id long, weight long",
     )
