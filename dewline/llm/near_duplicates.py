@@ -129,7 +129,7 @@ def _confirmed_links(tiles: DataFrame, texts: DataFrame, sketching: Sketching) -
         return rows.repartition("tile").sortWithinPartitions("tile")
 
     plausible = stored(by_tile(tiles).mapInArrow(screen, tiles.schema), "plausible-members")
-    needed = filter_by_ids(texts, plausible, "semi")
+    needed = filter_by_ids(texts, plausible, "semi").withColumn("text", F.col("text").cast("binary"))
     links = by_tile(plausible.join(needed.hint("merge"), "doc_id")).mapInArrow(confirm, "node long, parent long")
     return stored(links, "links")
 

@@ -57,9 +57,9 @@ class Sketching:
         balance = np.maximum(1 - 2 * differing_bits / self.sketch_bits, 1e-9)
         return np.maximum(1 + self.sketch_bits / (4 * SAMPLES) * np.log(balance), 0)
 
-    def shingles(self, text: str) -> set[bytes]:
+    def shingles(self, text: bytes) -> set[bytes]:
         """A text's full set, as the shingles themselves."""
-        words = text.encode().lower().split()
+        words = text.lower().split()
         width = min(self.shingle_words, len(words))
         return set(map(b" ".join, zip(*(words[offset:] for offset in range(width)))))
 

@@ -84,8 +84,8 @@ def test_odd_sketches_estimate_high_similarities_closely():
     errors = []
     for edits in [*range(1, 9)] * 10:
         text = " ".join(words(chance, 500))
-        pair = text, edited(chance, text, edits)
-        one, other = (int.from_bytes(each.as_py()) for each in sketching._sign([t.encode() for t in pair])["sketch"])
+        pair = text.encode(), edited(chance, text, edits).encode()
+        one, other = (int.from_bytes(each.as_py()) for each in sketching._sign(pair)["sketch"])
         left, right = map(sketching.shingles, pair)
         errors.append(sketching.estimate((one ^ other).bit_count()) - len(left & right) / len(left | right))
     assert abs(np.mean(errors)) < 0.01 and np.std(errors) < 0.025
