@@ -21,7 +21,7 @@ _SEEDS = range(10)
 def sensor_profiles(readings: DataFrame) -> DataFrame:
     """The exact median temperature and humidity of each sensor that has finite values of both."""
     values = finite_values(readings.where(F.col("sensor_id").isNotNull()), SENSOR)
-    per_metric = medians(values, [*SENSOR, "metric"], bin_width=0.25)
+    per_metric = medians(values, [*SENSOR, "metric"], range_width=0.25)
     profiles = per_metric.groupBy(*SENSOR).pivot("metric", list(METRICS)).max("median")
     return profiles.toDF(*SENSOR, *PROFILE).dropna()
 

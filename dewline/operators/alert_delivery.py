@@ -43,7 +43,7 @@ def delivery_latency(reading_alerts: DataFrame, window_alerts: DataFrame) -> Dat
     )
     percents = {"p50_s": 50, "p95_s": 95, "p99_s": 99, "max_s": 100}
     ranks = {name: percentile_rank(percent) for name, percent in percents.items()}
-    latencies = values_at_ranks(readings.unionByName(windows), ["site", "kind"], ranks, bin_width=1.0)
+    latencies = values_at_ranks(readings.unionByName(windows), ["site", "kind"], ranks, range_width=1.0)
     return latencies.withColumnRenamed("total", "alerts")
 
 

@@ -33,7 +33,7 @@ def clock_skew(readings: DataFrame, allowance_s: float = WATERMARK_DELAY_S) -> D
     ranks = {name: percentile_rank(percent) for name, percent in percents.items()}
     median = F.col("median_skew_s")
     clock = F.when(median > allowance_s, "fast").when(median < -allowance_s, "slow").otherwise("ok")
-    sensors = values_at_ranks(skews, SENSOR, ranks, bin_width=1.0)
+    sensors = values_at_ranks(skews, SENSOR, ranks, range_width=1.0)
     return sensors.withColumnRenamed("total", "readings").withColumn("clock", clock)
 
 

@@ -61,7 +61,7 @@ def retime(readings: DataFrame, allowance_s: float = WATERMARK_DELAY_S) -> DataF
     skew = micros_between("arrived_at", "event_time")
     is_set = F.coalesce(F.abs(skew) <= UNSET_CLOCK_S * MICROS_PER_SECOND, F.lit(False))
     skews = readings.where(is_attributable() & is_set).withColumn("value", skew)
-    medians = values_at_ranks(skews, SENSOR, {"offset": percentile_rank(50)}, bin_width=MICROS_PER_SECOND)
+    medians = values_at_ranks(skews, SENSOR, {"offset": percentile_rank(50)}, range_width=MICROS_PER_SECOND)
     offsets = medians.where(F.abs("offset") > allowance_s * MICROS_PER_SECOND).drop("total")
     shifted = F.timestamp_micros(F.unix_micros("event_time") - F.coalesce("offset", F.lit(0)))
     return join_lookup(readings, offsets, SENSOR, "left").select(

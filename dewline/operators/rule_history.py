@@ -122,7 +122,7 @@ def band_hit_rates(readings: DataFrame, rule_history: DataFrame) -> DataFrame:
     greater = F.col("total") - F.col("smaller") - F.col("count")
     hits = F.when(F.col("inverted"), F.col("checked")).otherwise(F.col("below") + F.col("above"))
     return (
-        checks.join(running_counts(counts, group, bin_width=0.25), [*group, "value"])
+        checks.join(running_counts(counts, group, range_width=0.25), [*group, "value"])
         .groupBy("site", "saved_at", "rule_no", "metric", "inverted")
         .agg(
             F.max("total").alias("checked"),

@@ -1,7 +1,8 @@
 """Exact ranks and percentiles without sorting a whole group in one task.
 
-Equal values are counted first. A group's distinct values are then cut into bins of a given width: one
-running sum goes over the bins' totals, and another over the values inside each bin.
+Equal values are counted first. A group's distinct values are then cut into ranges of a given width, and each
+range into 65,536 bins, which also spreads full-precision values that lie close together. One running sum goes
+over the ranges' totals, one over the bins of each range, and one over the values inside each bin.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -16,20 +17,22 @@ from dewline.sources.workspace import materialize
 # Gives a position in ascending order, counted from 1, for a group of the given size.
 Rank = Callable[[Column], Column]
 
+_BIN_BITS = 16
+
 
 def percentile_rank(percent: int) -> Rank:
     """The nearest-rank percentile: position ``ceil(percent * n / 100)``, and at least the first."""
     return lambda size: F.greatest(F.call_function("div", size * percent + 99, F.lit(100)), F.lit(1))
 
 
-def running_counts(counts: DataFrame, keys: Sequence[str], bin_width: float) -> DataFrame:
+def running_counts(counts: DataFrame, keys: Sequence[str], range_width: float) -> DataFrame:
     """To distinct ``(keys, value, count)`` rows, add the group's ``total`` and the count of ``smaller`` values."""
-    binned = _binned(materialize(counts), keys, bin_width)
+    binned = _binned(materialize(counts), keys, range_width)
     return _count_inside_bins(binned, _bin_totals(binned))
 
 
 def values_at_ranks(
-    values: DataFrame, keys: Sequence[str], ranks: Mapping[str, Rank], bin_width: float
+    values: DataFrame, keys: Sequence[str], ranks: Mapping[str, Rank], range_width: float
 ) -> DataFrame:
     """Per group of ``(keys, value)`` rows, its ``total`` and the value at each named rank.
 
@@ -39,7 +42,7 @@ def values_at_ranks(
     def holds(rank: Rank, before: str, count: str) -> Column:
         return rank(F.col("total")).between(F.col(before) + 1, F.col(before) + F.col(count))
 
-    binned = _binned(values.groupBy(*keys, "value").count(), keys, bin_width)
+    binned = _binned(values.groupBy(*keys, "value").count(), keys, range_width)
     is_wanted = reduce(or_, (holds(rank, "_before_bin", "_in_bin") for rank in ranks.values()))
     counted = _count_inside_bins(binned, _bin_totals(binned).where(is_wanted))
     picks = (
@@ -48,10 +51,10 @@ def values_at_ranks(
     return counted.groupBy(*keys).agg(F.max("total").alias("total"), *picks)
 
 
-def medians(values: DataFrame, keys: Sequence[str], bin_width: float) -> DataFrame:
+def medians(values: DataFrame, keys: Sequence[str], range_width: float) -> DataFrame:
     """Each group's exact ``median``, halfway between the middle two values of an even count."""
     middle = {"_lower": percentile_rank(50), "_upper": lambda size: F.shiftright(size, 1) + 1}
-    picked = values_at_ranks(values, keys, middle, bin_width)
+    picked = values_at_ranks(values, keys, middle, range_width)
     return picked.select(*keys, (F.col("_lower") / 2 + F.col("_upper") / 2).alias("median"))
 
 
@@ -76,19 +79,23 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return rows.withColumn("place", place).where(F.col("place") <= limit)
 
 
-def _binned(counts: DataFrame, keys: Sequence[str], bin_width: float) -> DataFrame:
+def _binned(counts: DataFrame, keys: Sequence[str], range_width: float) -> DataFrame:
     # Join keys that cannot be null add no filter to either side of the join, so both sides share one scan.
-    number = F.coalesce(F.floor(F.col("value") / bin_width), F.lit(0))
+    number = F.coalesce(F.floor(F.col("value") / range_width * 2**_BIN_BITS), F.lit(0))
     return counts.select(F.struct(*keys).alias("_group"), number.alias("_bin"), "value", "count")
 
 
 def _bin_totals(binned: DataFrame) -> DataFrame:
-    ascending = Window.partitionBy("_group").orderBy("_bin")
+    bins = binned.groupBy("_group", "_bin").agg(F.sum("count").alias("_in_bin"))
+    bins = bins.withColumn("_range", F.shiftright("_bin", _BIN_BITS))
+    ascending = Window.partitionBy("_group").orderBy("_range")
     group = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    totals = binned.groupBy("_group", "_bin").agg(F.sum("count").alias("_in_bin"))
-    return totals.withColumns(
-        {"_before_bin": F.sum("_in_bin").over(ascending) - F.col("_in_bin"), "total": F.sum("_in_bin").over(group)}
+    ranges = bins.groupBy("_group", "_range").agg(F.sum("_in_bin").alias("_size")).withColumns(
+        {"_before_range": F.sum("_size").over(ascending) - F.col("_size"), "total": F.sum("_size").over(group)}
     )
+    up_to_here = F.sum("_in_bin").over(Window.partitionBy("_group", "_range").orderBy("_bin"))
+    before_bin = F.col("_before_range") + up_to_here - F.col("_in_bin")
+    return bins.join(ranges, ["_group", "_range"]).withColumn("_before_bin", before_bin)
 
 
 def _count_inside_bins(binned: DataFrame, bin_totals: DataFrame) -> DataFrame:
