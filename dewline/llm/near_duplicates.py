@@ -6,6 +6,8 @@ sketches, fetches only the texts that still have a plausible partner, and return
 A bucket too large for one tile is dealt into blocks. Their links join a large group of near copies into one
 component, because every band deals differently. A second pass then compares whatever lies outside the bucket's
 largest component with the whole bucket. So no link is lost, and that component never meets itself again.
+Pages of one template fill large buckets too, without being linked. Their shingles that no other page has bound
+their similarity from above, which rules them out before any comparison.
 """
 
 from collections.abc import Iterator
@@ -19,6 +21,7 @@ from dewline.llm.blocks import ranges, run_starts, whole_groups
 from dewline.llm.frames import bound_arrow_batches, filter_by_ids, identified_texts, stored
 from dewline.llm.odd_sketches import Sketching
 from dewline.scaling.components import component_roots
+from dewline.scaling.joins import join_lookup
 
 LINKS_PER_TASK = 500_000
 
@@ -48,9 +51,10 @@ def near_duplicate_groups(
     with_words = signatures.where("n_shingles > 0")
     distinct_sets = stored(with_words.groupBy("set_key").agg(F.min("doc_id").alias("doc_id")), "distinct-sets")
     members = _bucket_members(filter_by_ids(signatures, distinct_sets, "semi"), block_documents)
+    whole = members.where("blocks = 1").withColumn("n_private", F.lit(0))
+    divided = _linkable(members.where("blocks > 1"), texts, sketching)
 
-    roots = _roots(_confirmed_links(_blocks_alone(members), texts, sketching))
-    divided = members.where("blocks > 1")
+    roots = _roots(_confirmed_links(_blocks_alone(whole.unionByName(divided)), texts, sketching))
     if not divided.isEmpty():
         further = _confirmed_links(_strays_against_all(_with_component(divided, roots)), texts, sketching)
         roots = _roots(roots.unionByName(further))
@@ -74,6 +78,20 @@ def _bucket_members(signatures: DataFrame, block_documents: int) -> DataFrame:
     return stored(members.select(columns), "bucket-members")
 
 
+def _linkable(members: DataFrame, texts: DataFrame, sketching: Sketching) -> DataFrame:
+    """Add ``n_private``, the shingles that no other member has, and drop the members with too many to be linked."""
+    if members.isEmpty():
+        return members.withColumn("n_private", F.lit(0)).limit(0)
+    shingles = sketching.shingle_hashes(filter_by_ids(texts, members.select("doc_id").distinct(), "semi"))
+    holders = shingles.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
+    private = holders.where("holders = 1").groupBy("doc_id").agg(F.count("*").alias("n_private"))
+    counted = join_lookup(members, private, ["doc_id"], "left").fillna({"n_private": 0})
+    best_partners = counted.groupBy("bucket").agg(F.min("n_private").alias("least_private"))
+    most_shared, least_union = F.col("n_shingles") - F.col("n_private"), F.col("n_shingles") + F.col("least_private")
+    can_link = 100 * most_shared >= sketching.percent * least_union
+    return stored(join_lookup(counted, best_partners, ["bucket"]).where(can_link).drop("least_private"), "linkable")
+
+
 def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
     joined = rows.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     return joined.withColumn("component", F.coalesce("parent", "doc_id")).drop("parent")
@@ -84,7 +102,7 @@ def _tile_rows(members: DataFrame, block: Column, other_block: Column) -> DataFr
     tile = F.xxhash64("bucket", F.least(block, other_block), F.greatest(block, other_block))
     side = F.signum(block - other_block).cast("int")
     return members.select(
-        tile.alias("tile"), side.alias("side"), "doc_id", "component", "n_shingles", "sketch", "earlier"
+        tile.alias("tile"), side.alias("side"), "doc_id", "component", "n_shingles", "n_private", "sketch", "earlier"
     )
 
 
@@ -141,7 +159,9 @@ def _plausible_pairs(members: pa.RecordBatch, sketching: Sketching) -> tuple[np.
     tile_starts = np.maximum.accumulate(rows * run_starts(tiles))
     left, right = ranges(tile_starts, rows - tile_starts), np.repeat(rows, rows - tile_starts)
     wanted = (components[left] != components[right]) & (sides[left] + sides[right] == 0)
-    wanted &= 100 * np.minimum(sizes[left], sizes[right]) >= sketching.percent * np.maximum(sizes[left], sizes[right])
+    shareable = sizes - members["n_private"].to_numpy()
+    most_shared = np.minimum(shareable[left], shareable[right])
+    wanted &= 100 * most_shared >= sketching.percent * (sizes[left] + sizes[right] - most_shared)
     left, right = left[wanted], right[wanted]
 
     differing = np.zeros(len(left), np.int32)

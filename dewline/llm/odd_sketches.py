@@ -73,6 +73,18 @@ class Sketching:
 
         return texts.mapInArrow(sign, "doc_id long, n_shingles long, set_key binary, bands array<long>, sketch binary")
 
+    def shingle_hashes(self, texts: DataFrame) -> DataFrame:
+        """A ``doc_id`` and a hashed ``shingle`` for each member of each text's set."""
+
+        def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for rows, block in text_blocks(batch["text"]):
+                    sets = self._hashed_sets(block)
+                    ids = np.repeat(batch["doc_id"][rows].to_numpy(), [len(each) for each in sets])
+                    yield pa.record_batch({"doc_id": ids, "shingle": np.concatenate(sets).view(np.int64)})
+
+        return texts.mapInArrow(unfold, "doc_id long, shingle long")
+
     def _sign(self, texts: Sequence[bytes]) -> dict[str, pa.Array]:
         sets = self._hashed_sets(texts)
         samples = _minhash_samples(sets)

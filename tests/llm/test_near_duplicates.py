@@ -65,20 +65,33 @@ def test_odd_rows_a_very_long_text_and_an_empty_table(spark):
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 
-def test_a_large_group_of_near_copies_is_not_compared_with_itself_again(spark, monkeypatch):
-    tile_rows, confirm = [], near_duplicates._confirmed_links
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """How many rows each pass deals into tiles."""
+    counts, confirm = [], near_duplicates._confirmed_links
 
     def counted(tiles, *others):
-        tile_rows.append(tiles.count())
+        counts.append(tiles.count())
         return confirm(tiles, *others)
 
     monkeypatch.setattr(near_duplicates, "_confirmed_links", counted)
+    return counts
+
+
+def test_a_large_group_of_near_copies_is_not_compared_with_itself_again(spark, tile_rows):
     page = " ".join(words(random.Random(6), 100))
     groups = near_duplicate_groups(documents(spark, {n: f"{page} {n}" for n in range(600)}), 85, block_documents=40)
     assert groups.where("kept").count() == 1
     assert tile_rows[0] <= 600 * 48 and tile_rows[1] == 0
 
 
+def test_pages_of_one_template_just_below_the_threshold_are_not_compared(spark, tile_rows):
+    template = " ".join(words(random.Random(6), 104))
+    texts = {n: template + "".join(f" {n}.{place}" for place in range(9)) for n in range(600)}
+    assert near_duplicate_groups(documents(spark, texts), 85, block_documents=40).where("kept").count() == 600
+    assert sum(tile_rows) == 0
+
+
 def test_odd_sketches_estimate_high_similarities_closely():
     chance, sketching = random.Random(7), Sketching(85, 5)
     errors = []
