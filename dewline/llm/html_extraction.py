@@ -19,6 +19,8 @@ from dewline.llm.frames import bound_arrow_batches
 from dewline.llm.html_lines import CONTAINERS, HEADINGS, Element, Line, page_lines
 
 _MENU_LINK_SHARE = 0.7
+# Text under the page's headline outweighs this many times as much elsewhere, such as a long discussion.
+_HEADLINE_ADVANTAGE = 50
 
 
 def extract_main_text(pages: DataFrame, smoothing: float = 1.0) -> DataFrame:
@@ -43,7 +45,7 @@ def extract_main_text(pages: DataFrame, smoothing: float = 1.0) -> DataFrame:
 
 def main_text(html: str, smoothing: float = 1.0) -> str:
     """The main text of one page."""
-    lines = page_lines(html)
+    title, lines = page_lines(html)
     weights = np.array([0 if line.is_furniture else len(line.text) * (1 - line.link_share) for line in lines])
     if not weights.any():
         return ""
@@ -51,8 +53,8 @@ def main_text(html: str, smoothing: float = 1.0) -> str:
     # Ratios span orders of magnitude; without the logarithm one huge paragraph would be a cluster by itself.
     levels = np.log1p(ratios)
     is_content = (weights > 0) & (levels >= min(two_means_threshold(levels), levels[weights > 0].max()))
-    chosen = (lines[number] for number in _content_region(lines, weights, np.flatnonzero(is_content)))
-    return "\n".join(line.text for line in chosen if _is_prose(line))
+    region = _content_region(lines, weights, np.flatnonzero(is_content), _headline(lines, title))
+    return "\n".join(lines[number].text for number in region if _is_prose(lines[number]))
 
 
 def gaussian_smoothed(values: np.ndarray, deviation: float) -> np.ndarray:
@@ -71,27 +73,42 @@ def two_means_threshold(values: np.ndarray) -> float:
     return ordered[separations.argmax() + 1] if len(below) else ordered[0]
 
 
-def _content_region(lines: list[Line], weights: np.ndarray, content: np.ndarray) -> list[int]:
-    """The lines of the element with the most content, of its like siblings, and of a title right above them."""
-    held = Counter()
+def _headline(lines: list[Line], title: str) -> int | None:
+    """The heading that makes up most of the page's title, which the site's name usually does not."""
+    for number, line in enumerate(lines):
+        is_heading = line.block.tag in HEADINGS and not line.is_furniture
+        if is_heading and 2 * len(line.text) > len(title) and line.text in title:
+            return number
+    return None
+
+
+def _content_region(lines: list[Line], weights: np.ndarray, content: np.ndarray, headline: int | None) -> list[int]:
+    """The lines of the element with the most content and of its like siblings, under their headline."""
+    holders, held = [_holder(line) for line in lines], Counter()
     for number in content:
-        held[_holder(lines[number])] += weights[number]
+        held[holders[number]] += weights[number]
+    below = range(len(lines) if headline is None else headline + 1, len(lines))
+    lead = next((number for number in below if weights[number] and lines[number].block.tag == "p"), None)
+    if lead is not None and (holders[lead] in held or holders[lead] is holders[headline]):
+        held[holders[lead]] = _HEADLINE_ADVANTAGE * max(held[holders[lead]], weights[lead])
     [(best, _)] = held.most_common(1)
     if best.parent is None:
-        own = [number for number in content if _holder(lines[number]) is best]
+        own = [number for number in content if holders[number] is best] or [lead]
         return list(range(_grown(lines, own[0], -1), _grown(lines, own[-1], 1) + 1))
 
-    others = {_holder(line) for line in lines} if best.tag == "section" else held
+    others = set(holders) if best.tag == "section" else held
     parts = [part for part in others if (part.parent, part.tag, part.classes) == (best.parent, best.tag, best.classes)]
     numbers = sorted(number for part in parts for number in range(len(lines))[part.first_line : part.end_line])
-    above = lines[numbers[0] - 1]
-    return [numbers[0] - 1, *numbers] if numbers[0] and above.block.tag == "h1" and above.link_share < 1 else numbers
+    if headline is None and numbers[0] and lines[numbers[0] - 1].block.tag == "h1":
+        headline = numbers[0] - 1
+    return [headline, *numbers] if headline is not None and headline < numbers[0] else numbers
 
 
 def _holder(line: Line) -> Element:
-    """The element that a line votes for. A container that stands in for a paragraph passes the vote up."""
+    """The element that a line votes for. A container that stands in for one paragraph passes the vote up."""
     block = line.block
-    return block.article or (block.parent.container if block.tag == "div" else block.container)
+    is_paragraph = block.tag == "div" and block.end_line == block.first_line + 1
+    return block.article or (block.parent.container if is_paragraph else block.container)
 
 
 def _grown(lines: list[Line], number: int, step: int) -> int:

@@ -33,6 +33,12 @@ _FOREIGN_WORDS = frozenset(
     "aside comment comments complementary dialog discussion modal newsletter popup promo recommended related replies "
     "reply share sharing signup social sponsor sponsored subscribe teaser".split()
 )
+# Headings, in English, German, French and Spanish, after which an element holds no more of the article.
+_CLOSING_HEADING = re.compile(
+    r"[\W\d]*(?:(?:reader )?comments?|responses?|replies|leave a (?:comment|reply)|related(?: articles| posts)?"
+    r"|kommentare?|commentaires?|comentarios?)[\W\d]*",
+    re.IGNORECASE,
+)
 # A name such as "has-sidebar" describes the page, not the element.
 _PAGE_STATE = re.compile(r"\b(?:has|with|without|no)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -54,6 +60,7 @@ class Element:
     foreign: bool = False
     titles_article: bool = False
     in_link: bool = False
+    list_part: str = ""
     block: "Element | None" = None
     container: "Element | None" = None
     article: "Element | None" = None
@@ -77,12 +84,12 @@ class Line:
     is_furniture: bool
 
 
-def page_lines(html: str) -> list[Line]:
-    """The page's non-empty lines in order. A tag that the end of the page cuts off is dropped, as in a browser."""
+def page_lines(html: str) -> tuple[str, list[Line]]:
+    """The page's title and its non-empty lines. A tag that the page's end cuts off is dropped, as in a browser."""
     reader = _LineReader()
     reader.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html.removeprefix("\N{BYTE ORDER MARK}")) + " ")
     reader.end_line()
-    return reader.lines
+    return " ".join("".join(reader.title).split()), reader.lines
 
 
 class _LineReader(HTMLParser):
@@ -90,6 +97,7 @@ class _LineReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         page = Element("", "", None, 0)
         page.block = page.container = page
+        self.title: list[str] = []
         self.lines: list[Line] = []
         self._current = page
         self._open = Counter()
@@ -120,6 +128,8 @@ class _LineReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._current.unseen:
             self._parts.append((data, self._current))
+        elif self._current.tag == "title":
+            self.title.append(data)
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Browsers read ``<![...>`` as a comment, where the base class may raise an error."""
@@ -132,7 +142,10 @@ class _LineReader(HTMLParser):
         parts = [(data, element) for data, element in parts if is_furniture or not element.furniture]
         if text := " ".join("".join(data for data, _ in parts).split()):
             linked = sum(len(data.strip()) for data, element in parts if element.in_link)
-            self.lines.append(Line(text, self._tags, min(linked / len(text), 1), parts[0][1].block, is_furniture))
+            block = parts[0][1].block
+            if block.tag in HEADINGS and block.tag != "h1" and _CLOSING_HEADING.fullmatch(text):
+                block.parent.foreign = is_furniture = True
+            self.lines.append(Line(text, self._tags, min(linked / len(text), 1), block, is_furniture))
             self._tags = 0
 
     def _end_implied(self, tag: str) -> None:
@@ -140,12 +153,8 @@ class _LineReader(HTMLParser):
             self.handle_endtag("p")
         if tag == "a" and self._current.tag == "a":
             self.handle_endtag("a")
-        for sibling in _IMPLIED_ENDS.get(tag, ()):
-            element = self._current
-            while self._open[sibling] and element.tag != sibling and element.tag not in _LISTS:
-                element = element.parent
-            if element.tag == sibling:
-                self.handle_endtag(sibling)
+        if self._current.list_part in _IMPLIED_ENDS.get(tag, ()):
+            self.handle_endtag(self._current.list_part)
 
     def _inside_unseen_tag(self) -> bool:
         return self._current.unseen and not self._current.block.unseen
@@ -162,20 +171,28 @@ class _LineReader(HTMLParser):
             names = set()
         is_header = tag == "header" or "header" in names
         child.unseen = parent.unseen or tag in _UNSEEN or _is_hidden(attrs)
-        child.foreign = parent.foreign or tag in ("aside", "dialog", "footer") or bool(names & _FOREIGN_WORDS)
-        child.titles_article = parent.titles_article or (is_header and bool(parent.article) and not parent.furniture)
+        is_beside = tag in ("aside", "dialog", "footer") or (tag == "article" and _has_begun(parent.article, child))
+        child.foreign = parent.foreign or is_beside or bool(names & _FOREIGN_WORDS)
+        in_article = parent.article is not None or self._open["main"] > 0
+        child.titles_article = parent.titles_article or (is_header and in_article and not parent.furniture)
         is_exempt = is_article or (tag in HEADINGS and parent.titles_article)
         child.in_layout = (parent.in_layout or tag in _FURNITURE or bool(names & _LAYOUT_WORDS)) and not is_exempt
         child.form = child if tag == "form" else None if is_article else parent.form
         if tag == "h1" and parent.form is not None:
             parent.form.has_title = True
         child.in_link = (parent.in_link and not is_article) or (tag == "a" and "href" in attrs)
+        child.list_part = tag if tag in _IMPLIED_ENDS or tag in _LISTS else parent.list_part
         child.block = child if tag in _BLOCKS else parent.block
         child.container = child if tag in CONTAINERS else parent.container
-        child.article = child if is_article else parent.article
+        child.article = child if "article" in (tag, attrs.get("role")) else parent.article
         return child
 
 
+def _has_begun(article: Element | None, inner: Element) -> bool:
+    """Whether an article had text before an element inside it. HTML nests comments as articles in that way."""
+    return article is not None and article.first_line < inner.first_line
+
+
 def _is_hidden(attrs: dict[str, str | None]) -> bool:
     by_style = _NOT_DISPLAYED.search(attrs.get("style") or "") is not None
     return by_style or "hidden" in attrs or attrs.get("aria-hidden") == "true"

@@ -39,13 +39,19 @@ LAYOUTS = {
     "article header": "<article>" + BODY.replace("<h1>", "<header><h1>").replace("</h1>", "</h1>By us</header>"),
     "sections": "<div><section>" + BODY.replace("<h2>", "</section><section><h2>") + f"</section></div>{LINKS}",
     "title above": f"<div>{LINKS}</div>" + BODY.replace("</h1>", '</h1><div class="text">') + f"</div>{LINKS}",
+    "nameless long discussion": f'<main><div class="x1">{BODY}</div><div class="x2">{f"<p>{REMARK}" * 9}</div></main>',
+    "comments under a heading": f"<div>{BODY}<h3>2 Comments</h3><p>{REMARK}<p>{REMARK}</div>",
+    "comments as inner articles": f"<article>{BODY}<article><p>{REMARK}</article></article>",
+    "line breaks": f'<div><div class="x1">Sale!</div><div class="x2">{"<br>".join(ARTICLE.splitlines())}</div></div>',
+    "boxes as paragraphs": f'{LINKS}<div class="x1">{BODY.replace("p>", "div>")}</div><div>Imprint</div>',
+    "byline": BODY.replace("</h1>", '</h1><div class="x1">By us</div><div class="x2">') + f"</div>{LINKS}",
     "unclosed menu": f"<nav>{LINKS}<article>{BODY}",
 }
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_only_the_article_is_left(layout):
-    head = '<head><title>Gazette</title><style>p{}</style><script>document.write("<p>no</p>")</script></head>'
+    head = '<head><title>A cold night | Gazette</title><style>p{}</style><script>write("<p>no</p>")</script></head>'
     assert main_text(f"<!DOCTYPE html><html>{head}<body>{LAYOUTS[layout]}</body></html>") == ARTICLE
 
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import html
+import os
 import re
 
 import pytest
@@ -90,6 +91,7 @@ def test_personal_data(spark, sample_dir, texts):
     assert by_id(plans.personal_data(spark, sample_dir)) == expected
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 def test_bpe_round_trip(spark, sample_dir, texts):
     tokenizer = Tokenizer.from_file(tokenizer_path(plans.VOCABULARY))
     ids = {doc_id: tokenizer.encode(text, add_special_tokens=False).ids for doc_id, text in texts.items()}
