@@ -71,9 +71,9 @@ def _bucket_members(signatures: DataFrame, block_documents: int) -> DataFrame:
     load = F.greatest(F.col("n_shingles") / _SHINGLES_PER_PLACE, F.lit(1.0)) / block_documents
     entries = signatures.select("doc_id", load.alias("load"), F.posexplode("bands").alias("band", "bucket"))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.ceil(F.sum("load")).alias("blocks"))
-    shared = stored(sizes.where("size > 1").drop("size"), "shared-buckets")
+    shared = sizes.where("size > 1").drop("size")
     earlier = F.transform(F.slice("bands", 1, F.col("band")), lambda key: F.shiftright(key, 32).cast("int"))
-    members = entries.drop("load").join(shared, "bucket").join(signatures, "doc_id")
+    members = join_lookup(entries.drop("load"), shared, ["bucket"]).join(signatures, "doc_id")
     columns = ["bucket", "blocks", "doc_id", "n_shingles", "sketch", load.alias("load"), earlier.alias("earlier")]
     return stored(members.select(columns), "bucket-members")
 
