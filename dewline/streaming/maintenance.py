@@ -53,7 +53,8 @@ class MaintenanceGate:
     def run(self, until: Callable[[], bool], sites: Sequence[str] | None = None, trigger: Trigger = LIVE) -> None:
         """Run until asked to stop, releasing by the clock, so that a site need not send anything after its pause.
 
-        Only pauses that ended before the last finished trigger began count, since it read all their alerts.
+        A pause is over if it ended before the last finished trigger began. Work off a rate-limited backlog with
+        :meth:`start` first, or an old pause would end before all its alerts were read.
         """
         with Jobs(maintenance=self.start(sites, trigger)) as jobs:
             while not until():
