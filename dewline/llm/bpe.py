@@ -12,11 +12,12 @@ on a margin longer than that context, every adjacent pair has been seen in an en
 import json
 import os
 from collections.abc import Iterator, Sequence
-from itertools import chain
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -24,10 +25,12 @@ from tokenizers import Tokenizer
 from dewline.llm.blocks import list_array, text_blocks
 from dewline.llm.frames import bound_arrow_batches
 
+MAX_LEAF_CHARS = 500_000
+
 # Four characters of context on either side of a boundary, at up to four one-byte tokens each.
 _CONTEXT_TOKENS = 32
-_BYTES_AT_ONCE = 8 * 1024 * 1024
-_CHUNK_BYTES_AT_ONCE = 256 * 1024
+# How byte-level vocabularies split a text into words.
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -36,21 +39,29 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 class ByteBpe:
-    """A byte-level BPE vocabulary in the JSON format of ``tokenizers``, read here and sent to the executors."""
+    """A byte-level BPE vocabulary in the JSON format of ``tokenizers``, read here and sent to the executors.
+
+    Leaves go through ``tiktoken``, which is several times faster. The window around a join has no bound on its
+    length, and goes through ``tokenizers``, whose pattern matching does not give up on a huge run of white space.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         settings = json.loads(tokenizer.to_str())
-        _require_plain_byte_level(settings)
-        added = {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
+        if not (_is_plain_byte_level(settings) and _ids_are_ranks(tokenizer, settings["model"])):
+            raise ValueError("only byte-level BPE with ids in merge order, and no normalisation, is supported")
+        added = {token["id"]: token["content"] for token in settings["added_tokens"]}
         byte_of = _bytes_by_stand_in()
         spellings = {number: bytes(map(byte_of.get, token)) for token, number in settings["model"]["vocab"].items()}
-        spellings |= added
+        ranks, specials = ({data: number for number, data in each.items()} for each in (spellings, added))
+        spellings |= {number: text.encode() for number, text in added.items()}
         token_bytes = pa.array([spellings.get(number) for number in range(max(spellings) + 1)], pa.large_binary())
-        self._shared = spark.sparkContext.broadcast((tokenizer, token_bytes))
-        self._margin = _CONTEXT_TOKENS + 2 * max(map(len, added.values()), default=0)
+        leaf_encoder = tiktoken.Encoding(path, pat_str=_WORD_PATTERN, mergeable_ranks=ranks, special_tokens=specials)
+        shared = map(spark.sparkContext.broadcast, (leaf_encoder, tokenizer, token_bytes))
+        self._leaf_encoder, self._window_encoder, self._token_bytes = shared
+        self._margin = _CONTEXT_TOKENS + 2 * max((len(text.encode()) for text in specials), default=0)
 
     def encode(self, docs: DataFrame, leaf_chars: int = 32_768) -> DataFrame:
         """Each row's ``doc_id`` and ``token_ids``, as the tokenizer gives them with no special tokens added.
@@ -59,6 +70,8 @@ class ByteBpe:
         text of any length is encoded whole, and ``leaf_chars`` does not change the result. Every row comes back
         once, whether its id is null or repeated. Other columns are ignored; an empty table gives an empty result.
         """
+        if not 1 <= leaf_chars <= MAX_LEAF_CHARS:
+            raise ValueError(f"a leaf must have 1 to {MAX_LEAF_CHARS} characters")
         bound_arrow_batches(docs.sparkSession)
         texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).fillna({"text": ""})
         is_long = F.octet_length("text") > leaf_chars
@@ -84,16 +97,19 @@ class ByteBpe:
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for part, texts in text_blocks(batch["text"], _BYTES_AT_ONCE):
-                    yield batch[part].drop_columns("text").append_column("token_ids", self._tokens(texts))
+                for part, texts in text_blocks(batch["text"]):
+                    encoder = self._leaf_encoder.value
+                    ids = [encoder.encode_to_numpy(t.decode(errors="replace"), allowed_special="all") for t in texts]
+                    token_ids = list_array(np.concatenate(ids).astype(np.int32), [len(each) for each in ids])
+                    yield batch[part].drop_columns("text").append_column("token_ids", token_ids)
 
         return rows.mapInArrow(encode, f"{rows.drop('text').schema.toDDL()}, token_ids array<int>")
 
     def _tree_encoded(self, texts: DataFrame, leaf_chars: int) -> DataFrame:
         def halve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for row in range(len(batch)):
-                    leaves = _halved(batch["text"][row].as_py(), leaf_chars)
+                for row, text in enumerate(batch["text"].cast(pa.large_binary())):
+                    leaves = _halved(text.as_py().decode(errors="replace"), leaf_chars)
                     names = {name: batch[name].take([row] * len(leaves)) for name in ("doc_id", "digest")}
                     yield pa.record_batch({**names, "leaf": np.arange(len(leaves)), "text": leaves})
 
@@ -121,7 +137,8 @@ class ByteBpe:
             start = self._character_start(left, max(len(left) - reach, 0), step=-1)
             end = self._character_start(right, min(reach, len(right)), step=1)
             around = np.concatenate([left[start:], right[:end]])
-            window = self._tokens(self._spelled(list_array(around, [len(around)])).to_pylist()).flatten().to_numpy()
+            text = b"".join(self._token_bytes.value.take(around).to_pylist()).decode()
+            window = np.array(self._window_encoder.value.encode(text, add_special_tokens=False).ids, np.int32)
             left_agrees = start == 0 or np.array_equal(window[:margin], around[:margin])
             right_agrees = end == len(right) or np.array_equal(window[-margin:], around[-margin:])
             if left_agrees and right_agrees:
@@ -130,32 +147,12 @@ class ByteBpe:
 
     def _character_start(self, ids: np.ndarray, place: int, step: int) -> int:
         """The nearest place in one direction where a token does not begin in the middle of a character."""
-        _, token_bytes = self._shared.value
-        while place < len(ids) and token_bytes[ids[place]].as_py()[0] & 0xC0 == 0x80:
+        while place < len(ids) and self._token_bytes.value[ids[place]].as_py()[0] & 0xC0 == 0x80:
             place += step
         return place
 
-    def _tokens(self, texts: Sequence[bytes]) -> pa.ListArray:
-        """No token spans a visible ASCII character and a space after it, so each distinct chunk is encoded once."""
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer, _ = self._shared.value
-        data = np.frombuffer(b"".join(texts), np.uint8)
-        text_edges = np.cumsum([0, *map(len, texts)])
-        is_edge = np.zeros(len(data) + 1, bool)
-        is_edge[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20) & (data[:-1] < 0x7F)
-        is_edge[text_edges] = True
-        edges = np.flatnonzero(is_edge)
-        buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
-        chunks = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers).dictionary_encode()
-        encodings = chain.from_iterable(
-            tokenizer.encode_batch_fast([chunk.decode(errors="replace") for chunk in part], add_special_tokens=False)
-            for _, part in text_blocks(chunks.dictionary, _CHUNK_BYTES_AT_ONCE)
-        )
-        by_chunk = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32())).take(chunks.indices)
-        return pa.ListArray.from_arrays(by_chunk.offsets.take(np.searchsorted(edges, text_edges)), by_chunk.values)
-
     def _spelled(self, token_ids: pa.ListArray) -> pa.Array:
-        _, token_bytes = self._shared.value
+        token_bytes = self._token_bytes.value
         ids = token_ids.flatten().fill_null(-1).to_numpy()
         parts = token_bytes.take(pa.array(ids, mask=(ids < 0) | (ids >= len(token_bytes)))).fill_null(b"")
         counts = token_ids.value_lengths().fill_null(0).to_numpy()
@@ -163,7 +160,7 @@ class ByteBpe:
 
 
 def _halved(text: str, leaf_chars: int) -> list[str]:
-    if len(text) <= max(leaf_chars, 1):
+    if len(text) <= leaf_chars:
         return [text]
     return _halved(text[: len(text) // 2], leaf_chars) + _halved(text[len(text) // 2 :], leaf_chars)
 
@@ -175,15 +172,18 @@ def _bytes_by_stand_in() -> dict[str, int]:
     return {chr(value): value for value in visible} | {chr(256 + place): value for place, value in enumerate(hidden)}
 
 
-def _require_plain_byte_level(settings: dict) -> None:
+def _is_plain_byte_level(settings: dict) -> bool:
     """Joins are only exact where tokens spell the text itself and boundaries depend on nearby characters alone."""
     splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
     is_byte_level = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
     extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     is_plain = model["type"] == "BPE" and settings["normalizer"] is None and not any(map(model.get, extras))
-    reaches_out = any(
-        token["lstrip"] or token["rstrip"] or token["single_word"] or " " in token["content"]
-        for token in settings["added_tokens"]
-    )
-    if not (is_byte_level and is_plain) or reaches_out:
-        raise ValueError("only byte-level BPE without normalisation or a prefix space is supported")
+    reaches_out = any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in settings["added_tokens"])
+    return is_byte_level and is_plain and not reaches_out
+
+
+def _ids_are_ranks(tokenizer: Tokenizer, model: dict) -> bool:
+    """Whether merging by lowest id is the same as applying the listed merges, so that both libraries agree."""
+    merged = [left + right for left, right in model["merges"]]
+    are_in_order = all(model["vocab"][earlier] < model["vocab"][later] for earlier, later in pairwise(merged))
+    return are_in_order and all(len(tokenizer.model.tokenize(token)) == 1 for token in merged)
