@@ -2,9 +2,9 @@
 
 Validated patterns find e-mail addresses, IP addresses, card numbers and phone numbers. These *seeds* then teach
 the wording that surrounds personal data, in the manner of Snowball (Agichtein and Gravano, 2000). Every
-identifier-like token is an *instance*, and its neighbouring words form *patterns*. A pattern scores by the
-instances it surrounds, an instance by its best trusted pattern, and so on in rounds. What a trusted pattern
-surrounds is personal data too: a local phone number, say, or a customer number.
+identifier-like token is an *instance*, and its neighbouring words and its own shape form *patterns*. A pattern
+scores by the instances it matches, an instance by its best trusted pattern, and so on in turn. What a trusted
+pattern matches is personal data too: a local phone number, say, or a card number with a typing error.
 """
 
 from collections.abc import Callable
@@ -21,12 +21,14 @@ LEARNED_KIND = "identifier"
 SPANS_TYPE = "array<struct<kind: string, start: long, end: long>>"
 
 _CONTEXT_CHARS = 60
-# Letters and digits, with single joiners between them, and further groups of digits after a space.
 _TOKEN_CHAR = r"[\p{L}\p{N}]"
-_IDENTIFIER = (
-    rf"(?<!{_TOKEN_CHAR})(?<!{_TOKEN_CHAR}[-_./@])(?=(?:\p{{L}}[-_./@]?+)*+[0-9])"
-    rf"{_TOKEN_CHAR}++(?:[-_./@]{_TOKEN_CHAR}++|(?<=[0-9])\x20[0-9]{_TOKEN_CHAR}*+)*+"
-)
+_IDENTIFIER = rf"""(?x)
+    (?<!{_TOKEN_CHAR}) (?<!{_TOKEN_CHAR}[-_./@])                # at the start of a token,
+    (?:\+[0-9]{{1,3}}\x20?)? (?:\([0-9]{{1,4}}\)\x20?)?          # after any dialling codes,
+    (?=(?:\p{{L}}[-_./@]?+)*+[0-9]) {_TOKEN_CHAR}++             # letters and at least one digit,
+    (?: [-_./@]{_TOKEN_CHAR}++                                  # in parts with single joiners
+      | (?<=[0-9]) (?<![0-9]{{9}}) \x20[0-9]{{1,8}}+ (?!{_TOKEN_CHAR}|\.[0-9])   # or in short groups of digits
+    )*+"""
 _LEAST_IDENTIFIER_CHARS = 6
 # A pattern is scored as if it also surrounded this many unknown instances, so a few lucky hits earn no trust.
 _DOUBT = 2.0
@@ -74,12 +76,12 @@ KINDS = (
 _CANDIDATE = Kind(LEARNED_KIND, _IDENTIFIER, lambda value: F.length(value) >= _LEAST_IDENTIFIER_CHARS)
 
 
-def find_personal_data(docs: DataFrame, trust: float = 0.8, rounds: int = 3, output: str = "spans") -> DataFrame:
+def find_personal_data(docs: DataFrame, trust: float = 0.8, passes: int = 3, output: str = "spans") -> DataFrame:
     """The rows with one more column, ``output``: each span's ``kind``, ``start`` and ``end`` in code points.
 
     Spans are in order of start and then of ``KINDS``. Seeds of different kinds may overlap; a learned span, of
     kind ``identifier``, never overlaps a seed. A pattern is trusted once it scores ``trust``, and scoring stops
-    after ``rounds``, or as soon as a round trusts nothing new. All documents contribute to the scores.
+    after ``passes``, or as soon as a pass trusts nothing new. All documents contribute to the scores.
 
     A null text has no spans, and a text of any length is read whole. Every row comes back once, whether its id is
     null or repeated, and copies of a text do not add to a pattern's score. Other columns pass through, except one
@@ -91,7 +93,7 @@ def find_personal_data(docs: DataFrame, trust: float = 0.8, rounds: int = 3, out
     mentions = stored(listed, "mentions")
     seeds = mentions.where(F.col("rank") < len(KINDS))
     uses = mentions.withColumn("pattern", F.explode("patterns")).drop("patterns")
-    trusted = trusted_patterns(uses.select("pattern", "instance"), seeds.select("instance"), trust, rounds)
+    trusted = trusted_patterns(uses.select("pattern", "instance"), seeds.select("instance"), trust, passes)
     learned = join_lookup(uses.where(F.col("rank") == len(KINDS)), trusted, ["pattern"])
 
     names = F.array(*(F.lit(kind.name) for kind in (*KINDS, _CANDIDATE)))
@@ -104,7 +106,7 @@ def find_personal_data(docs: DataFrame, trust: float = 0.8, rounds: int = 3, out
     return joined.select(*others, parsed.alias(output))
 
 
-def trusted_patterns(uses: DataFrame, seeds: DataFrame, trust: float = 0.8, rounds: int = 3) -> DataFrame:
+def trusted_patterns(uses: DataFrame, seeds: DataFrame, trust: float = 0.8, passes: int = 3) -> DataFrame:
     """Each trusted ``pattern`` and its ``score``, from ``(pattern, instance)`` uses and the seed instances.
 
     A pattern's score is the mean confidence of its distinct instances. A seed's confidence is 1, and another
@@ -113,13 +115,13 @@ def trusted_patterns(uses: DataFrame, seeds: DataFrame, trust: float = 0.8, roun
     graph = stored(uses.distinct(), "pattern-graph")
     certain = seeds.select("instance", F.lit(1.0).alias("score"))
     evidence, trusted_so_far = certain, 0
-    for rounds_left in reversed(range(max(rounds, 1))):
+    for passes_left in reversed(range(max(passes, 1))):
         confidences = evidence.groupBy("instance").agg(F.max("score").alias("confidence"))
         scored = join_lookup(graph, confidences, ["instance"], "left").groupBy("pattern")
         scores = scored.agg((F.sum("confidence") / (F.count("*") + _DOUBT)).alias("score"))
         trusted = stored(scores.where(F.round("score", 9) >= trust), "trusted-patterns")
         trusted_before, trusted_so_far = trusted_so_far, trusted.count()
-        if trusted_so_far == trusted_before or not rounds_left:
+        if trusted_so_far == trusted_before or not passes_left:
             break
         evidence = certain.unionByName(join_lookup(graph, trusted, ["pattern"]).drop("pattern"))
     return trusted
@@ -174,7 +176,8 @@ def _mentions(text: Column) -> Column:
 
 
 def _patterns(match: Column) -> Column:
-    """The two words before a match, the two around it and the two after it, as far as its line has them."""
+    """A match's shape, and the two words before it, around it and after it, as far as its line has them."""
+    shape = F.regexp_replace(F.regexp_replace(match["value"], r"\p{L}+", "a"), "[0-9]", "9")
 
     def words(side: str, other_lines: str) -> Column:
         return F.regexp_extract_all(F.lower(F.regexp_replace(match[side], other_lines, "")), F.lit(r"\p{L}+"), 0)
@@ -184,6 +187,7 @@ def _patterns(match: Column) -> Column:
         first, second = F.get(after, 0), F.get(after, 1)
         return F.array_compact(
             F.array(
+                F.concat(F.lit("shape: "), shape),
                 F.concat(second_last, F.lit(" "), last, F.lit(" _")),
                 F.concat(last, F.lit(" _ "), first),
                 F.concat(F.lit("_ "), first, F.lit(" "), second),

@@ -35,21 +35,27 @@ def test_seeds_match_the_plain_patterns(spark):
     assert spans_of(documents(spark, texts), trust=1.1) == expected
 
 
-def test_contexts_of_seeds_reveal_other_identifiers_round_by_round(spark):
+def test_contexts_of_seeds_reveal_other_identifiers_pass_by_pass(spark):
     seeds = [f"Please call me on +1 202 555 {1000 + n}" for n in range(300)]
     local = [f"Or call me on 555-{2000 + n}\nMy pager is 555-{2000 + n}" for n in range(30)]
     orders = [f"See order number 77{3000 + n}" for n in range(30)] + ["See order number +1 202 555 0100"] * 300
     probes = {-1: "You can call me on 0171 5550123.", -2: "The pager is PG-99812", -3: "Your order number 991234"}
     docs = documents(spark, dict(enumerate(seeds + local + orders)) | probes)
 
-    def probed(rounds):
-        texts = dict(masked_texts(docs, rounds=rounds).collect())
+    def probed(passes):
+        texts = dict(masked_texts(docs, passes=passes).collect())
         return [texts[doc_id] for doc_id in probes]
 
     assert probed(1) == ["You can call me on [IDENTIFIER].", probes[-2], probes[-3]]
     assert probed(3) == ["You can call me on [IDENTIFIER].", "The pager is [IDENTIFIER]", probes[-3]]
 
 
+def test_shapes_of_seeds_reveal_numbers_that_run_together(spark):
+    texts = {n: f"+1 (202) 555-01{n}, 10.0.0.{n}" for n in range(10, 40)}
+    texts[0] = "+1 (202) 555-0199 10.0.0.99 since 2026-03-08"
+    assert dict(masked_texts(documents(spark, texts)).collect())[0] == "[IDENTIFIER] [IP] since 2026-03-08"
+
+
 def test_masks_odd_rows_and_an_empty_table(spark):
     mark = "\N{BYTE ORDER MARK}"
     cases = [

@@ -82,13 +82,15 @@ def test_benchmark_overlap(spark, sample_dir, texts):
 
 
 def test_personal_data(spark, sample_dir, texts):
-    def summary(spans):
-        listed = ",".join(":".join(map(str, span)) for span in spans)
-        kinds = [span[0] for span in spans]
-        return *map(kinds.count, ("email", "ip", "card", "phone")), sha256(listed), listed
-
-    expected = {doc_id: summary(brute_force.personal_spans(text)) for doc_id, text in texts.items()}
-    assert by_id(plans.personal_data(spark, sample_dir)) == expected
+    found = by_id(plans.personal_data(spark, sample_dir))
+    assert found.keys() == texts.keys()
+    for doc_id, (*counts, digest, listed) in found.items():
+        spans = brute_force.personal_spans(texts[doc_id])
+        seeds, kinds = [":".join(map(str, span)) for span in spans], [span[0] for span in spans]
+        assert counts == [kinds.count(kind) for kind in ("email", "ip", "card", "phone")]
+        assert digest == sha256(",".join(seeds))
+        assert [label for label in listed.split(",") if label and not label.startswith("identifier:")] == seeds
+        assert not listed or re.search("[0-9]", texts[doc_id])
 
 
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
