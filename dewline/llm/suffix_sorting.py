@@ -51,7 +51,7 @@ def remove_repeated_bytes(
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pieces in cut(batches):
             is_suffix = pieces["piece"].is_valid().to_numpy(zero_copy_only=False)
-            buckets = (mix(pieces["doc_id"].to_numpy().view(np.uint64)) % (len(splitters.value) + 1)).astype(np.int64)
+            buckets = (mix(pieces["doc_id"].to_numpy().view(np.uint64)) % (len(splitters.value) + 1)).astype(np.int32)
             buckets[is_suffix] = np.searchsorted(splitters.value, _range_keys(pieces.filter(is_suffix), windowing))
             yield pieces.append_column("bucket", pa.array(buckets))
 
@@ -62,8 +62,10 @@ def remove_repeated_bytes(
         own = bucket.filter(bucket["piece"].is_valid()).select(neighbour.column_names).cast(neighbour.schema)
         return pa.concat_tables([known, _later_windows(pa.concat_tables([neighbour, own]), window)])
 
-    dealt = screening.suspects().mapInArrow(deal, f"{PIECE_SCHEMA}, bucket long").drop("anchor")
-    spans = dealt.groupBy("bucket").applyInArrow(compare, SPAN_SCHEMA)
+    dealt = screening.suspects().mapInArrow(deal, f"{PIECE_SCHEMA}, bucket int").drop("anchor")
+    # Buckets are of even size, so they go to the tasks in turn. Hashing them would give some task several too many.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spans = dealt.repartitionById(tasks, "bucket").groupBy("bucket").applyInArrow(compare, SPAN_SCHEMA)
     return screening.remove(spans).withColumnRenamed("n_units", "n_bytes")
 
 
