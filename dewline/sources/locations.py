@@ -21,6 +21,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    def qualified(self) -> str:
+        """The absolute path with its file system spelled out, which means the same on every machine."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether anything is at this path."""
         return self._files.exists(self._path)
