@@ -60,9 +60,11 @@ def write_warc(
     """
     spark = pages.sparkSession
     bound_arrow_batches(spark)
-    if Location(spark, folder).names():
+    target = Location(spark, folder)
+    if target.names():
         raise FileExistsError(f"{folder} is not empty")
-    Location(spark, folder).make_folder()
+    target.make_folder()
+    folder = target.qualified()
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload")
     url = F.coalesce(F.col("url").cast("string"), F.lit("about:blank")).alias("url")
@@ -127,8 +129,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
 
 def _file_system(path: str) -> tuple[FileSystem, str]:
-    """Arrow's file system for a path as Hadoop spells it, which is without percent-encoding."""
-    local = re.fullmatch(r"(?:file:(?://)?)?(/.*|[^:]*)", path)
+    """Arrow's file system for a qualified path as Hadoop spells it, which is without percent-encoding."""
+    local = re.fullmatch("file:(?://)?(/.*)", path)
     return (LocalFileSystem(), local[1]) if local else FileSystem.from_uri(re.sub("^s3a:", "s3:", quote(path, ":/@")))
 
 
@@ -167,7 +169,7 @@ def _page_member(page: dict, date: str, level: int) -> bytes:
 
 def _write_file(folder: str, name: str, members: Iterator[bytes], file_bytes: int) -> pa.RecordBatch:
     """Take members until the file is full. It gets its name only once it is complete."""
-    files, root = _file_system(folder.rstrip("/"))
+    files, root = _file_system(folder)
     draft, size, records = f"{root}/_draft-{uuid.uuid4().hex}", 0, 0
     with files.open_output_stream(draft, compression=None, buffer_size=_BATCH_BYTES) as stream:
         for member in members:
@@ -176,7 +178,7 @@ def _write_file(folder: str, name: str, members: Iterator[bytes], file_bytes: in
             if size >= file_bytes:
                 break
     files.move(draft, f"{root}/{name}")
-    return pa.record_batch({"path": [f"{folder.rstrip('/')}/{name}"], "bytes": [size], "records": [records]})
+    return pa.record_batch({"path": [f"{folder}/{name}"], "bytes": [size], "records": [records]})
 
 
 def _read_split(path: str, start: int, end: int) -> Iterator[pa.RecordBatch]:
