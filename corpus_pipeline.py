@@ -2,8 +2,12 @@
 
 Every stage but the last returns the columns of ``documents`` and drops any others. An empty table passes through
 all of them, a text of any length is handled whole, and a null ``lang``, ``source`` or ``n_chars`` has no effect.
+
+As a job: ``spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,7 @@ from dewline.llm.near_duplicates import near_duplicate_groups
 from dewline.llm.personal_data import find_personal_data, masked
 from dewline.llm.plans import VOCABULARY, read_corpus_table
 from dewline.llm.quality_classifier import classify_documents, train_quality_model
+from dewline.session import build_session
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -69,3 +74,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn a table of raw documents into training tokens.")
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the tokens")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
