@@ -31,7 +31,7 @@ _ROWS_AT_ONCE = 1_024
 
 
 def near_duplicate_groups(
-    docs: DataFrame, percent: int = 80, shingle_words: int = 5, block_documents: int = 512
+    docs: DataFrame, percent: int = 80, shingle_words: int = 5, block_documents: int = 256
 ) -> DataFrame:
     """Each document's ``n_shingles``, its ``component_id``, and whether it is ``kept`` to stand for its group.
 
@@ -82,9 +82,7 @@ def _linkable(members: DataFrame, texts: DataFrame, sketching: Sketching) -> Dat
     """Add ``n_private``, the shingles that no other member has, and drop the members with too many to be linked."""
     if members.isEmpty():
         return members.withColumn("n_private", F.lit(0)).limit(0)
-    shingles = sketching.shingle_hashes(filter_by_ids(texts, members.select("doc_id").distinct(), "semi"))
-    holders = shingles.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
-    private = holders.where("holders = 1").groupBy("doc_id").agg(F.count("*").alias("n_private"))
+    private = sketching.private_shingles(filter_by_ids(texts, members.select("doc_id").distinct(), "semi"))
     counted = join_lookup(members, private, ["doc_id"], "left").fillna({"n_private": 0})
     best_partners = counted.groupBy("bucket").agg(F.min("n_private").alias("least_private"))
     most_shared, least_union = F.col("n_shingles") - F.col("n_private"), F.col("n_shingles") + F.col("least_private")
@@ -198,7 +196,7 @@ def _spanning_links(members: pa.RecordBatch, sketching: Sketching) -> pa.RecordB
 
 
 def _roots(links: DataFrame) -> DataFrame:
-    """Links straight to each component's least id. Tasks first flatten their share, which saves most rounds."""
+    """Links straight to each component's least id. Tasks first flatten their share, which saves most steps."""
 
     def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forest = _Forest()

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dewline.llm.blocks import Words, list_array, mix, ranges, run_starts, text_blocks, window_hashes
 
@@ -73,17 +74,20 @@ class Sketching:
 
         return texts.mapInArrow(sign, "doc_id long, n_shingles long, set_key binary, bands array<long>, sketch binary")
 
-    def shingle_hashes(self, texts: DataFrame) -> DataFrame:
-        """A ``doc_id`` and a hashed ``shingle`` for each member of each text's set."""
+    def private_shingles(self, texts: DataFrame) -> DataFrame:
+        """``n_private`` for each text with shingles that none of the others has. Blocks count theirs first."""
 
-        def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for rows, block in text_blocks(batch["text"]):
                     sets = self._hashed_sets(block)
                     ids = np.repeat(batch["doc_id"][rows].to_numpy(), [len(each) for each in sets])
-                    yield pa.record_batch({"doc_id": ids, "shingle": np.concatenate(sets).view(np.int64)})
+                    hashes, firsts, holders = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
+                    yield pa.record_batch({"shingle": hashes.view(np.int64), "doc_id": ids[firsts], "holders": holders})
 
-        return texts.mapInArrow(unfold, "doc_id long, shingle long")
+        shingles = texts.mapInArrow(count, "shingle long, doc_id long, holders long").groupBy("shingle")
+        totals = shingles.agg(F.sum("holders").alias("holders"), F.min("doc_id").alias("doc_id"))
+        return totals.where("holders = 1").groupBy("doc_id").agg(F.count("*").alias("n_private"))
 
     def _sign(self, texts: Sequence[bytes]) -> dict[str, pa.Array]:
         sets = self._hashed_sets(texts)
