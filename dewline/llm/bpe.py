@@ -11,7 +11,7 @@ on a margin longer than that context, every adjacent pair has been seen in an en
 
 import json
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -41,8 +41,8 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 class ByteBpe:
     """A byte-level BPE vocabulary in the JSON format of ``tokenizers``, read here and sent to the executors.
 
-    Leaves go through ``tiktoken``, which is several times faster. The window around a join has no bound on its
-    length, and goes through ``tokenizers``, whose pattern matching does not give up on a huge run of white space.
+    Leaves and windows go through ``tiktoken``, which is several times faster. Its pattern matching gives up on a huge
+    run of white space, so a task loads ``tokenizers`` if a window ever outgrows ``MAX_LEAF_CHARS``.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -58,14 +58,16 @@ class ByteBpe:
         ranks, specials = ({data: number for number, data in each.items()} for each in (spellings, added))
         spellings |= {number: text.encode() for number, text in added.items()}
         token_bytes = pa.array([spellings.get(number) for number in range(max(spellings) + 1)], pa.large_binary())
-        leaf_encoder = tiktoken.Encoding(path, pat_str=_WORD_PATTERN, mergeable_ranks=ranks, special_tokens=specials)
-        shared = map(spark.sparkContext.broadcast, (leaf_encoder, tokenizer, token_bytes))
-        self._leaf_encoder, self._window_encoder, self._token_bytes = shared
+        encoding = tiktoken.Encoding(path, pat_str=_WORD_PATTERN, mergeable_ranks=ranks, special_tokens=specials)
+        shared = map(spark.sparkContext.broadcast, (encoding, tokenizer, token_bytes))
+        self._encoding, self._tokenizer, self._token_bytes = shared
         self._margin = _CONTEXT_TOKENS + 2 * max((len(text.encode()) for text in specials), default=0)
 
-    def encode(self, docs: DataFrame, leaf_chars: int = 32_768) -> DataFrame:
+    def encode(self, docs: DataFrame, leaf_chars: int = 32_768, decoded: bool = False) -> DataFrame:
         """Each row's ``doc_id`` and ``token_ids``, as the tokenizer gives them with no special tokens added.
 
+        ``decoded`` adds the ``text`` that :meth:`decode` would give, without sending the ids to Python again.
+
         A special token that is spelled out in a text gets its own id. A null text is empty and has no tokens. A
         text of any length is encoded whole, and ``leaf_chars`` does not change the result. Every row comes back
         once, whether its id is null or repeated. Other columns are ignored; an empty table gives an empty result.
@@ -75,7 +77,8 @@ class ByteBpe:
         bound_arrow_batches(docs.sparkSession)
         texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).fillna({"text": ""})
         is_long = F.octet_length("text") > leaf_chars
-        return self._encoded(texts.where(~is_long)).unionByName(self._tree_encoded(texts.where(is_long), leaf_chars))
+        short = self._encoded(texts.where(~is_long), decoded)
+        return short.unionByName(self._tree_encoded(texts.where(is_long), leaf_chars, decoded))
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """``doc_id`` and ``token_ids`` with the ``text`` that they spell, special tokens included.
@@ -83,29 +86,31 @@ class ByteBpe:
         Null or no ids give the empty text, and unknown ids are skipped. Bytes that are not UTF-8 become U+FFFD.
         """
         bound_arrow_batches(encoded.sparkSession)
+        typed = encoded.select(F.col("doc_id").cast("long"), F.col("token_ids").cast("array<int>"))
+        return self._mapped(typed, iter, "doc_id long", decoded=True)
 
-        def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                texts = [data.decode(errors="replace") for data in self._spelled(batch["token_ids"]).to_pylist()]
-                yield batch.append_column("text", pa.array(texts, pa.string()))
+    def _mapped(self, rows: DataFrame, step: Callable, other_columns: str, decoded: bool) -> DataFrame:
+        """Run a step whose batches end in ``token_ids``, and decode those in the same task if asked to."""
 
-        typed = encoded.select(F.col("doc_id").cast("long"), F.col("token_ids").cast("array<int>"))
-        return typed.mapInArrow(spell, "doc_id long, token_ids array<int>, text string")
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in step(batches):
+                yield batch.append_column("text", self._spelled(batch["token_ids"])) if decoded else batch
+
+        return rows.mapInArrow(run, f"{other_columns}, token_ids array<int>{', text string' if decoded else ''}")
 
-    def _encoded(self, rows: DataFrame) -> DataFrame:
+    def _encoded(self, rows: DataFrame, decoded: bool = False) -> DataFrame:
         """The rows with ``token_ids`` in place of their ``text``."""
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for part, texts in text_blocks(batch["text"]):
-                    encoder = self._leaf_encoder.value
-                    ids = [encoder.encode_to_numpy(t.decode(errors="replace"), allowed_special="all") for t in texts]
-                    token_ids = list_array(np.concatenate(ids).astype(np.int32), [len(each) for each in ids])
+                    ids = [self._tokens(text) for text in texts]
+                    token_ids = list_array(np.concatenate(ids), [len(each) for each in ids])
                     yield batch[part].drop_columns("text").append_column("token_ids", token_ids)
 
-        return rows.mapInArrow(encode, f"{rows.drop('text').schema.toDDL()}, token_ids array<int>")
+        return self._mapped(rows, encode, rows.drop("text").schema.toDDL(), decoded)
 
-    def _tree_encoded(self, texts: DataFrame, leaf_chars: int) -> DataFrame:
+    def _tree_encoded(self, texts: DataFrame, leaf_chars: int, decoded: bool) -> DataFrame:
         def halve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row, text in enumerate(batch["text"].cast(pa.large_binary())):
@@ -124,8 +129,8 @@ class ByteBpe:
         spread = leaves.groupBy(leaves.columns).agg(F.count("*").cast("int").alias("rows"))
         in_order = F.sort_array(F.collect_list(F.struct("leaf", "token_ids")))["token_ids"]
         gathered = self._encoded(spread).groupBy("doc_id", "digest", "rows").agg(in_order.alias("leaves"))
-        joined = gathered.drop("digest").mapInArrow(concatenate, "doc_id long, rows int, token_ids array<int>")
-        return joined.select(F.explode(F.array_repeat("doc_id", "rows")).alias("doc_id"), "token_ids")
+        joined = self._mapped(gathered.drop("digest"), concatenate, "doc_id long, rows int", decoded)
+        return joined.withColumn("doc_id", F.explode(F.array_repeat("doc_id", "rows"))).drop("rows")
 
     def _joined(self, leaves: Sequence[np.ndarray]) -> np.ndarray:
         """The tokens of the leaves' texts taken as one."""
@@ -137,8 +142,7 @@ class ByteBpe:
             start = self._character_start(left, max(len(left) - reach, 0), step=-1)
             end = self._character_start(right, min(reach, len(right)), step=1)
             around = np.concatenate([left[start:], right[:end]])
-            text = b"".join(self._token_bytes.value.take(around).to_pylist()).decode()
-            window = np.array(self._window_encoder.value.encode(text, add_special_tokens=False).ids, np.int32)
+            window = self._tokens(b"".join(self._token_bytes.value.take(around).to_pylist()))
             left_agrees = start == 0 or np.array_equal(window[:margin], around[:margin])
             right_agrees = end == len(right) or np.array_equal(window[-margin:], around[-margin:])
             if left_agrees and right_agrees:
@@ -151,12 +155,19 @@ class ByteBpe:
             place += step
         return place
 
+    def _tokens(self, data: bytes) -> np.ndarray:
+        text = data.decode(errors="replace")
+        if len(text) > MAX_LEAF_CHARS:
+            return np.array(self._tokenizer.value.encode(text, add_special_tokens=False).ids, np.int32)
+        return self._encoding.value.encode_to_numpy(text, allowed_special="all").astype(np.int32)
+
     def _spelled(self, token_ids: pa.ListArray) -> pa.Array:
         token_bytes = self._token_bytes.value
         ids = token_ids.flatten().fill_null(-1).to_numpy()
         parts = token_bytes.take(pa.array(ids, mask=(ids < 0) | (ids >= len(token_bytes)))).fill_null(b"")
         counts = token_ids.value_lengths().fill_null(0).to_numpy()
-        return pc.binary_join(list_array(parts, counts), pa.scalar(b"", pa.large_binary()))
+        joined = pc.binary_join(list_array(parts, counts), pa.scalar(b"", pa.large_binary()))
+        return pa.array([data.decode(errors="replace") for data in joined.to_pylist()], pa.string())
 
 
 def _halved(text: str, leaf_chars: int) -> list[str]:

@@ -61,7 +61,7 @@ def train_quality_model(
         raise ValueError(f"give 1 to {MAX_LABELLERS} labellers")
     bound_arrow_batches(docs.sparkSession)
     texts = docs.select(F.col("text").cast("string")).withColumn("key", F.xxhash64("text"))
-    ballots = stored(_with_votes(texts, labellers).select("key", "votes").distinct(), "ballots")
+    ballots = stored(_ballots(texts, labellers), "ballots")
     tallies = ballots.groupBy("votes").count().orderBy("votes").collect()
     patterns = np.array([row["votes"] for row in tallies], float).reshape(-1, len(labellers))
     label_model = fit_label_model(patterns, np.array([row["count"] for row in tallies], float))
@@ -70,8 +70,7 @@ def train_quality_model(
         share = label_model.good_share
         return QualityModel(np.zeros(FEATURES), float(np.log(share / (1 - share))), accuracies)
 
-    last_key = ballots.select("key").orderBy("key").limit(sample_texts).agg(F.max("key")).first()[0]
-    sample = _with_votes(texts.where(F.col("key") <= last_key).distinct(), labellers)
+    sample = texts.join(F.broadcast(ballots.orderBy("key").limit(sample_texts)), "key").distinct()
     learner = LogisticRegression(weightCol="weight", regParam=_PENALTY, standardization=False, maxIter=40, tol=1e-4)
     fitted = learner.fit(stored(_soft_examples(sample, label_model), "examples"))
     return QualityModel(fitted.coefficients.toArray(), fitted.intercept, accuracies)
@@ -103,12 +102,12 @@ def hashed_features(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.
     return rows, columns, np.sqrt(np.diff(firsts, append=len(cells)) / words.counts[rows])
 
 
-def _with_votes(texts: DataFrame, labellers: Mapping[str, str]) -> DataFrame:
-    """The texts with words on which any labeller votes, with all their ``votes``."""
-    measured = texts.select("key", "text", F.inline(F.array(word_signals(F.col("text")))))
+def _ballots(texts: DataFrame, labellers: Mapping[str, str]) -> DataFrame:
+    """The ``key`` and all ``votes`` of each distinct text with words on which any labeller votes."""
+    measured = texts.select("key", F.inline(F.array(word_signals(F.col("text")))))
     votes = F.array(*(F.coalesce(F.signum(F.expr(vote)).cast("int"), F.lit(0)) for vote in labellers.values()))
-    voted = measured.where("words > 0").select("key", "text", votes.alias("votes"))
-    return voted.where(F.exists("votes", lambda vote: vote != 0))
+    voted = measured.where("words > 0").select("key", votes.alias("votes"))
+    return voted.where(F.exists("votes", lambda vote: vote != 0)).distinct()
 
 
 def _soft_examples(sample: DataFrame, label_model: LabelModel) -> DataFrame:

@@ -41,7 +41,7 @@ def test_odd_rows_very_long_texts_and_an_empty_table(spark, bpe):
     long, other = prose(chance, 3_000), prose(chance, 600)
     rows = [(1, None), (2, ""), (3, "a"), (3, "a"), (4, long), (4, other), (4, other), (None, other), (None, " b")]
     docs = with_extra_columns(documents(spark, rows), "token_ids", "leaf", "digest", "rows")
-    assert_same_rows(bpe.decode(bpe.encode(docs)), round_trips(rows))
+    assert_same_rows(bpe.encode(docs, decoded=True), round_trips(rows))
     assert bpe.decode(bpe.encode(docs.limit(0))).collect() == []
 
 
