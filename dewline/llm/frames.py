@@ -8,7 +8,7 @@ from dewline.sources.workspace import new_work_folder
 BROADCAST_IDS = 2_000_000
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 8 * 1024 * 1024
+_BATCH_BYTES = 2 * 1024 * 1024
 
 
 def bound_arrow_batches(spark: SparkSession) -> None:
