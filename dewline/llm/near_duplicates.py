@@ -56,8 +56,8 @@ def near_duplicate_groups(
 
     roots = _roots(_confirmed_links(_blocks_alone(whole.unionByName(divided)), texts, sketching))
     if not divided.isEmpty():
-        further = _confirmed_links(_strays_against_all(_with_component(divided, roots)), texts, sketching)
-        roots = _roots(roots.unionByName(further))
+        labelled = stored(_with_component(divided, roots), "labelled-members")
+        roots = _roots(roots.unionByName(_confirmed_links(_strays_against_all(labelled), texts, sketching)))
 
     components = _with_component(distinct_sets, roots).select("set_key", "component")
     component = F.coalesce("component", "doc_id")
@@ -82,8 +82,9 @@ def _linkable(members: DataFrame, texts: DataFrame, sketching: Sketching) -> Dat
     """Add ``n_private``, the shingles that no other member has, and drop the members with too many to be linked."""
     if members.isEmpty():
         return members.withColumn("n_private", F.lit(0)).limit(0)
-    private = sketching.private_shingles(filter_by_ids(texts, members.select("doc_id").distinct(), "semi"))
-    counted = join_lookup(members, private, ["doc_id"], "left").fillna({"n_private": 0})
+    ids = members.select("doc_id").distinct()
+    private = sketching.private_shingles(filter_by_ids(texts, ids, "semi"))
+    counted = join_lookup(members, ids.join(private, "doc_id", "left").fillna({"n_private": 0}), ["doc_id"])
     best_partners = counted.groupBy("bucket").agg(F.min("n_private").alias("least_private"))
     most_shared, least_union = F.col("n_shingles") - F.col("n_private"), F.col("n_shingles") + F.col("least_private")
     can_link = 100 * most_shared >= sketching.percent * least_union
