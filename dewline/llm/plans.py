@@ -110,7 +110,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's tokens, and the text that they decode to."""
     bpe = ByteBpe(spark, tokenizer_path(VOCABULARY))
-    return bpe.decode(bpe.encode(read_corpus_table(spark, data_dir, "documents"))).select(
+    return bpe.encode(read_corpus_table(spark, data_dir, "documents"), decoded=True).select(
         "doc_id",
         _count("token_ids").alias("n_tokens"),
         _list_sha256(F.col("token_ids")).alias("ids_sha256"),
