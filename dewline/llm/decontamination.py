@@ -6,10 +6,11 @@ where they are: only the benchmark travels, in shards of bounded size.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,35 +59,40 @@ def find_benchmark_overlap(
 
 
 class WuManber:
-    """The tables for test strings of one length, each given as its words joined by single spaces."""
+    """The tables for test strings of one length, each given as its words joined by single spaces.
 
-    def __init__(self, strings: Sequence[bytes], length: int) -> None:
-        self.length = length
+    They are plain arrays, built once and cheap to send to every task.
+    """
+
+    def __init__(self, strings: pa.Array, length: int) -> None:
+        self.length, self._strings = length, strings
         self._block = min(3, (length + 1) // 2)
         self._slots = np.uint64(1 << (64 * len(strings)).bit_length())
-        self._shifts = np.full(self._slots, min(length - self._block + 1, 255), np.uint8)
-        self._buckets: dict[int, list[bytes]] = defaultdict(list)
-        for _, part in text_blocks(pa.array(strings, pa.large_binary())):
+        longest_shift = min(length - self._block + 1, 255)
+        self._shifts = np.full(self._slots, longest_shift, np.uint8)
+        suffixes = np.zeros(len(strings), np.uint64)
+        for rows, part in text_blocks(strings):
             words = Words(part)
             blocks = window_hashes(words.hashes(), self._block)
             last_blocks = words.firsts + length - self._block
-            for shift in range(min(length - self._block + 1, 255)):
+            for shift in range(longest_shift):
                 np.minimum.at(self._shifts, blocks[last_blocks - shift] % self._slots, shift)
-            for suffix, string in zip(blocks[last_blocks].tolist(), part):
-                self._buckets[suffix].append(string)
-
-    def occurrences(self, words: Words) -> Iterator[tuple[int, bytes]]:
-        """The number of the first word of every occurrence, with the string that occurs."""
-        for end, suffix in self._unskipped(words):
-            if bucket := self._buckets.get(suffix):
-                start = end - self.length
+            suffixes[rows] = blocks[last_blocks]
+        self._by_suffix = np.argsort(suffixes)
+        self._suffixes = suffixes[self._by_suffix]
+
+    def occurrences(self, words: Words) -> Iterator[tuple[int, int]]:
+        """The number of the first word of every occurrence, with the number of the string that occurs."""
+        for ends, suffixes in self._unskipped(words):
+            lows, highs = (np.searchsorted(self._suffixes, suffixes, side) for side in ("left", "right"))
+            for end, low, high in np.column_stack([ends, lows, highs])[lows < highs].tolist():
+                start, bucket = end - self.length, self._by_suffix[low:high]
                 bounds = zip(words.starts[start:end].tolist(), words.ends[start:end].tolist())
-                candidate = b" ".join(words.block.data[low:high] for low, high in bounds)
-                if candidate in bucket:
-                    yield start, candidate
+                candidate = b" ".join(words.block.data[first:last] for first, last in bounds)
+                yield from ((start, number) for number in bucket if self._strings[number].as_py() == candidate)
 
-    def _unskipped(self, words: Words) -> Iterator[tuple[int, int]]:
-        """Where the shift is zero. Texts are cut into lanes whose cursors all advance in one array operation."""
+    def _unskipped(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The ends and blocks with a shift of zero. Texts are cut into lanes, whose cursors all advance at once."""
         lanes = -(-np.maximum(words.counts - self.length + 1, 0) // _LANE_WORDS)
         ends = np.repeat(words.firsts + self.length, lanes) + _LANE_WORDS * ranges(np.zeros_like(lanes), lanes)
         stops = np.minimum(ends + _LANE_WORDS, np.repeat(words.firsts + words.counts + 1, lanes))
@@ -94,7 +100,7 @@ class WuManber:
             block_words = (ends[:, None] + np.arange(-self._block, 0)).ravel()
             suffixes = window_hashes(words.hashes(block_words), self._block)[:: self._block]
             shifts = self._shifts[suffixes % self._slots]
-            yield from zip(ends[shifts == 0].tolist(), suffixes[shifts == 0].tolist())
+            yield ends[shifts == 0], suffixes[shifts == 0]
             ends = ends + np.maximum(shifts, 1)
             ends, stops = ends[ends < stops], stops[ends < stops]
 
@@ -102,26 +108,24 @@ class WuManber:
 class _Shard:
     """A searcher for each length of string, so that one short item does not shorten every jump."""
 
-    def __init__(self, strings: Iterable[tuple[bytes, str | None]]) -> None:
-        self._items: dict[bytes, list[str | None]] = defaultdict(list)
-        for string, item in strings:
-            self._items[string].append(item)
-        by_length = defaultdict(list)
-        for string in self._items:
-            by_length[string.count(b" ") + 1].append(string)
-        self._searchers = [WuManber(same_length, length) for length, same_length in by_length.items()]
+    def __init__(self, strings: pa.Table) -> None:
+        lengths = pc.count_substring(strings["string"], " ").to_numpy() + 1
+        self._searchers = []
+        for length in np.unique(lengths).tolist():
+            same_length, item_ids = (column.combine_chunks() for column in strings.filter(lengths == length))
+            self._searchers.append((WuManber(same_length, length), item_ids))
 
     def overlaps(self, texts: Sequence[bytes]) -> pa.Array:
         words = Words([text.lower() for text in texts], _WORD_BYTES)
         hit, items = defaultdict(set), defaultdict(set)
-        for searcher in self._searchers:
-            for start, string in searcher.occurrences(words):
+        for searcher, item_ids in self._searchers:
+            for start, number in searcher.occurrences(words):
                 row = int(np.searchsorted(words.firsts, start, "right")) - 1
                 place = start - int(words.firsts[row])
                 hit[row].update(range(place, place + searcher.length))
-                items[row].update(self._items[string])
+                items[row].update(item_ids[number].as_py())
         counts = enumerate(words.counts.tolist())
-        return pa.array([(count, sorted(hit[row]), sorted(items[row] - {None})) for row, count in counts], _OVERLAP)
+        return pa.array([(count, sorted(hit[row]), sorted(items[row])) for row, count in counts], _OVERLAP)
 
 
 def _test_strings(benchmark: DataFrame, window: int) -> DataFrame:
@@ -135,10 +139,9 @@ def _test_strings(benchmark: DataFrame, window: int) -> DataFrame:
 
 
 def _search(text: Column, strings: DataFrame) -> Column:
-    table = strings.sparkSession.sparkContext.broadcast(strings.toArrow())
+    shard = _Shard(strings.groupBy("string").agg(F.collect_list("item_id").alias("item_ids")).toArrow())
 
     def overlaps(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        shard = _Shard(zip(table.value["string"].to_pylist(), table.value["item_id"].to_pylist()))
         for texts in batches:
             for _, block in text_blocks(texts):
                 yield shard.overlaps(block)

@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from dewline.llm.blocks import Words
@@ -43,7 +44,7 @@ def test_odd_rows_a_very_long_text_and_empty_tables(spark):
 
 def test_most_words_of_a_clean_text_are_never_hashed(monkeypatch):
     chance = random.Random(3)
-    searcher = WuManber([" ".join(words(chance, 10)).encode() for _ in range(500)], 10)
+    searcher = WuManber(pa.array([" ".join(words(chance, 10)).encode() for _ in range(500)]), 10)
     text, hashed = Words([" ".join(words(chance, 20_000)).encode()]), []
 
     def counted(numbers):
