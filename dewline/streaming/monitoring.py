@@ -39,12 +39,16 @@ class MonitorTables:
 
         Each table skips a load that it has, and the sensors come last, so a retry counts nothing twice.
         """
+        is_sensor = F.col("sensor_id").isNotNull()
+        buckets = self.counters.bucket(), self.latest.bucket(), F.when(is_sensor, self.sensors.bucket())
         with cached(records), cached(record_tallies(records)) as tallies:
-            seen = tallies.where(F.col("sensor_id").isNotNull()).select(*SENSOR)
-            known = self.sensors.read(self.sensors.buckets_of(seen) if self.sensors.version() else None)
-            self.counters.merge(feed_counters(tallies, known), _summed_counters, load)
-            self.latest.merge(records, lambda earlier, batch: latest_records(batch, latest, earlier), load)
-            self.sensors.merge(seen.join(known, list(SENSOR), "anti"), DataFrame.unionByName, load)
+            of_counters, of_latest, of_sensors = tallies.agg(*map(F.collect_set, buckets)).first()
+            known = self.sensors.read(of_sensors)
+            counters = _summed_counters(self.counters.read(of_counters), feed_counters(tallies, known))
+            self.counters.replace(counters, of_counters, load)
+            self.latest.replace(latest_records(records, latest, self.latest.read(of_latest)), of_latest, load)
+            if of_sensors:
+                self.sensors.replace(known.union(tallies.where(is_sensor).select(*SENSOR)).distinct(), of_sensors, load)
 
 
 def start_feed_monitor(
