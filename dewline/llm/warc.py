@@ -111,21 +111,27 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """Each response and revisit of :func:`read_warc`, with the size and digest of its full payload.
 
     ``response_path`` and ``response_offset`` say where that payload is stored. ``page_id``, and for a revisit the
-    response's as ``refers_to``, are null in archives of other writers. A revisit whose response is missing has nulls.
+    response's as ``refers_to``, are null in archives of other writers. A revisit whose response is missing has nulls,
+    and one whose response is stored several times gets the first copy. Every record comes back once.
     """
     is_revisit = F.col("record_type") == "revisit"
-    summaries = records.where(F.col("record_type").isin("response", "revisit")).select(
-        F.col("headers")[PAGE_ID_HEADER.lower()].try_cast("long").alias("page_id"),
-        F.when(is_revisit, F.col("refers_to")).otherwise(F.col("record_id")).alias("holder"),
+    page_id = F.col("headers")[PAGE_ID_HEADER.lower()].try_cast("long").alias("page_id")
+    holder = F.when(is_revisit, F.col("refers_to")).otherwise(F.col("record_id")).alias("holder")
+    response = F.struct(
+        F.col("path").alias("response_path"),
+        F.col("offset").alias("response_offset"),
         F.length("payload").cast("long").alias("payload_bytes"),
-        *("url", "record_type", "payload_digest", "path", "offset"),
-    )
-    summaries = stored(summaries, "warc-summaries")
-    responses = summaries.where("record_type = 'response'").drop("url", "record_type").withColumnsRenamed(
-        {"page_id": "refers_to", "path": "response_path", "offset": "response_offset"}
-    )
-    resolved = summaries.select("page_id", "url", "record_type", "holder").join(responses, "holder", "left")
-    return resolved.drop("holder").withColumn("refers_to", F.when(is_revisit, F.col("refers_to")))
+        "payload_digest",
+        page_id.alias("refers_to"),
+    ).alias("response")
+    captures = records.where(F.col("record_type").isin("response", "revisit"))
+    summaries = stored(captures.select(page_id, "url", "record_type", holder, response), "warc-summaries")
+    revisits, responses = summaries.where(is_revisit).drop("response"), summaries.where(~is_revisit)
+    revisited = responses.join(revisits.select("holder").distinct(), "holder")
+    first_copies = revisited.groupBy("holder").agg(F.min("response").alias("response"))
+    resolved = responses.unionByName(join_lookup(revisits, first_copies, ["holder"], "left"))
+    listed = resolved.select("page_id", "url", "record_type", "response.*")
+    return listed.withColumn("refers_to", F.when(is_revisit, F.col("refers_to")))
 
 
 def _file_system(path: str) -> tuple[FileSystem, str]:

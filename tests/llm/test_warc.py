@@ -82,3 +82,14 @@ def test_small_payloads_need_not_be_revisits_and_a_rerun_writes_the_same_bytes(s
 def test_no_pages_give_no_files_and_no_records(spark, tmp_path):
     assert write_warc(frame(spark, [], PAGES), str(tmp_path)).count() == 0
     assert resolve_revisits(read_warc(spark, str(tmp_path))).count() == 0
+
+
+def test_repeated_nameless_and_missing_responses_give_one_row_per_record(spark, tmp_path):
+    response = gzip_member({"WARC-Type": "response", "WARC-Record-ID": "<a>"}, b"one", 6)
+    nameless = gzip_member({"WARC-Type": "response"}, b"other", 6)
+    revisits = [gzip_member({"WARC-Type": "revisit", "WARC-Refers-To": name}, b"", 6) for name in ("<a>", "<b>")]
+    (tmp_path / "merged.warc.gz").write_bytes(b"".join([response, response, nameless, *revisits]))
+    resolved = resolve_revisits(read_warc(spark, str(tmp_path)))
+    responses = [("response", size, place * len(response)) for place, size in enumerate((3, 3, 5))]
+    expected = [*responses, ("revisit", 3, 0), ("revisit", None, None)]
+    assert_same_rows(resolved.select("record_type", "payload_bytes", "response_offset"), expected)
