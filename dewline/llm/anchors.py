@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from dewline.llm.blocks import merged_spans, ranges, run_starts, text_blocks
 from dewline.llm.frames import bound_arrow_batches, filter_by_ids, identified_texts, stored
+from dewline.scaling.joins import join_lookup
 
 SPAN_SCHEMA = "doc_id long, start long, end long"
 # A row without a piece is a span already known to repeat. A piece without an anchor is one window of a crowd.
@@ -182,8 +183,8 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 def _later_copies(texts: DataFrame) -> DataFrame:
     digests = stored(texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest")), "text-digests")
     copied = digests.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("copies"))
-    originals = stored(copied.where("copies > 1"), "copied-texts")
-    return stored(digests.join(originals, "digest").where("doc_id > original").select("doc_id"), "later-copies")
+    copies = join_lookup(digests, copied.where("copies > 1").drop("copies"), ["digest"])
+    return stored(copies.where("doc_id > original").select("doc_id"), "later-copies")
 
 
 def _recurring_anchors(texts: DataFrame, windowing: Windowing) -> DataFrame:

@@ -48,8 +48,8 @@ def near_duplicate_groups(
     sketching = Sketching(percent, shingle_words)
     texts = identified_texts(docs)
     signatures = stored(sketching.signatures(texts), "signatures")
-    with_words = signatures.where("n_shingles > 0")
-    distinct_sets = stored(with_words.groupBy("set_key").agg(F.min("doc_id").alias("doc_id")), "distinct-sets")
+    equal_sets = signatures.where("n_shingles > 0").groupBy("set_key")
+    distinct_sets = stored(equal_sets.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), "sets")
     members = _bucket_members(filter_by_ids(signatures, distinct_sets, "semi"), block_documents)
     whole = members.where("blocks = 1").withColumn("n_private", F.lit(0))
     divided = _linkable(members.where("blocks > 1"), texts, sketching)
@@ -59,9 +59,9 @@ def near_duplicate_groups(
         labelled = stored(_with_component(divided, roots), "labelled-members")
         roots = _roots(roots.unionByName(_confirmed_links(_strays_against_all(labelled), texts, sketching)))
 
-    components = _with_component(distinct_sets, roots).select("set_key", "component")
-    component = F.coalesce("component", "doc_id")
-    return signatures.join(components, "set_key", "left").select(
+    grouped = _with_component(distinct_sets, roots).where("copies > 1 OR component != doc_id")
+    documents, component = signatures.drop("bands", "sketch"), F.coalesce("component", "doc_id")
+    return join_lookup(documents, grouped.select("set_key", "component"), ["set_key"], "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
     )
 
@@ -122,11 +122,11 @@ def _strays_against_all(members: DataFrame) -> DataFrame:
         F.ceil(F.max("load")).alias("core_blocks"),
         F.ceil(F.sum("load") - F.max("load")).alias("stray_blocks"),
     )
-    unsettled = stored(buckets.where("components > 1"), "unsettled-buckets")
+    unsettled = join_lookup(members, buckets.where("components > 1"), ["bucket"])
     in_core, strays = F.col("component") == F.col("core"), F.col("stray_blocks")
     block = F.when(in_core, strays + _dealt_block("core_blocks")).otherwise(_dealt_block("stray_blocks"))
     blocks_to_meet = F.when(in_core, strays).otherwise(strays + F.col("core_blocks"))
-    meetings = members.join(unsettled, "bucket").withColumn("met", F.explode(F.sequence(F.lit(0), blocks_to_meet - 1)))
+    meetings = unsettled.withColumn("met", F.explode(F.sequence(F.lit(0), blocks_to_meet - 1)))
     return _tile_rows(meetings, block, F.col("met"))
 
 

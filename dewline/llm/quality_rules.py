@@ -173,7 +173,7 @@ def _quartiles(sketches: DataFrame, least_documents: int) -> DataFrame:
         F.min(F.when(F.col("rank") >= 0.25, value)).alias("lower"),
         F.min(F.when(F.col("rank") >= 0.75, value)).alias("upper"),
     )
-    offered = pooled.select("group", "depth", "pool").distinct().join(quartiles, "pool")
+    offered = join_lookup(pooled.select("group", "depth", "pool").distinct(), quartiles, ["pool"])
     usable = offered.where((F.col("documents") >= least_documents) | (F.col("depth") == 0))
     return usable.groupBy("group", "rule").agg(*(F.max_by(name, "depth").alias(name) for name in ("lower", "upper")))
 
