@@ -74,12 +74,7 @@ def two_means_threshold(values: np.ndarray) -> float:
 
 
 def _headline(lines: list[Line], title: str) -> int | None:
-    """The heading that makes up most of the page's title, which the site's name usually does not."""
-    for number, line in enumerate(lines):
-        is_heading = line.block.tag in HEADINGS and not line.is_furniture
-        if is_heading and 2 * len(line.text) > len(title) and line.text in title:
-            return number
-    return None
+    return next((number for number, line in enumerate(lines) if line.repeats(title) and not line.is_furniture), None)
 
 
 def _content_region(lines: list[Line], weights: np.ndarray, content: np.ndarray, headline: int | None) -> list[int]:

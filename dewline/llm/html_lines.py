@@ -1,9 +1,11 @@
-"""Reading a page, in one pass over parser events, as lines of text with the markup that each took."""
+"""Reading a page, from a stream of parser events, as lines of text with the markup that each took."""
 
 import re
 from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import accumulate
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTAINERS = frozenset("article main section div td center".split())
@@ -33,6 +35,10 @@ _FOREIGN_WORDS = frozenset(
     "aside comment comments complementary dialog discussion modal newsletter popup promo recommended related replies "
     "reply share sharing signup social sponsor sponsored subscribe teaser".split()
 )
+# Words that name the article itself on pages without an element for it.
+_STORY_WORDS = frozenset("article entry post story".split())
+# A box with a headline and less prose than this, in characters, is a masthead with its motto.
+_LEAST_WRAPPED_CHARS = 200
 # Headings, in English, German, French and Spanish, after which an element holds no more of the article.
 _CLOSING_HEADING = re.compile(
     r"[\W\d]*(?:(?:reader )?comments?|responses?|replies|leave a (?:comment|reply)|related(?: articles| posts)?"
@@ -54,10 +60,12 @@ class Element:
     classes: str
     parent: "Element | None"
     first_line: int
+    position: tuple[int, int] = (0, 0)
     end_line: int | None = None
     unseen: bool = False
     in_layout: bool = False
     foreign: bool = False
+    in_story: bool = False
     titles_article: bool = False
     in_link: bool = False
     list_part: str = ""
@@ -83,17 +91,41 @@ class Line:
     block: Element
     is_furniture: bool
 
+    def repeats(self, title: str) -> bool:
+        """Whether this is a heading that makes up most of the page's title, which the site's name usually does not."""
+        return self.block.tag in HEADINGS and 2 * len(self.text) > len(title) and self.text in title
+
 
 def page_lines(html: str) -> tuple[str, list[Line]]:
     """The page's title and its non-empty lines. A tag that the page's end cuts off is dropped, as in a browser."""
-    reader = _LineReader()
-    reader.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html.removeprefix("\N{BYTE ORDER MARK}")) + " ")
-    reader.end_line()
-    return " ".join("".join(reader.title).split()), reader.lines
+    markup = _OVERLONG_REFERENCE.sub(r"&#\1", html.removeprefix("\N{BYTE ORDER MARK}")) + " "
+    title, lines = _LineReader().read(markup)
+    wrappers = _wrappers(title, lines)
+    return _LineReader(wrappers).read(markup) if wrappers else (title, lines)
+
+
+def _wrappers(title: str, lines: list[Line]) -> set[tuple[int, int]]:
+    """If the headline was taken for furniture, the positions of the elements that hold it and most of the prose.
+
+    Their names, such as "sidebar-wrap" or "comments-open", describe the page and not a box beside its article.
+    """
+    headlines = [line for line in lines if line.repeats(title)] or [
+        line for line in lines if line.block.tag == "h1" and not _CLOSING_HEADING.fullmatch(line.text)
+    ]
+    if not headlines or not all(line.is_furniture for line in headlines):
+        return set()
+    sizes = (0 if line.block.tag in HEADINGS else len(line.text) * (1 - line.link_share) for line in lines)
+    prose_before = list(accumulate(sizes, initial=0))
+    held = {}
+    for element in (line.block for line in headlines):
+        while element.parent is not None and element.position not in held:
+            held[element.position] = prose_before[element.end_line or len(lines)] - prose_before[element.first_line]
+            element = element.parent
+    return {position for position, size in held.items() if size > max(prose_before[-1] / 2, _LEAST_WRAPPED_CHARS)}
 
 
 class _LineReader(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, wrappers: Collection[tuple[int, int]] = ()) -> None:
         super().__init__(convert_charrefs=True)
         page = Element("", "", None, 0)
         page.block = page.container = page
@@ -103,6 +135,12 @@ class _LineReader(HTMLParser):
         self._open = Counter()
         self._parts: list[tuple[str, Element]] = []
         self._tags = 0
+        self._wrappers = wrappers
+
+    def read(self, markup: str) -> tuple[str, list[Line]]:
+        self.feed(markup)
+        self.end_line()
+        return " ".join("".join(self.title).split()), self.lines
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS and not self._current.unseen:
@@ -161,8 +199,9 @@ class _LineReader(HTMLParser):
 
     def _child(self, tag: str, attrs: dict[str, str | None]) -> Element:
         parent = self._current
-        child = Element(tag, attrs.get("class") or "", parent, len(self.lines))
-        labels = _PAGE_STATE.sub("", " ".join(attrs.get(key) or "" for key in ("class", "id", "role")))
+        child = Element(tag, attrs.get("class") or "", parent, len(self.lines), self.getpos())
+        telling = ("role",) if child.position in self._wrappers else ("class", "id", "role")
+        labels = _PAGE_STATE.sub("", " ".join(attrs.get(key) or "" for key in telling))
         names = {word.lower() for word in _NAME_WORD.findall(labels)}
         is_article = tag in ("article", "main") or attrs.get("role") in ("article", "main")
         if is_article:
@@ -173,8 +212,8 @@ class _LineReader(HTMLParser):
         child.unseen = parent.unseen or tag in _UNSEEN or _is_hidden(attrs)
         is_beside = tag in ("aside", "dialog", "footer") or (tag == "article" and _has_begun(parent.article, child))
         child.foreign = parent.foreign or is_beside or bool(names & _FOREIGN_WORDS)
-        in_article = parent.article is not None or self._open["main"] > 0
-        child.titles_article = parent.titles_article or (is_header and in_article and not parent.furniture)
+        child.in_story = parent.in_story or is_article or bool(names & _STORY_WORDS)
+        child.titles_article = parent.titles_article or (is_header and child.in_story and not parent.furniture)
         is_exempt = is_article or (tag in HEADINGS and parent.titles_article)
         child.in_layout = (parent.in_layout or tag in _FURNITURE or bool(names & _LAYOUT_WORDS)) and not is_exempt
         child.form = child if tag == "form" else None if is_article else parent.form

@@ -46,6 +46,12 @@ LAYOUTS = {
     "boxes as paragraphs": f'{LINKS}<div class="x1">{BODY.replace("p>", "div>")}</div><div>Imprint</div>',
     "byline": BODY.replace("</h1>", '</h1><div class="x1">By us</div><div class="x2">') + f"</div>{LINKS}",
     "unclosed menu": f"<nav>{LINKS}<article>{BODY}",
+    "wrapper named after its sidebar": f'<div id="sidebar-wrap"><div>{BODY}</div><div id="sidebar"><p>{REMARK}</div>',
+    "story open for comments": f'<div class="post comments-open">{BODY}<div class="comments"><p>{REMARK}</div></div>',
+    "opinion piece": f'<article class="tone-comment">{BODY}</article><div>Printed on recycled pixels.</div>',
+    "discussion with its own h1": f'<div>{BODY}</div><section id="comments"><h1>Your views</h1><p>{REMARK}</section>',
+    "story header": '<div class="post">' + BODY.replace("<h1>", "<header><h1>").replace("</h1>", "</h1>By us</header>"),
+    "named story header": '<div class="entry-header">' + BODY.replace("</h1>", '</h1>By us</div><div class="entry">'),
 }
 
 
@@ -66,8 +72,9 @@ def test_only_the_article_is_left(layout):
         ("<![if odd]><![x]><p>a &#" + "9" * 5000 + "; b", "a \N{REPLACEMENT CHARACTER} b"),
         (f"<nav>{LINKS}</nav><footer>Imprint</footer>", ""),
         ("<div>" * 20_000 + "deep", "deep"),
+        ('<title>The Gazette</title><div class="masthead"><h1>The Gazette</h1><p>News since 1901</div>', ""),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_references_white_space_and_broken_markup(html, text):
     assert main_text(html) == text
