@@ -5,9 +5,11 @@ import time
 import traceback
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, nullcontext, suppress
 from typing import Self
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -84,6 +86,18 @@ def unless_empty(handle: BatchHandler) -> BatchHandler:
     return handle_cached
 
 
+@contextmanager
+def meanwhile(spark: SparkSession, write: Callable[[], None]) -> Iterator[None]:
+    """Run an independent write beside the block, which ends once both have, and fails if either does.
+
+    The write's jobs join the caller's job group, so stopping a stream cancels them too.
+    """
+    with ThreadPoolExecutor(1) as pool:
+        written = pool.submit(inheritable_thread_target(spark)(write))
+        yield
+        written.result()
+
+
 def event_time_shift(spark: SparkSession, checkpoint: str, multiple_of_s: int = 1) -> int:
     """Seconds to add to event times before a watermark, and to take off the results again.
 

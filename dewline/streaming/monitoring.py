@@ -19,7 +19,7 @@ from dewline.schemas import RECORD, SENSOR
 from dewline.sources.feeds import Feed
 from dewline.sources.outputs import KeyedTable, Load
 from dewline.sources.workspace import cached
-from dewline.streaming.lifecycle import LIVE, Trigger, start_batches, start_table
+from dewline.streaming.lifecycle import LIVE, Trigger, meanwhile, start_batches, start_table
 
 _RECORD_TEXT = "partition_no INT, offset_no BIGINT, arrived_at TIMESTAMP, payload_text STRING"
 _COUNTERS = "site STRING, " + ", ".join(f"{name} BIGINT" for name in (*COUNTERS.values(), "sensors"))
@@ -43,12 +43,16 @@ class MonitorTables:
         buckets = self.counters.bucket(), self.latest.bucket(), F.when(is_sensor, self.sensors.bucket())
         with cached(records), cached(record_tallies(records)) as tallies:
             of_counters, of_latest, of_sensors = tallies.agg(*map(F.collect_set, buckets)).first()
-            known = self.sensors.read(of_sensors)
-            counters = _summed_counters(self.counters.read(of_counters), feed_counters(tallies, known))
-            self.counters.replace(counters, of_counters, load)
-            self.latest.replace(latest_records(records, latest, self.latest.read(of_latest)), of_latest, load)
-            if of_sensors:
-                self.sensors.replace(known.union(tallies.where(is_sensor).select(*SENSOR)).distinct(), of_sensors, load)
+
+            def keep_latest() -> None:
+                self.latest.replace(latest_records(records, latest, self.latest.read(of_latest)), of_latest, load)
+
+            with meanwhile(records.sparkSession, keep_latest):
+                known, seen = self.sensors.read(of_sensors), tallies.where(is_sensor).select(*SENSOR)
+                counters = _summed_counters(self.counters.read(of_counters), feed_counters(tallies, known))
+                self.counters.replace(counters, of_counters, load)
+                if of_sensors:
+                    self.sensors.replace(known.union(seen).distinct(), of_sensors, load)
 
 
 def start_feed_monitor(

@@ -11,6 +11,7 @@ from dewline.operators.messages import decode_reading_alerts, decode_window_aler
 from dewline.operators.rules import typed_rules
 from dewline.schemas import TABLES
 from dewline.sources.feeds import LATEST, FolderFeed
+from dewline.sources.outputs import Load
 from dewline.streaming import window_alerts
 from dewline.streaming.application import Feeds, serve_sites, start_alerting
 from dewline.streaming.lifecycle import BACKLOG, EVERY_SECOND, JobFailedError, Jobs, finish
@@ -206,6 +207,21 @@ def test_the_audit_and_the_monitor_resume_without_repeating(spark, feeds, tmp_pa
     assert [json.loads(row.payload_text)["temperature"] for row in latest] == [12, 11]
 
 
+@pytest.mark.parametrize("failing", ["counters", "latest", "sensors"])
+def test_a_failed_write_of_any_monitor_table_is_raised_and_made_up_for(spark, feeds, tmp_path, monkeypatch, failing):
+    def refuse(*_):
+        raise OSError("disk full")
+
+    send(feeds, (0, 10), (1, 11))
+    tables, load = MonitorTables(spark, str(tmp_path)), Load("test")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
+        patch.setattr(getattr(tables, failing), "replace", refuse)
+        tables.update(feeds.sensors.read(), load)
+    tables.update(feeds.sensors.read(), load)
+    assert rows_of(tables.counters.read()) == [("mill", 2, 0, 0, 0, 1)]
+    assert (tables.latest.read().count(), tables.sensors.read().count()) == (2, 1)
+
+
 def test_a_saved_version_reaches_the_running_stream(spark, feeds, tmp_path):
     history = [("mill", at(-100), 1, 1, None, None, None, 0.0, "old", None)]
     query = window_alerts.start_live_rule_alerts(
