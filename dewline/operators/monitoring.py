@@ -25,6 +25,8 @@ COUNTERS = {"raw": "raw", "temperature": "temp_alerts", "humidity": "hum_alerts"
 
 LATEST_RECORDS = 15
 
+_SENSOR_ID_ONLY = StructType([READING_MESSAGE["sensor_id"]])
+
 
 def audit_rows(records: DataFrame) -> DataFrame:
     """Records with their payload as unparsed text, null where it is not UTF-8. None is left out."""
@@ -34,12 +36,12 @@ def audit_rows(records: DataFrame) -> DataFrame:
 def record_tallies(records: DataFrame) -> DataFrame:
     """The number of ``records`` per site, kind and sensor.
 
-    Only raw records are decoded, so ids that appear in nothing but alerts are no sensors.
+    Only raw records are decoded, so ids that appear in nothing but alerts are no sensors. All kinds share one
+    scan, because two scans of a cached batch would start side by side, and each would fetch it from the feed.
     """
-    is_raw = F.col("kind") == "raw"
-    readings = with_message_fields(records.where(is_raw), READING_MESSAGE).select(*SENSOR, "kind")
-    rows = readings.unionByName(records.where(~is_raw).select("site", "kind"), allowMissingColumns=True)
-    return rows.groupBy(*SENSOR, "kind").agg(F.count("*").alias("records"))
+    kind = F.col("kind")
+    rows = records.where(kind.isNotNull()).withColumn("payload", F.when(kind == "raw", F.col("payload")))
+    return with_message_fields(rows, _SENSOR_ID_ONLY).groupBy(*SENSOR, "kind").agg(F.count("*").alias("records"))
 
 
 def feed_counters(tallies: DataFrame, known_sensors: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from dewline.functions.topics import CHANNELS
 from dewline.operators.messages import decode_reading_alerts, decode_window_alerts
+from dewline.operators.monitoring import record_tallies
 from dewline.operators.rules import typed_rules
 from dewline.schemas import TABLES
 from dewline.sources.feeds import LATEST, FolderFeed
@@ -222,6 +223,36 @@ def test_a_failed_write_of_any_monitor_table_is_raised_and_made_up_for(spark, fe
     assert (tables.latest.read().count(), tables.sensors.read().count()) == (2, 1)
 
 
+def test_odd_records_are_all_tallied_but_only_a_whole_raw_message_names_a_sensor(spark):
+    # These payloads are made up for the test, and most are damaged on purpose.
+    of_sensor_one = [
+        reading_message(1, 0, 20.0),
+        reading_message(1, 0, 20.0),
+        b'{"sensor_id": 1, "temperature": "warm", "ts": 1.50}',
+        b'{"sensor_id": 1, "humidity": NaN, "ts": {"sensor_id": 2}}',
+        b'{"sensor_id": 2, "sensor_id": 1}',
+    ]
+    of_no_sensor = [
+        None,
+        b"",
+        b"\xff",
+        b'{"sensor_id": "3"}',
+        b'{"sensor_id": 3000000000}',
+        b'{"sensor_id": 3, "temperature": 2',
+        b'{"sensor_id": 3, "temperature": 02}',
+        b'{"sensor_id": 3, "temperature": +INF}',
+        b'{"sensor_id": 3, "ts": "\\q"}',
+        b'{"sensor_id": 3, "ts": "\t"}',
+        b'{"sensor_id": 3}}',
+    ]
+    rows = [("mill", "raw", payload) for payload in of_sensor_one + of_no_sensor]
+    rows += [(site, kind, b'{"sensor_id": 4}') for site, kind in [("mill", "humidity"), (None, "raw"), ("mill", None)]]
+    batch = frame(spark, rows, "site STRING, kind STRING, payload BINARY")
+    expected = [("mill", 1, "raw", 5), ("mill", None, "raw", 11), ("mill", None, "humidity", 1), (None, 4, "raw", 1)]
+    assert_same_rows(record_tallies(batch), expected)
+    assert record_tallies(batch.limit(0)).isEmpty()
+
+
 def test_a_saved_version_reaches_the_running_stream(spark, feeds, tmp_path):
     history = [("mill", at(-100), 1, 1, None, None, None, 0.0, "old", None)]
     query = window_alerts.start_live_rule_alerts(

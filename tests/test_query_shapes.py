@@ -5,7 +5,10 @@ import re
 import pytest
 
 from dewline.models.clustering import sensor_profiles
+from dewline.operators.monitoring import record_tallies
 from dewline.plans import alerts, estimates, feeds, inputs, rules, sensors, windows
+from dewline.sources.tables import read_all_records
+from dewline.sources.workspace import cached
 
 
 def executed_plan(result):
@@ -61,3 +64,10 @@ def test_exact_medians_read_the_archive_once(spark, awkward_dir):
 
 def test_hit_rates_work_on_stored_counts_and_never_go_back_to_the_readings(spark, awkward_dir):
     assert not re.search(r"\bhumidity#", executed_plan(rules.rule_hit_rates(spark, awkward_dir)))
+
+
+def test_the_monitor_tallies_a_batch_in_one_scan_and_decodes_only_the_sensor_id(spark, awkward_dir):
+    with cached(read_all_records(spark, awkward_dir)) as batch:
+        plan = executed_plan(record_tallies(batch))
+    assert count_nodes(plan, "InMemoryTableScan") == 1
+    assert "StructField(sensor_id" in plan and "StructField(temperature" not in plan
