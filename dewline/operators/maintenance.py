@@ -14,8 +14,6 @@ PASSED, HELD, RELEASED, SUPPRESSED = "passed", "held", "released", "suppressed"
 # An alert this close to the end of a pause is taken to still hold when the pause ends.
 STILL_HOLDS_S = 60
 
-_BEFORE_ANY_TIME_S = -(10**12)
-
 
 def timed_alerts(reading_alert_records: DataFrame, window_alert_records: DataFrame) -> DataFrame:
     """The records of both alert feeds with their ``code``, ``sensor_id`` and ``alert_at``, where they have them."""
@@ -33,11 +31,10 @@ def pauses(periods: DataFrame) -> DataFrame:
 
 def with_pause_end(alerts: DataFrame, site_pauses: DataFrame) -> DataFrame:
     """Add the ``pause_end`` of the pause that holds each alert, or null. Only the last to start can."""
-    never = alerts.select("site").distinct().withColumn("starts_at", F.timestamp_seconds(F.lit(_BEFORE_ANY_TIME_S)))
-    starts = site_pauses.unionByName(never, allowMissingColumns=True)
     placed = alerts.withColumn("placed_at", F.coalesce("alert_at", "arrived_at"))
     pause_end = F.when(F.col("alert_at") < F.col("ends_at"), F.col("ends_at")).alias("pause_end")
-    return join_as_of(placed, starts, "site", "placed_at", "starts_at").select(*alerts.columns, pause_end)
+    joined = join_as_of(placed, site_pauses, "site", "placed_at", "starts_at", how="left")
+    return joined.select(*alerts.columns, pause_end)
 
 
 def with_status(alerts: DataFrame, still_holds_s: int = STILL_HOLDS_S) -> DataFrame:

@@ -43,19 +43,26 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 
 
 def join_as_of(
-    events: DataFrame, versions: DataFrame, key: str, event_time: str, valid_from: str, keep: Column | None = None
+    events: DataFrame,
+    versions: DataFrame,
+    key: str,
+    event_time: str,
+    valid_from: str,
+    keep: Column | None = None,
+    how: str = "inner",
 ) -> DataFrame:
-    """Join each event to the rows of its key's newest version at or before the event's time.
+    """Join each event that has a key and a time to the rows of its key's newest version at or before that time.
 
-    Events without such a version are dropped. Versions are listed under the slices of time in which they
-    apply and events occur, so an event meets only the versions of its own slice, and a busy key is spread
-    over its slices. Rows that fail ``keep`` are not joined, but their version still ends the one before.
+    Events without such a version are dropped, or get nulls if ``how`` is ``"left"``. Versions are listed under the
+    slices of time in which they apply and events occur, so an event meets only the versions of its own slice, and a
+    busy key is spread over its slices. Rows that fail ``keep`` are not joined, but their version still ends the one
+    before.
     """
     sliced = events.where(F.col(event_time).isNotNull()).withColumn(SLICE, period_number(event_time, SLICE_SECONDS))
     spans = _spans_per_slice(sliced.select(key, SLICE), versions.select(key, valid_from), key, valid_from)
-    listed = spans.join(versions if keep is None else versions.where(keep), [key, valid_from])
-    time, until = F.col(event_time), F.col("_until")
-    in_force = (time >= F.col(valid_from)) & (until.isNull() | (time < until))
+    listed = spans.join(versions if keep is None else versions.where(keep), [key, valid_from], how)
+    time, since, until = F.col(event_time), F.col(valid_from), F.col("_until")
+    in_force = (since.isNull() | (time >= since)) & (until.isNull() | (time < until))
     return join_lookup(sliced, listed, [key, SLICE]).where(in_force).drop(SLICE, "_until")
 
 

@@ -83,8 +83,8 @@ class MaintenanceGate:
             if self._held.has(load):
                 return
             paused = with_pause_end(batch, pauses(self._read_periods())).unionByName(self._held.read())
-            with cached(with_status(paused)) as alerts:
-                self._commit(alerts, load)
+            with cached(paused):
+                self._commit(with_status(paused), load)
 
     def _release_note(self) -> Location:
         """A release is written down before it begins, so that one cut short is finished as the same load."""
@@ -98,8 +98,10 @@ class MaintenanceGate:
 
     def _commit(self, alerts: DataFrame, load: Load, is_batch: bool = True) -> None:
         status = F.col("status")
+        # With equalities, unlike with ``isin``, Spark sees that no ranked alert goes out, and skips the ranking.
+        goes_out = (status == PASSED) | (status == RELEASED)
         for feed in self._outgoing:
-            feed.publish(alerts.where(status.isin(PASSED, RELEASED) & F.col("kind").isin(*feed.channel.kinds)), load)
+            feed.publish(alerts.where(goes_out & F.col("kind").isin(*feed.channel.kinds)), load)
         self.decisions.append(alerts.where(status != HELD), load)
         self._held.replace(alerts.where(status == HELD), load=load if is_batch else None)
 

@@ -3,8 +3,11 @@
 import pytest
 
 from dewline.functions.topics import READING_ALERTS, WINDOW_ALERTS
-from dewline.schemas import TABLES
+from dewline.scaling import joins
+from dewline.schemas import FEED, TABLES
 from dewline.sources.feeds import FolderFeed
+from dewline.sources.outputs import Load
+from dewline.sources.workspace import materialize
 from dewline.streaming.lifecycle import BACKLOG, EVERY_SECOND, finish
 from dewline.streaming.maintenance import MaintenanceGate
 from tests.builders import alert_message, at, deliver, forget_last_commit, frame, instant
@@ -25,8 +28,8 @@ def feeds(spark, tmp_path):
 @pytest.fixture
 def new_gate(spark, feeds, tmp_path):
     paths = {"table": f"{tmp_path}/decisions", "checkpoint": f"{tmp_path}/checkpoint"}
-    periods = frame(spark, PERIODS, TABLES["maintenance_periods"])
-    return lambda: MaintenanceGate(feeds["in"], feeds["out"], lambda: periods, **paths)
+    booked = frame(spark, PERIODS, TABLES["maintenance_periods"])
+    return lambda periods=booked: MaintenanceGate(feeds["in"], feeds["out"], lambda: periods, **paths)
 
 
 def test_a_held_alert_survives_restarts_and_is_published_once(feeds, new_gate, tmp_path, monkeypatch):
@@ -55,3 +58,46 @@ def test_a_live_gate_releases_although_nothing_more_arrives(feeds, new_gate):
     deliver(feeds["in"][0], TOPIC, [alert_message(1, 199)])
     new_gate().run(until=lambda: not feeds["out"][0].read().isEmpty(), trigger=EVERY_SECOND)
     assert_same_rows(new_gate().decisions.read().select("pause_end", "status"), [(at(200), "released")])
+
+
+def test_each_lookup_scans_the_batch_once_and_the_pauses_are_not_joined_again(feeds, new_gate, monkeypatch):
+    def record_sources(rows):
+        leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+        sources.append([leaves.apply(place).nodeName() for place in range(leaves.size())])
+        return materialize(rows)
+
+    sources = []
+    monkeypatch.setattr(joins, "materialize", record_sources)
+    deliver(feeds["in"][0], TOPIC, [alert_message(1, -1), alert_message(1, 199)])
+    finish(gate=new_gate().start(trigger=BACKLOG))
+    of_pauses, of_latest_alerts = sources
+    assert of_pauses.count("InMemoryRelation") == 1
+    assert of_latest_alerts == ["InMemoryRelation"]
+
+
+@pytest.mark.parametrize("is_booked", [True, False])
+def test_odd_alerts_and_those_before_any_pause_are_decided(spark, feeds, new_gate, is_booked):
+    periods = [(1, "mill", at(100), at(200), ""), (2, "mill", at(100), at(200), "")] if is_booked else []
+    periods += [(3, None, at(0), at(900), ""), (4, "mill", None, at(900), ""), (5, "depot", at(0), None, "")]
+    # These records are made up for the test, and some are damaged on purpose.
+    decided = [
+        (TOPIC, 0, at(0), alert_message(1, -5000), "passed"),
+        (TOPIC, 1, at(0), alert_message(1, 99.999), "passed"),
+        (TOPIC, 2, at(0), alert_message(1, 100), "suppressed"),
+        (TOPIC, 3, at(0), alert_message(1, 190), "released"),
+        (TOPIC, 3, at(0), alert_message(1, 190), "released"),
+        (TOPIC, 4, at(0), alert_message(None, 190, code=None), "suppressed"),
+        (TOPIC, 5, None, alert_message(None, 190, code=None), "released"),
+        (TOPIC, 6, at(150), None, "passed"),
+        ("depot_temperature_alerts", 7, at(0), alert_message(1, 150), "passed"),
+    ]
+    rows = [(topic, 0, offset, arrival, payload) for topic, offset, arrival, payload, _ in decided]
+    without_site_or_time = [(None, 0, 8, at(0), alert_message(1, 150)), (TOPIC, 0, 9, None, b"")]
+    feeds["in"][0].store(frame(spark, rows + without_site_or_time, FEED), Load("test"))
+
+    gate = new_gate(frame(spark, periods, TABLES["maintenance_periods"]))
+    finish(gate=gate.start(trigger=BACKLOG))
+    gate.release()
+    expected = [(offset, status if is_booked else "passed") for _, offset, _, _, status in decided]
+    assert_same_rows(gate.decisions.read().select("offset_no", "status"), expected)
+    assert feeds["out"][0].read().count() == sum(status != "suppressed" for _, status in expected)
