@@ -1,5 +1,7 @@
 """An archive with one row per sensor and event time, in which resends collapse and corrections win."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,10 @@ class ReadingArchive:
 
     def merge_readings(self, readings: DataFrame, load: Load) -> None:
         """Upsert parsed readings. Only the days that they touch are rewritten."""
-        self._merge(readings.withColumn("payload", F.lit(None).cast("binary")), load)
+        dated = _with_event_day(readings).withColumn("payload", F.lit(None).cast("binary"))
+        # A first load may be the whole history and has no stored days to look up. Two scans cost less than a cache.
+        with cached(dated) if self._table.partitions() else nullcontext():
+            self._merge(dated, load)
 
     def merge_records(self, sensor_records: DataFrame, load: Load) -> None:
         """Decode raw records once and upsert them. The quarantine keeps an unusable record's payload."""
@@ -28,21 +33,27 @@ class ReadingArchive:
         readings = decode_readings(sensor_records).select(
             "site", F.col("sensor_id").cast("long"), "event_time", *METRICS, "arrived_at", payload
         )
-        with cached(readings):
-            self._merge(readings, load)
+        with cached(_with_event_day(readings)) as dated:
+            self._merge(dated, load)
 
     def read(self) -> DataFrame:
         """The archived readings."""
         return self._table.read().drop("event_day")
 
     def _merge(self, readings: DataFrame, load: Load) -> None:
+        """The table is handed the readings unfiltered, so that it shares their cache and keeps no second copy."""
         self.quarantine.append(readings.where(~is_attributable()), load)
-        usable = readings.where(is_attributable()).drop("payload").withColumn("event_day", utc_date("event_time"))
-        self._table.merge(usable, _last_arrivals, load)
+        self._table.merge(readings, _last_arrivals, load)
+
+
+def _with_event_day(readings: DataFrame) -> DataFrame:
+    """A row for the quarantine has no day, so it causes none to be rewritten."""
+    return readings.withColumn("event_day", F.when(is_attributable(), utc_date("event_time")))
 
 
 def _last_arrivals(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The whole row that arrived last. Ties go to the higher values, so the order of loads cannot matter."""
     reading = [*SENSOR, "event_time", "event_day"]
     winner = F.max(F.struct("arrived_at", *METRICS)).alias("winner")
-    return stored.unionByName(incoming).groupBy(reading).agg(winner).select(*reading, "winner.*")
+    usable = incoming.where(is_attributable()).drop("payload")
+    return stored.unionByName(usable).groupBy(reading).agg(winner).select(*reading, "winner.*")

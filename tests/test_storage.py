@@ -18,9 +18,9 @@ from dewline.operators.rules import typed_rules
 from dewline.schemas import FEED, RECORD, TABLES
 from dewline.sources import workspace
 from dewline.sources.feeds import FolderFeed
-from dewline.sources.outputs import Load, VersionedTable
+from dewline.sources.outputs import AppendTable, Load, VersionedTable
 from dewline.sources.synthetic import synthetic_readings, synthetic_sensors
-from tests.builders import at, frame, instant, reading_message, readings, records, rule_cells
+from tests.builders import NAN, at, frame, instant, reading_message, readings, records, rule_cells
 from tests.comparing import assert_same_rows, rows_of
 
 DAY = 86_400
@@ -79,6 +79,51 @@ def test_the_archive_takes_corrections_and_rewrites_only_their_days(spark, tmp_p
     assert len(list(tmp_path.glob("table/*/event_day=2026-03-06"))) == 1
 
 
+def test_the_quarantine_and_the_archive_share_one_cache_of_a_load(spark, tmp_path, monkeypatch):
+    def caches():
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    def counting_caches(write):
+        def write_and_count(*arguments, **options):
+            write(*arguments, **options)
+            counts.append(len(caches() - unrelated))
+
+        return write_and_count
+
+    unrelated, counts = caches(), []
+    monkeypatch.setattr(AppendTable, "append", counting_caches(AppendTable.append))
+    monkeypatch.setattr(VersionedTable, "replace", counting_caches(VersionedTable.replace))
+    archive = ReadingArchive(spark, f"{tmp_path}/table", f"{tmp_path}/quarantine")
+    archive.merge_readings(readings(spark, [(1, 0, 20.0)]), Load("history"))
+    assert counts == [0, 0]
+    archive.merge_records(records(spark, SENSORS, "mill_building_sensors", [reading_message(1, 5, 21.0)]), Load("feed"))
+    assert counts[2:] == [1, 1]
+    archive.merge_readings(readings(spark, [(1, 10, 22.0)]), Load("late"))
+    assert counts[4:] == [1, 1]
+    assert caches() <= unrelated
+
+
+def test_odd_readings_are_archived_or_quarantined_and_unusable_ones_rewrite_no_day(spark, tmp_path):
+    def merge(name, rows):
+        archive.merge_readings(frame(spark, rows, TABLES["readings"]), Load(name))
+
+    winners = [("mill", 1, at(0), NAN, None, at(1)), (None, 1, at(0), 20.0, 50.0, None)]
+    losers = [("mill", 1, at(0), 99.0, 50.0, at(1)), ("mill", 1, at(0), NAN, 50.0, None)]
+    unusable = [("mill", None, at(0), 20.0, 50.0, at(1)), ("mill", 1, None, None, None, at(1))] * 2
+    archive = ReadingArchive(spark, f"{tmp_path}/table", f"{tmp_path}/quarantine")
+    merge("nothing yet", [])
+    merge("history", winners * 2 + losers)
+    merge("unusable", unusable)
+    merge("nothing new", [])
+    assert_same_rows(archive.quarantine.read().drop("payload"), unusable)
+
+    feed = records(spark, SENSORS, "mill_building_sensors", [reading_message(None, 0, 20.0), None, b""] * 2)
+    archive.merge_records(feed, Load("feed"))
+    assert archive.quarantine.read().count() == len(unusable) + 6
+    assert_same_rows(archive.read(), winners)
+    assert len(list(tmp_path.glob("table/*/event_day=*"))) == 1
+
+
 def test_late_readings_update_rollups_once(spark, tmp_path):
     rollups = Rollups(spark, str(tmp_path))
     rollups.add(readings(spark, [(1, 0, 10.0, None), (1, 3600, 40.0, None)]), Load("monday"))
